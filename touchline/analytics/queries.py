@@ -100,6 +100,12 @@ def player_club_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return squads.club_spells(ParquetFolder(spark, data_dir).read(t.PLAYER_VALUATIONS))
 
 
+def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many players, and how much value, moved between the competitions each year."""
+    read = ParquetFolder(spark, data_dir).read
+    return squads.transfer_flows(squads.club_spells(read(t.PLAYER_VALUATIONS)), read(t.CLUBS))
+
+
 def squad_turnover(spark: SparkSession, data_dir: str, seasons: str = DEFAULT_SEASONS) -> DataFrame:
     """Each club's change in squad value, split into arrivals, departures and revaluation."""
     read, scope = ParquetFolder(spark, data_dir).read, Scope.parse(seasons)

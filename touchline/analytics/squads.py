@@ -86,6 +86,25 @@ def club_spells(valuations: DataFrame) -> DataFrame:
     )
 
 
+def transfer_flows(spells: DataFrame, clubs: DataFrame) -> DataFrame:
+    """The players, and their value on arrival, that went from competition to competition by year.
+
+    Takes ``club_spells``. A competition is null where the club or its code is unknown.
+    """
+    moves = spells.selectExpr(
+        "year(valid_from) AS move_year",
+        "lag(club_id) OVER (PARTITION BY player_id ORDER BY spell_no) AS from_club_id",
+        "club_id AS to_club_id",
+        "first_value_eur",
+    ).where("from_club_id IS NOT NULL")
+    leagues = clubs.selectExpr("club_id", "domestic_competition_id AS competition")
+    return (
+        join_roles(moves, leagues, "club_id", ["from", "to"])
+        .groupBy("move_year", "from_competition", "to_competition")
+        .agg(F.expr("count(*) AS moves"), F.expr("coalesce(sum(first_value_eur), 0) AS value_eur"))
+    )
+
+
 def squad_turnover(player_seasons: DataFrame, seasons: Sequence[str]) -> DataFrame:
     """Split each squad's change in value into arrivals, departures and revaluation.
 

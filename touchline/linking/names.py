@@ -9,7 +9,9 @@ from touchline.functions.names import canonical_name
 from touchline.operators.components import connected_components
 from touchline.operators.edit_distance import edit_distance_join
 from touchline.operators.joins import skew_join
+from touchline.operators.latest import top_per_key
 from touchline.scratch import checkpoint
+from touchline.silver.market_values import SQUAD_FIGURES
 from touchline.silver.teams import FEED
 
 MAX_EDITS = 2
@@ -51,6 +53,21 @@ def alias_groups(aliases: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def recovered_values(market_values: DataFrame, groups: DataFrame) -> DataFrame:
+    """The squad figures that a feed team lacks only because they are filed under an alias.
+
+    Groups that need review are left alone. Of several aliases with figures, the smallest counts.
+    """
+    key = ["resolved_name", "season_id"]
+    meanings = groups.where("feed_names = 1").selectExpr("canonical_name AS team", "resolved_name")
+    own_name_first = [F.expr("team != resolved_name"), "team"]
+    return (
+        top_per_key(market_values.join(meanings, "team"), key, own_name_first, 1, "place")
+        .where("team != resolved_name")
+        .selectExpr("resolved_name AS team", "season_id", "team AS filed_under", *SQUAD_FIGURES)
+    )
+
+
 def similar_names(names: DataFrame) -> DataFrame:
     """For the unlinked ones among ``feed_mentions``, all feed names one or two edits away."""
     names = checkpoint(names)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline import tables as t
 from touchline.linking.model import suggest_links
-from touchline.linking.names import alias_groups, feed_mentions, similar_names
+from touchline.linking.names import alias_groups, feed_mentions, recovered_values, similar_names
 from touchline.models.registry import ModelStore
 from touchline.silver.derived import open_bronze, open_silver
 from touchline.silver.teams import name_sightings
@@ -30,6 +30,12 @@ def team_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return alias_groups(aliases, open_silver(spark, data_dir).read(t.MATCH_DOCUMENTS))
 
 
+def recovered_market_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The squad values that the league tables miss, but that the alias list can supply."""
+    market_values = open_silver(spark, data_dir).read(t.TEAM_MARKET_VALUES)
+    return recovered_values(market_values, team_alias_groups(spark, data_dir))
+
+
 def name_link_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The likeliest feed team for each unlinked name, by a model learnt from the alias list."""
     aliases = ParquetFolder(spark, data_dir).read(t.TEAM_ALIASES)

@@ -36,7 +36,8 @@ def _sorted_slices(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame
 def assign_keys(frame: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
     """Number all rows 1, 2, 3 ... in ``order`` as the new first column ``name``."""
     sliced = _sorted_slices(frame, order)
-    sizes = dict(sliced.groupBy("_slice").count().collect())
+    is_cut = sliced.rdd.getNumPartitions() > 1
+    sizes = dict(sliced.groupBy("_slice").count().collect()) if is_cut else {}
     firsts = accumulate((sizes.get(s, 0) for s in range(max(sizes, default=0))), initial=1)
     first_key = f"array({', '.join(f'{first}L' for first in firsts)})[_slice]"
     return sliced.selectExpr(f"{first_key} + _row AS {name}", *frame.columns)

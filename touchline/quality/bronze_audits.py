@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.joins import skew_join
 from touchline.operators.ordered import number_runs
 from touchline.scratch import checkpoint
 from touchline.silver.matches import MATCH_RULES, with_result_and_slug
@@ -52,6 +53,43 @@ def run_lineage(records: DataFrame, rules: RecordRules) -> DataFrame:
     )
 
 
+def reconciliation(records: DataFrame, rules: RecordRules) -> DataFrame:
+    """Account for every bronze row: ``bronze_rows`` is the sum of the five columns after it."""
+    fate = (
+        f"CASE WHEN NOT ({rules.has_key}) THEN 'keyless' WHEN {rules.is_sound} THEN 'loaded' "
+        "WHEN fault IS NULL THEN 'skipped' ELSE 'refused' END"
+    )
+    return (
+        records.groupBy(*rules.key)
+        .agg(F.expr("count(*) AS copies"), F.expr(f"max_by({fate}, {_INGESTED}) AS fate"))
+        .selectExpr(
+            f"'{rules.source.name}' AS source_table",
+            "coalesce(sum(copies), 0) AS bronze_rows",
+            "coalesce(sum(copies) FILTER (WHERE fate = 'keyless'), 0) AS keyless",
+            "coalesce(sum(copies - 1) FILTER (WHERE fate != 'keyless'), 0) AS superseded",
+            *(f"count_if(fate = '{name}') AS {name}" for name in ("skipped", "refused", "loaded")),
+        )
+    )
+
+
+def code_clashes(documents: DataFrame) -> DataFrame:
+    """The teams that share their three-letter code with others of their competition and season.
+
+    Such teams can give two different matches the same slug.
+    """
+    code = ["competition", "season_id", "tla"]
+    both_sides = "stack(2, home_tla, home_team, away_tla, away_team) AS (tla, team)"
+    users = checkpoint(
+        MATCH_RULES.accepted(documents)
+        .selectExpr("competition", "season_id", both_sides)
+        .where("tla IS NOT NULL")
+        .groupBy(*code, "team")
+        .agg(F.expr("count(*) AS matches"))
+    )
+    shared = users.groupBy(*code).agg(F.expr("count(*) AS teams_sharing")).where("teams_sharing > 1")
+    return skew_join(users, shared, code, "inner")
+
+
 def key_conflicts(records: DataFrame, rules: RecordRules) -> DataFrame:
     """The keys that several spellings of a team claim, and the spelling whose row wins."""
     team, key_part = rules.key

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,30 @@ from touchline.quality import bronze_audits, gates, silver_audits, valuation_aud
 from touchline.silver.derived import open_bronze, open_silver, silver_then_and_now
 from touchline.silver.market_values import VALUE_RULES, value_records
 from touchline.silver.matches import MATCH_RULES, match_documents
+from touchline.silver.records import RecordRules
 from touchline.silver.stadiums import STADIUM_RULES, stadium_records
 from touchline.sources.parquet import ParquetFolder
+from touchline.store.table import Table
 from touchline.warehouse import Warehouse
 
 
+def _audit_records(
+    spark: SparkSession,
+    data_dir: str,
+    audit: Callable[[DataFrame, RecordRules], DataFrame],
+    sources: Sequence[Table] = t.BRONZE_TABLES,
+) -> DataFrame:
+    raw = open_bronze(spark, data_dir).read
+    readers = [
+        (MATCH_RULES, match_documents),
+        (VALUE_RULES, value_records),
+        (STADIUM_RULES, stadium_records),
+    ]
+    return union_all(
+        audit(records(raw(rules.source)), rules) for rules, records in readers if rules.source in sources
+    )
+
+
 def bronze_gate(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
     """The six checks of the raw layer, passed or not. With ``enforce``, a failed one raises."""
     bronze = open_bronze(spark, data_dir)
@@ -52,24 +72,23 @@ def gold_gate(
 
 def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bronze table and ingest run: rows brought, keys introduced, keys still won."""
-    raw = open_bronze(spark, data_dir).read
-    readers = [
-        (MATCH_RULES, match_documents),
-        (VALUE_RULES, value_records),
-        (STADIUM_RULES, stadium_records),
-    ]
-    return union_all(
-        bronze_audits.run_lineage(records(raw(rules.source)), rules) for rules, records in readers
-    )
+    return _audit_records(spark, data_dir, bronze_audits.run_lineage)
+
+
+def bronze_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each bronze table's rows on their way to silver."""
+    return _audit_records(spark, data_dir, bronze_audits.reconciliation)
+
+
+def team_code_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The teams that share a three-letter code within a competition and season."""
+    return bronze_audits.code_clashes(open_silver(spark, data_dir).read(t.MATCH_DOCUMENTS))
 
 
 def upsert_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver keys claimed by several raw spellings, on which a strict upsert would fail."""
-    raw = open_bronze(spark, data_dir).read
-    readers = [(VALUE_RULES, value_records), (STADIUM_RULES, stadium_records)]
-    return union_all(
-        bronze_audits.key_conflicts(records(raw(rules.source)), rules) for rules, records in readers
-    )
+    keyed_by_team = [t.RAW_CLUB_VALUES, t.RAW_STADIUMS]
+    return _audit_records(spark, data_dir, bronze_audits.key_conflicts, keyed_by_team)
 
 
 def feed_winner_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

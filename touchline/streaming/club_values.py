@@ -50,6 +50,7 @@ class ClubValues(StreamJob):
     ``files`` supplies the clubs and players, which are taken not to change.
     """
 
+    name = "club_values"
     sources = (t.PLAYER_VALUATIONS,)
 
     def __init__(self, layer: Layer, files: TableReader, scope: Scope = Scope.parse()) -> None:

@@ -39,6 +39,7 @@ FEED_HEALTH = ChangeLog(
 class FeedToBronze(StreamJob):
     """Appends feed answers to bronze, each batch as one run. Failed answers are set aside."""
 
+    name = "feed_to_bronze"
     sources = (t.MATCH_RESPONSES,)
 
     def __init__(self, layer: Layer, scope: Scope = Scope.parse()) -> None:
@@ -55,6 +56,7 @@ class FeedToBronze(StreamJob):
 class IngestMonitor(StreamJob):
     """Counts documents, faults and delays per competition and week, in Spark's state store."""
 
+    name = "ingest_monitor"
     sources = (t.RAW_MATCHES,)
     output_mode = "update"
 

@@ -41,6 +41,7 @@ class StreamJob(ABC):
     crash, the number shows that it is in already, and it is skipped.
     """
 
+    name: ClassVar[str]
     sources: ClassVar[tuple[Table, ...]]
     output_mode: ClassVar[str] = "append"
 
@@ -66,7 +67,7 @@ class StreamJob(ABC):
         return (
             self.transform(streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.layer.folder.path}/_{type(self).__name__}")
+            .option("checkpointLocation", f"{self.layer.folder.path}/_{self.name}")
             .foreachBatch(self.publish_batch)
             .trigger(**trigger)
             .start()
@@ -74,7 +75,7 @@ class StreamJob(ABC):
 
     def publish_batch(self, batch: DataFrame, batch_no: int) -> None:
         """Merge and publish a batch, unless that has been done before."""
-        note = f"{type(self).__name__}.last_batch"
+        note = f"{self.name}.last_batch"
         if batch_no <= self.layer.snapshot().notes.get(note, -1):
             # Stateful operators commit their state only once the batch has been computed.
             batch.write.format("noop").mode("overwrite").save()

@@ -56,6 +56,7 @@ class MatchUpsert(StreamJob):
     all versions are kept, and the matches that a batch touches are worked out again from theirs.
     """
 
+    name = "match_upsert"
     sources = (t.RAW_MATCHES,)
 
     def merge(self, batch: DataFrame, draft: Draft) -> None:
@@ -87,6 +88,7 @@ class LiveStandings(StreamJob):
     successors. Only the tables that it touches are ranked again.
     """
 
+    name = "live_standings"
     sources = (t.RAW_MATCHES,)
 
     def merge(self, batch: DataFrame, draft: Draft) -> None:

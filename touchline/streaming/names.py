@@ -27,6 +27,7 @@ LIVE_XREF = ChangeLog(
 class NameRegister(StreamJob):
     """Registers each spelling as it appears. Spark's state store holds its earliest sighting."""
 
+    name = "name_register"
     sources = t.BRONZE_TABLES
     output_mode = "update"
 

@@ -96,6 +96,11 @@ class Warehouse:
                 published.read(table).createOrReplaceTempView(self.sql_prefix + table.name)
         register_role_views(self.gold.read(DIM_TEAM), self.sql_prefix)
 
+    def unused_parts(self) -> list[str]:
+        """The data folders that no published table uses any more, for a retention policy."""
+        layers = (self.bronze, self.silver, self.gold, self.runs)
+        return [path for layer in layers for path in layer.unused_parts()]
+
     def tear_down(self) -> None:
         """Drop views, gold, silver, bronze and the name rule, dependents first.
 
