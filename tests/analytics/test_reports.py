@@ -29,7 +29,7 @@ def test_agrees_with_sql(spark, data_dir, name):
     assert_agrees_with_sql(getattr(queries, name)(spark, data_dir), data_dir, name)
 
 
-@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", ["team_streaks", "pre_match_form", "value_for_money"])
 def test_a_group_cut_into_slices_gives_the_same_result(spark, odd_dir, name):
     assert_agrees_with_sql(getattr(queries, name)(spark, odd_dir), odd_dir, name)

@@ -8,8 +8,14 @@ from pyspark.sql import SparkSession
 
 from tests.helpers import settings
 from tests.odd_tables import write_odd_tables
+from touchline.operators import ordered
 from touchline.session import build_session
 
+# Suits thousands of tiny jobs: no optimizing compiler, and a heap that does not grow and shrink.
+_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms4g -Xmn512m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -22,10 +28,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.driver.memory": "4g",
-            # Many short queries finish before the optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+            "spark.buffer.pageSize": "1m",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -57,7 +62,9 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 
 
 @pytest.fixture
-def many_partitions(spark: SparkSession) -> Iterator[None]:
-    """Keep tiny shuffles spread over all partitions, as large ones would be."""
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Keep tiny shuffles spread over all partitions, and let a few rows overflow a window."""
+    monkeypatch.setattr(ordered, "_WINDOW_ROWS", 10)
+    monkeypatch.setattr(ordered, "_BLOCK_ROWS", 4)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

@@ -62,7 +62,8 @@ def raw_match(row_id: int, payload: str, day: str = "2024-09-02", season: str =
 
 def _comparable(value):
     if isinstance(value, datetime):
-        return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
+        aware = value if value.tzinfo else value.replace(tzinfo=timezone.utc)
+        return aware.astimezone(timezone.utc)
     if isinstance(value, float):
         return float(f"{round(value, 10):.10g}")
     return tuple(map(_comparable, value)) if isinstance(value, (list, tuple)) else value

@@ -1,6 +1,13 @@
 import pytest
 
-from tests.helpers import assert_agrees_with_sql, assert_same_rows, close_pairs, frame, rows, sql_records
+from tests.helpers import (
+    assert_agrees_with_sql,
+    assert_same_rows,
+    close_pairs,
+    frame,
+    rows,
+    sql_records,
+)
 from touchline.linking import queries
 from touchline.linking.model import folded_name
 from touchline.models.registry import ModelStore

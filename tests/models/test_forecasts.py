@@ -37,7 +37,8 @@ def test_outcomes_beat_the_result_shares(spark, medium_dir, training_matches, tm
     scored = queries.match_outcome_model(spark, medium_dir, model_dir=str(tmp_path)).toPandas()
     chances = scored[["p_home", "p_draw", "p_away"]].to_numpy()
     loss = -np.log(chances[scored.index, scored.result.map("HDA".index)]).mean()
-    baseline = -np.log(scored.result.map(training_matches.result.value_counts(normalize=True))).mean()
+    shares = training_matches.result.value_counts(normalize=True)
+    baseline = -np.log(scored.result.map(shares)).mean()
 
     assert chances.min() > 0 and np.allclose(chances.sum(axis=1), 1)
     assert loss <= 0.985 * baseline
@@ -53,7 +54,8 @@ def test_a_stored_outcome_model_ignores_the_day_of_the_match(spark, odd_silver):
     (last,) = matches.selectExpr("unix_micros(max(match_date))").first()
     changed = with_other_scores(matches, f"unix_micros(match_date) = {last}")
     features = outcome.match_features(changed, values).where("season_id = '2025'")
-    assert rows(outcome.predict_outcomes(features, LinearModel(**store.parameters()))) == rows(scored)
+    restored = LinearModel(**store.parameters())
+    assert rows(outcome.predict_outcomes(features, restored)) == rows(scored)
 
 
 def test_expected_goals_beat_the_mean_goals(spark, medium_dir, training_matches, tmp_path):
@@ -122,7 +124,8 @@ def test_player_values_beat_no_change(spark, medium_dir, tmp_path):
 def test_player_values_ignore_later_valuations(spark, odd_dir):
     files = ParquetFolder(spark, odd_dir)
     earlier = {table: rows(files.read(table)) for table in (t.PLAYERS, t.CLUBS)}
-    earlier[t.PLAYER_VALUATIONS] = rows(files.read(t.PLAYER_VALUATIONS).where("valuation_date < '2025-08-01'"))
+    valuations = files.read(t.PLAYER_VALUATIONS)
+    earlier[t.PLAYER_VALUATIONS] = rows(valuations.where("valuation_date < '2025-08-01'"))
     first, second = (
         rows(player_value.train_and_score(given, "2025", ModelStore(spark)).drop("actual_value"))
         for given in (files, GivenTables(spark, earlier))
@@ -131,15 +134,17 @@ def test_player_values_ignore_later_valuations(spark, odd_dir):
 
 
 def test_points_from_value_agrees_with_sql(spark, data_dir):
-    assert_agrees_with_sql(queries.points_from_value_model(spark, data_dir), data_dir, "points_from_value")
+    lines = queries.points_from_value_model(spark, data_dir)
+    assert_agrees_with_sql(lines, data_dir, "points_from_value")
 
 
 def test_clusters_are_tight_and_distances_exact(spark, medium_dir):
     seasons = pd.DataFrame(sql_records(medium_dir, "valued_league_tables"))
-    seasons = seasons.query("matches_played >= 10").dropna(subset=["market_value_eur", "avg_player_age"])
+    seasons = seasons.query("matches_played >= 10").drop(columns="squad_size").dropna()
     found = seasons.merge(queries.team_season_clusters(spark, medium_dir).toPandas(), how="outer")
     features = found[["goals_for", "goals_against"]].div(found.matches_played, axis=0)
-    features = features.assign(wealth=np.log(found.market_value_eur), age=found.avg_player_age.map(float))
+    features["wealth"] = np.log(found.market_value_eur)
+    features["age"] = found.avg_player_age.map(float)
     scaled = (features - features.mean()) / features.std(ddof=0)
     distances = np.linalg.norm(scaled - scaled.groupby(found.cluster_no).transform("mean"), axis=1)
 

@@ -13,7 +13,8 @@ from touchline.silver.derived import open_silver
 
 def sequential_elo(data_dir):
     histories = defaultdict(lambda: [1500.0])
-    for match in sorted(sql_records(data_dir, "silver_matches"), key=itemgetter("match_date", "match_id")):
+    matches = sql_records(data_dir, "silver_matches")
+    for match in sorted(matches, key=itemgetter("match_date", "match_id")):
         home, away = (histories[match["competition"], match[s]] for s in ("home_team", "away_team"))
         expected = 1 / (1 + 10 ** ((away[-1] - home[-1] - 60) / 400))
         gain = 20 * ({"H": 1, "D": 0.5, "A": 0}[match["result"]] - expected)
@@ -23,7 +24,8 @@ def sequential_elo(data_dir):
 
 
 def assert_close(result, expected):
-    assert rows(result) == [pytest.approx(row, rel=1e-9, abs=1e-8) for row in expected]
+    close = [(row[:3], pytest.approx(row[3:], rel=1e-9, abs=1e-8)) for row in expected]
+    assert [(row[:3], row[3:]) for row in rows(result)] == close
 
 
 def test_elo_agrees_with_playing_all_matches_in_turn(spark, data_dir):

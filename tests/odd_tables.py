@@ -56,7 +56,8 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
     }
     for table, (make, count) in makers.items():
         write_table(folder, table, [make(number) for number in range(1, count + 1)])
-    write_table(folder, t.CLUB_NAME_FIXES, [{"wrong_name": "BrookFen", "fixed_name": " Brook, \"B\""}])
+    fix = {"wrong_name": "BrookFen", "fixed_name": ' Brook, "B"'}
+    write_table(folder, t.CLUB_NAME_FIXES, [fix])
     return str(folder)
 
 
@@ -83,7 +84,8 @@ class _Draw(Random):
     def document(self):
         def side() -> dict:
             code = self.mostly(self.choice(["AAA", "BBB"]), None, "aaa", "TOOLONG", 7)
-            return self.mostly({"name": self.mostly(self.name(), None, 12), "tla": code}, "?", [], odds=0.02)
+            team = {"name": self.mostly(self.name(), None, 12), "tla": code}
+            return self.mostly(team, "?", [], odds=0.02)
 
         def goals():
             return self.mostly(self.randrange(3), None, "2", -1, 2.5, "w/o", 2**31, 2**31 - 1)
@@ -143,7 +145,8 @@ class _Draw(Random):
 
     def response(self, number: int) -> dict:
         matches = [self.mostly(self.document(), '{"id": 3}', odds=0.02) for _ in range(number % 7)]
-        body = self.mostly({"matches": matches}, {}, {"matches": None}, {"matches": {}}, matches, odds=0.2)
+        without_array = {}, {"matches": None}, {"matches": {}}, matches
+        body = self.mostly({"matches": matches}, *without_array, odds=0.2)
         return {
             **self.fetch(),
             "response_id": number,
@@ -165,7 +168,8 @@ class _Draw(Random):
                 self.choice(["60,704<sup>&#91;3&#93;</sup>", "41,000&dagger;†", "41,000†[2]", ""]),
             ]
             tag = self.choice(["td", "TD", "th"])
-            return f"<tr>{''.join(f'<{tag}>{c}</{tag}>' for c in self.mostly(cells, cells[:6]))}</tr>"
+            markup = "".join(f"<{tag}>{cell}</{tag}>" for cell in self.mostly(cells, cells[:6]))
+            return f"<tr>{markup}</tr>"
 
         def table(classes: str) -> str:
             return f"<table class='{classes}'>{''.join(row() for _ in range(number % 6))}</table>"
@@ -191,7 +195,9 @@ class _Draw(Random):
         return {
             "player_id": number,
             "player_name": self.mostly(f'Player, "No. {number}"', None),
-            "date_of_birth": self.mostly(born, None, "", "1999-02-30", "1999", "1999-3-4", odds=0.2),
+            "date_of_birth": self.mostly(
+                born, None, "", "1999-02-30", "1999", "1999-3-4", odds=0.2
+            ),
             "field_position": self.choice(["Attack", "Defender", None]),
         }
 

@@ -13,7 +13,8 @@ def test_finds_exactly_the_close_pairs(spark, monkeypatch, pairs_per_member):
 
     def names():
         stems = ("".join(draw.choices("ab𝔠é", k=draw.randrange(7))) for _ in range(90))
-        return {draw.choice([s, f"{s} wanderers", f"real {s}", f"{s[:2]}-on-{s[2:]}"]) for s in stems}
+        forms = ([s, f"{s} wanderers", f"real {s}", f"{s[:2]}-on-{s[2:]}"] for s in stems)
+        return set(map(draw.choice, forms))
 
     probes, targets = names(), names()
     found = edit_distance.edit_distance_join(

@@ -24,7 +24,7 @@ def test_components_without_links(spark):
     assert rows(connected_components(frame(spark, "a int, b int", []), "a", "b")) == []
 
 
-@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.usefixtures("as_if_large")
 def test_missing_pairs_are_the_complement_within_each_group(spark):
     present = {
         "sparse": Random(4).sample([*permutations("abcdefgh", 2)], 15),

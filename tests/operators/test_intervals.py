@@ -29,16 +29,18 @@ def test_close_superseded(spark):
 
 
 def test_join_valid_period_neither_loses_nor_doubles_a_fact(spark):
-    periods = [("x", "ever", None, 10), ("x", "b", 20, None), ("x", "a", 20, 30), ("x", "c", 25, 26)]
+    spans = [("ever", None, 10), ("b", 20, None), ("a", 20, 30), ("c", 25, 26)]
+    periods = [("x", *span) for span in spans]
     found = {9: "ever", 10: None, 19: None, 20: "a", 25: "c", 26: "a", 30: "b"}
-    facts = frame(spark, "owner string, year int", [("x", year) for year in found] * 2 + [("y", 99)])
+    asked = [("x", year) for year in found] * 2 + [("y", 99)]
+    facts = frame(spark, "owner string, year int", asked)
     joined = join_valid_period(facts, frame(spark, SCHEMA, periods), PERIOD, "year")
     assert_same_rows(joined.select("year", "label"), [*found.items()] * 2 + [(99, None)])
 
 
 def test_overlapping_periods_agrees_with_comparing_all_pairs(spark):
     draw, years = Random(5), [None, *range(8)]
-    periods = [("xxy"[n % 3], f"p{n:02d}", draw.choice(years), draw.choice(years)) for n in range(60)]
+    periods = [("xxy"[n % 3], f"p{n:02d}", *draw.choices(years, k=2)) for n in range(60)]
 
     def covered(period):
         return set(range(period[2] or 0, 99 if period[3] is None else period[3]))

@@ -25,7 +25,9 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark):
 
 
 def test_join_roles_keeps_facts_without_a_partner(spark):
-    facts = frame(spark, "year int, home_team string, away_team string", [(1, "a", "b"), (2, "a", None)])
-    teams = frame(spark, "year int, team string, size int", [(1, "a", 5), (1, "b", 6), (2, None, 7)])
+    fixtures = [(1, "a", "b"), (2, "a", None)]
+    sizes = [(1, "a", 5), (1, "b", 6), (2, None, 7)]
+    facts = frame(spark, "year int, home_team string, away_team string", fixtures)
+    teams = frame(spark, "year int, team string, size int", sizes)
     joined = join_roles(facts, teams, "team", ["home", "away"], ["year"])
     assert rows(joined.select("year", "home_size", "away_size")) == [(1, 5, 6), (2, None, None)]

@@ -7,9 +7,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows
-from touchline.operators.ordered import assign_keys, fill_keys, number_runs, with_preceding
+from touchline.operators import ordered
+from touchline.operators.keys import assign_keys, fill_keys
+from touchline.operators.ordered import by_group_size, number_runs, with_preceding
 
-pytestmark = pytest.mark.usefixtures("many_partitions")
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
+KEYS = st.sampled_from("abbbbc")
+STATES = st.sampled_from([None, 1, 1, 1, 2])
 
 
 def test_assign_keys_is_gapless_across_partitions(spark):
@@ -36,7 +41,7 @@ def test_fill_keys_keeps_stored_keys_and_continues_after_the_greatest(spark):
     derandomize=True,
     suppress_health_check=[HealthCheck.function_scoped_fixture],
 )
-@given(st.lists(st.tuples(st.sampled_from("abbbbc"), st.sampled_from([None, 1, 1, 1, 2])), min_size=60))
+@given(st.lists(st.tuples(KEYS, STATES), min_size=60))
 @example([("a", 1)] * 100)
 @example([("a", n) for n in range(100)])
 @example([])
@@ -53,9 +58,22 @@ def test_number_runs_stitches_groups_that_span_slices(spark, events):
 
 
 def test_with_preceding_looks_across_blocks_but_not_across_groups(spark):
-    border, count = 4097, 9000
-    given_rows = spark.range(count).selectExpr("id", f"id >= {border} AS key")
-    result = with_preceding(given_rows, ["key"], ["id"], F.col("id"), 3, "before")
+    group_starts = (0, 5, 42)
+    given_rows = spark.range(90).selectExpr("id", "int(id >= 5) + int(id >= 42) AS key")
+    result = with_preceding(given_rows, ["key"], ["id"], 6, {"before": "collect_list(id)"})
     assert rows(result.select("id", "before")) == [
-        (n, tuple(range(max(n - 3, border if n >= border else 0), n))) for n in range(count)
+        (n, tuple(range(max(n - 6, *(s for s in group_starts if s <= n)), n))) for n in range(90)
     ]
+
+
+@pytest.mark.parametrize(("max_keys", "small_group_goes"), [(2, "whole"), (1, "in pieces")])
+def test_only_oversized_groups_are_cut(spark, monkeypatch, max_keys, small_group_goes):
+    monkeypatch.setattr(ordered, "_MAX_BROADCAST_KEYS", max_keys)
+    routed = by_group_size(
+        frame(spark, "key string", "aabbbccc"),
+        ["key"],
+        limit=2,
+        whole=lambda part: part.selectExpr("key", "'whole' AS way"),
+        in_pieces=lambda part: part.selectExpr("key", "'in pieces' AS way"),
+    )
+    assert dict(rows(routed)) == {"a": small_group_goes, "b": "in pieces", "c": "in pieces"}

@@ -61,14 +61,19 @@ def _text(cell: str) -> str:
     return "".join(html.unescape(piece).strip() for piece in re.split('<(?:"[^"]*"|[^>"])*>', cell))
 
 
-def _grounds(table: list[list[str]], fixes: dict[str, str]) -> list[tuple]:
-    return [
-        (number, fixes.get(club, club), ground, re.sub(r"†+$|\[.*", "", seats.replace(",", "")), a, b)
-        for number, cells in enumerate(table)
-        if number and len(cells) > 6
-        for ground, _, club, _, a, b, seats in [cells[:7]]
-        if ground and not re.search(r"(?i)^$|n/a|\[nb", club)
-    ]
+def _open_page(page: dict, fixes: dict[str, str]) -> list[tuple] | str:
+    if page["http_status"] != 200:
+        return "http_error"
+    table = _table_cells(page["html"] or "")
+    if table is None:
+        return "no_table"
+    grounds = []
+    for number, cells in enumerate(table):
+        if number and len(cells) > 6 and cells[0] and not re.search(r"(?i)^$|n/a|\[nb", cells[2]):
+            ground, _, club, _, opened, closed, seats = cells[:7]
+            capacity = re.sub(r"†+$|\[.*", "", seats.replace(",", ""))
+            grounds.append((number, fixes.get(club, club), ground, capacity, opened, closed))
+    return grounds or "no_rows"
 
 
 def stadium_rows(data_dir: str) -> tuple[list[tuple], list[tuple]]:
@@ -76,11 +81,9 @@ def stadium_rows(data_dir: str) -> tuple[list[tuple], list[tuple]]:
     fixes = {fix["wrong_name"]: fix["fixed_name"] for fix in _records(data_dir, "club_name_fixes")}
     rows, failures = [], []
     for page in _records(data_dir, "stadium_pages"):
-        table = _table_cells(page["html"] or "")
-        grounds = _grounds(table or [], fixes)
-        reasons = {"http_error": page["http_status"] != 200, "no_table": table is None, "no_rows": not grounds}
-        if reason := next((reason for reason, applies in reasons.items() if applies), None):
-            failures.append(("stadium_pages", page["page_id"], page["http_status"], reason))
+        opened = _open_page(page, fixes)
+        if isinstance(opened, str):
+            failures.append(("stadium_pages", page["page_id"], page["http_status"], opened))
         else:
-            rows += [(page["page_id"], *ground) for ground in grounds]
+            rows += [(page["page_id"], *ground) for ground in opened]
     return rows, failures

@@ -1,5 +1,6 @@
 import json
 import shutil
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
@@ -33,7 +34,9 @@ def write_enlarged_bronze(data_dir, folder):
             {"competition": competition, "season": season, "payload": json.dumps(payload)}
             for _, _, competition, season, payload, _ in documents
         ],
-        t.RAW_CLUB_VALUES: sorted(sql_records(data_dir, "club_values"), key=lambda row: [*row.values()][:2]),
+        t.RAW_CLUB_VALUES: sorted(
+            sql_records(data_dir, "club_values"), key=itemgetter("season", "raw_team_name")
+        ),
         t.RAW_STADIUMS: [dict(zip(cells, ground[2:])) for ground in grounds],
     }
     for table, new in delivery.items():

@@ -28,6 +28,11 @@ def test_agrees_with_sql(spark, data_dir, name):
     assert_agrees_with_sql(getattr(queries, name)(spark, data_dir), data_dir, name)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_revisions_of_a_match_with_very_many_copies(spark, odd_dir):
+    assert_agrees_with_sql(queries.match_revisions(spark, odd_dir), odd_dir, "match_revisions")
+
+
 def test_the_profile_is_close_to_exact_counts(spark, data_dir):
     exact = {(e["scope"], e["run_id"]): e for e in sql_records(data_dir, "exact_bronze_profile")}
     estimates = rows(queries.approx_bronze_profile(spark, data_dir))

@@ -47,7 +47,8 @@ def test_an_error_publishes_nothing_and_leaves_nothing_behind(spark, layer):
 
 
 def test_a_broken_constraint_publishes_nothing(spark, layer):
-    with pytest.raises(ConstraintViolation, match=r"parents\(id\) unknown"), layer.publish() as draft:
+    refusal = pytest.raises(ConstraintViolation, match=r"parents\(id\) unknown")
+    with refusal, layer.publish() as draft:
         draft.replace(CHILDREN, frame(spark, CHILDREN.schema, [(1, "a"), (9, "a")]))
     assert not layer.snapshot().has(CHILDREN)
 

@@ -44,7 +44,7 @@ def team_streaks(matches: DataFrame) -> DataFrame:
     )
     oldest_first = "sort_array(collect_list(struct(age, outcome)), false)"
     form = (
-        top_per_key(results, _TEAM, [*map(F.desc, _PLAYED_ORDER)], FORM_MATCHES, "age")
+        top_per_key(results, _TEAM, ["match_date DESC", "match_id DESC"], FORM_MATCHES, "age")
         .groupBy(*_TEAM)
         .agg(F.expr(f"array_join({oldest_first}.outcome, '') AS last_five"))
     )
@@ -53,24 +53,25 @@ def team_streaks(matches: DataFrame) -> DataFrame:
 
 def _form_at_kick_off(matches: DataFrame) -> DataFrame:
     """For each team and kick-off time, the sums over its last matches strictly before it."""
-    kick_off = (*_TEAM, "match_date")
     results = team_results(matches).selectExpr(
-        *kick_off, "match_id", "points", "goals_for - goals_against AS margin"
-    )
-    # Matches at one instant become one row, which needs only the few that could count later.
-    instants = (
-        top_per_key(results, kick_off, [F.desc("match_id")], FORM_MATCHES, "age")
-        .groupBy(*kick_off)
-        .agg(F.expr("sort_array(collect_list(struct(age, points, margin))) AS played"))
+        *_TEAM, *_PLAYED_ORDER, "points AS earned", "goals_for - goals_against AS margin"
     )
+    totals = {
+        "matches": "count(*)",
+        "points": "sum(earned)",
+        "goal_difference": "sum(margin)",
+        "previous_date": "max(match_date)",
+    }
+    # Of several matches at one instant only the first looks back at strictly earlier ones.
     return (
-        with_preceding(instants, _TEAM, ["match_date"], F.col("played"), FORM_MATCHES, "before")
-        .selectExpr(*kick_off, f"slice(flatten(reverse(before)), 1, {FORM_MATCHES}) AS recent")
+        with_preceding(results, _TEAM, _PLAYED_ORDER, FORM_MATCHES, totals)
+        .where("NOT previous_date <=> match_date")
         .selectExpr(
-            *kick_off,
-            "size(recent) AS matches",
-            "aggregate(recent, 0, (total, m) -> total + m.points) AS points",
-            "aggregate(recent, 0L, (total, m) -> total + m.margin) AS goal_difference",
+            *_TEAM,
+            "match_date",
+            "int(matches) AS matches",
+            "int(coalesce(points, 0)) AS points",
+            "coalesce(goal_difference, 0) AS goal_difference",
         )
     )
 
@@ -87,7 +88,7 @@ def previous_values(market_values: DataFrame) -> DataFrame:
 def pre_match_form(matches: DataFrame, market_values: DataFrame) -> DataFrame:
     """Every match with what was known before it: both teams' form and last season's value."""
     sides = ["home", "away"]
-    form = _form_at_kick_off(matches)
+    form = checkpoint(_form_at_kick_off(matches))
     rows = join_roles(matches, form, "team", sides, ["competition", "match_date"])
     rows = join_roles(rows, previous_values(market_values), "team", sides, ["season_id"])
     return rows.selectExpr(

@@ -22,8 +22,8 @@ def home_record(matches: DataFrame, history: DataFrame, teams: DataFrame) -> Dat
         F.expr("count(*) AS matches"),
         F.expr("count_if(result = 'H') AS home_wins"),
         F.expr("sum(bigint(home_goals) + away_goals) AS goals"),
-        utc_date(F.min("match_date")).alias("first_date"),
-        utc_date(F.max("match_date")).alias("last_date"),
+        utc_date("min(match_date)").alias("first_date"),
+        utc_date("max(match_date)").alias("last_date"),
     )
     usage = (
         with_home_ground(checkpoint(seasons), history)

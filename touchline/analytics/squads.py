@@ -117,7 +117,10 @@ def squad_turnover(player_seasons: DataFrame, seasons: Sequence[str]) -> DataFra
     )
     return (
         player_seasons.withColumns(
-            {"worth": F.expr("coalesce(market_value_in_eur, 0)"), "following": next_season("season_id")}
+            {
+                "worth": F.expr("coalesce(market_value_in_eur, 0)"),
+                "following": next_season("season_id"),
+            }
         )
         .selectExpr("club_id", "player_id", both_sides)
         .where(F.col("season_id").isin(compared))
@@ -141,7 +144,7 @@ def top_valued_players(player_seasons: DataFrame, players: DataFrame, places: in
     valued = checkpoint(player_seasons.where("market_value_in_eur > 0"))
     squads = valued.groupBy(*squad).agg(F.expr("sum(market_value_in_eur) AS squad_value"))
     return (
-        top_per_key(valued, league, [F.desc("market_value_in_eur"), "player_id"], places, "place")
+        top_per_key(valued, league, ["market_value_in_eur DESC", "player_id"], places, "place")
         .join(squads, squad)
         .join(players.select("player_id", "player_name"), "player_id", "left")
         .selectExpr(

@@ -36,7 +36,10 @@ def standings_by_week(matches: DataFrame) -> DataFrame:
         f"lead(week) {so_far} AS next_week",
         *(f"sum({name}) {so_far} AS {name}" for name in figures),
     )
-    until_next = "filter(weeks, w -> w >= week AND (next_week IS NULL OR w < next_week))"
+    until_next = """
+        IF(next_week = week + 7, array(week),
+           filter(weeks, w -> w >= week AND (next_week IS NULL OR w < next_week)))
+    """
     every_week = skew_join(running, calendars, LEAGUE_SEASON).selectExpr(
         *LEAGUE_SEASON, f"explode({until_next}) AS week_start", "team", *figures
     )

@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+"""Column expressions, all made of Spark's own functions and so run inside the JVM.
+
+Arguments are column names or SQL expressions. Each function hands Spark its whole expression as
+one text, which plans much faster than assembling it call by call from Python.
+"""

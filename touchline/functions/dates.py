@@ -8,47 +8,46 @@ from pyspark.sql import functions as F
 _SECONDS_PER_DAY = 24 * 60 * 60
 
 # A season runs from 1 August to 30 June, so this month lies between two seasons.
-_SUMMER_BREAK_MONTH = 7
+_SUMMER_BREAK = 7
 
 
-def utc_date(timestamp: Column | str) -> Column:
+def utc_date(timestamp: str) -> Column:
     """The UTC day that an instant falls on."""
-    days = F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY)
-    return F.date_from_unix_date(days.cast("int"))
+    days = f"floor(unix_seconds({timestamp}) / {_SECONDS_PER_DAY})"
+    return F.expr(f"date_from_unix_date(int({days}))")
 
 
-def utc_week_start(timestamp: Column | str) -> Column:
+def utc_week_start(timestamp: str) -> Column:
     """The Monday of the UTC week that an instant falls in."""
     return F.trunc(utc_date(timestamp), "week")
 
 
-def month_name(day: Column | str) -> Column:
+def month_name(day: str) -> Column:
     """The full English name of a day's month."""
-    return F.date_format(day, "MMMM")
+    return F.expr(f"date_format({day}, 'MMMM')")
 
 
-def day_name(day: Column | str) -> Column:
+def day_name(day: str) -> Column:
     """The full English name of a day of the week."""
-    return F.date_format(day, "EEEE")
+    return F.expr(f"date_format({day}, 'EEEE')")
 
 
-def season_of(day: Column | str) -> Column:
+def season_of(day: str) -> Column:
     """The season that a day belongs to, or null during the summer break."""
-    year, month = F.year(day), F.month(day)
-    start = F.when(month > _SUMMER_BREAK_MONTH, year).when(month < _SUMMER_BREAK_MONTH, year - 1)
-    return start.cast("string")
+    start = f"year({day}) - int(month({day}) < {_SUMMER_BREAK})"
+    return F.expr(f"IF(month({day}) = {_SUMMER_BREAK}, NULL, string({start}))")
 
 
-def start_year(season: Column | str) -> Column:
+def start_year(season: str) -> Column:
     """The year that a season starts in."""
-    return (F.col(season) if isinstance(season, str) else season).cast("int")
+    return F.expr(f"int({season})")
 
 
-def next_season(season: Column | str) -> Column:
+def next_season(season: str) -> Column:
     """The season one year later."""
-    return (start_year(season) + 1).cast("string")
+    return F.expr(f"string(int({season}) + 1)")
 
 
-def season_label(season: Column | str) -> Column:
+def season_label(season: str) -> Column:
     """A season as people write it: '2023' gives '2023/24'."""
-    return F.concat(season, F.lit("/"), F.right(next_season(season), F.lit(2)))
+    return F.expr(f"concat({season}, '/', right(string(int({season}) + 1), 2))")

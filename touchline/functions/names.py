@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 
 # The club-type prefix and suffixes that sources add or omit at will. \z is the very end of the
 # text, whereas $ would also match before a final line break.
-_AFFIXES = r"^afc | afc\z| fc\z"
-_WHITE_SPACE = r"\s+"
+_AFFIXES = r"^afc | a?fc\z"
 
-# The same rule as the body of a SQL function with the parameter ``name``.
-CANONICAL_NAME_SQL = (
-    "trim(regexp_replace(regexp_replace(replace(replace(lower(name), '.', ''), '&', 'and'), "
-    f"r'{_AFFIXES}', ''), r'{_WHITE_SPACE}', ' '))"
-)
 
+def canonical_name_sql(name: str) -> str:
+    """The SQL of ``canonical_name``, which is also the body of the function for SQL users."""
+    plain = f"replace(replace(lower({name}), '.', ''), '&', 'and')"
+    return rf"trim(regexp_replace(regexp_replace({plain}, r'{_AFFIXES}', ''), r'\s+', ' '))"
 
-def canonical_name(name: Column | str) -> Column:
+
+def canonical_name(name: str) -> Column:
     """Spell a team without case, dots, ampersands, FC/AFC affixes or stray white space."""
-    plain = F.replace(F.replace(F.lower(name), F.lit(".")), F.lit("&"), F.lit("and"))
-    return F.trim(F.regexp_replace(F.regexp_replace(plain, _AFFIXES, ""), _WHITE_SPACE, " "))
+    return F.expr(canonical_name_sql(name))

@@ -9,46 +9,50 @@ from touchline.config import SEASON_PATTERN
 
 # ISO-8601 instants: the usual form, which Spark casts as it is, and all the others that leave
 # out separators or seconds. The groups are year, month, day, hour, minute, second, fraction, zone.
-_USUAL_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
+_USUAL_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ"
 _ANY_INSTANT = (
-    r"^(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
+    r"(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)"
 )
 
 
-def _if_matches(text: Column | str, pattern: str) -> Column:
-    text = F.col(text) if isinstance(text, str) else text
-    return F.when(F.rlike(text, F.lit(pattern)), text)
+def _if_matches(text: str, pattern: str) -> str:
+    return rf"IF({text} RLIKE r'^{pattern}\z', {text}, NULL)"
 
 
-def whole_number(text: Column | str, data_type: str) -> Column:
+def _digits(text: str) -> str:
+    return f"regexp_replace({text}, '[^0-9]', '')"
+
+
+def whole_number(text: str, data_type: str) -> Column:
     """Digits with an optional minus, if they fit ``data_type``."""
-    return _if_matches(text, r"^-?[0-9]+\z").try_cast(data_type)
+    return F.expr(f"try_cast({_if_matches(text, '-?[0-9]+')} AS {data_type})")
 
 
-def instant(text: Column | str) -> Column:
+def instant(text: str) -> Column:
     """An ISO-8601 date and time. It must state its zone, so the session's plays no part."""
-    spelled_out = F.regexp_replace(
-        _if_matches(text, _ANY_INSTANT), _ANY_INSTANT, "$1-$2-$3T$4:$5:$6.$7$8"
-    )
-    with_seconds = F.replace(spelled_out, F.lit(":."), F.lit(":00."))
-    return F.coalesce(_if_matches(text, _USUAL_INSTANT), with_seconds).try_cast("timestamp_ltz")
+    unusual = _if_matches(text, _ANY_INSTANT)
+    spelled_out = f"regexp_replace({unusual}, r'{_ANY_INSTANT}', '$1-$2-$3T$4:$5:$6.$7$8')"
+    with_seconds = f"replace({spelled_out}, ':.', ':00.')"
+    castable = f"coalesce({_if_matches(text, _USUAL_INSTANT)}, {with_seconds})"
+    return F.expr(f"try_cast({castable} AS timestamp_ltz)")
 
 
-def season_id(text: Column | str) -> Column:
+def season_id(text: str) -> Column:
     """A season's start year as text, without surrounding blanks."""
-    return _if_matches(F.trim(text), rf"^{SEASON_PATTERN}\z")
+    return F.expr(_if_matches(f"trim({text})", SEASON_PATTERN))
 
 
-def digits(text: Column | str) -> Column:
-    """All ASCII digits of ``text`` in order, or null if it has none."""
-    return F.nullif(F.regexp_replace(text, "[^0-9]", ""), F.lit(""))
+def joined_digits(text: str) -> Column:
+    """The int formed by all digits in order, if there are any and it fits: '41,000†' is 41000."""
+    return F.expr(f"try_cast({_digits(text)} AS int)")
 
 
-def leading_year(text: Column | str) -> Column:
+def leading_year(text: str) -> Column:
     """The number formed by the first four digits: 'c. 1892, rebuilt 1990' gives 1892."""
-    return F.left(digits(text), F.lit(4)).cast("int")
+    return F.expr(f"int(left(nullif({_digits(text)}, ''), 4))")
 
 
-def birth_year(text: Column | str) -> Column:
+def birth_year(text: str) -> Column:
     """The year of a text that starts with a valid YYYY-MM-DD."""
-    return F.year(F.regexp_extract(text, r"^\d{4}-\d\d-\d\d", 0).try_cast("date"))
+    day = _if_matches(f"left({text}, 10)", r"\d{4}-\d\d-\d\d")
+    return F.expr(f"year(try_cast({day} AS date))")

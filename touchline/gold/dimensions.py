@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.dates import day_name, month_name, season_label, utc_date
 from touchline.operators.joins import skew_join
-from touchline.operators.ordered import assign_keys
+from touchline.operators.keys import assign_keys
 
 
 def team_dimension(teams: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def team_dimension(teams: DataFrame) -> DataFrame:
 def season_dimension(seasons: DataFrame) -> DataFrame:
     """Every season with its label, keyed in order. Four digits allow 9000 at most."""
     return (
-        seasons.agg(F.expr("sort_array(collect_list(struct(season_id, start_year, end_year))) AS s"))
+        seasons.selectExpr("sort_array(collect_list(struct(season_id, start_year, end_year))) AS s")
         .selectExpr("posexplode(s) AS (place, season)")
         .selectExpr("place + 1L AS season_key", "season.*")
         .withColumn("season_label", season_label("season_id"))
@@ -27,7 +27,7 @@ def season_dimension(seasons: DataFrame) -> DataFrame:
 
 def date_dimension(matches: DataFrame) -> DataFrame:
     """Every day from the first match to the last. Weeks are ISO weeks; Sunday is day 0."""
-    days = F.sequence(utc_date(F.min("match_date")), utc_date(F.max("match_date")))
+    days = F.sequence(utc_date("min(match_date)"), utc_date("max(match_date)"))
     return (
         matches.agg(days.alias("days"))
         .selectExpr("explode(days) AS date_key")

@@ -13,7 +13,7 @@ from touchline.functions.names import canonical_name
 from touchline.gold.standings import TEAM_SEASON, league_tables
 from touchline.operators.intervals import join_valid_period
 from touchline.operators.joins import join_roles, skew_join
-from touchline.operators.ordered import assign_keys
+from touchline.operators.keys import assign_keys
 from touchline.silver.market_values import SQUAD_FIGURES
 from touchline.silver.matches import FIXTURE_COLUMNS, SCORE_COLUMNS
 from touchline.silver.stadiums import TENANCY

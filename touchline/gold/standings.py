@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.football import DRAW_POINTS, WIN_POINTS, points, team_outcome
-from touchline.operators.joins import skew_join
+from touchline.operators.ordered import number_runs
 from touchline.scratch import checkpoint
 
 LEAGUE_SEASON = ("competition", "season_id")
@@ -60,19 +60,12 @@ def with_totals(tallies: DataFrame) -> DataFrame:
 def with_positions(totals: DataFrame, table_keys: Sequence[str] = LEAGUE_SEASON) -> DataFrame:
     """Add ``league_position`` by points, then goal difference. Ties share one, without a gap.
 
-    The window ranks a table's distinct scores rather than its teams. Those are few even for the
-    friendlies, whose table holds every team there is.
+    The table of the friendlies holds every team there is, so a plain window will not do.
     """
-    totals = checkpoint(totals)
     score = ["total_points", "goal_difference"]
-    best_first = Window.partitionBy(*table_keys).orderBy(*map(F.desc, score))
-    positions = (
-        totals.select(*table_keys, *score)
-        .distinct()
-        .withColumn("league_position", F.dense_rank().over(best_first))
-    )
-    ranked = skew_join(totals, positions, [*table_keys, *score])
-    return ranked.selectExpr(*totals.columns, "league_position")
+    best_first = [*map(F.desc, score)]
+    ranked = number_runs(checkpoint(totals), table_keys, best_first, {"league_position": score})
+    return ranked.withColumn("league_position", F.expr("int(league_position)"))
 
 
 def season_totals(matches: DataFrame) -> DataFrame:

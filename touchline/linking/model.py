@@ -17,11 +17,11 @@ from touchline.models.linear import LinearModel, fit_classifier
 from touchline.models.registry import ModelStore
 from touchline.operators.edit_distance import edit_distance_join
 from touchline.operators.joins import skew_join
-from touchline.operators.latest import top_per_key
+from touchline.operators.latest import first_per_key
 from touchline.scratch import stage
 
 _FEATURES = {
-    "edit_share": "levenshtein(folded, feed_folded) / greatest(length(folded), length(feed_folded))",
+    "edit_share": "levenshtein(folded, feed_folded) / greatest(len(folded), len(feed_folded))",
     "is_near": f"levenshtein(folded, feed_folded, {MAX_EDITS}) >= 0",
     "is_short_form": "contains(feed_folded, folded)",
     "is_long_form": "contains(folded, feed_folded)",
@@ -87,7 +87,7 @@ def _listed_links(aliases: DataFrame, feed: DataFrame) -> DataFrame:
 
 def _best_candidates(candidates: DataFrame, model: LinearModel) -> DataFrame:
     scored = candidates.withColumn("probability", model.probabilities()[1])
-    return top_per_key(scored, ["name"], [F.desc("probability"), "feed_name"], 1, "place")
+    return first_per_key(scored, ["name"], ["probability DESC", "feed_name"])
 
 
 def suggest_links(names: DataFrame, aliases: DataFrame, store: ModelStore) -> DataFrame:
@@ -123,5 +123,9 @@ def suggest_links(names: DataFrame, aliases: DataFrame, store: ModelStore) -> Da
     )
     store.save(model.parameters(), scores)
     return best.where("in_use").selectExpr(
-        "name AS unlinked_name", "feed_name", "probability", "accepted", "label = 1 AS in_alias_list"
+        "name AS unlinked_name",
+        "feed_name",
+        "probability",
+        "accepted",
+        "label = 1 AS in_alias_list",
     )

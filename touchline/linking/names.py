@@ -9,7 +9,7 @@ from touchline.functions.names import canonical_name
 from touchline.operators.components import connected_components
 from touchline.operators.edit_distance import edit_distance_join
 from touchline.operators.joins import skew_join
-from touchline.operators.latest import top_per_key
+from touchline.operators.latest import first_per_key
 from touchline.scratch import checkpoint
 from touchline.silver.market_values import SQUAD_FIGURES
 from touchline.silver.teams import FEED
@@ -60,9 +60,9 @@ def recovered_values(market_values: DataFrame, groups: DataFrame) -> DataFrame:
     """
     key = ["resolved_name", "season_id"]
     meanings = groups.where("feed_names = 1").selectExpr("canonical_name AS team", "resolved_name")
-    own_name_first = [F.expr("team != resolved_name"), "team"]
+    own_name_first = ["team != resolved_name", "team"]
     return (
-        top_per_key(market_values.join(meanings, "team"), key, own_name_first, 1, "place")
+        first_per_key(market_values.join(meanings, "team"), key, own_name_first)
         .where("team != resolved_name")
         .selectExpr("resolved_name AS team", "season_id", "team AS filed_under", *SQUAD_FIGURES)
     )

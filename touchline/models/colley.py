@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from touchline.gold.standings import team_results
 from touchline.operators.joins import join_roles
+from touchline.operators.keys import assign_keys
 from touchline.operators.linear_system import solve
-from touchline.operators.ordered import assign_keys
 from touchline.scratch import stage
 
 # The weight of the prior rating of one half, in matches.

@@ -9,14 +9,14 @@ least one more stint exact, and since ratings forget their past, far fewer passe
 
 import math
 import sys
+from functools import partial
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import skew_join
-from touchline.operators.ordered import number_runs
+from touchline.operators.ordered import by_group_size, number_runs
 from touchline.scratch import stage
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -54,13 +54,8 @@ def elo_ratings(matches: DataFrame, matches_per_task: int = 500_000) -> DataFram
             "(sign(home_goals - away_goals) + 1) / 2 AS score",
         )
     )
-    too_long = games.groupBy("competition").count().where(f"count > {matches_per_task}")
-    if too_long.isEmpty():
-        played = _play_from_start(games)
-    else:
-        short = skew_join(games, too_long, ["competition"], "left_anti")
-        long = skew_join(games, too_long, ["competition"], "left_semi")
-        played = _play_from_start(short).unionByName(_play_in_stints(long, matches_per_task))
+    in_stints = partial(_play_in_stints, stint_length=matches_per_task)
+    played = by_group_size(games, ["competition"], matches_per_task, _play_from_start, in_stints)
     return played.groupBy("competition", "team").agg(
         F.expr("sum(matches_played) AS matches_played"),
         F.expr("max_by(rating, stint) AS rating"),

@@ -28,9 +28,12 @@ _PRIOR_GOALS = 40
 # The first pass takes all opponents as average; the second allows for their strength.
 _PASSES = 2
 
-# Scores above this are too unlikely to change expected points.
+# Higher scores are freaks or typos. They are learnt as this many goals, and never expected.
 _MAX_GOALS = 12
 
+# Keeps expectations positive if no goal has been seen at all.
+_FALLBACK_MEAN = 1.0
+
 
 @dataclass(frozen=True)
 class GoalModel:
@@ -43,8 +46,10 @@ class GoalModel:
     @classmethod
     def fit(cls, matches: DataFrame) -> GoalModel:
         """Set each strength to the goals seen over the goals due from an average team."""
-        means = (f"(coalesce(sum({c}), 0) + 1) / (count(*) + 1)" for c in ("home_goals", "away_goals"))
-        home, away = matches.selectExpr(*means).first()
+        scores = ("home_goals", "away_goals")
+        matches = matches.withColumns({c: F.expr(f"least({c}, {_MAX_GOALS})") for c in scores})
+        means = matches.selectExpr(*(f"avg({name})" for name in scores)).first()
+        home, away = (mean or _FALLBACK_MEAN for mean in means)
         results = team_results(matches).selectExpr(
             "team",
             "opponent AS other_team",
@@ -108,7 +113,8 @@ def train_and_score(matches: DataFrame, season: str, store: ModelStore) -> DataF
     model = GoalModel.fit(matches.where(F.col("season_id") < season))
     predicted = model.predict(matches.where(F.col("season_id") == season))
     model.save(store, predicted)
-    return predicted.select("match_id", "home_goals", "away_goals", "expected_home", "expected_away")
+    goals = ("home_goals", "away_goals", "expected_home", "expected_away")
+    return predicted.select("match_id", *goals)
 
 
 def _expected_points(own: str, other: str) -> str:

@@ -36,7 +36,9 @@ def match_features(matches: DataFrame, market_values: DataFrame) -> DataFrame:
     dated = matches.withColumn("day", utc_date("match_date"))
     margin = f"greatest(-{_MAX_MARGIN}, least({_MAX_MARGIN}, goals_for - goals_against))"
     # With one row per team and day, the calendar bounds this window.
-    earlier = "OVER (PARTITION BY team ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = (
+        "OVER (PARTITION BY team ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
     mean = f"sum(sum({margin})) {earlier} / (sum(count(*)) {earlier} + {_PRIOR_MATCHES})"
     form = team_results(dated).groupBy("team", "day").agg(F.expr(f"coalesce({mean}, 0) AS margin"))
     rows = join_roles(dated, form, "team", sides, ["day"])

@@ -27,7 +27,7 @@ def points_from_value(team_seasons: DataFrame) -> DataFrame:
     """Per competition, the least-squares line of points per match on the log of squad value."""
     return (
         team_seasons.where(_IS_MEASURABLE)
-        .selectExpr("competition", "ln(market_value_eur) AS x", "total_points / matches_played AS y")
+        .selectExpr("*", "ln(market_value_eur) AS x", "total_points / matches_played AS y")
         .groupBy("competition")
         .agg(
             F.expr("count(*) AS team_seasons"),
@@ -63,7 +63,8 @@ def season_clusters(team_seasons: DataFrame, clusters: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.selectExpr(*TEAM_SEASON, "0 AS cluster_no", "0D AS distance")
     points = _standardised(profiles).withColumn("features", array_to_vector(F.array(*_PROFILE)))
-    assigned = KMeans(k=clusters, seed=_SEED, predictionCol="cluster_no").fit(points).transform(points)
+    model = KMeans(k=clusters, seed=_SEED, predictionCol="cluster_no").fit(points)
+    assigned = model.transform(points)
     # The model's centres lag one step behind its assignment, so the means are taken afresh.
     means = assigned.groupBy("cluster_no").agg(*(F.avg(c).alias(f"mean_{c}") for c in _PROFILE))
     distance = " + ".join(f"pow({name} - mean_{name}, 2)" for name in _PROFILE)

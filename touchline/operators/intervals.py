@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import skew_join
-from touchline.operators.latest import top_per_key
+from touchline.operators.latest import first_per_key
 
 
 @dataclass(frozen=True)
@@ -67,8 +67,8 @@ def join_valid_period(facts: DataFrame, periods: DataFrame, period: Period, year
     keys = [period.owner, year]
     asked = facts.select(*keys).distinct()
     covering = skew_join(periods, asked, [period.owner], "inner").where(period.covers(year))
-    preference = [F.expr(period.first_year).desc(), period.label]
-    return skew_join(facts, top_per_key(covering, keys, preference, 1, "_n").drop("_n"), keys)
+    preference = [f"{period.first_year} DESC", period.label]
+    return skew_join(facts, first_per_key(covering, keys, preference), keys)
 
 
 def overlapping_periods(periods: DataFrame, period: Period) -> DataFrame:

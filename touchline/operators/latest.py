@@ -4,28 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def top_per_key(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, place: str
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, place: str
 ) -> DataFrame:
-    """Keep the first ``limit`` rows of each key in ``order``, numbered from 1 in ``place``.
+    """Keep each key's first ``limit`` rows by the SQL sort terms ``order``, numbered in ``place``.
 
     Spark applies the limit in every map task before the shuffle (a partial WindowGroupLimit),
-    so a key sends at most ``limit`` rows per task however many it has.
+    so a key sends at most ``limit`` rows per task, however many it has.
     """
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return frame.withColumn(place, F.row_number().over(window)).where(f"{place} <= {limit}")
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    numbered = frame.selectExpr("*", f"row_number() OVER ({window}) AS {place}")
+    return numbered.where(f"{place} <= {limit}")
 
 
-def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the row of each key that is greatest in ``order``, with nulls lowest.
+def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep each key's first row. As in ``top_per_key``, its copies go before the shuffle."""
+    return top_per_key(frame, keys, order, 1, "_place").drop("_place")
 
-    This is an aggregation, so copies of a key collapse in the map tasks before the shuffle.
-    """
-    carried = [name for name in frame.columns if name not in keys and name not in order]
-    greatest = F.expr(f"max(struct({', '.join([*order, *carried])})) AS _latest")
-    restored = [name if name in keys else f"_latest.{name}" for name in frame.columns]
-    return frame.groupBy(*keys).agg(greatest).selectExpr(*restored)
+
+def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep the row of each key that is greatest in the columns ``order``, with nulls lowest."""
+    return first_per_key(frame, keys, [f"{name} DESC NULLS LAST" for name in order])

@@ -1,54 +1,48 @@
-"""Numbering and windows over sorted rows, without sending a whole group to one task.
+"""Windows over ordered groups that stay parallel when one group holds much of the data.
 
-A plain window sorts each of its groups in a single task. These operators range-partition by
-group *and* order instead, which cuts a large group into consecutive slices of ordinary size.
-Slices are processed independently and then stitched together from a one-row summary of each.
+A plain window sorts each group in a single task, and ordinary groups get just that. Oversized
+ones are range-partitioned by group *and* order, which cuts them into consecutive pieces. The
+pieces are processed independently and stitched together at their borders.
+
+The input is read more than once, so it should be a stored table or a checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.keys import assign_keys, sorted_slices
 from touchline.scratch import checkpoint
 
-# monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
-_ROW_IN_SLICE = f"monotonically_increasing_id() & {2**33 - 1}"
-
+# The largest group that a plain window may take, and the size of a block cut from a larger one.
+_WINDOW_ROWS = 100_000
 _BLOCK_ROWS = 4096
 
+_MAX_BROADCAST_KEYS = 100_000
 
-def _sorted_slices(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort into one ``_slice`` per shuffle partition, with each ``_row`` counted from 0.
-
-    The borders come from a sample. The checkpoint fixes them, so that every later reader and
-    every retried task sees the same slices.
-    """
-    ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(
-        ordered.selectExpr("*", "spark_partition_id() AS _slice", f"{_ROW_IN_SLICE} AS _row")
-    )
-
+Step = Callable[[DataFrame], DataFrame]
 
-def assign_keys(frame: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
-    """Number all rows 1, 2, 3 ... in ``order`` as the new first column ``name``."""
-    sliced = _sorted_slices(frame, order)
-    is_cut = sliced.rdd.getNumPartitions() > 1
-    sizes = dict(sliced.groupBy("_slice").count().collect()) if is_cut else {}
-    firsts = accumulate((sizes.get(s, 0) for s in range(max(sizes, default=0))), initial=1)
-    first_key = f"array({', '.join(f'{first}L' for first in firsts)})[_slice]"
-    return sliced.selectExpr(f"{first_key} + _row AS {name}", *frame.columns)
 
+def by_group_size(
+    frame: DataFrame, keys: Sequence[str], limit: int, whole: Step, in_pieces: Step
+) -> DataFrame:
+    """Apply ``whole`` to the groups of up to ``limit`` rows, and ``in_pieces`` to the others.
 
-def fill_keys(merged: DataFrame, stored: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
-    """Give the rows whose key ``name`` is null the numbers after the greatest stored one."""
-    greatest = stored.agg(F.max(name)).scalar()
-    numbered = assign_keys(merged, "_number", [F.asc_nulls_first(name), *order])
-    fresh = F.coalesce(greatest, F.lit(0)) + F.col("_number")
-    return numbered.withColumn(name, F.coalesce(name, fresh)).drop("_number")
+    Both must give the same result, for if the oversized groups are too many to broadcast their
+    keys, all groups go to ``in_pieces``.
+    """
+    oversized = frame.groupBy(*keys).count().where(f"count > {limit}").drop("count")
+    found = len(oversized.selectExpr("1").take(_MAX_BROADCAST_KEYS + 1))
+    if not found:
+        return whole(frame)
+    if found > _MAX_BROADCAST_KEYS:
+        return in_pieces(frame)
+    oversized = F.broadcast(checkpoint(oversized))
+    small, large = (frame.join(oversized, list(keys), how) for how in ("left_anti", "left_semi"))
+    return whole(small).unionByName(in_pieces(large))
 
 
 def number_runs(
@@ -59,70 +53,83 @@ def number_runs(
 ) -> DataFrame:
     """Number each group's stretches of consecutive rows with equal state, from 1.
 
-    ``states`` maps each column to add to the columns that make up its state; null equals null.
-    Taking the order itself as the state gives a dense rank, or a row number if it has no ties.
+    ``states`` maps each column to add to the expressions that make up its state; null equals
+    null. With the order itself as the state this is a dense rank, or without ties a row number.
     """
-    rows = _sorted_slices(frame, [*keys, *order])
-    in_slice = f"OVER (PARTITION BY {', '.join(keys)}, _slice ORDER BY _row)"
-    over_slices = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY _slice)"
-    state = {name: f"struct({', '.join(columns)})" for name, columns in states.items()}
-
-    def each(template: str) -> list[str]:
-        return [template.format(name=name, state=state[name]) for name in states]
-
-    local = rows.selectExpr(
-        "*", *each("NOT {state} <=> lag({state}) " + in_slice + " AS _starts_{name}")
-    ).selectExpr("*", *each("count_if(_starts_{name}) " + in_slice + " AS {name}"))
-
-    summaries = [
-        *each("max({name}) AS _runs_{name}"),
-        *each("min_by({state}, _row) AS _first_{name}"),
-        *each("max_by({state}, _row) AS _last_{name}"),
-    ]
-    # A border between slices cuts one group at most, so there are fewer offsets than slices.
-    offsets = (
+    structs = {name: f"struct({', '.join(parts)})" for name, parts in states.items()}
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        sliced = sorted_slices(rows, [*keys, *order])
+        local = checkpoint(_count_changes(sliced, [*keys, "_slice"], ["_row"], structs))
+        numbered = local
+        for name, state in structs.items():
+            # A border between slices cuts one group at most, so offsets are fewer than slices.
+            offsets = F.broadcast(_runs_before(local, keys, name, state))
+            numbered = (
+                numbered.join(offsets, [*keys, "_slice"], "left")
+                .withColumn(name, F.expr(f"{name} + coalesce(_runs_before, 0)"))
+                .drop("_runs_before")
+            )
+        return numbered.drop("_slice", "_row")
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return _count_changes(rows, keys, order, structs)
+
+    numbered = by_group_size(frame, keys, _WINDOW_ROWS, whole, in_slices)
+    return numbered.selectExpr(*frame.columns, *states)
+
+
+def _count_changes(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], states: Mapping[str, str]
+) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = {f"_{name}": F.lag(F.expr(state)).over(window) for name, state in states.items()}
+    changes = {
+        name: F.expr(f"count_if(NOT {state} <=> _{name})").over(so_far)
+        for name, state in states.items()
+    }
+    return rows.withColumns(before).withColumns(changes).drop(*before)
+
+
+def _runs_before(local: DataFrame, keys: Sequence[str], name: str, state: str) -> DataFrame:
+    """For each slice that continues a group, the runs that ended in the slices before it."""
+    in_turn = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY _slice)"
+    return (
         local.groupBy(*keys, "_slice")
-        .agg(*map(F.expr, summaries))
-        .selectExpr(
-            "*",
-            f"row_number() {over_slices} > 1 AS _is_cut",
-            *each("int(_first_{name} <=> lag(_last_{name}) " + over_slices + ") AS _joins_{name}"),
+        .agg(
+            F.expr(f"max({name}) AS _runs"),
+            F.expr(f"min_by({state}, _row) AS _first"),
+            F.expr(f"max_by({state}, _row) AS _last"),
         )
-        .selectExpr(
-            *keys,
-            "_slice",
-            "_is_cut",
-            *each(
-                "sum(_runs_{name} - _joins_{name}) " + over_slices + " - _runs_{name} AS _to_{name}"
-            ),
-        )
-        .where("_is_cut")
-    )
-    return local.join(F.broadcast(offsets), [*keys, "_slice"], "left").selectExpr(
-        *frame.columns, *each("{name} + coalesce(_to_{name}, 0) AS {name}")
+        .selectExpr("*", f"int(_first <=> lag(_last) {in_turn}) AS _continued")
+        .selectExpr(*keys, "_slice", f"sum(_runs - _continued) {in_turn} - _runs AS _runs_before")
+        .where("_runs_before > 0")
     )
 
 
 def with_preceding(
     frame: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
-    value: Column,
+    order: Sequence[str],
     count: int,
-    name: str,
+    totals: Mapping[str, str],
 ) -> DataFrame:
-    """Add the array ``name``: ``value`` of the ``count`` rows before each row in its group.
+    """Add ``totals``: SQL aggregates over the ``count`` rows before each row in its group."""
 
-    The window runs over blocks of fixed size. The last rows of a block are lent to the next.
-    """
-    size = max(_BLOCK_ROWS, count)
-    own_block = f"_position DIV {size}"
-    blocks = F.expr(f"explode(sequence({own_block}, (_position + {count}) DIV {size}))")
-    window = Window.partitionBy("_block", *keys).orderBy("_position").rowsBetween(-count, -1)
-    return (
-        assign_keys(frame, "_position", [*keys, *order])
-        .withColumn("_block", blocks)
-        .withColumn(name, F.collect_list(value).over(window))
-        .where(f"_block = {own_block}")
-        .drop("_position", "_block")
-    )
+    def aggregate(rows: DataFrame, groups: Sequence[str] = keys) -> DataFrame:
+        window = (
+            f"PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)} "
+            f"ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING"
+        )
+        return rows.selectExpr("*", *(f"{sql} OVER ({window}) AS {n}" for n, sql in totals.items()))
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        # The last rows of each block are lent to the next one, and dropped there afterwards.
+        own = f"_position DIV {_BLOCK_ROWS}"
+        blocks = f"explode(sequence({own}, (_position + {count}) DIV {_BLOCK_ROWS})) AS _block"
+        lent = assign_keys(rows, "_position", [*keys, *order]).selectExpr("*", blocks)
+        totalled = aggregate(lent, [*keys, "_block"])
+        return totalled.where(f"_block = {own}").drop("_position", "_block")
+
+    return by_group_size(frame, keys, _WINDOW_ROWS, aggregate, in_blocks)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import join_roles, skew_join
-from touchline.operators.ordered import assign_keys
+from touchline.operators.keys import assign_keys
 
 
 def missing_pairs(pairs: DataFrame, keys: Sequence[str], first: str, second: str) -> DataFrame:

@@ -7,29 +7,28 @@ before it was exactly one value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
+_OPTIONS = """
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'misfit'
+"""
 
 
-def _in_envelope(text: Column | str, before: str, after: str, schema: str) -> Column:
-    wrapped = F.concat(F.lit('{"content":' + before), text, F.lit(after + ',"closed":true}'))
-    return F.from_json(wrapped, schema, _OPTIONS)
+def _in_envelope(text: str, before: str, after: str, schema: str) -> str:
+    wrapped = f"""concat('{{"content":{before}', {text}, '{after},"closed":true}}')"""
+    return f"from_json({wrapped}, '{schema}', map({_OPTIONS}))"
 
 
-def is_json(text: Column | str) -> Column:
+def _is_json(text: str) -> str:
     """Whether ``text`` is one JSON value, the only thing valid as both field and element."""
-    as_field = _in_envelope(text, "", "", "closed boolean")["closed"]
-    as_element = _in_envelope(text, "[", "]", "closed boolean")["closed"]
-    return F.coalesce(as_field & as_element, F.lit(False))
+    as_field = _in_envelope(text, "", "", "closed boolean")
+    as_element = _in_envelope(text, "[", "]", "closed boolean")
+    return f"({as_field}.closed AND {as_element}.closed) IS TRUE"
 
 
-def parse_json_object(frame: DataFrame, text: Column | str, fields: str) -> DataFrame:
+def parse_json_object(frame: DataFrame, text: str, fields: str) -> DataFrame:
     """Add ``valid_json`` and ``document``, a struct of ``fields`` read from ``text``.
 
     ``document`` is null unless the text is a valid JSON object. A field of the wrong shape is
@@ -37,12 +36,11 @@ def parse_json_object(frame: DataFrame, text: Column | str, fields: str) -> Data
     the two apart.
     """
     schema = f"content array<struct<{fields}>>, closed boolean, misfit string"
+    fits = "_envelope.misfit IS NULL AND _envelope.closed AND size(_envelope.content) = 1"
     # Filters are not pushed through a generator, so none of them gets a copy of the parser.
-    envelope = F.explode_outer(F.array(_in_envelope(text, "[", "]", schema)))
-    fits = F.expr("_envelope.misfit IS NULL AND _envelope.closed AND size(_envelope.content) = 1")
-    return (
-        frame.withColumn("_envelope", envelope)
-        .withColumn("valid_json", F.when(fits, True).otherwise(is_json(text)))
-        .withColumn("document", F.expr("IF(valid_json, get(_envelope.content, 0), NULL)"))
-        .drop("_envelope")
+    envelope = f"explode_outer(array({_in_envelope(text, '[', ']', schema)}))"
+    return frame.selectExpr("*", f"{envelope} AS _envelope").selectExpr(
+        "* EXCEPT (_envelope)",
+        f"IF({fits}, true, {_is_json(text)}) AS valid_json",
+        "IF(valid_json, get(_envelope.content, 0), NULL) AS document",
     )

@@ -12,7 +12,7 @@ from touchline import tables as t
 from touchline.concurrency import once, run_together
 from touchline.operators.frames import union_all
 from touchline.operators.joins import join_roles, skew_join
-from touchline.operators.ordered import fill_keys
+from touchline.operators.keys import fill_keys
 from touchline.scratch import checkpoint
 from touchline.silver import market_values, matches, seasons, stadiums, teams
 from touchline.silver.derived import AsOf, ingested_before

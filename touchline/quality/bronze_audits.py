@@ -24,7 +24,7 @@ def run_lineage(records: DataFrame, rules: RecordRules) -> DataFrame:
     """Per ingest run: its rows, the keys that it introduced, and the keys that it still wins."""
     # One scan feeds two groupings: by run for the row counts, and by key for first and last.
     groups = (
-        records.withColumn("key", F.expr(f"IF({rules.has_key}, struct({', '.join(rules.key)}), NULL)"))
+        records.selectExpr("*", f"IF({rules.has_key}, struct({', '.join(rules.key)}), NULL) AS key")
         .withColumn("run", F.col("run_id"))
         .groupingSets([["run"], ["key"]], "run", "key")
         .agg(
@@ -86,7 +86,8 @@ def code_clashes(documents: DataFrame) -> DataFrame:
         .groupBy(*code, "team")
         .agg(F.expr("count(*) AS matches"))
     )
-    shared = users.groupBy(*code).agg(F.expr("count(*) AS teams_sharing")).where("teams_sharing > 1")
+    codes = users.groupBy(*code).agg(F.expr("count(*) AS teams_sharing"))
+    shared = codes.where("teams_sharing > 1")
     return skew_join(users, shared, code, "inner")
 
 

@@ -169,7 +169,7 @@ def _match_count_issues(silver: TableReader, rules: LeagueRules) -> DataFrame:
     wrong = counts.where(F.expr(f"found > {expected}") | (is_over & F.expr(f"found < {expected}")))
     unplayed = seasons.join(counts.select("season_id").distinct(), "season_id", "left_anti")
     return _issues(
-        wrong.unionByName(unplayed.selectExpr("season_id", "0L AS found"), allowMissingColumns=True),
+        wrong.unionByName(unplayed.selectExpr("NULL AS competition", "season_id", "0L AS found")),
         "match_count",
         ["competition", "season_id"],
         f"Season {{subject}} has {{found}} matches; a full one has {expected}",
@@ -265,6 +265,6 @@ def _table_issues(gold: TableReader, rules: LeagueRules) -> list[DataFrame]:
             positions.where(f"best != 1 OR found > {rules.teams}"),
             "positions",
             table,
-            f"The positions of {{subject}} end at {{found}}; they must run within 1 to {rules.teams}",
+            f"The positions of {{subject}} end at {{found}}; expected are 1 to {rules.teams}",
         ),
     ]

@@ -36,7 +36,9 @@ def _audit_records(
         (STADIUM_RULES, stadium_records),
     ]
     return union_all(
-        audit(records(raw(rules.source)), rules) for rules, records in readers if rules.source in sources
+        audit(records(raw(rules.source)), rules)
+        for rules, records in readers
+        if rules.source in sources
     )
 
 

@@ -29,7 +29,8 @@ def file_faults(valuations: DataFrame, players: DataFrame, clubs: DataFrame) ->
         "club_id AS current_club_id", "domestic_competition_id", "true AS club_is_known"
     )
     rows = valuations.groupBy(*valuations.columns).agg(F.expr("count(*) AS copies"))
-    rows = skew_join(skew_join(rows, known_players, ["player_id"]), known_clubs, ["current_club_id"])
+    rows = skew_join(rows, known_players, ["player_id"])
+    rows = skew_join(rows, known_clubs, ["current_club_id"])
     return rows.groupBy(F.expr("coalesce(domestic_competition_id, '') AS competition")).agg(
         F.expr("sum(copies) AS valuations"),
         *(F.expr(f"sum(IF({test}, copies, 0)) AS {name}") for name, test in _FAULTS.items()),

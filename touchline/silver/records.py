@@ -23,7 +23,7 @@ _RECORD_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.S
 
 @dataclass(frozen=True)
 class RecordRules:
-    """How the records of one bronze table are identified and judged.
+    """How the records of one bronze table are identified and checked.
 
     Attributes:
         key: The columns that say what a record is about.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.names import canonical_name
-from touchline.functions.text import digits, leading_year
+from touchline.functions.text import joined_digits, leading_year
 from touchline.operators.intervals import Period, close_superseded
 from touchline.operators.merge import upsert
 from touchline.silver.records import RecordRules
@@ -26,13 +26,11 @@ STADIUM_RULES = RecordRules(
 
 def stadium_records(raw_stadiums: DataFrame) -> DataFrame:
     """One record per bronze row, with capacity and years read out of their texts."""
-    capacity_digits = digits("raw_capacity")
-    capacity = capacity_digits.try_cast("int")
     typed = {
         "team": canonical_name("raw_wiki_club"),
         "stadium_name": F.col("raw_stadium_name"),
-        "capacity": capacity,
-        "capacity_overflows": F.isnotnull(capacity_digits) & F.isnull(capacity),
+        "capacity": joined_digits("raw_capacity"),
+        "capacity_overflows": F.expr("capacity IS NULL AND (raw_capacity RLIKE '[0-9]') IS TRUE"),
         "opened_date": leading_year("raw_opened"),
         "closed_date": leading_year("raw_closed"),
     }

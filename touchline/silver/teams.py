@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.names import canonical_name
 from touchline.operators.frames import union_all
-from touchline.operators.latest import top_per_key
+from touchline.operators.keys import fill_keys
+from touchline.operators.latest import first_per_key
 from touchline.operators.merge import insert_if_absent
-from touchline.operators.ordered import fill_keys
 
 # The tags of the match feed, the valuation files and the stadium pages, best speller first.
 FEED, VALUATIONS, PAGES = SOURCE_SYSTEMS = ("api", "kaggle", "wiki")
@@ -43,8 +43,8 @@ def name_xref(sightings: DataFrame) -> DataFrame:
 
 def team_names(xref: DataFrame) -> DataFrame:
     """Each canonical name with its ``display_name``: the best source's smallest spelling."""
-    priority = F.expr(f"array_position(array{SOURCE_SYSTEMS}, source_system)")
-    best = top_per_key(xref, ["canonical_name"], [priority, "source_name"], 1, "place")
+    priority = f"array_position(array{SOURCE_SYSTEMS}, source_system)"
+    best = first_per_key(xref, ["canonical_name"], [priority, "source_name"])
     return best.selectExpr("canonical_name", "source_name AS display_name")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +14,15 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _files(self):
+        return self._hadoop_path(self.path).getFileSystem(self._spark._jsc.hadoopConfiguration())
 
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -35,9 +35,11 @@ class ChangeLog:
     def merge(self, draft: Draft, rows: DataFrame, remove_if: str = "false") -> DataFrame:
         """Insert, overwrite or remove the keys of ``rows``; return those rows as stored."""
         version = f"{draft.version} AS version"
-        stored = draft.append(self.table, rows.selectExpr("*", version, f"{remove_if} AS is_removed"))
+        changes = rows.selectExpr("*", version, f"{remove_if} AS is_removed")
+        stored = draft.append(self.table, changes)
         if len(draft.parts(self.table)) > _MAX_PARTS:
-            draft.replace(self.table, self.read(draft).selectExpr("*", version, "false AS is_removed"))
+            current = self.read(draft).selectExpr("*", version, "false AS is_removed")
+            draft.replace(self.table, current)
         return stored.selectExpr(*self.columns)
 
     def supersede(self, draft: Draft, arrivals: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.functions.names import CANONICAL_NAME_SQL
+from touchline.functions.names import canonical_name_sql
 from touchline.scratch import scratch_path
 from touchline.sources.parquet import ParquetFolder
 from touchline.store.layer import Layer
@@ -23,7 +23,7 @@ def register_name_function(spark: SparkSession, prefix: str = "") -> None:
     """Offer ``canonical_team_name(name)`` to SQL. Spark inlines it like a built-in."""
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {prefix}{NAME_FUNCTION}(name STRING) "
-        f"RETURNS STRING RETURN {CANONICAL_NAME_SQL}"
+        f"RETURNS STRING RETURN {canonical_name_sql('name')}"
     )
 
 
