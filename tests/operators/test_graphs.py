@@ -47,17 +47,20 @@ def test_solve_agrees_with_a_dense_solver_when_a_hub_is_salted(spark, monkeypatc
     matrix = np.zeros((9, 9))
     for a, b in [(0, leaf) for leaf in range(1, 8)] + [(1, 2), (2, 3)]:
         matrix[a, b] = matrix[b, a] = -(1 + b)
-    couplings = [(int(a), int(b), matrix[a, b]) for a, b in zip(*matrix.nonzero())]
+    clusters = np.arange(9) // 4
+    couplings = [(a, b, matrix[a, b], clusters[a] == clusters[b]) for a, b in np.argwhere(matrix)]
     np.fill_diagonal(matrix, 2 - matrix.sum(axis=1))
     constants = np.arange(9.0) - 3
 
     solved = linear_system.solve(
         frame(
             spark,
-            "unknown int, diagonal double, constant double",
-            zip(range(9), matrix.diagonal(), constants),
+            "unknown int, cluster int, diagonal double, constant double",
+            zip(range(9), clusters, matrix.diagonal(), constants),
+        ),
+        frame(
+            spark, "unknown int, neighbour int, weight double, in_same_cluster boolean", couplings
         ),
-        frame(spark, "unknown int, neighbour int, weight double", couplings),
         max_residual=1e-10,
     )
     found = [solution for _, solution in rows(solved)]

@@ -62,7 +62,7 @@ def test_a_later_load_parses_only_the_new_payloads(spark):
     assert rows(silver.read(t.MATCHES).select("match_id")) == [(1,), (2,)]
 
 
-def test_set_up_and_tear_down_manage_the_sql_names(spark):
+def test_set_up_and_tear_down_manage_the_sql_names(spark, odd_dir):
     warehouse = Warehouse.scratch(spark, sql_prefix="trial_")
 
     def views():
@@ -73,6 +73,8 @@ def test_set_up_and_tear_down_manage_the_sql_names(spark):
     assert spark.table("trial_dim_away_team").columns[0] == "away_team_key"
     assert dict(spark.table("trial_matches").dtypes) == t.MATCHES.types
     assert rows(spark.sql("SELECT trial_canonical_team_name('A F.C.')")) == [("a",)]
+    warehouse.attach_bronze(odd_dir)
+    assert not spark.table("trial_raw_matches").isEmpty()
 
     warehouse.tear_down()
     warehouse.tear_down()

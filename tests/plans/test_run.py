@@ -10,9 +10,12 @@ from tests.helpers import assert_agrees_with_sql, rows, sql_records, utc
 from tests.odd_tables import write_table
 from touchline import tables as t
 from touchline.cli import main
+from touchline.gold.reports import league_report
 from touchline.plans.queries import warehouse_full_run
-from touchline.plans.run import Run, run_warehouse
+from touchline.plans.run import Run, RunSettings, run_warehouse
 from touchline.quality.gates import GateFailure
+from touchline.sources.landing import LandingFolder
+from touchline.sources.parquet import ParquetFolder
 from touchline.warehouse import Warehouse
 
 
@@ -51,6 +54,18 @@ def test_the_full_run_gives_the_tables_of_the_enlarged_bronze(spark, data_dir, t
     assert_agrees_with_sql(warehouse_full_run(spark, data_dir), enlarged, "league_report")
 
 
+def test_the_same_delivery_again_grows_bronze_and_changes_no_table(spark, odd_dir, tmp_path):
+    LandingFolder(spark, str(tmp_path)).restore(ParquetFolder(spark, odd_dir), t.DELIVERY_TABLES)
+    warehouse, outcomes = Warehouse.scratch(spark), []
+    for _ in range(2):
+        run_warehouse(warehouse, RunSettings(str(tmp_path), enforce_gates=False))
+        tables = rows(league_report(warehouse.gold))
+        outcomes.append((warehouse.bronze.read(t.RAW_MATCHES).count(), tables))
+
+    (documents, tables), second = outcomes
+    assert tables and second == (2 * documents, tables)
+
+
 def test_a_halt_stands_until_it_is_waived(spark, odd_dir):
     warehouse = Warehouse.working_copy(spark, odd_dir)
     with pytest.raises(GateFailure, match="The bronze gate found 1 issue"):

@@ -85,7 +85,7 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(layer, published):
 
 
 def test_a_change_log_compacts_without_changing_its_rows(spark, layer, monkeypatch):
-    monkeypatch.setattr(change_log, "_MAX_PARTS", 2)
+    monkeypatch.setattr(change_log, "MAX_PARTS", 2)
     log = change_log.ChangeLog("counts", {"key": "int", "n": "int"}, key=["key"])
     for changes in ([(1, 1), (2, 1), (3, 1)], [(1, 2)], [(2, 0)], [(3, 5)]):
         with layer.publish() as draft:

@@ -18,27 +18,47 @@ from touchline.scratch import stage
 # The weight of the prior rating of one half, in matches.
 _PRIOR_MATCHES = 2
 
+# The solver treats a league as one cluster, or as several if it has more teams than this.
+_TEAMS_PER_CLUSTER = 100_000
+
 
 def colley_ratings(matches: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     """Each team's ``rating`` per season, within ``tolerance`` of the exact solution."""
     pairings = stage(
         team_results(matches)
-        .groupBy("season_id", F.expr("team AS own_team"), F.expr("opponent AS other_team"))
+        .withColumnsRenamed({"team": "own_team", "opponent": "other_team"})
+        .groupBy("season_id", "competition", "own_team", "other_team")
         .agg(F.expr("count(*) AS meetings"), F.expr("sum(sign(goals_for - goals_against)) AS lead"))
     )
-    teams = pairings.groupBy("season_id", F.expr("own_team AS team")).agg(
-        F.expr("sum(meetings) AS matches_played"), F.expr("sum(lead) AS lead")
-    )
-    teams = assign_keys(teams, "unknown", ["season_id", "team"])
+    teams = _numbered_teams(pairings)
     # The unknowns are the distances from one half, which takes the 1 out of each equation.
     equations = teams.selectExpr(
-        "unknown", f"{_PRIOR_MATCHES} + matches_played AS diagonal", "lead / 2 AS constant"
+        "*", f"{_PRIOR_MATCHES} + matches_played AS diagonal", "lead / 2 AS constant"
     )
     couplings = join_roles(pairings, teams, "team", ["own", "other"], ["season_id"]).selectExpr(
-        "own_unknown AS unknown", "other_unknown AS neighbour", "-meetings AS weight"
+        "own_unknown AS unknown",
+        "other_unknown AS neighbour",
+        "-meetings AS weight",
+        "own_cluster = other_cluster AS in_same_cluster",
     )
     # The diagonal outweighs the rest of its row by the prior, which bounds error by residual.
     solved = solve(equations, stage(couplings), max_residual=tolerance * _PRIOR_MATCHES)
     return teams.join(solved, "unknown").selectExpr(
         "season_id", "team", "matches_played", "0.5D + solution AS rating"
     )
+
+
+def _numbered_teams(pairings: DataFrame) -> DataFrame:
+    """Each team season as an ``unknown``, clustered by the competition that it played most in."""
+    teams = (
+        pairings.groupBy("season_id", F.expr("own_team AS team"), "competition")
+        .agg(F.expr("sum(meetings) AS meetings"), F.expr("sum(lead) AS lead"))
+        .groupBy("season_id", "team")
+        .agg(
+            F.expr("sum(meetings) AS matches_played"),
+            F.expr("sum(lead) AS lead"),
+            F.expr("max(struct(meetings, competition)).competition AS league"),
+        )
+    )
+    cluster = f"xxhash64(season_id, league, unknown DIV {_TEAMS_PER_CLUSTER}) AS cluster"
+    return assign_keys(teams, "unknown", ["season_id", "league", "team"]).selectExpr("*", cluster)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.analytics.form import previous_values
+from touchline.concurrency import run_together
 from touchline.functions.dates import utc_date
 from touchline.gold.standings import team_results
 from touchline.models.linear import LinearModel, fit_classifier
@@ -60,10 +63,16 @@ def train_and_score(
 
     The model is stored with its log loss, beside that of always predicting the result shares.
     """
-    features = stage(match_features(matches, market_values))
-    training = features.where(F.col("season_id") < season)
-    model = fit_classifier(training, _FEATURES, _LABEL, classes=len(_PROBABILITIES))
-    predicted = predict_outcomes(features.where(F.col("season_id") == season), model)
+    training = matches.where(F.col("season_id") < season)
+
+    def train() -> LinearModel:
+        # Seasons can overlap in time, so even the features must not see the scored one.
+        examples = stage(match_features(training, market_values))
+        return fit_classifier(examples, _FEATURES, _LABEL, classes=len(_PROBABILITIES))
+
+    scored = match_features(matches, market_values).where(F.col("season_id") == season)
+    model, features = run_together(matches.sparkSession, train, partial(stage, scored))
+    predicted = predict_outcomes(features, model)
 
     shares = ", ".join(f"avg(int(result = '{result}'))" for result in _PROBABILITIES)
     scores = predicted.withColumn("shares", training.selectExpr(f"array({shares})").scalar())

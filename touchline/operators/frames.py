@@ -28,6 +28,6 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     can hide in very few splits. A scan with enough splits is returned as it is, unshuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or not 0 < scan.rdd.getNumPartitions() <= cores // 2:
+    if scan.isStreaming or not 0 < scan.rdd.getNumPartitions() <= cores * 2 // 3:
         return scan
     return scan.repartition(cores, key)

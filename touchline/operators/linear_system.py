@@ -1,7 +1,9 @@
 """Solve a large sparse linear system by conjugate gradients, with the vectors as DataFrames.
 
-This is the form of Chronopoulos and Gear (1989) with a diagonal preconditioner. It needs one
-matrix product and one set of sums per step, which makes each step a single Spark query.
+This is the form of Chronopoulos and Gear (1989). It needs one matrix product and one set of sums
+per step, which makes each step a single Spark query. The preconditioner corrects every unknown
+on its own and every *cluster* of closely coupled unknowns as a whole. The latter removes the
+errors that would fade most slowly, and so about half of the steps.
 """
 
 from __future__ import annotations
@@ -17,34 +19,23 @@ _NEIGHBOURS_PER_SALT = 4096
 
 _MAX_STEPS = 10_000
 
-# Per unknown: the solution so far, its residual, the search direction, and the images of that
-# direction and of the scaled residual under the matrix.
-_VECTORS = ("diagonal", "solution", "residual", "direction", "direction_image", "residual_image")
+_IN_CLUSTER = "OVER (PARTITION BY cluster)"
+
+# The columns of the state that no step changes.
+_FIXED = ("unknown", "cluster", "salts", "diagonal", "cluster_gain")
 
 
 def solve(equations: DataFrame, couplings: DataFrame, max_residual: float) -> DataFrame:
     """Return ``unknown`` and ``solution`` of a symmetric positive definite system.
 
     Args:
-        equations: One row per ``unknown`` with its ``diagonal`` entry and ``constant`` term.
-        couplings: The entries off the diagonal as ``unknown``, ``neighbour``, ``weight``, in
-            both directions.
+        equations: One row per ``unknown`` with its ``diagonal`` entry, its ``constant`` term and
+            its ``cluster``. Clusters affect only the speed, and each must fit into a task.
+        couplings: The entries off the diagonal, in both directions: ``unknown``, ``neighbour``,
+            a ``weight`` below zero, and whether both lie ``in_same_cluster``.
         max_residual: No equation is off by more than this in the result.
     """
-    salts = couplings.groupBy("unknown").agg(
-        F.expr(f"ceil(count(*) / {_NEIGHBOURS_PER_SALT}) AS salts")
-    )
-    state = checkpoint(
-        equations.join(salts, "unknown", "left").selectExpr(
-            "unknown",
-            "salts",
-            "double(diagonal) AS diagonal",
-            "0D AS solution",
-            "double(constant) AS residual",
-            "0D AS direction",
-            "0D AS direction_image",
-        )
-    )
+    state = checkpoint(_initial_state(equations, couplings))
     # The matrix is shuffled once. Every step then brings the much smaller vector to it.
     matrix = (
         skew_join(couplings, state.select("unknown", "salts"), ["unknown"])
@@ -59,6 +50,25 @@ def solve(equations: DataFrame, couplings: DataFrame, max_residual: float) -> Da
         matrix.unpersist()
 
 
+def _initial_state(equations: DataFrame, couplings: DataFrame) -> DataFrame:
+    neighbourhoods = couplings.groupBy("unknown").agg(
+        F.expr(f"ceil(count(*) / {_NEIGHBOURS_PER_SALT}) AS salts"),
+        F.expr("sum(weight) FILTER (WHERE in_same_cluster) AS inner_weight"),
+    )
+    return equations.join(neighbourhoods, "unknown", "left").selectExpr(
+        "unknown",
+        "cluster",
+        "salts",
+        "double(diagonal) AS diagonal",
+        f"1 / sum(diagonal + coalesce(inner_weight, 0)) {_IN_CLUSTER} "
+        f"- 1 / sum(diagonal) {_IN_CLUSTER} AS cluster_gain",
+        "0D AS solution",
+        "double(constant) AS residual",
+        "0D AS direction",
+        "0D AS direction_image",
+    )
+
+
 def _iterate(state: DataFrame, matrix: DataFrame, max_residual: float) -> DataFrame:
     energy, stride = float("inf"), 1.0
     for _ in range(_MAX_STEPS):
@@ -72,36 +82,36 @@ def _iterate(state: DataFrame, matrix: DataFrame, max_residual: float) -> DataFr
 
 
 def _apply_matrix(state: DataFrame, matrix: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """Add ``residual_image``, and measure the sums that set the next step."""
-    sent = state.selectExpr(
-        "unknown", "explode(sequence(0, salts - 1)) AS salt", "residual / diagonal AS scaled"
+    """Add the ``correction`` that the residual suggests and its ``image``, and measure both."""
+    state = state.selectExpr(
+        "*", f"residual / diagonal + cluster_gain * sum(residual) {_IN_CLUSTER} AS correction"
     )
+    sent = state.selectExpr("unknown", "explode(sequence(0, salts - 1)) AS salt", "correction")
     received = matrix.join(sent.hint("merge"), ["unknown", "salt"]).selectExpr(
-        "neighbour AS unknown", "weight * scaled AS residual_image"
+        "neighbour AS unknown", "weight * correction AS image"
     )
+    carried = [F.expr(f"max({name}) AS {name}") for name in state.columns if name != "unknown"]
     sums = Observation()
     multiplied = (
-        state.selectExpr("*", "residual AS residual_image")
+        state.selectExpr("*", "diagonal * correction AS image")
         .unionByName(received, allowMissingColumns=True)
         .groupBy("unknown")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("salts", *_VECTORS)))
+        .agg(F.expr("sum(image) AS image"), *carried)
         .observe(
             sums,
             F.expr("coalesce(max(abs(residual)), 0) AS worst"),
-            F.expr("sum(residual * residual / diagonal) AS energy"),
-            F.expr("sum(residual_image * residual / diagonal) AS curvature"),
+            F.expr("sum(residual * correction) AS energy"),
+            F.expr("sum(image * correction) AS curvature"),
         )
     )
     return checkpoint(multiplied), sums.get
 
 
 def _move(state: DataFrame, turn: float, stride: float) -> DataFrame:
-    direction = f"(residual / diagonal + {turn!r}D * direction)"
-    image = f"(residual_image + {turn!r}D * direction_image)"
+    direction = f"(correction + {turn!r}D * direction)"
+    image = f"(image + {turn!r}D * direction_image)"
     return state.selectExpr(
-        "unknown",
-        "salts",
-        "diagonal",
+        *_FIXED,
         f"solution + {stride!r}D * {direction} AS solution",
         f"residual - {stride!r}D * {image} AS residual",
         f"{direction} AS direction",

@@ -161,18 +161,24 @@ def bronze_profile(documents: DataFrame) -> DataFrame:
 
     # Hashed first, because a sketch would skip the empty name.
     home, away = (sketch(f"nvl2({c}, xxhash64({c}), NULL)") for c in ("home_team", "away_team"))
-    return (
-        documents.groupBy("run_id")
-        .agg(
+    runs = checkpoint(
+        documents.groupBy("run_id").agg(
             F.expr("count(*) AS row_count"),
             F.expr(f"{sketch('match_id')} AS matches"),
             F.expr(f"hll_union({home}, {away}) AS teams"),
         )
-        .selectExpr("stack(2, 'run', run_id, 'all', '') AS (scope, run_id)", "* EXCEPT (run_id)")
-        .groupBy("scope", "run_id")
-        .agg(
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("hll_sketch_estimate(hll_union_agg(matches)) AS approx_matches"),
-            F.expr("hll_sketch_estimate(hll_union_agg(teams)) AS approx_teams"),
-        )
+    )
+    overall = runs.selectExpr(
+        "'all' AS scope",
+        "'' AS run_id",
+        "coalesce(sum(row_count), 0) AS row_count",
+        "hll_union_agg(matches) AS matches",
+        "hll_union_agg(teams) AS teams",
+    )
+    return overall.unionByName(runs.selectExpr("'run' AS scope", "*")).selectExpr(
+        "scope",
+        "run_id",
+        "row_count",
+        "hll_sketch_estimate(matches) AS approx_matches",
+        "hll_sketch_estimate(teams) AS approx_teams",
     )

@@ -15,3 +15,9 @@ FROM tables GROUP BY league HAVING found > 20
 UNION ALL
 SELECT 'current_stadiums', team_name, count(*) AS found FROM {{dim_stadium}}
 WHERE is_current GROUP BY team_name HAVING found > 1
+UNION ALL
+SELECT 'dim_team_empty', '', count(*) AS found FROM {{silver_teams}} HAVING found = 0
+UNION ALL
+SELECT 'dim_season_empty', '', count(*) AS found FROM seasons HAVING found = 0
+UNION ALL
+SELECT 'dim_date_empty', '', count(*) AS found FROM tables HAVING found = 0

@@ -13,3 +13,5 @@ WHERE is_current GROUP BY team_name HAVING found > 1
 UNION ALL
 SELECT 'value_range', '', count(*) AS found FROM worth
 WHERE market_value_eur NOT BETWEEN 1 AND 5000000000 HAVING found > 0
+UNION ALL
+SELECT 'teams_empty', '', count(*) AS found FROM {{silver_teams}} HAVING found = 0

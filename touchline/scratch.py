@@ -7,9 +7,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.store.files import Folder
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -38,7 +42,21 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into Parquet. Suits wide results that readers prune or filter."""
-    path = scratch_path(frame.sparkSession, "stage")
+    """Compute ``frame`` once into Parquet, which readers can prune and whose size Spark knows."""
+    return _through_parquet(frame, scratch_path(frame.sparkSession, "stage"))
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stage``, for rows that nothing needs after the block: their folder is removed."""
+    spark, name = frame.sparkSession, f"stage-{uuid.uuid4().hex}"
+    scratch = Folder(spark, scratch_root(spark))
+    try:
+        yield _through_parquet(frame, f"{scratch.path}/{name}")
+    finally:
+        scratch.remove(name)
+
+
+def _through_parquet(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

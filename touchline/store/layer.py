@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -127,11 +127,16 @@ class Draft(Snapshot):
 
 
 class Layer:
-    """A folder of tables that are published together. One job may write to it at a time."""
+    """A folder of tables that are published together. One job may write to it at a time.
+
+    Attributes:
+        on_publish: Called with each version that this object has published.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.on_publish: Callable[[Snapshot], None] | None = None
         self._own_parts: list[str] = []
 
     def version(self) -> int:
@@ -163,6 +168,8 @@ class Layer:
             self.folder.create_text(_manifest_name(draft.version + 1), draft.manifest())
         except FileExistsError as error:
             raise ConcurrentPublish(f"{self.folder.path} was published by another job") from error
+        if self.on_publish:
+            self.on_publish(self.snapshot(draft.version + 1))
 
     def drop(self) -> None:
         """Drop all tables at once, and remove the parts that this object itself wrote.

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 
 from touchline.operators.joins import skew_join
 from touchline.operators.latest import latest_per_key
+from touchline.scratch import checkpoint
 from touchline.store.layer import Draft, Snapshot
 from touchline.store.table import Table
 
 # Readers merge the appended parts. Beyond this many, the writer merges them into one.
-_MAX_PARTS = 16
+MAX_PARTS = 16
 
 
 class ChangeLog:
@@ -32,23 +33,28 @@ class ChangeLog:
             rows = latest_per_key(rows, self.key, ["version"])
         return rows.where("NOT is_removed").selectExpr(*self.columns)
 
-    def merge(self, draft: Draft, rows: DataFrame, remove_if: str = "false") -> DataFrame:
-        """Insert, overwrite or remove the keys of ``rows``; return those rows as stored."""
+    def merge(self, draft: Draft, rows: DataFrame, remove_if: str = "false") -> None:
+        """Insert or overwrite the keys of ``rows``, or remove those for which SQL says so."""
         version = f"{draft.version} AS version"
-        changes = rows.selectExpr("*", version, f"{remove_if} AS is_removed")
-        stored = draft.append(self.table, changes)
-        if len(draft.parts(self.table)) > _MAX_PARTS:
+        draft.append(self.table, rows.selectExpr("*", version, f"{remove_if} AS is_removed"))
+        if len(draft.parts(self.table)) > MAX_PARTS:
             current = self.read(draft).selectExpr("*", version, "false AS is_removed")
             draft.replace(self.table, current)
-        return stored.selectExpr(*self.columns)
 
-    def supersede(self, draft: Draft, arrivals: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Keep each key's greatest row in ``order``, be it stored or one of the ``arrivals``.
+    def changes(self, layer: Snapshot, arrivals: DataFrame, order: Sequence[str]) -> DataFrame:
+        """What it takes for every key to hold its greatest row in ``order``.
 
-        Returns the touched keys' rows before with ``weight`` -1 and after with +1. Sums over the
-        table can be brought up to date from these, and an old row arriving late cancels out.
+        ``arrivals`` has one row per key. Those that win come with ``weight`` 1, and the stored
+        rows that they beat with -1, so that sums over the table can follow without rereading it.
         """
-        before = self.read(draft, among=arrivals.select(*self.key).distinct())
-        contenders = before.unionByName(arrivals.selectExpr(*self.columns))
-        after = self.merge(draft, latest_per_key(contenders, self.key, order))
-        return before.selectExpr("*", "-1 AS weight").union(after.selectExpr("*", "1 AS weight"))
+        arrivals = checkpoint(arrivals.selectExpr(*self.columns))
+        stored = self.read(layer, among=arrivals.selectExpr(*self.key))
+        row = f"struct({', '.join(dict.fromkeys([*order, *self.columns]))})"
+        return checkpoint(
+            arrivals.selectExpr(*self.key, f"{row} AS arrived")
+            .join(stored.selectExpr(*self.key, f"{row} AS stored"), self.key, "left")
+            .where("stored IS NULL OR stored < arrived")
+            .selectExpr("explode(map(1, arrived, -1, stored)) AS (weight, row)")
+            .where("row IS NOT NULL")
+            .selectExpr("row.*", "weight")
+        )

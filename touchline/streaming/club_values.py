@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline import tables as t
+from touchline.concurrency import run_together
 from touchline.config import Scope
 from touchline.scratch import checkpoint
 from touchline.sources.valuations import (
@@ -61,7 +62,14 @@ class ClubValues(StreamJob):
 
     def merge(self, batch: DataFrame, draft: Draft) -> None:
         arrivals = with_age(season_valuations(batch, self._clubs, self._scope), self._players)
-        changes = PLAYER_SEASONS.supersede(draft, checkpoint(arrivals), VALUATION_ORDER)
+        changes = PLAYER_SEASONS.changes(draft, arrivals, VALUATION_ORDER)
+        run_together(
+            draft.spark,
+            lambda: PLAYER_SEASONS.merge(draft, changes.where("weight = 1")),
+            lambda: self._revalue(draft, changes),
+        )
+
+    def _revalue(self, draft: Draft, changes: DataFrame) -> None:
         deltas = checkpoint(squad_totals(changes, "weight"))
         totals = (
             deltas.unionByName(SQUAD_TOTALS.read(draft, among=deltas.select(*SQUAD_TOTALS.key)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline import tables as t
+from touchline.concurrency import run_together
 from touchline.gold.standings import (
     LEAGUE_SEASON,
     TALLIES,
@@ -17,7 +18,6 @@ from touchline.gold.standings import (
 )
 from touchline.operators.joins import skew_join
 from touchline.operators.latest import latest_per_key
-from touchline.scratch import checkpoint
 from touchline.silver.matches import (
     FIXTURE_COLUMNS,
     MATCH_RULES,
@@ -28,7 +28,7 @@ from touchline.silver.matches import (
 from touchline.silver.records import INGEST_ORDER
 from touchline.store.layer import Draft
 from touchline.store.table import Table
-from touchline.streaming.change_log import ChangeLog
+from touchline.streaming.change_log import MAX_PARTS, ChangeLog
 from touchline.streaming.job import StreamJob
 
 _MATCH = {name: t.MATCHES.types[name] for name in ("match_id", *FIXTURE_COLUMNS, *SCORE_COLUMNS)}
@@ -49,6 +49,10 @@ def _versions(raw_matches: DataFrame) -> DataFrame:
     return documents.withColumn("is_sound", F.expr(MATCH_RULES.is_sound)).selectExpr(*_VERSION)
 
 
+def _last_of_each_run(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions, ["match_id", "ingested_at"], ["id"])
+
+
 class MatchUpsert(StreamJob):
     """Keeps the matches as they would be had the silver upsert run after every ingest run.
 
@@ -67,7 +71,7 @@ class MatchUpsert(StreamJob):
             return f"{pick}(struct({', '.join(columns)}), ingested_at) FILTER (WHERE is_sound)"
 
         matches = (
-            latest_per_key(history, ["match_id", "ingested_at"], ["id"])
+            _last_of_each_run(history)
             .groupBy("match_id")
             .agg(
                 F.expr(f"{offered('min_by', FIXTURE_COLUMNS)} AS fixture"),
@@ -76,6 +80,8 @@ class MatchUpsert(StreamJob):
             .select("match_id", "fixture.*", "score.*")
         )
         LIVE_MATCHES.merge(draft, matches, remove_if="result IS NULL")
+        if len(draft.parts(MATCH_VERSIONS)) > MAX_PARTS:
+            draft.replace(MATCH_VERSIONS, _last_of_each_run(draft.read(MATCH_VERSIONS)))
 
     def result(self) -> DataFrame:
         return LIVE_MATCHES.read(self.layer.snapshot())
@@ -92,9 +98,17 @@ class LiveStandings(StreamJob):
     sources = (t.RAW_MATCHES,)
 
     def merge(self, batch: DataFrame, draft: Draft) -> None:
-        changes = LATEST_VERSIONS.supersede(draft, checkpoint(_versions(batch)), INGEST_ORDER)
-        deltas = checkpoint(tally(team_results(changes.where("is_sound")), TEAM_SEASON, "weight"))
-        stored = LIVE_STANDINGS.read(draft, among=deltas.select(*LEAGUE_SEASON).distinct())
+        arrivals = latest_per_key(_versions(batch), LATEST_VERSIONS.key, INGEST_ORDER)
+        changes = LATEST_VERSIONS.changes(draft, arrivals, INGEST_ORDER)
+        run_together(
+            draft.spark,
+            lambda: LATEST_VERSIONS.merge(draft, changes.where("weight = 1")),
+            lambda: self._restate(draft, changes.where("is_sound")),
+        )
+
+    def _restate(self, draft: Draft, changes: DataFrame) -> None:
+        deltas = tally(team_results(changes), TEAM_SEASON, "weight")
+        stored = LIVE_STANDINGS.read(draft, among=changes.select(*LEAGUE_SEASON).distinct())
         totals = with_totals(
             deltas.unionByName(stored.selectExpr(*deltas.columns))
             .groupBy(*TEAM_SEASON)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.names import canonical_name_sql
 from touchline.scratch import scratch_path
 from touchline.sources.parquet import ParquetFolder
-from touchline.store.layer import Layer
+from touchline.store.layer import Layer, Snapshot
 from touchline.store.table import Table
 from touchline.tables import BRONZE_TABLES, DIM_TEAM, GOLD_TABLES, SILVER_TABLES
 
@@ -21,10 +22,11 @@ ROLE_VIEWS = {"dim_home_team": "home_team_key", "dim_away_team": "away_team_key"
 
 def register_name_function(spark: SparkSession, prefix: str = "") -> None:
     """Offer ``canonical_team_name(name)`` to SQL. Spark inlines it like a built-in."""
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {prefix}{NAME_FUNCTION}(name STRING) "
-        f"RETURNS STRING RETURN {canonical_name_sql('name')}"
-    )
+    if not spark.catalog.functionExists(prefix + NAME_FUNCTION):
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {prefix}{NAME_FUNCTION}(name STRING) "
+            f"RETURNS STRING RETURN {canonical_name_sql('name')}"
+        )
 
 
 def register_role_views(dim_team: DataFrame, prefix: str = "") -> None:
@@ -88,14 +90,21 @@ class Warehouse:
         self.register_sql_names()
 
     def register_sql_names(self) -> None:
-        """Offer the published tables, the role views and the name rule to this session's SQL."""
+        """Offer the tables, the role views and the name rule to this session's SQL.
+
+        The views move on whenever this object publishes a layer. To see what another process has
+        published since, call this again.
+        """
         register_name_function(self.spark, self.sql_prefix)
         for _, layer, tables in self.layers():
-            published = layer.snapshot()
-            for table in tables:
-                published.read(table).createOrReplaceTempView(self.sql_prefix + table.name)
+            layer.on_publish = partial(self._register_views, tables)
+            layer.on_publish(layer.snapshot())
         register_role_views(self.gold.read(DIM_TEAM), self.sql_prefix)
 
+    def _register_views(self, tables: Iterable[Table], published: Snapshot) -> None:
+        for table in tables:
+            published.read(table).createOrReplaceTempView(self.sql_prefix + table.name)
+
     def unused_parts(self) -> list[str]:
         """The data folders that no published table uses any more, for a retention policy."""
         layers = (self.bronze, self.silver, self.gold, self.runs)
@@ -112,5 +121,6 @@ class Warehouse:
         for _, layer, tables in reversed(self.layers()):
             for table in reversed(tables):
                 self.spark.catalog.dropTempView(self.sql_prefix + table.name)
+            layer.on_publish = None
             layer.drop()
         self.spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {self.sql_prefix}{NAME_FUNCTION}")
