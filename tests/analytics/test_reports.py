@@ -5,31 +5,33 @@ from touchline.analytics import queries
 
 
 @pytest.mark.parametrize(
-    "name",
+    "query",
     [
-        "standings_by_week",
-        "standings_restated",
-        "season_over_season",
-        "value_for_money",
-        "home_advantage",
-        "head_to_head",
-        "goals_calendar_rollup",
-        "team_streaks",
-        "pre_match_form",
-        "stadium_home_record",
-        "stadium_move_effect",
-        "squad_value_at_match",
-        "player_club_spells",
-        "transfer_flows",
-        "squad_turnover",
-        "top_valued_players",
+        queries.standings_by_week,
+        queries.standings_restated,
+        queries.season_over_season,
+        queries.value_for_money,
+        queries.home_advantage,
+        queries.head_to_head,
+        queries.goals_calendar_rollup,
+        queries.team_streaks,
+        queries.pre_match_form,
+        queries.stadium_home_record,
+        queries.stadium_move_effect,
+        queries.squad_value_at_match,
+        queries.player_club_spells,
+        queries.transfer_flows,
+        queries.squad_turnover,
+        queries.top_valued_players,
     ],
 )
-def test_agrees_with_sql(spark, data_dir, name):
-    assert_agrees_with_sql(getattr(queries, name)(spark, data_dir), data_dir, name)
+def test_agrees_with_sql(query, data_dir, result):
+    assert_agrees_with_sql(result, data_dir, query.__name__)
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", ["team_streaks", "pre_match_form", "value_for_money"])
-def test_a_group_cut_into_slices_gives_the_same_result(spark, odd_dir, name):
-    assert_agrees_with_sql(getattr(queries, name)(spark, odd_dir), odd_dir, name)
+@pytest.mark.parametrize(
+    "query", [queries.team_streaks, queries.pre_match_form, queries.value_for_money]
+)
+def test_a_group_cut_into_slices_gives_the_same_result(spark, odd_dir, query):
+    assert_agrees_with_sql(query(spark, odd_dir), odd_dir, query.__name__)

@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.helpers import settings
 from tests.odd_tables import write_odd_tables
 from touchline.operators import ordered
+from touchline.scratch import checkpoint
 from touchline.session import build_session
 
 # Suits thousands of tiny jobs: no optimizing compiler, and a heap that does not grow and shrink.
@@ -61,6 +63,28 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def module_results(request: pytest.FixtureRequest, spark: SparkSession) -> dict[tuple, Future]:
+    """Runs the queries of a module's selected tests side by side; alone, each leaves cores idle."""
+    cases = {
+        (item.callspec.params["query"], request.getfixturevalue(item.callspec.params["data_dir"]))
+        for item in request.session.items
+        if item.module is request.module and "result" in item.fixturenames
+    }
+
+    def compute(query: Callable[[SparkSession, str], DataFrame], folder: str) -> DataFrame:
+        return checkpoint(query(spark, folder))
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {case: pool.submit(compute, *case) for case in cases}
+
+
+@pytest.fixture
+def result(query: Callable, data_dir: str, module_results: dict[tuple, Future]) -> DataFrame:
+    """What the test's ``query`` returns for its ``data_dir``."""
+    return module_results[query, data_dir].result()
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Keep tiny shuffles spread over all partitions, and let a few rows overflow a window."""

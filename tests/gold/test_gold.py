@@ -9,20 +9,20 @@ from touchline.gold.standings import league_tables
 
 
 @pytest.mark.parametrize(
-    "name",
+    "query",
     [
-        "dim_team",
-        "dim_season",
-        "dim_date",
-        "dim_stadium",
-        "fct_match",
-        "fct_team_season",
-        "match_report_by_role",
-        "team_match_results",
+        queries.dim_team,
+        queries.dim_season,
+        queries.dim_date,
+        queries.dim_stadium,
+        queries.fct_match,
+        queries.fct_team_season,
+        queries.match_report_by_role,
+        queries.team_match_results,
     ],
 )
-def test_agrees_with_sql(spark, data_dir, name):
-    assert_agrees_with_sql(getattr(queries, name)(spark, data_dir), data_dir, name)
+def test_agrees_with_sql(query, data_dir, result):
+    assert_agrees_with_sql(result, data_dir, query.__name__)
 
 
 def test_teams_level_on_points_and_difference_share_a_position(spark):

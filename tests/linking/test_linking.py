@@ -19,9 +19,15 @@ def unlinked_and_feed_names(data_dir):
     return {row["canonical_name"] for row in xref} - feed, feed
 
 
-@pytest.mark.parametrize("name", ["team_alias_groups", "recovered_market_values"])
-def test_agrees_with_sql(spark, data_dir, name):
-    assert_agrees_with_sql(getattr(queries, name)(spark, data_dir), data_dir, name)
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.team_alias_groups,
+        queries.recovered_market_values,
+    ],
+)
+def test_agrees_with_sql(query, data_dir, result):
+    assert_agrees_with_sql(result, data_dir, query.__name__)
 
 
 def test_similar_names_are_all_pairs_within_two_edits(spark, data_dir):

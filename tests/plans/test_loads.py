@@ -18,17 +18,18 @@ def loaded(spark, odd_dir):
 
 
 @pytest.mark.parametrize(
-    ("name", "statement"),
+    ("query", "statement"),
     [
-        ("load_silver", "silver_row_counts"),
-        ("load_gold", "gold_row_counts"),
-        ("warehouse_gated_run", "gated_run_stages"),
-        ("warehouse_restart", "restart_row_counts"),
-        ("warehouse_reset", "reset_row_counts"),
+        (queries.load_silver, "silver_row_counts"),
+        (queries.load_gold, "gold_row_counts"),
+        (queries.warehouse_gated_run, "gated_run_stages"),
+        (queries.warehouse_restart, "restart_row_counts"),
+        (queries.warehouse_reset, "reset_row_counts"),
     ],
 )
-def test_agrees_with_sql(spark, small_dir, name, statement):
-    assert_agrees_with_sql(getattr(queries, name)(spark, small_dir), small_dir, statement)
+@pytest.mark.parametrize("data_dir", ["small_dir"], indirect=True)
+def test_agrees_with_sql(query, statement, data_dir, result):
+    assert_agrees_with_sql(result, data_dir, statement)
 
 
 @pytest.mark.parametrize("table", t.GOLD_TABLES, ids=lambda table: table.name)

@@ -49,9 +49,9 @@ def write_enlarged_bronze(data_dir, folder):
     return str(folder)
 
 
-def test_the_full_run_gives_the_tables_of_the_enlarged_bronze(spark, data_dir, tmp_path):
-    enlarged = write_enlarged_bronze(data_dir, tmp_path)
-    assert_agrees_with_sql(warehouse_full_run(spark, data_dir), enlarged, "league_report")
+@pytest.mark.parametrize("query", [warehouse_full_run])
+def test_the_full_run_gives_the_tables_of_the_enlarged_bronze(query, data_dir, result, tmp_path):
+    assert_agrees_with_sql(result, write_enlarged_bronze(data_dir, tmp_path), "league_report")
 
 
 def test_the_same_delivery_again_grows_bronze_and_changes_no_table(spark, odd_dir, tmp_path):

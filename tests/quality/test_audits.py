@@ -7,25 +7,25 @@ from touchline.quality import queries
 
 
 @pytest.mark.parametrize(
-    "name",
+    "query",
     [
-        "run_lineage",
-        "bronze_reconciliation",
-        "team_code_clashes",
-        "upsert_key_conflicts",
-        "feed_winner_mismatches",
-        "match_revisions",
-        "overlong_values",
-        "team_source_coverage",
-        "slug_faults",
-        "fixture_faults",
-        "stadium_overlaps",
-        "late_dimension_orphans",
-        "valuation_file_faults",
+        queries.run_lineage,
+        queries.bronze_reconciliation,
+        queries.team_code_clashes,
+        queries.upsert_key_conflicts,
+        queries.feed_winner_mismatches,
+        queries.match_revisions,
+        queries.overlong_values,
+        queries.team_source_coverage,
+        queries.slug_faults,
+        queries.fixture_faults,
+        queries.stadium_overlaps,
+        queries.late_dimension_orphans,
+        queries.valuation_file_faults,
     ],
 )
-def test_agrees_with_sql(spark, data_dir, name):
-    assert_agrees_with_sql(getattr(queries, name)(spark, data_dir), data_dir, name)
+def test_agrees_with_sql(query, data_dir, result):
+    assert_agrees_with_sql(result, data_dir, query.__name__)
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -119,11 +119,13 @@ def test_an_enforced_gate_names_the_layer_the_count_and_five_issues(spark):
     assert failure.value.examples == [f"issue {n}" for n in range(5)]
 
 
-def test_bronze_gate_agrees_with_sql(spark, data_dir):
-    assert_agrees_with_sql(queries.bronze_gate(spark, data_dir), data_dir, "bronze_gate")
-
-
-@pytest.mark.parametrize("layer", ["silver", "gold"])
-def test_later_gates_agree_with_sql(spark, odd_dir, layer):
-    issues = getattr(queries, f"{layer}_gate")(spark, odd_dir)
-    assert_agrees_with_sql(issues.drop("error_msg"), odd_dir, f"{layer}_issues")
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.bronze_gate, "bronze_gate"),
+        (queries.silver_gate, "silver_issues"),
+        (queries.gold_gate, "gold_issues"),
+    ],
+)
+def test_agrees_with_sql(query, statement, data_dir, result):
+    assert_agrees_with_sql(result.drop("error_msg"), data_dir, statement)

@@ -10,26 +10,26 @@ from touchline.silver.stadiums import merge_stadiums
 
 
 @pytest.mark.parametrize(
-    "name",
+    "query",
     [
-        "canonical_team_names",
-        "match_documents",
-        "stadium_records",
-        "silver_seasons",
-        "silver_teams",
-        "silver_name_xref",
-        "silver_market_values",
-        "silver_stadium_history",
-        "silver_matches",
-        "silver_rejects",
-        "silver_teams_extend",
-        "silver_market_values_upsert",
-        "silver_stadiums_upsert",
-        "silver_matches_upsert",
+        queries.canonical_team_names,
+        queries.match_documents,
+        queries.stadium_records,
+        queries.silver_seasons,
+        queries.silver_teams,
+        queries.silver_name_xref,
+        queries.silver_market_values,
+        queries.silver_stadium_history,
+        queries.silver_matches,
+        queries.silver_rejects,
+        queries.silver_teams_extend,
+        queries.silver_market_values_upsert,
+        queries.silver_stadiums_upsert,
+        queries.silver_matches_upsert,
     ],
 )
-def test_agrees_with_sql(spark, data_dir, name):
-    assert_agrees_with_sql(getattr(queries, name)(spark, data_dir), data_dir, name)
+def test_agrees_with_sql(query, data_dir, result):
+    assert_agrees_with_sql(result, data_dir, query.__name__)
 
 
 def documents(spark, *raw_rows):

@@ -29,22 +29,22 @@ def deliver(job, *raw_rows):
 
 
 @pytest.mark.parametrize(
-    ("name", "statement"),
+    ("query", "statement"),
     [
-        ("stream_match_upsert", "continuously_merged_matches"),
-        ("stream_live_standings", "league_tables"),
-        ("stream_name_xref", "first_seen_spellings"),
-        ("stream_ingest_monitor", "weekly_feed_health"),
-        ("stream_club_values", "club_values"),
+        (queries.stream_match_upsert, "continuously_merged_matches"),
+        (queries.stream_live_standings, "league_tables"),
+        (queries.stream_name_xref, "first_seen_spellings"),
+        (queries.stream_ingest_monitor, "weekly_feed_health"),
+        (queries.stream_club_values, "club_values"),
     ],
 )
-def test_ends_where_the_batch_rule_does(spark, data_dir, name, statement):
-    assert_agrees_with_sql(getattr(queries, name)(spark, data_dir), data_dir, statement)
+def test_ends_where_the_batch_rule_does(query, statement, data_dir, result):
+    assert_agrees_with_sql(result, data_dir, statement)
 
 
-def test_each_document_reaches_bronze_once(spark, data_dir):
-    found = rows(queries.stream_feed_to_bronze(spark, data_dir))
-    assert plain_ingest.with_parsed_payloads(found) == plain_ingest.feed_rows(data_dir)[0]
+@pytest.mark.parametrize("query", [queries.stream_feed_to_bronze])
+def test_each_document_reaches_bronze_once(query, data_dir, result):
+    assert plain_ingest.with_parsed_payloads(rows(result)) == plain_ingest.feed_rows(data_dir)[0]
 
 
 def test_standings_follow_corrections_and_annulments_but_not_stale_rows(layer):

@@ -9,12 +9,20 @@ from touchline.functions.dates import day_name, month_name, season_label, utc_da
 from touchline.operators.joins import skew_join
 from touchline.operators.keys import assign_keys
 
+# Each view of the team dimension, and the fact column that its key is named after.
+ROLE_VIEWS = {"dim_home_team": "home_team_key", "dim_away_team": "away_team_key"}
+
 
 def team_dimension(teams: DataFrame) -> DataFrame:
     """Every team, keyed in order of its id."""
     return assign_keys(teams, "team_key", ["team_id"])
 
 
+def team_roles(dim_team: DataFrame) -> dict[str, DataFrame]:
+    """The team dimension once per role, for tools that allow one relation between two tables."""
+    return {view: dim_team.withColumnRenamed("team_key", key) for view, key in ROLE_VIEWS.items()}
+
+
 def season_dimension(seasons: DataFrame) -> DataFrame:
     """Every season with its label, keyed in order. Four digits allow 9000 at most."""
     return (

@@ -58,9 +58,8 @@ def fct_team_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_report_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A flat match list, read through the views ``dim_home_team`` and ``dim_away_team``."""
-    gold = _published(spark, data_dir, t.FCT_MATCH, _SHARED_BY_FACTS)
-    return match_report(gold, spark.table("dim_home_team"), spark.table("dim_away_team"))
+    """A flat match list. SQL users get the views ``dim_home_team`` and ``dim_away_team``."""
+    return match_report(_published(spark, data_dir, t.FCT_MATCH, _SHARED_BY_FACTS))
 
 
 def team_match_results(spark: SparkSession, data_dir: str) -> DataFrame:

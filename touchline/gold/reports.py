@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline import tables as t
+from touchline.gold.dimensions import team_roles
 from touchline.gold.standings import TEAM_SEASON
 from touchline.operators.joins import skew_join
 from touchline.silver.market_values import SQUAD_FIGURES
 from touchline.store.table import TableReader
 
 
-def match_report(gold: TableReader, home_teams: DataFrame, away_teams: DataFrame) -> DataFrame:
+def match_report(gold: TableReader) -> DataFrame:
     """Every match in readable names, looked up through the two role views of ``dim_team``."""
+    home_teams, away_teams = team_roles(gold.read(t.DIM_TEAM)).values()
     home = home_teams.selectExpr("home_team_key", "display_name AS home_display_name")
     away = away_teams.selectExpr("away_team_key", "display_name AS away_display_name")
     capacities = gold.read(t.DIM_STADIUM).select("stadium_key", "capacity")

@@ -17,6 +17,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,12 +44,12 @@ class Snapshot:
         notes: Small JSON facts published with the tables, such as how far a load has read.
     """
 
-    def __init__(self, spark: SparkSession, folder: Folder, version: int) -> None:
-        manifest = json.loads(folder.read_text(_manifest_name(version))) if version else {}
-        self.spark = spark
+    def __init__(self, layer: Layer, version: int) -> None:
+        manifest = json.loads(layer.folder.read_text(_manifest_name(version))) if version else {}
+        self.spark = layer.spark
         self.version = version
         self.notes: dict[str, Any] = manifest.get("notes", {})
-        self._folder = folder
+        self._layer = layer
         self._parts: dict[str, list[str]] = manifest.get("tables", {})
 
     def has(self, table: Table) -> bool:
@@ -67,17 +68,14 @@ class Snapshot:
 
     def read_parts(self, table: Table, parts: Sequence[str]) -> DataFrame:
         """Return the rows in some of the table's parts."""
-        if not parts:
-            return table.empty(self.spark)
-        paths = [part if ":/" in part else f"{self._folder.path}/{part}" for part in parts]
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        return self._layer.scan(table, tuple(parts))
 
 
 class Draft(Snapshot):
     """The next version of a layer. It reads its own writes, which may come from many threads."""
 
-    def __init__(self, spark: SparkSession, folder: Folder, version: int) -> None:
-        super().__init__(spark, folder, version)
+    def __init__(self, layer: Layer, version: int) -> None:
+        super().__init__(layer, version)
         self.written: dict[Table, list[str]] = {}
         self._lock = threading.Lock()
 
@@ -108,7 +106,7 @@ class Draft(Snapshot):
         part = f"{table.name}/{uuid.uuid4().hex}"
         with self._lock:
             self.written.setdefault(table, []).append(part)
-        table.shape(rows).write.parquet(f"{self._folder.path}/{part}")
+        table.shape(rows).write.parquet(f"{self._layer.folder.path}/{part}")
         with self._lock:
             self._parts[table.name] = [*self.parts(table), part] if keep_stored else [part]
         return self.read_parts(table, [part])
@@ -138,6 +136,14 @@ class Layer:
         self.folder = Folder(spark, path)
         self.on_publish: Callable[[Snapshot], None] | None = None
         self._own_parts: list[str] = []
+        # Parts never change, so their files need listing only once.
+        self.scan = lru_cache(maxsize=32)(self._scan)
+
+    def _scan(self, table: Table, parts: tuple[str, ...]) -> DataFrame:
+        if not parts:
+            return table.empty(self.spark)
+        paths = [part if ":/" in part else f"{self.folder.path}/{part}" for part in parts]
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
     def version(self) -> int:
         """How often the layer has been published."""
@@ -145,7 +151,7 @@ class Layer:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """A consistent view of all tables: the newest one, or an earlier ``version``."""
-        return Snapshot(self.spark, self.folder, self.version() if version is None else version)
+        return Snapshot(self, self.version() if version is None else version)
 
     def read(self, table: Table) -> DataFrame:
         """Return the table as it is published now."""
@@ -154,7 +160,7 @@ class Layer:
     @contextmanager
     def publish(self) -> Iterator[Draft]:
         """Yield a draft, and publish it if the block ends well and all constraints hold."""
-        draft = Draft(self.spark, self.folder, self.version())
+        draft = Draft(self, self.version())
         try:
             yield draft
             draft.check()

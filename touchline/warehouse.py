@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.names import canonical_name_sql
+from touchline.gold.dimensions import ROLE_VIEWS, team_roles
 from touchline.scratch import scratch_path
 from touchline.sources.parquet import ParquetFolder
 from touchline.store.layer import Layer, Snapshot
@@ -16,9 +17,6 @@ from touchline.tables import BRONZE_TABLES, DIM_TEAM, GOLD_TABLES, SILVER_TABLES
 
 NAME_FUNCTION = "canonical_team_name"
 
-# Each view of the team dimension, and the fact column that its key is named after.
-ROLE_VIEWS = {"dim_home_team": "home_team_key", "dim_away_team": "away_team_key"}
-
 
 def register_name_function(spark: SparkSession, prefix: str = "") -> None:
     """Offer ``canonical_team_name(name)`` to SQL. Spark inlines it like a built-in."""
@@ -30,9 +28,9 @@ def register_name_function(spark: SparkSession, prefix: str = "") -> None:
 
 
 def register_role_views(dim_team: DataFrame, prefix: str = "") -> None:
-    """Show the team dimension once per role, for tools that allow one relation per table."""
-    for view, key in ROLE_VIEWS.items():
-        dim_team.withColumnRenamed("team_key", key).createOrReplaceTempView(prefix + view)
+    """Offer the views ``dim_home_team`` and ``dim_away_team`` to SQL."""
+    for view, teams in team_roles(dim_team).items():
+        teams.createOrReplaceTempView(prefix + view)
 
 
 class Warehouse:
