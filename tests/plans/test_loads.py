@@ -6,6 +6,7 @@ from touchline.analytics.queries import stadium_home_record
 from touchline.plans import queries
 from touchline.plans.gold_load import load_gold
 from touchline.plans.silver_load import load_silver
+from touchline.silver.derived import open_silver
 from touchline.warehouse import Warehouse
 
 
@@ -76,6 +77,7 @@ def test_set_up_and_tear_down_manage_the_sql_names(spark, odd_dir):
     assert rows(spark.sql("SELECT trial_canonical_team_name('A F.C.')")) == [("a",)]
     warehouse.attach_bronze(odd_dir)
     assert not spark.table("trial_raw_matches").isEmpty()
+    assert not open_silver(spark, warehouse.root).read(t.SEASONS).isEmpty()
 
     warehouse.tear_down()
     warehouse.tear_down()

@@ -21,6 +21,8 @@ from touchline.quality import queries
         queries.fixture_faults,
         queries.stadium_overlaps,
         queries.late_dimension_orphans,
+        queries.delivery_preview,
+        queries.upsert_drift,
         queries.valuation_file_faults,
     ],
 )

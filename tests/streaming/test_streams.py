@@ -84,6 +84,13 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(layer, published):
     assert rows(later.select("documents", "unreadable", "alert")) == [(2, 1, True)]
 
 
+def test_a_lost_checkpoint_fails_rather_than_skipping_batches(spark, layer):
+    with layer.publish() as draft:
+        draft.notes["ingest_monitor.last_batch"] = 5
+    with pytest.raises(RuntimeError, match="checkpoint of ingest_monitor is older"):
+        IngestMonitor(layer).publish_batch(spark.range(1), 0)
+
+
 def test_a_change_log_compacts_without_changing_its_rows(spark, layer, monkeypatch):
     monkeypatch.setattr(change_log, "MAX_PARTS", 2)
     log = change_log.ChangeLog("counts", {"key": "int", "n": "int"}, key=["key"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.dates import next_season
 from touchline.gold.standings import team_results
-from touchline.operators.joins import join_roles
+from touchline.operators.joins import join_roles, unbounded
 from touchline.operators.latest import top_per_key
 from touchline.operators.ordered import number_runs, with_preceding
 from touchline.scratch import checkpoint
@@ -88,7 +88,7 @@ def previous_values(market_values: DataFrame) -> DataFrame:
 def pre_match_form(matches: DataFrame, market_values: DataFrame) -> DataFrame:
     """Every match with what was known before it: both teams' form and last season's value."""
     sides = ["home", "away"]
-    form = checkpoint(_form_at_kick_off(matches))
+    form = unbounded(checkpoint(_form_at_kick_off(matches)))
     rows = join_roles(matches, form, "team", sides, ["competition", "match_date"])
     rows = join_roles(rows, previous_values(market_values), "team", sides, ["season_id"])
     return rows.selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.dates import next_season, utc_date
 from touchline.functions.names import canonical_name
-from touchline.operators.joins import join_roles, skew_join
+from touchline.operators.joins import join_roles, skew_join, unbounded
 from touchline.operators.latest import top_per_key
 from touchline.scratch import checkpoint
 from touchline.sources.valuations import daily_valuations
@@ -63,7 +63,7 @@ def squad_value_at_match(matches: DataFrame, valuations: DataFrame, clubs: DataF
         )
         .where("is_match_day")
     )
-    return join_roles(fixtures, squads, "team", sides, ["day"]).selectExpr(
+    return join_roles(fixtures, unbounded(squads), "team", sides, ["day"]).selectExpr(
         "match_id", *(f"{side}_{name}" for side in sides for name in ("players", "value"))
     )
 

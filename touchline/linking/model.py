@@ -1,8 +1,9 @@
 """Learn from the alias list which feed team an unlinked name means.
 
 Names are first folded: no accents, no punctuation. A feed name is a *candidate* for another name
-if the two are then at most two edits apart, or one is the start or the end of the other, word by
-word. A logistic regression learns from the alias list which candidates are right.
+if the two are then at most two edits apart, if one is the start or the end of the other, or if
+they share a word that in the feed mostly means that team. A logistic regression learns from the
+alias list which candidates are right.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ _FEATURES = {
     "is_short_form": "contains(feed_folded, folded)",
     "is_long_form": "contains(folded, feed_folded)",
     "same_first_word": "substring_index(folded, ' ', 1) = substring_index(feed_folded, ' ', 1)",
+    "has_first_word": "array_contains(split(folded, ' '), substring_index(feed_folded, ' ', 1))",
     # A feed name that is itself a typo is rare, and rarer than its rivals for the same name.
     "log_mentions": "ln(mentions)",
     "mention_share": "mentions / rival_mentions",
@@ -56,6 +58,20 @@ def _word_runs(column: str) -> str:
     return f"explode(flatten(transform({counts}, n -> {ends})))"
 
 
+def _telling_words(feed: DataFrame) -> DataFrame:
+    """The words that owe most of their mentions in the feed to one name, with that name."""
+    return (
+        feed.selectExpr("*", "explode(array_distinct(split(feed_folded, ' '))) AS word")
+        .groupBy("word")
+        .agg(
+            F.expr("max_by(feed_folded, mentions) AS feed_folded"),
+            F.expr("2 * max(mentions) > sum(mentions) AS is_telling"),
+        )
+        .where("is_telling")
+        .drop("is_telling")
+    )
+
+
 def _candidates(asked: DataFrame, feed: DataFrame) -> DataFrame:
     """Pair each asked ``name`` with its candidates, using equi-joins only."""
     asked = stage(asked.withColumn("folded", folded_name("name")).where("folded != ''"))
@@ -63,11 +79,13 @@ def _candidates(asked: DataFrame, feed: DataFrame) -> DataFrame:
     ours, theirs = asked.select("folded").distinct(), feed.select("feed_folded").distinct()
     short = theirs.selectExpr(f"{_word_runs('feed_folded')} AS folded", "feed_folded")
     long = ours.selectExpr("folded", f"{_word_runs('folded')} AS feed_folded")
+    words = ours.selectExpr("folded", "explode(split(folded, ' ')) AS word")
     pairs = (
         edit_distance_join(ours, theirs, MAX_EDITS)
         .drop("distance")
         .unionByName(skew_join(short, ours, ["folded"], "left_semi"))
         .unionByName(skew_join(long, theirs, ["feed_folded"], "left_semi"))
+        .unionByName(skew_join(words, _telling_words(feed), ["word"], "inner").drop("word"))
         .distinct()
     )
     pairs = skew_join(pairs, asked, ["folded"], "inner")

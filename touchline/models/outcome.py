@@ -13,7 +13,7 @@ from touchline.functions.dates import utc_date
 from touchline.gold.standings import team_results
 from touchline.models.linear import LinearModel, fit_classifier
 from touchline.models.registry import ModelStore
-from touchline.operators.joins import join_roles
+from touchline.operators.joins import join_roles, unbounded
 from touchline.scratch import stage
 
 _PROBABILITIES = {"H": "p_home", "D": "p_draw", "A": "p_away"}
@@ -44,7 +44,7 @@ def match_features(matches: DataFrame, market_values: DataFrame) -> DataFrame:
     )
     mean = f"sum(sum({margin})) {earlier} / (sum(count(*)) {earlier} + {_PRIOR_MATCHES})"
     form = team_results(dated).groupBy("team", "day").agg(F.expr(f"coalesce({mean}, 0) AS margin"))
-    rows = join_roles(dated, form, "team", sides, ["day"])
+    rows = join_roles(dated, unbounded(form), "team", sides, ["day"])
     rows = join_roles(rows, previous_values(market_values), "team", sides, ["season_id"])
     inputs = [f"{side}_{name}" for side in sides for name in ("margin", "previous_value")]
     return rows.selectExpr("match_id", "season_id", "result", *inputs)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.config import Scope
+from touchline.functions.dates import season_of
 from touchline.models.linear import LinearModel, fit_regression
 from touchline.models.registry import ModelStore
 from touchline.scratch import stage
-from touchline.sources.valuations import season_valuations, with_age
+from touchline.sources.valuations import PLAYER_SEASON, season_valuations, with_age
 from touchline.store.table import TableReader
 from touchline.tables import CLUBS, PLAYER_VALUATIONS, PLAYERS
 
@@ -21,15 +22,25 @@ _FEATURES = {
     "past_peak_squared": f"pow({_PAST_PEAK}, 2)",
     "age_is_unknown": "age IS NULL",
     "last_growth": "ln(previous_value / earlier_value)",
+    # A last value far from the season's others is often a slip that the next one takes back.
+    "above_season_level": "ln(previous_value) - season_level",
 }
 
+_HAS_VALUE = "market_value_in_eur > 0"
+
 # How many steps from season to season the model learns from.
 _TRAINING_SEASONS = 2
 
 
 def value_steps(files: TableReader, scope: Scope) -> DataFrame:
     """Each player's positive value of a season, with those of the seasons before and after."""
-    latest = season_valuations(files.read(PLAYER_VALUATIONS), files.read(CLUBS), scope)
+    valuations = files.read(PLAYER_VALUATIONS)
+    latest = season_valuations(valuations, files.read(CLUBS), scope).where(_HAS_VALUE)
+    levels = (
+        valuations.where(_HAS_VALUE)
+        .groupBy(season_of("valuation_date").alias("season_id"), "player_id")
+        .agg(F.expr("avg(ln(market_value_in_eur)) AS season_level"))
+    )
 
     def neighbour(direction: str) -> str:
         return (
@@ -37,10 +48,11 @@ def value_steps(files: TableReader, scope: Scope) -> DataFrame:
             f"RANGE BETWEEN 1 {direction} AND 1 {direction})"
         )
 
-    return with_age(latest.where("market_value_in_eur > 0"), files.read(PLAYERS)).selectExpr(
+    return with_age(latest.join(levels, list(PLAYER_SEASON)), files.read(PLAYERS)).selectExpr(
         "player_id",
         "int(season_id) + 1 AS target_year",
         "age",
+        "season_level",
         f"{neighbour('PRECEDING')} AS earlier_value",
         "market_value_in_eur AS previous_value",
         f"{neighbour('FOLLOWING')} AS actual_value",

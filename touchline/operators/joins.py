@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def unbounded(side: DataFrame) -> DataFrame:
+    """Rule out broadcasting a side as long as the facts, whose size Spark may underestimate."""
+    return side.hint("merge")
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import skew_join
+from touchline.operators.joins import skew_join, unbounded
 from touchline.scratch import checkpoint
 
 # An unknown with more neighbours than this has them salted over several tasks.
@@ -87,7 +87,7 @@ def _apply_matrix(state: DataFrame, matrix: DataFrame) -> tuple[DataFrame, dict[
         "*", f"residual / diagonal + cluster_gain * sum(residual) {_IN_CLUSTER} AS correction"
     )
     sent = state.selectExpr("unknown", "explode(sequence(0, salts - 1)) AS salt", "correction")
-    received = matrix.join(sent.hint("merge"), ["unknown", "salt"]).selectExpr(
+    received = matrix.join(unbounded(sent), ["unknown", "salt"]).selectExpr(
         "neighbour AS unknown", "weight * correction AS image"
     )
     carried = [F.expr(f"max({name}) AS {name}") for name in state.columns if name != "unknown"]

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.joins import unbounded
+
 
 def insert_if_absent(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add one offered row per unknown key. Stored columns that the offer lacks are null."""
@@ -50,5 +52,5 @@ def label_changes(
         "CASE WHEN _before IS NULL THEN 'inserted' "
         f"WHEN _before <=> {state} THEN 'unchanged' ELSE 'updated' END AS outcome"
     )
-    earlier = before.selectExpr(*keys, f"{state} AS _before")
+    earlier = unbounded(before.selectExpr(*keys, f"{state} AS _before"))
     return after.join(earlier, list(keys), "left").selectExpr(*after.columns, outcome)

@@ -35,12 +35,12 @@ def by_group_size(
     keys, all groups go to ``in_pieces``.
     """
     oversized = frame.groupBy(*keys).count().where(f"count > {limit}").drop("count")
-    found = len(oversized.selectExpr("1").take(_MAX_BROADCAST_KEYS + 1))
-    if not found:
+    found = oversized.limit(_MAX_BROADCAST_KEYS + 1).toArrow()
+    if not found.num_rows:
         return whole(frame)
-    if found > _MAX_BROADCAST_KEYS:
+    if found.num_rows > _MAX_BROADCAST_KEYS:
         return in_pieces(frame)
-    oversized = F.broadcast(checkpoint(oversized))
+    oversized = F.broadcast(frame.sparkSession.createDataFrame(found, oversized.schema))
     small, large = (frame.join(oversized, list(keys), how) for how in ("left_anti", "left_semi"))
     return whole(small).unionByName(in_pieces(large))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -38,9 +37,18 @@ def waive_every_halt(warehouse: Warehouse) -> Run:
             Run.latest(_reopen(warehouse)).waive(f"Drill: {failure.count} issue(s) accepted")
 
 
-def _stop_after_teams(table: Table) -> None:
-    if table is t.TEAMS:
-        raise LoadStopped("Stopped between the teams and the tables that need them")
+def _stop_a_silver_load(warehouse: Warehouse) -> None:
+    """Start a load, and stop it between the teams and the tables that need them."""
+
+    def stop_after_teams(table: Table) -> None:
+        if table is t.TEAMS:
+            raise LoadStopped
+
+    try:
+        load_silver(warehouse, on_written=stop_after_teams)
+    except LoadStopped:
+        return
+    raise RuntimeError("The stopped load did not raise its error")
 
 
 def restart_drill(warehouse: Warehouse, cut_off: datetime) -> DataFrame:
@@ -56,8 +64,7 @@ def restart_drill(warehouse: Warehouse, cut_off: datetime) -> DataFrame:
 
     load_silver(warehouse, cut_off=cut_off)
     load_gold(warehouse)
-    with suppress(LoadStopped):
-        load_silver(warehouse, on_written=_stop_after_teams)
+    _stop_a_silver_load(warehouse)
     phases = [visible("stopped")]
     for phase in ("restarted", "repeated"):
         load_silver(_reopen(warehouse))

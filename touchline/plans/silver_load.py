@@ -43,9 +43,10 @@ def load_silver(
         cut_off: Offer only the rows ingested before this instant.
         on_written: Told of each table once it is written, which is before it is published.
     """
+    wanted = with_referenced(tables)
     with warehouse.silver.publish() as silver:
-        load = _SilverLoad(warehouse.bronze.snapshot(), silver, cut_off, on_written)
-        run_together(warehouse.spark, *(load.written[table] for table in with_referenced(tables)))
+        load = _SilverLoad(warehouse.bronze.snapshot(), silver, wanted, cut_off, on_written)
+        run_together(warehouse.spark, *load.written.values())
     return warehouse.silver.snapshot()
 
 
@@ -56,6 +57,7 @@ class _SilverLoad:
         self,
         bronze: Snapshot,
         silver: Draft,
+        wanted: Iterable[Table],
         cut_off: datetime | None,
         on_written: Callable[[Table], None],
     ) -> None:
@@ -78,7 +80,7 @@ class _SilverLoad:
             t.MATCHES: self._merge_matches,
             t.QUARANTINE: lambda _: self._refused_rows(),
         }
-        self.written = {table: once(self._write, table, merge) for table, merge in merges.items()}
+        self.written = {table: once(self._write, table, merges[table]) for table in wanted}
 
     def _write(self, table: Table, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
         rows = self._silver.replace(table, merge(self._silver.read(table)))
@@ -87,13 +89,16 @@ class _SilverLoad:
 
     def _parse_new_payloads(self) -> DataFrame:
         """Parsing is the bulk of a load, so only bronze parts unseen by earlier loads get it."""
+        documents = self._silver.read(t.MATCH_DOCUMENTS)
         parts = self._bronze.parts(t.RAW_MATCHES)
-        parsed = self._silver.notes.get(_PARSED_PARTS, 0)
-        if parts[parsed:]:
-            unseen = self._bronze.read_parts(t.RAW_MATCHES, parts[parsed:])
-            self._silver.append(t.MATCH_DOCUMENTS, matches.match_documents(unseen))
-            self._silver.notes[_PARSED_PARTS] = len(parts)
-        return ingested_before(self._silver.read(t.MATCH_DOCUMENTS), self._cut_off)
+        if unseen := parts[self._silver.notes.get(_PARSED_PARTS, 0) :]:
+            parsed = matches.match_documents(self._bronze.read_parts(t.RAW_MATCHES, unseen))
+            # A load that needs only the team names is faster for not typing and storing the rest.
+            if t.MATCHES in self.written or t.QUARANTINE in self.written:
+                parsed = self._silver.append(t.MATCH_DOCUMENTS, parsed)
+                self._silver.notes[_PARSED_PARTS] = len(parts)
+            documents = documents.unionByName(parsed)
+        return ingested_before(documents, self._cut_off)
 
     def _collect_spellings(self) -> DataFrame:
         others = self._raw(t.RAW_CLUB_VALUES), self._raw(t.RAW_STADIUMS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import skew_join
+from touchline.operators.joins import skew_join, unbounded
 from touchline.operators.ordered import number_runs
 from touchline.scratch import checkpoint
 from touchline.silver.matches import MATCH_RULES, with_result_and_slug
@@ -142,7 +142,7 @@ def match_revisions(documents: DataFrame) -> DataFrame:
     ends = versions.where("version_no > 1").selectExpr(
         "match_id", "version_no - 1 AS version_no", "valid_from AS valid_to"
     )
-    return versions.join(ends, version, "left").selectExpr(
+    return versions.join(unbounded(ends), version, "left").selectExpr(
         "match_id",
         "int(version_no) AS version_no",
         *state,

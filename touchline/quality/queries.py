@@ -8,16 +8,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import tables as t
-from touchline.config import DEFAULT_CUT_OFF, LeagueRules
+from touchline.config import DEFAULT_CUT_OFF, DEFAULT_SEASONS, LeagueRules, Scope
 from touchline.operators.frames import union_all
 from touchline.plans.gold_load import load_gold
 from touchline.plans.silver_load import load_silver
-from touchline.quality import bronze_audits, gates, silver_audits, valuation_audits
+from touchline.quality import bronze_audits, gates, merge_audits, silver_audits, valuation_audits
 from touchline.silver.derived import open_bronze, open_silver, silver_then_and_now
 from touchline.silver.market_values import VALUE_RULES, value_records
 from touchline.silver.matches import MATCH_RULES, match_documents
 from touchline.silver.records import RecordRules
 from touchline.silver.stadiums import STADIUM_RULES, stadium_records
+from touchline.sources.match_feed import match_rows, open_responses
 from touchline.sources.parquet import ParquetFolder
 from touchline.store.table import Table
 from touchline.warehouse import Warehouse
@@ -145,6 +146,23 @@ def late_dimension_orphans(
     return silver_audits.dimension_orphans(now.read(t.MATCHES), then)
 
 
+def delivery_preview(
+    spark: SparkSession, data_dir: str, seasons: str = DEFAULT_SEASONS
+) -> DataFrame:
+    """What the landed feed answers would do to each match, before they are ingested."""
+    responses = ParquetFolder(spark, data_dir).read(t.MATCH_RESPONSES)
+    delivered = match_rows(open_responses(responses, Scope.parse(seasons)))
+    return merge_audits.delivery_preview(delivered, open_silver(spark, data_dir).read(t.MATCHES))
+
+
+def upsert_drift(
+    spark: SparkSession, data_dir: str, cut_off: datetime = DEFAULT_CUT_OFF
+) -> DataFrame:
+    """The matches stored at ``cut_off`` that later loads leave different from a rebuild."""
+    then, now = silver_then_and_now(open_bronze(spark, data_dir), cut_off)
+    return merge_audits.upsert_drift(then.read(t.MATCHES), now.read(t.MATCHES))
+
+
 def valuation_file_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valuation file checked against the player and club files, league by league."""
     read = ParquetFolder(spark, data_dir).read

@@ -98,6 +98,6 @@ def open_bronze(spark: SparkSession, data_dir: str) -> TableReader:
 
 
 def open_silver(spark: SparkSession, data_dir: str, reused: Iterable[Table] = ()) -> TableReader:
-    """The published silver if ``data_dir`` has one, else the silver that its bronze implies."""
+    """The published silver if ``data_dir`` has a loaded one, else what its bronze implies."""
     published = Warehouse(spark, data_dir).silver.snapshot()
-    return published if published.version else DerivedSilver(open_bronze(spark, data_dir), reused)
+    return published if published.parts() else DerivedSilver(open_bronze(spark, data_dir), reused)

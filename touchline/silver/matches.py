@@ -45,6 +45,11 @@ _DOCUMENT_FIELDS = """
 
 def match_documents(raw_matches: DataFrame) -> DataFrame:
     """One record per bronze row, with its payload in typed columns."""
+    return typed_documents(spread(raw_matches, "id")).selectExpr(*MATCH_DOCUMENTS.columns)
+
+
+def typed_documents(rows: DataFrame) -> DataFrame:
+    """Add what each row's ``season`` and ``payload`` say, and the ``fault`` in it if any."""
     typed = {
         "season_id": season_id("season"),
         "match_id": whole_number("document.id", "bigint"),
@@ -56,8 +61,8 @@ def match_documents(raw_matches: DataFrame) -> DataFrame:
         typed[f"{side}_tla"] = F.expr(f"document.{side}Team.tla")
         typed[f"{side}_team"] = canonical_name(f"document.{side}Team.name")
         typed[f"{side}_goals"] = whole_number(f"document.score.fullTime.{side}", "int")
-    parsed = parse_json_object(spread(raw_matches, "id"), "payload", _DOCUMENT_FIELDS)
-    return MATCH_RULES.inspect(parsed.withColumns(typed)).selectExpr(*MATCH_DOCUMENTS.columns)
+    parsed = parse_json_object(rows, "payload", _DOCUMENT_FIELDS)
+    return MATCH_RULES.inspect(parsed.withColumns(typed))
 
 
 def with_match_id(rows: DataFrame) -> DataFrame:

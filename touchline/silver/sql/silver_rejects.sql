@@ -2,14 +2,7 @@ SELECT * FROM (
     SELECT 'raw_matches' AS source_table, id, 'no_match_id' AS reason
     FROM {{typed_documents}} WHERE match_id IS NULL
     UNION ALL
-    SELECT 'raw_matches', id,
-        CASE WHEN season_id IS NULL THEN 'bad_season'
-             WHEN match_date IS NULL THEN 'bad_date'
-             WHEN home_name IS NULL OR away_name IS NULL THEN 'no_team'
-             WHEN away_goals IS NULL THEN 'no_away_goals'
-             WHEN least(home_goals, away_goals) < 0 THEN 'negative_goals'
-             WHEN home_team = away_team THEN 'same_team' END
-    FROM {{latest_documents}} WHERE home_goals IS NOT NULL
+    SELECT 'raw_matches', id, refusal FROM {{latest_documents}}
     UNION ALL
     SELECT 'raw_club_values', id, 'bad_season' FROM {{typed_values}} WHERE season_id IS NULL
     UNION ALL

@@ -76,7 +76,10 @@ class StreamJob(ABC):
     def publish_batch(self, batch: DataFrame, batch_no: int) -> None:
         """Merge and publish a batch, unless that has been done before."""
         note = f"{self.name}.last_batch"
-        if batch_no <= self.layer.snapshot().notes.get(note, -1):
+        published = self.layer.snapshot().notes.get(note, -1)
+        if batch_no < published:
+            raise RuntimeError(f"The checkpoint of {self.name} is older than its published tables")
+        if batch_no == published:
             # Stateful operators commit their state only once the batch has been computed.
             batch.write.format("noop").mode("overwrite").save()
             return
