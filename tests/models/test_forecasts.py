@@ -5,10 +5,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import GivenTables, assert_agrees_with_sql, rows, sql_records
+from tests.helpers import GivenTables, assert_agrees_with_sql, frame, rows, sql_records
 from touchline import tables as t
 from touchline.config import DEFAULT_CUT_OFF
-from touchline.models import goals, outcome, player_value, queries
+from touchline.models import goals, outcome, player_value, queries, team_seasons
 from touchline.models.linear import LinearModel
 from touchline.models.registry import ModelStore
 from touchline.silver.derived import open_silver
@@ -151,3 +151,12 @@ def test_clusters_are_tight_and_distances_exact(spark, medium_dir):
     assert set(found.cluster_no) == set(range(5))
     assert np.allclose(found.distance, distances)
     assert np.square(distances).sum() <= 0.55 * np.square(scaled).to_numpy().sum()
+
+
+@pytest.mark.parametrize("scored", [[], [10], [10, 10, 20]])
+def test_fewer_kinds_of_season_than_clusters(spark, scored):
+    same = {"matches_played": 10, "goals_against": 5, "market_value_eur": 1, "avg_player_age": 25}
+    seasons = frame(spark, t.FCT_TEAM_SEASON.schema, [same | {"goals_for": n} for n in scored])
+    found = rows(team_seasons.season_clusters(seasons, 5).select("cluster_no", "distance"))
+    assert [distance for _, distance in found] == [0] * len(scored)
+    assert len(set(found)) == len(set(scored))

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.helpers import assert_agrees_with_sql, document, frame, raw_match, rows
+from tests.helpers import assert_agrees_with_sql, document, final_plan, frame, raw_match, rows
 from touchline import tables as t
 from touchline.analytics.queries import stadium_home_record
 from touchline.plans import queries
@@ -42,6 +42,12 @@ def test_reports_run_on_a_published_warehouse(spark, loaded, odd_dir):
     assert_agrees_with_sql(stadium_home_record(spark, loaded.root), odd_dir, "stadium_home_record")
 
 
+def test_a_season_filter_reads_only_that_seasons_matches(loaded):
+    one_season = loaded.silver.read(t.MATCHES).where("season_id = '2024'")
+    assert one_season.dtypes == list(t.MATCHES.types.items())
+    assert "PartitionFilters: [isnotnull(season_id" in final_plan(one_season)
+
+
 def test_loading_again_changes_no_row_and_no_id(loaded):
     silver, gold = loaded.silver.snapshot(), loaded.gold.snapshot()
     silver_again, gold_again = load_silver(loaded), load_gold(loaded)

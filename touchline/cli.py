@@ -19,6 +19,7 @@ from touchline.plans.silver_load import load_silver
 from touchline.quality.gates import GateFailure, enforce
 from touchline.session import build_session
 from touchline.sources.landing import LandingFolder
+from touchline.store.constraints import ConstraintViolation
 from touchline.warehouse import Warehouse
 
 _QUERY_PACKAGES = (
@@ -144,14 +145,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a gate failed."""
+    """Run one command. The status is 1 if a gate or a constraint fails, or a file is missing."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
         options.action(Warehouse(spark, options.root), options)
-    except GateFailure as failure:
+    except (GateFailure, ConstraintViolation, FileNotFoundError) as failure:
         print(failure, file=sys.stderr)
         return 1
     return 0

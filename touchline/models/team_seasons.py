@@ -63,7 +63,8 @@ def season_clusters(team_seasons: DataFrame, clusters: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.selectExpr(*TEAM_SEASON, "0 AS cluster_no", "0D AS distance")
     points = _standardised(profiles).withColumn("features", array_to_vector(F.array(*_PROFILE)))
-    model = KMeans(k=clusters, seed=_SEED, predictionCol="cluster_no").fit(points)
+    # Unlike the default solver, this one copes with fewer distinct rows than clusters.
+    model = KMeans(k=clusters, seed=_SEED, solver="row", predictionCol="cluster_no").fit(points)
     assigned = model.transform(points)
     # The model's centres lag one step behind its assignment, so the means are taken afresh.
     means = assigned.groupBy("cluster_no").agg(*(F.avg(c).alias(f"mean_{c}") for c in _PROFILE))

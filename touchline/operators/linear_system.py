@@ -17,6 +17,7 @@ from touchline.scratch import checkpoint
 # An unknown with more neighbours than this has them salted over several tasks.
 _NEIGHBOURS_PER_SALT = 4096
 
+_MIN_ENTRIES_PER_TASK = 100_000
 _MAX_STEPS = 10_000
 
 _IN_CLUSTER = "OVER (PARTITION BY cluster)"
@@ -40,7 +41,7 @@ def solve(equations: DataFrame, couplings: DataFrame, max_residual: float) -> Da
     matrix = (
         skew_join(couplings, state.select("unknown", "salts"), ["unknown"])
         .selectExpr("unknown", "pmod(xxhash64(neighbour), salts) AS salt", "neighbour", "weight")
-        .repartition("unknown", "salt")
+        .repartition(_partitions_for(couplings), "unknown", "salt")
         .sortWithinPartitions("unknown", "salt")
         .persist()
     )
@@ -50,6 +51,12 @@ def solve(equations: DataFrame, couplings: DataFrame, max_residual: float) -> Da
         matrix.unpersist()
 
 
+def _partitions_for(couplings: DataFrame) -> int:
+    """Adaptive execution leaves cached partitions alone, so a small matrix is given few."""
+    configured = int(couplings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, 1 + couplings.count() // _MIN_ENTRIES_PER_TASK)
+
+
 def _initial_state(equations: DataFrame, couplings: DataFrame) -> DataFrame:
     neighbourhoods = couplings.groupBy("unknown").agg(
         F.expr(f"ceil(count(*) / {_NEIGHBOURS_PER_SALT}) AS salts"),

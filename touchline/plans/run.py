@@ -158,7 +158,7 @@ class Run:
             gates.enforce(layer, state.append(t.GATE_ISSUES, issues))
             result.issues = 0
         except GateFailure as failure:
-            logger.warning("%s", failure)
+            logger.warning("%s: see gate_issues for %d issue(s)", result.stage, failure.count)
             result.issues, result.examples = failure.count, failure.examples
             result.halted = self.settings.enforce_gates
 

@@ -7,6 +7,7 @@ A layer passes if there are none.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,13 @@ from touchline.functions.football import match_result
 from touchline.operators.frames import union_all
 from touchline.operators.joins import join_roles, skew_join
 from touchline.silver.seasons import newest_season
-from touchline.store.table import TableReader
+from touchline.store.table import Table, TableReader
 
 _EXAMPLES = 5
 
+# The newest season is taken to be still running, and may fall short of a full schedule.
+_IS_OVER = "season_id < newest"
+
 
 class GateFailure(RuntimeError):
     """An enforced gate found issues."""
@@ -39,33 +43,45 @@ def enforce(layer: str, issues: DataFrame) -> None:
         raise GateFailure(layer, issues.count(), [row.error_msg for row in examples])
 
 
-def _issues(rows: DataFrame, check: str, subject: Sequence[str], message: str) -> DataFrame:
-    """Turn offending rows into issues. ``message`` may use {subject} and {found}."""
-    parts = "".join(f", string({name})" for name in subject)
-    found = "bigint(found)" if "found" in rows.columns else "0L"
-    template = message.format(subject="%1$s", found="%2$s")
-    return rows.selectExpr(
-        f"'{check}' AS check_name",
-        f"concat_ws('|'{parts}) AS subject",
-        f"{found} AS found",
-        f"format_string('{template}', concat_ws(', '{parts}), {found}) AS error_msg",
-    )
+@dataclass(frozen=True)
+class Check:
+    """One check. ``fails_if``, ``subject`` and ``found`` are SQL over the rows it is applied to.
+
+    ``message`` may use {subject} and {found}.
+    """
 
+    name: str
+    fails_if: str
+    message: str
+    subject: Sequence[str] = ()
+    found: str = "0"
 
-def _counted(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.expr("count(*) AS found"))
+    def issue(self) -> str:
+        """SQL for a row's issue as a struct, or null if the row passes."""
+        parts = "".join(f", string({part})" for part in self.subject)
+        template = self.message.format(subject="%1$s", found="%2$s")
+        return f"""IF({self.fails_if}, struct(
+            '{self.name}' AS check_name,
+            concat_ws('|'{parts}) AS subject,
+            bigint({self.found}) AS found,
+            format_string('{template}', concat_ws(', '{parts}), {self.found}) AS error_msg
+        ), NULL)"""
 
 
-def _if_empty(rows: DataFrame, check: str, message: str) -> DataFrame:
-    return _issues(_counted(rows).where("found = 0"), check, [], message)
+def _apply(rows: DataFrame, *checks: Check) -> DataFrame:
+    """The issues that ``checks`` find in a single pass over ``rows``."""
+    failing = rows.where(" OR ".join(f"({check.fails_if})" for check in checks))
+    issues = ", ".join(check.issue() for check in checks)
+    return failing.selectExpr(f"inline(array({issues}))").where("check_name IS NOT NULL")
 
 
-def _if_any(rows: DataFrame, check: str, message: str) -> DataFrame:
-    return _issues(_counted(rows).where("found > 0"), check, [], message)
+def _if_empty(rows: DataFrame, table: Table) -> DataFrame:
+    check = Check(f"{table.name}_empty", "count = 0", f"The table {table.name} has no rows")
+    return _apply(rows.groupBy().count(), check)
 
 
-def _if_repeated(rows: DataFrame, key: str, check: str, message: str) -> DataFrame:
-    return _issues(_counted(rows, key).where("found > 1"), check, [key], message)
+def _if_repeated(rows: DataFrame, key: str, name: str, message: str) -> DataFrame:
+    return _apply(rows.groupBy(key).count(), Check(name, "count > 1", message, [key], "count"))
 
 
 # Per bronze table: the check that it is filled, and the check for rows that must not be there.
@@ -100,98 +116,119 @@ def bronze_issues(bronze: TableReader) -> DataFrame:
 
 def silver_issues(silver: TableReader, rules: LeagueRules = LeagueRules()) -> DataFrame:
     """Every issue of the conformed layer."""
-    return union_all(
-        [
-            *_team_issues(silver),
-            *_match_issues(silver),
-            _match_count_issues(silver, rules),
-            *_valuation_issues(silver, rules),
-        ]
-    )
+    return union_all([*_team_issues(silver), *_match_issues(silver), _season_issues(silver, rules)])
 
 
 def _team_issues(silver: TableReader) -> list[DataFrame]:
     teams = silver.read(t.TEAMS)
-    unlinked = skew_join(silver.read(t.TEAM_NAME_XREF), teams, ["canonical_name"], "left_anti")
-    open_grounds = _counted(silver.read(t.STADIUM_HISTORY).where("closed_date IS NULL"), "team_id")
+    spellings = skew_join(silver.read(t.TEAM_NAME_XREF), teams, ["canonical_name"])
+    unlinked = Check(
+        "unlinked_spelling",
+        "team_id IS NULL",
+        "The spelling {subject} leads to no team",
+        ["source_system", "source_name"],
+    )
+    open_grounds = silver.read(t.STADIUM_HISTORY).where("closed_date IS NULL")
+    several_open = Check(
+        "active_stadiums",
+        "count > 1",
+        "{subject} has {found} grounds without a closing year",
+        ["display_name"],
+        found="count",
+    )
     return [
-        _if_empty(teams, "teams_empty", "There are no teams"),
-        _issues(
-            unlinked,
-            "unlinked_spelling",
-            ["source_system", "source_name"],
-            "The spelling {subject} leads to no team",
-        ),
-        _issues(
-            open_grounds.where("found > 1").join(teams, "team_id"),
-            "active_stadiums",
-            ["display_name"],
-            "{subject} has {found} grounds without a closing year",
-        ),
+        _if_empty(teams, t.TEAMS),
+        _apply(spellings, unlinked),
+        _apply(open_grounds.groupBy("team_id").count().join(teams, "team_id"), several_open),
     ]
 
 
 def _match_issues(silver: TableReader) -> list[DataFrame]:
     matches = silver.read(t.MATCHES)
     known = silver.read(t.TEAMS).selectExpr("team_id", "true AS known")
-    sides = join_roles(matches, known, "team_id", ["home", "away"])
     return [
         _if_repeated(matches, "match_id", "repeated_match", "Match {subject} has {found} rows"),
-        _issues(
-            sides.where("home_known IS NULL OR away_known IS NULL"),
-            "unknown_team",
-            ["match_id"],
-            "Match {subject} names a team that does not exist",
-        ),
-        _issues(
-            matches.where("home_team_id = away_team_id"),
-            "same_team",
-            ["match_id"],
-            "Match {subject} has one team on both sides",
-        ),
-        _if_any(
-            matches.where("least(home_goals, away_goals) < 0"),
-            "negative_goals",
-            "{found} match(es) have a score below zero",
-        ),
-        _if_any(
-            matches.where(F.col("result") != match_result("home_goals", "away_goals")),
-            "wrong_result",
-            "{found} match(es) have a result that contradicts their goals",
+        _apply(
+            join_roles(matches, known, "team_id", ["home", "away"]),
+            Check(
+                "unknown_team",
+                "home_known IS NULL OR away_known IS NULL",
+                "Match {subject} names a team that does not exist",
+                ["match_id"],
+            ),
+            Check(
+                "same_team",
+                "home_team_id = away_team_id",
+                "Match {subject} has one team on both sides",
+                ["match_id"],
+            ),
         ),
     ]
 
 
-def _match_count_issues(silver: TableReader, rules: LeagueRules) -> DataFrame:
-    seasons, expected = silver.read(t.SEASONS), rules.matches_per_season
-    counts = _counted(silver.read(t.MATCHES), "competition", "season_id")
-    is_over = F.col("season_id") < newest_season(seasons)
-    wrong = counts.where(F.expr(f"found > {expected}") | (is_over & F.expr(f"found < {expected}")))
-    unplayed = seasons.join(counts.select("season_id").distinct(), "season_id", "left_anti")
-    return _issues(
-        wrong.unionByName(unplayed.selectExpr("NULL AS competition", "season_id", "0L AS found")),
-        "match_count",
-        ["competition", "season_id"],
-        f"Season {{subject}} has {{found}} matches; a full one has {expected}",
+def _season_counts(silver: TableReader, ceiling: int) -> DataFrame:
+    """Counts of matches and market values per league season, per season, and overall."""
+    matches = silver.read(t.MATCHES).withColumn("due", match_result("home_goals", "away_goals"))
+    played = matches.groupBy("season_id", "competition").agg(
+        F.expr("count(*) AS matches"),
+        F.expr("count_if(least(home_goals, away_goals) < 0) AS negative"),
+        F.expr("count_if(result != due) AS contradictory"),
+    )
+    values = silver.read(t.TEAM_MARKET_VALUES)
+    valued = values.groupBy("season_id").agg(
+        F.expr("count(*) AS valuations"),
+        F.expr(f"count_if(market_value_eur NOT BETWEEN 1 AND {ceiling}) AS implausible"),
+    )
+    counts = ("matches", "negative", "contradictory", "valuations", "implausible")
+    return (
+        played.unionByName(valued, allowMissingColumns=True)
+        .unionByName(silver.read(t.SEASONS).select("season_id"), allowMissingColumns=True)
+        .rollup("season_id", "competition")
+        .agg(
+            F.expr("array('league', 'season', 'all')[bit_count(grouping_id())] AS level"),
+            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts),
+        )
     )
 
 
-def _valuation_issues(silver: TableReader, rules: LeagueRules) -> list[DataFrame]:
-    values, ceiling = silver.read(t.TEAM_MARKET_VALUES), rules.max_market_value
-    valued = values.select("season_id").distinct()
-    return [
-        _if_any(
-            values.where(f"market_value_eur NOT BETWEEN 1 AND {ceiling}"),
-            "value_range",
-            f"{{found}} market value(s) lie outside 1 to {ceiling}",
+def _season_issues(silver: TableReader, rules: LeagueRules) -> DataFrame:
+    full, ceiling = rules.matches_per_season, rules.max_market_value
+    return _apply(
+        _season_counts(silver, ceiling).withColumn("newest", newest_season(silver.read(t.SEASONS))),
+        Check(
+            "match_count",
+            f"""CASE level
+                WHEN 'league' THEN matches > {full} OR matches NOT IN (0, {full}) AND {_IS_OVER}
+                WHEN 'season' THEN matches = 0 END""",
+            f"Season {{subject}} has {{found}} matches; a full one has {full}",
+            ["competition", "season_id"],
+            found="matches",
         ),
-        _issues(
-            silver.read(t.SEASONS).join(valued, "season_id", "left_anti"),
+        Check(
             "missing_valuations",
-            ["season_id"],
+            "level = 'season' AND valuations = 0",
             "Season {subject} has no market values",
+            ["season_id"],
         ),
-    ]
+        Check(
+            "value_range",
+            "level = 'all' AND implausible > 0",
+            f"{{found}} market value(s) lie outside 1 to {ceiling}",
+            found="implausible",
+        ),
+        Check(
+            "negative_goals",
+            "level = 'all' AND negative > 0",
+            "{found} match(es) have a score below zero",
+            found="negative",
+        ),
+        Check(
+            "wrong_result",
+            "level = 'all' AND contradictory > 0",
+            "{found} match(es) have a result that contradicts their goals",
+            found="contradictory",
+        ),
+    )
 
 
 def gold_issues(gold: TableReader, rules: LeagueRules = LeagueRules()) -> DataFrame:
@@ -203,10 +240,7 @@ def _dimension_issues(gold: TableReader) -> list[DataFrame]:
     teams, seasons = gold.read(t.DIM_TEAM), gold.read(t.DIM_SEASON)
     current = gold.read(t.DIM_STADIUM).where("is_current")
     return [
-        *(
-            _if_empty(gold.read(table), f"{table.name}_empty", f"{table.name} has no rows")
-            for table in (t.DIM_TEAM, t.DIM_SEASON, t.DIM_DATE)
-        ),
+        *(_if_empty(gold.read(table), table) for table in (t.DIM_TEAM, t.DIM_SEASON, t.DIM_DATE)),
         _if_repeated(teams, "team_id", "repeated_team", "Team {subject} has {found} rows"),
         _if_repeated(seasons, "season_id", "repeated_season", "Season {subject} has {found} rows"),
         _if_repeated(
@@ -216,55 +250,57 @@ def _dimension_issues(gold: TableReader) -> list[DataFrame]:
 
 
 def _fact_issues(gold: TableReader) -> list[DataFrame]:
-    facts = gold.read(t.FCT_MATCH)
-
-    def orphans(column: str) -> DataFrame:
+    facts = linked = gold.read(t.FCT_MATCH)
+    checks = []
+    for column in ("home_team_key", "away_team_key", "season_key", "date_key"):
         dimension, key = t.FCT_MATCH.foreign_keys[column]
-        known = gold.read(dimension).selectExpr(f"{key} AS {column}")
-        return _issues(
-            skew_join(facts, known, [column], "left_anti"),
-            f"unknown_{column}",
-            ["match_id"],
-            f"The {column} of match {{subject}} is not in {dimension.name}",
-        )
-
+        known = gold.read(dimension).selectExpr(f"{key} AS {column}", f"true AS has_{column}")
+        linked = skew_join(linked, known, [column])
+        message = f"The {column} of match {{subject}} is not in {dimension.name}"
+        checks += [Check(f"unknown_{column}", f"has_{column} IS NULL", message, ["match_id"])]
     return [
         _if_repeated(facts, "match_id", "repeated_match", "Match {subject} has {found} rows"),
-        *map(orphans, ("home_team_key", "away_team_key", "season_key", "date_key")),
+        _apply(linked, *checks),
     ]
 
 
 def _table_issues(gold: TableReader, rules: LeagueRules) -> list[DataFrame]:
-    seasons = gold.read(t.DIM_SEASON)
+    seasons, table = gold.read(t.DIM_SEASON), ["competition", "season_label"]
     # Seasons are four-digit years, so this side has 9000 rows at most.
     labels = F.broadcast(seasons.select("season_key", "season_label"))
     rows = gold.read(t.FCT_TEAM_SEASON).join(labels, "season_key")
-    table = ["competition", "season_label"]
-    positions = rows.groupBy(*table).agg(
-        F.expr("min(league_position) AS best"), F.expr("max(league_position) AS found")
-    )
-    off_schedule = (
-        rows.where(F.col("season_id") < newest_season(seasons))
-        .withColumnRenamed("matches_played", "found")
-        .where(f"found != {rules.matches_per_team}")
+    tables = rows.groupBy(*table).agg(
+        F.expr("count(*) AS teams"),
+        F.expr("min(league_position) AS best"),
+        F.expr("max(league_position) AS worst"),
     )
+    named = skew_join(rows, gold.read(t.DIM_TEAM), ["team_key"], "inner")
     return [
-        _issues(
-            _counted(rows, *table).where(f"found != {rules.teams}"),
-            "team_count",
-            table,
-            f"The table of {{subject}} has {{found}} teams instead of {rules.teams}",
-        ),
-        _issues(
-            skew_join(off_schedule, gold.read(t.DIM_TEAM), ["team_key"], "inner"),
-            "matches_played",
-            [*table, "display_name"],
-            f"{{subject}} has {{found}} matches instead of {rules.matches_per_team}",
+        _apply(
+            tables,
+            Check(
+                "team_count",
+                f"teams != {rules.teams}",
+                f"The table of {{subject}} has {{found}} teams instead of {rules.teams}",
+                table,
+                found="teams",
+            ),
+            Check(
+                "positions",
+                f"best != 1 OR worst > {rules.teams}",
+                f"The positions of {{subject}} end at {{found}}; expected are 1 to {rules.teams}",
+                table,
+                found="worst",
+            ),
         ),
-        _issues(
-            positions.where(f"best != 1 OR found > {rules.teams}"),
-            "positions",
-            table,
-            f"The positions of {{subject}} end at {{found}}; expected are 1 to {rules.teams}",
+        _apply(
+            named.withColumn("newest", newest_season(seasons)),
+            Check(
+                "matches_played",
+                f"matches_played != {rules.matches_per_team} AND {_IS_OVER}",
+                f"{{subject}} has {{found}} matches instead of {rules.matches_per_team}",
+                [*table, "display_name"],
+                found="matches_played",
+            ),
         ),
     ]

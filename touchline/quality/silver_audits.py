@@ -17,7 +17,7 @@ from touchline.scratch import checkpoint
 from touchline.silver.seasons import newest_season
 from touchline.silver.stadiums import TENANCY
 from touchline.silver.teams import SOURCE_SYSTEMS
-from touchline.store.table import TableReader
+from touchline.store.table import Table, TableReader
 
 # The widths, in characters, that relational copies of the warehouse declare for its texts.
 COLUMN_WIDTHS = {
@@ -33,7 +33,7 @@ _SLUG_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}_[A-Z]{3}_[A-Z]{3}\z"
 def overlong_values(silver: TableReader) -> DataFrame:
     """The texts that exceed their declared width, with the number of rows holding each."""
 
-    def texts(table: t.Table, widths: dict[str, int]) -> DataFrame:
+    def texts(table: Table, widths: dict[str, int]) -> DataFrame:
         cells = ", ".join(f"'{name}', {name}, {width}" for name, width in widths.items())
         return silver.read(table).selectExpr(
             f"stack({len(widths)}, {cells}) AS (column_name, text_value, width)"

@@ -106,7 +106,8 @@ class Draft(Snapshot):
         part = f"{table.name}/{uuid.uuid4().hex}"
         with self._lock:
             self.written.setdefault(table, []).append(part)
-        table.shape(rows).write.parquet(f"{self._layer.folder.path}/{part}")
+        writer = table.shape(rows).write.partitionBy(*table.partition_by)
+        writer.parquet(f"{self._layer.folder.path}/{part}")
         with self._lock:
             self._parts[table.name] = [*self.parts(table), part] if keep_stored else [part]
         return self.read_parts(table, [part])
@@ -143,7 +144,9 @@ class Layer:
         if not parts:
             return table.empty(self.spark)
         paths = [part if ":/" in part else f"{self.folder.path}/{part}" for part in parts]
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        rows = self.spark.read.schema(table.schema).parquet(*paths)
+        # Spark puts partition columns last.
+        return rows.selectExpr(*table.columns) if table.partition_by else rows
 
     def version(self) -> int:
         """How often the layer has been published."""
@@ -189,7 +192,7 @@ class Layer:
             self.folder.remove(self._own_parts.pop())
 
     def unused_parts(self) -> list[str]:
-        """The part folders that the newest version does not use, for a retention policy."""
+        """The part folders that the newest version does not use, a running load's included."""
         used = set(self.snapshot().parts())
         unused = [name for name in self.folder.find("[a-z]*/*") if name not in used]
         return [f"{self.folder.path}/{name}" for name in unused]

@@ -22,13 +22,18 @@ class Table:
         unique: The column lists that no two rows may share.
         checks: SQL conditions that no row may make false.
         foreign_keys: For a column, the table and unique column that must hold its values.
+        partition_by: The columns that get folders of their own, so that filters skip whole files.
     """
 
     name: str
-    columns: Mapping[str, str] = field(repr=False)
-    unique: tuple[tuple[str, ...], ...] = field(default=(), repr=False)
-    checks: tuple[str, ...] = field(default=(), repr=False)
-    foreign_keys: Mapping[str, tuple[Table, str]] = field(default_factory=dict, repr=False)
+    columns: Mapping[str, str]
+    unique: tuple[tuple[str, ...], ...] = ()
+    checks: tuple[str, ...] = ()
+    foreign_keys: Mapping[str, tuple[Table, str]] = field(default_factory=dict)
+    partition_by: tuple[str, ...] = ()
+
+    def __repr__(self) -> str:
+        return f"Table({self.name!r})"
 
     @property
     def types(self) -> dict[str, str]:

@@ -2,6 +2,9 @@
 
 Silver and gold rows carry a team's canonical name beside its id or key. That costs next to
 nothing in Parquet and saves most reports two joins on their most skewed column.
+
+Filters prune without indexes: bronze has one part per run, matches one folder per season, and the
+gold tables lie sorted by their keys, which puts the match fact in order of date.
 """
 
 from __future__ import annotations
@@ -209,6 +212,7 @@ MATCHES = Table(
         "home_team_id": (TEAMS, "team_id"),
         "away_team_id": (TEAMS, "team_id"),
     },
+    partition_by=("season_id",),
 )
 
 SILVER_TABLES = (SEASONS, TEAMS, TEAM_NAME_XREF, TEAM_MARKET_VALUES, STADIUM_HISTORY, MATCHES)
