@@ -1,3 +1,5 @@
+"""The odd and broken texts here are made up for the tests."""
+
 from datetime import date
 from decimal import Decimal
 
@@ -18,8 +20,8 @@ CANONICAL = {
     "X FC ": "x fc",
     "X FC\n": "x fc",
     " \t X \x0b\r\n Y  FC": "x y",
-    "ÅLESUND FC": "ålesund fc",
-    "Ålesund": "ålesund",
+    "ÅLESUND\u00a0FC": "ålesund\u00a0fc",
+    "A\u030alesund": "a\u030alesund",
     None: None,
 }
 

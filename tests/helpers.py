@@ -42,7 +42,7 @@ class GivenTables:
 
 
 def document(match_id, home="A", away="B", goals=(1, 0), date="2024-09-01T15:00:00Z") -> str:
-    """A match document as the feed would send it."""
+    """A match document, made up for a test, in the form that the feed sends."""
     return json.dumps(
         {
             "id": match_id,

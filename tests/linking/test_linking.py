@@ -36,7 +36,8 @@ def test_similar_names_are_all_pairs_within_two_edits(spark, data_dir):
 
 
 def test_folding_removes_accents_and_punctuation(spark):
-    names = frame(spark, "name string", [("zömu (old)",), ("zömu old",), ('"zomu", old',)])
+    spellings = ["zömu (old)", "zömu old", '"zomu", old']
+    names = frame(spark, "name string", [(spelling,) for spelling in spellings])
     assert set(rows(names.select(folded_name("name")))) == {("zomu old",)}
 
 

@@ -25,7 +25,7 @@ def test_valid_json_that_is_no_object_has_no_fields(spark):
 
 
 def test_only_wholly_valid_text_is_read(spark):
-    # Broken on purpose.
+    # Made up for the test, and broken on purpose.
     texts = [
         None,
         "",
@@ -42,6 +42,7 @@ def test_only_wholly_valid_text_is_read(spark):
 
 
 def test_agrees_with_python_on_randomly_damaged_documents(spark):
+    # The document and its damage are made up for the test.
     draw = Random(3)
     whole = '{"skip": [1, {"a": "b"}], "side": {"name": "x", "n": [2]}, "id": "7"}'
     texts = set()

@@ -3,6 +3,7 @@ import pytest
 from tests.helpers import assert_agrees_with_sql, document, final_plan, frame, raw_match, rows
 from touchline import tables as t
 from touchline.analytics.queries import stadium_home_record
+from touchline.catalog import drop_views, export_views
 from touchline.plans import queries
 from touchline.plans.gold_load import load_gold
 from touchline.plans.silver_load import load_silver
@@ -42,6 +43,25 @@ def test_reports_run_on_a_published_warehouse(spark, loaded, odd_dir):
     assert_agrees_with_sql(stadium_home_record(spark, loaded.root), odd_dir, "stadium_home_record")
 
 
+def test_the_metastore_shows_an_empty_warehouse_and_then_a_loaded_one(spark, loaded):
+    drop_views(loaded)
+    export_views(Warehouse.scratch(spark))
+    assert rows(spark.table("gold.dim_home_team")) == []
+
+    export_views(loaded)
+    other_user = spark.newSession()
+    assert rows(other_user.table("silver.matches")) == rows(loaded.silver.read(t.MATCHES))
+    linked = other_user.sql(
+        """SELECT bool_and(silver.canonical_team_name(display_name) = away_team)
+           FROM gold.fct_match JOIN gold.dim_away_team USING (away_team_key)"""
+    )
+    assert rows(linked) == [(True,)]
+
+    drop_views(loaded)
+    assert not spark.catalog.tableExists("gold.fct_match")
+    assert not loaded.gold.read(t.FCT_MATCH).isEmpty()
+
+
 def test_a_season_filter_reads_only_that_seasons_matches(loaded):
     one_season = loaded.silver.read(t.MATCHES).where("season_id = '2024'")
     assert one_season.dtypes == list(t.MATCHES.types.items())

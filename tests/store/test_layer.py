@@ -53,6 +53,13 @@ def test_a_broken_constraint_publishes_nothing(spark, layer):
     assert not layer.snapshot().has(CHILDREN)
 
 
+def test_a_foreign_key_finds_both_stored_and_appended_rows(spark, layer):
+    with layer.publish() as draft:
+        draft.append(PARENTS, frame(spark, PARENTS.schema, [(2,)]))
+        draft.append(CHILDREN, frame(spark, CHILDREN.schema, [(1, "a"), (2, "a")]))
+    assert rows(layer.read(CHILDREN)) == [(1, "a"), (2, "a")]
+
+
 def test_every_kind_of_constraint_is_checked(spark):
     children = [(1, "a"), (1, "a"), (1, "x"), (1, None), (9, "a"), (9, "b"), (None, "a")]
     given = GivenTables(spark, {PARENTS: [(1,), (2,)], CHILDREN: children})

@@ -77,9 +77,8 @@ def season_over_season(team_seasons: DataFrame) -> DataFrame:
         team_seasons.selectExpr(*TEAM_SEASON, f"struct({', '.join(changes.values())}) AS later")
     )
     earlier = later.withColumn("season_id", next_season("season_id")).toDF(*TEAM_SEASON, "earlier")
-    comparable = later.select(*LEAGUE_SEASON).distinct().join(
-        earlier.select(*LEAGUE_SEASON).distinct(), list(LEAGUE_SEASON)
-    )
+    played, preceded = (rows.select(*LEAGUE_SEASON).distinct() for rows in (later, earlier))
+    comparable = played.intersect(preceded)
     both = later.join(earlier, list(TEAM_SEASON), "full")
     return skew_join(both, comparable, LEAGUE_SEASON, "left_semi").selectExpr(
         *TEAM_SEASON,

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.catalog import drop_views, export_views
 from touchline.config import DEFAULT_SEASONS, Scope
 from touchline.plans.gold_load import load_gold
 from touchline.plans.ingest import ingest_delivery
@@ -95,6 +96,11 @@ def _query(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _deliver(named_queries()[options.name](warehouse.spark, warehouse.root), options.output)
 
 
+def _catalog(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Show the published silver and gold as databases of views in the metastore."""
+    (drop_views if options.drop else export_views)(warehouse)
+
+
 def _tear_down(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Drop all tables, and list the folders that this leaves unused."""
     warehouse.tear_down()
@@ -139,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     for each in (sql, query):
         each.add_argument("--output", help="a new folder for the whole result; default: a preview")
+    command("catalog", _catalog).add_argument("--drop", action="store_true", help="remove them")
     command("unused", _unused)
     command("tear-down", _tear_down)
     return parser

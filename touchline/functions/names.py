@@ -5,17 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NAME_FUNCTION = "canonical_team_name"
+
 # The club-type prefix and suffixes that sources add or omit at will. \z is the very end of the
 # text, whereas $ would also match before a final line break.
 _AFFIXES = r"^afc | a?fc\z"
 
 
-def canonical_name_sql(name: str) -> str:
-    """The SQL of ``canonical_name``, which is also the body of the function for SQL users."""
+def _canonical_sql(name: str) -> str:
     plain = f"replace(replace(lower({name}), '.', ''), '&', 'and')"
     return rf"trim(regexp_replace(regexp_replace({plain}, r'{_AFFIXES}', ''), r'\s+', ' '))"
 
 
 def canonical_name(name: str) -> Column:
     """Spell a team without case, dots, ampersands, FC/AFC affixes or stray white space."""
-    return F.expr(canonical_name_sql(name))
+    return F.expr(_canonical_sql(name))
+
+
+def name_function_ddl(prefix: str) -> str:
+    """The same rule for SQL users, to follow CREATE. Spark inlines it like a built-in."""
+    signature = f"{prefix}{NAME_FUNCTION}(name STRING) RETURNS STRING"
+    return f"FUNCTION {signature} RETURN {_canonical_sql('name')}"

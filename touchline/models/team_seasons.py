@@ -66,7 +66,7 @@ def season_clusters(team_seasons: DataFrame, clusters: int) -> DataFrame:
     # Unlike the default solver, this one copes with fewer distinct rows than clusters.
     model = KMeans(k=clusters, seed=_SEED, solver="row", predictionCol="cluster_no").fit(points)
     assigned = model.transform(points)
-    # The model's centres lag one step behind its assignment, so the means are taken afresh.
+    # The model's centres lag one step behind its assignment, so the k means are taken afresh.
     means = assigned.groupBy("cluster_no").agg(*(F.avg(c).alias(f"mean_{c}") for c in _PROFILE))
     distance = " + ".join(f"pow({name} - mean_{name}, 2)" for name in _PROFILE)
     return assigned.join(F.broadcast(means), "cluster_no").selectExpr(

@@ -40,7 +40,8 @@ def enforce(layer: str, issues: DataFrame) -> None:
     """Raise ``GateFailure``, with the first five messages, if there are any ``issues``."""
     examples = issues.orderBy("check_name", "subject").select("error_msg").take(_EXAMPLES)
     if examples:
-        raise GateFailure(layer, issues.count(), [row.error_msg for row in examples])
+        count = len(examples) if len(examples) < _EXAMPLES else issues.count()
+        raise GateFailure(layer, count, [row.error_msg for row in examples])
 
 
 @dataclass(frozen=True)

@@ -114,11 +114,14 @@ class Draft(Snapshot):
 
     def check(self) -> None:
         """Enforce the declared constraints on the rows that this draft adds."""
-        added = {
-            table: self.read_parts(table, [part for part in parts if part in self.parts(table)])
-            for table, parts in self.written.items()
-        }
-        enforce_constraints(added, self)
+        targets = {target for table in self.written for target, _ in table.foreign_keys.values()}
+
+        def checked_rows(table: Table) -> DataFrame:
+            # A foreign key may point to any row of its target, new or not.
+            new_parts = [part for part in self.parts(table) if part in self.written[table]]
+            return self.read(table) if table in targets else self.read_parts(table, new_parts)
+
+        enforce_constraints({table: checked_rows(table) for table in self.written}, self)
 
     def manifest(self) -> str:
         """The manifest that publishes this draft."""

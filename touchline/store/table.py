@@ -50,14 +50,24 @@ class Table:
         """The schema in the form that Spark's readers take."""
         return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
 
+    @property
+    def casts(self) -> list[str]:
+        """SQL that selects each column with its declared type."""
+        return [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()]
+
+    @property
+    def empty_sql(self) -> str:
+        """A query for the table's columns without any row."""
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items())
+        return f"SELECT {nulls} LIMIT 0"
+
     def shape(self, rows: DataFrame) -> DataFrame:
         """Select this table's columns from ``rows``, in their order and with their types."""
-        return rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in self.types.items()))
+        return rows.selectExpr(*self.casts)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows. The optimizer knows it is empty and skips joins with it."""
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {c}" for c, kind in self.types.items())
-        return spark.sql(f"SELECT {nulls} LIMIT 0")
+        return spark.sql(self.empty_sql)
 
 
 class TableReader(Protocol):

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.functions.names import canonical_name_sql
+from touchline.functions.names import NAME_FUNCTION, name_function_ddl
 from touchline.gold.dimensions import ROLE_VIEWS, team_roles
 from touchline.scratch import scratch_path
 from touchline.sources.parquet import ParquetFolder
@@ -15,16 +15,11 @@ from touchline.store.layer import Layer, Snapshot
 from touchline.store.table import Table
 from touchline.tables import BRONZE_TABLES, DIM_TEAM, GOLD_TABLES, SILVER_TABLES
 
-NAME_FUNCTION = "canonical_team_name"
-
 
 def register_name_function(spark: SparkSession, prefix: str = "") -> None:
-    """Offer ``canonical_team_name(name)`` to SQL. Spark inlines it like a built-in."""
+    """Offer ``canonical_team_name(name)`` to this session's SQL."""
     if not spark.catalog.functionExists(prefix + NAME_FUNCTION):
-        spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {prefix}{NAME_FUNCTION}(name STRING) "
-            f"RETURNS STRING RETURN {canonical_name_sql('name')}"
-        )
+        spark.sql(f"CREATE OR REPLACE TEMPORARY {name_function_ddl(prefix)}")
 
 
 def register_role_views(dim_team: DataFrame, prefix: str = "") -> None:
