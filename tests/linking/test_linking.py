@@ -36,7 +36,7 @@ def test_similar_names_are_all_pairs_within_two_edits(spark, data_dir):
 
 
 def test_folding_removes_accents_and_punctuation(spark):
-    spellings = ["zömu (old)", "zömu old", '"zomu", old']
+    spellings = ["zömu (old)", "zo\u0308mu\u00a0old", '"zomu", old']
     names = frame(spark, "name string", [(spelling,) for spelling in spellings])
     assert set(rows(names.select(folded_name("name")))) == {("zomu old",)}
 

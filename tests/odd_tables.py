@@ -180,7 +180,7 @@ class _Draw(Random):
             **self.fetch(),
             "page_id": number,
             "url": f"https://example.org/{number}",
-            "html": self.mostly(html, None, ""),
+            "html": self.mostly(f"{html}<!--touchline:fetch {{}}-->\n<!--touchline::", None, ""),
         }
 
     def club(self, number: int) -> dict:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows
 from touchline.operators import ordered
-from touchline.operators.keys import assign_keys, fill_keys
+from touchline.operators.keys import assign_keys, fill_keys, sorted_slices
 from touchline.operators.ordered import by_group_size, number_runs, with_preceding
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -57,6 +57,21 @@ def test_number_runs_stitches_groups_that_span_slices(spark, events):
     assert rows(number_runs(given_rows, ["key"], ["time"], {"run": ["state"]})) == expected
 
 
+def test_a_dense_rank_is_spread_evenly_even_if_most_rows_tie(spark, monkeypatch):
+    slices = []
+
+    def watched(*arguments):
+        slices.append(sorted_slices(*arguments))
+        return slices[-1]
+
+    monkeypatch.setattr(ordered, "sorted_slices", watched)
+    teams = spark.range(4000).selectExpr("id", "'all' AS league", "greatest(id - 3997, 0) AS score")
+    ranked = number_runs(teams, ["league"], [F.desc("score")], {"rank": ["score"]})
+
+    assert rows(ranked.groupBy("score", "rank").count()) == [(0, 3, 3998), (1, 2, 1), (2, 1, 1)]
+    assert max(size for _, size in rows(slices[0].groupBy("_slice").count())) < 1000
+
+
 def test_with_preceding_looks_across_blocks_but_not_across_groups(spark):
     group_starts = (0, 5, 42)
     given_rows = spark.range(90).selectExpr("id", "int(id >= 5) + int(id >= 42) AS key")

@@ -21,7 +21,7 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> D
     return spark.range(0, 1, 1, 1).select(F.inline(records)).limit(len(rows))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that is about to be parsed.
 
     Spark sizes splits by compressed bytes, and markup compresses so well that a lot of parsing
@@ -30,4 +30,4 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.isStreaming or not 0 < scan.rdd.getNumPartitions() <= cores * 2 // 3:
         return scan
-    return scan.repartition(cores, key)
+    return scan.repartition(cores, *keys)

@@ -59,7 +59,8 @@ def number_runs(
     structs = {name: f"struct({', '.join(parts)})" for name, parts in states.items()}
 
     def in_slices(rows: DataFrame) -> DataFrame:
-        sliced = sorted_slices(rows, [*keys, *order])
+        # The hash lets a border fall among rows that tie, which may be most of the group.
+        sliced = sorted_slices(rows, [*keys, *order, F.xxhash64(*rows.columns)])
         local = checkpoint(_count_changes(sliced, [*keys, "_slice"], ["_row"], structs))
         numbered = local
         for name, state in structs.items():

@@ -98,9 +98,8 @@ def backfill(job: StreamJob, archive: TableReader, waves: int = 3) -> DataFrame:
     folder = Folder(spark, scratch_path(spark, "backfill"))
 
     def split(table: Table) -> None:
-        key = next(iter(table.columns))
         wave = F.pmod(F.xxhash64(*table.columns), F.lit(waves))
-        rows = spread(archive.read(table), key).withColumn("wave", wave)
+        rows = spread(archive.read(table), *table.columns).withColumn("wave", wave)
         rows.write.partitionBy("wave").parquet(f"{folder.path}/waiting/{table.name}")
 
     run_together(spark, *(partial(split, table) for table in job.sources))
