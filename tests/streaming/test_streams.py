@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import plain_ingest
 from tests.helpers import assert_agrees_with_sql, document, frame, raw_match, rows
+from tests.odd_tables import write_table
 from touchline import tables as t
 from touchline.store.layer import Layer
 from touchline.streaming import change_log, queries
@@ -58,6 +59,22 @@ def test_standings_follow_corrections_and_annulments_but_not_stale_rows(layer):
     assert points_after(raw_match(4, document(1, goals=(None, None)), day="2024-11-01")) == {}
 
 
+def test_a_running_job_publishes_rows_as_they_land(spark, layer, tmp_path):
+    job, inbox = LiveStandings(layer), tmp_path / "inbox"
+    (inbox / t.RAW_MATCHES.name).mkdir(parents=True)
+    running = job.start(Inbox(spark, str(inbox)), interval="100 milliseconds")
+    try:
+        for number in (1, 2):
+            write_table(tmp_path, t.RAW_MATCHES, [raw_match(number, document(number))])
+            (tmp_path / "raw_matches.parquet").rename(inbox / t.RAW_MATCHES.name / str(number))
+            # A trigger that listed the inbox just before the file landed ends the wait early.
+            for _ in range(2):
+                running.processAllAvailable()
+            assert rows(job.result().select("team", "wins")) == [("a", number), ("b", 0)]
+    finally:
+        running.stop()
+
+
 def test_a_late_row_can_withdraw_the_offer_that_fixed_the_teams(layer):
     def matches_after(*raw_rows):
         return rows(deliver(MatchUpsert(layer), *raw_rows).select("away_team", "result"))
