@@ -11,19 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import skew_join
-from touchline.scratch import stage
+from touchline.scratch import Relay
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Every ``node`` that occurs in ``links``, with its group's smallest as its ``component``."""
     ends = f"{one_end}, {other_end}"
-    edges = stage(
+    passes = Relay()
+    edges = passes.stage(
         links.selectExpr(f"greatest({ends}) AS child", f"least({ends}) AS parent")
         .where("child != parent")
         .distinct()
     )
     while not _are_stars(edges):
-        edges = stage(_small_star(stage(_large_star(edges))))
+        edges = passes.stage(_small_star(passes.stage(_large_star(edges))))
     return (
         links.selectExpr(f"explode(array({ends})) AS child")
         .selectExpr("child", "child AS parent")

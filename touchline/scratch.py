@@ -57,6 +57,23 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         scratch.remove(name)
 
 
+class Relay:
+    """Stages the successive states of a loop, and removes each once the next one is written."""
+
+    def __init__(self) -> None:
+        self._name: str | None = None
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        """Like ``stage``. The frame that the call before returned can no longer be read."""
+        spark, name = frame.sparkSession, f"stage-{uuid.uuid4().hex}"
+        scratch = Folder(spark, scratch_root(spark))
+        written = _through_parquet(frame, f"{scratch.path}/{name}")
+        if self._name:
+            scratch.remove(self._name)
+        self._name = name
+        return written
+
+
 def _through_parquet(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
