@@ -1,9 +1,9 @@
 """Toxic passages, found as maximum-scoring segments of word log-odds.
 
-Words that mark toxic text score their log-odds under a Dirichlet prior, and all others share one
-slightly negative score. One scan finds every maximal segment (Ruzzo and Tompa, 1999). In clean
-text of n words, about K n exp(-S) segments reach the score S by chance (Karlin and Altschul,
-1990), which gives each segment a p-value. The significant ones are summed into the text's score.
+Words and stems that mark toxic text score their log-odds under a Dirichlet prior; all other words
+share one slightly negative score. One scan finds every maximal segment (Ruzzo and Tompa, 1999).
+In clean text of n words, about K n exp(-S) segments reach the score S by chance (Karlin and
+Altschul, 1990), which gives each a p-value. The significant ones add up to the text's score.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,10 +27,11 @@ from touchline.scratch import staged
 TOXIC_THRESHOLD = 0.5
 
 _WORD = re.compile(r"[^\W_]+")
+_STEM_LETTERS = 5
+_CONTEXT_WORDS = 2
 # A marker is seven times likelier in toxic text, and its G-test has p < 0.001.
 _MIN_LOG_ODDS = 2.0
 _MIN_G = 10.83
-_MARKERS_PER_TEXT = 3
 
 
 class Segment(NamedTuple):
@@ -68,7 +70,10 @@ def maximal_segments(scores: Iterable[float]) -> list[Segment]:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of the ``markers``, and that of any ``other`` word."""
+    """The log-odds of the ``markers``, and that of any ``other`` word.
+
+    A marker that ends in '*' is a stem. It speaks for the longer words that are no markers.
+    """
 
     markers: Mapping[str, float]
     other: float
@@ -80,10 +85,16 @@ class Lexicon:
 
     def _scan(self, text: str) -> tuple[int, list[tuple[int, int, float]]]:
         words = _words(text)
-        if self.markers.keys().isdisjoint(words):
+        marked = {
+            word: self.markers[term]
+            for word in set(words)
+            for term in _terms(word)
+            if term in self.markers
+        }
+        if not marked:
             return len(words), []
         spans = [match.span() for match in _WORD.finditer(text)]
-        found = maximal_segments(self.markers.get(word, self.other) for word in words)
+        found = maximal_segments(marked.get(word, self.other) for word in words)
         return len(words), [
             (spans[start][0], spans[end - 1][1], after - before)
             for start, end, before, after in found
@@ -112,7 +123,7 @@ class ToxicityModel:
         """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``: 1 toxic).
 
         At most ``per_label`` whole documents of each label are used, and the model holds at most
-        ``max_markers`` words. The Dirichlet prior grants each word ``prior`` occurrences, shared
+        ``max_markers`` terms. The Dirichlet prior grants each term ``prior`` occurrences, shared
         between the labels by their sizes. Unless both labels occur, every text gets the smoothed
         share of toxic ones, which is 0.5 without any labels.
         """
@@ -140,62 +151,78 @@ def _words(text: str) -> list[str]:
     return list(map(str.lower, _WORD.findall(text)))
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each label a word occurs, so that no single text can inflate it."""
+def _terms(word: str) -> tuple[str, ...]:
+    """What a word counts as, the most specific last."""
+    return (word[:_STEM_LETTERS] + "*", word) if len(word) > _STEM_LETTERS else (word,)
+
+
+def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A word counts once per text, so that no single text can inflate it."""
     for rows in (part for batch in batches for part in portions(batch)):
         counts = {label: Counter() for label in LABELS}
         for label, text in zip(rows["label"].to_pylist(), rows["text"].to_pylist()):
-            counts[label].update(set(_words(text)))
-        if words := list(counts[0].keys() | counts[1].keys()):
-            clean, toxic = ([counts[label].get(word, 0) for word in words] for label in LABELS)
-            yield pa.record_batch({"word": words, "clean": clean, "toxic": toxic})
+            counts[label].update(chain.from_iterable(map(_terms, set(_words(text)))))
+        if terms := list(counts[0].keys() | counts[1].keys()):
+            clean, toxic = ([counts[label].get(term, 0) for term in terms] for label in LABELS)
+            yield pa.record_batch({"term": terms, "clean": clean, "toxic": toxic})
 
 
 def _fit_lexicon(rows: DataFrame, max_markers: int, prior: float) -> Lexicon:
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("clean", "toxic")]
-    counted = rows.mapInArrow(_count_words, "word string, clean long, toxic long")
-    with staged(counted.groupBy("word").agg(*sums)) as counts:
+    counted = rows.mapInArrow(_count_terms, "term string, clean long, toxic long")
+    with staged(counted.groupBy("term").agg(*sums)) as counts:
         clean, toxic = counts.agg(*sums).first()
         if not (clean and toxic):
             return Lexicon({}, 0.0)
         share = toxic / (clean + toxic)
-        shares = {"toxic": F.lit(share), "clean": F.lit(1 - share)}
-        smoothed = {name: F.col(name) / part + prior for name, part in shares.items()}
-        g_statistic = 2 * sum(
-            F.col(name) * F.zeroifnull(F.log(F.col(name) / (F.expr("clean + toxic") * part)))
-            for name, part in shares.items()
-        )
-        candidates = (
-            counts.withColumn("log_odds", F.log(smoothed["toxic"] / smoothed["clean"]))
-            .where((F.col("log_odds") >= _MIN_LOG_ODDS) & (g_statistic >= _MIN_G))
-            .orderBy(F.desc("log_odds"), "word")
-            .limit(max_markers)
-        )
-        markers = _leading(rows.where("label = 1"), candidates).collect()
+        strongest = _lopsided(counts, share, prior).orderBy(F.desc("log_odds"), "term")
+        candidates = dict(strongest.limit(max_markers).select("term", "clean").collect())
+    recounted = _without_echoes(rows.where("label = 1"), candidates)
+    markers = sorted(_lopsided(recounted, share, prior).collect())
     toxic_rest = 1 - sum(marker.toxic for marker in markers) / (toxic + prior)
     clean_rest = 1 - sum(marker.clean for marker in markers) / (clean + prior)
-    return Lexicon({m.word: m.log_odds for m in markers}, math.log(toxic_rest / clean_rest))
+    return Lexicon({m.term: m.log_odds for m in markers}, math.log(toxic_rest / clean_rest))
 
 
-def _leading(toxic_rows: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The candidates that are among the strongest of some toxic text.
+def _lopsided(counts: DataFrame, toxic_share: float, prior: float) -> DataFrame:
+    """The terms that are clearly and significantly likelier in toxic text, with ``log_odds``."""
+    shares = {"toxic": toxic_share, "clean": 1 - toxic_share}
+    smoothed = {name: F.col(name) / share + prior for name, share in shares.items()}
+    g_statistic = 2 * sum(
+        F.col(name) * F.zeroifnull(F.log(F.col(name) / (F.expr("clean + toxic") * share)))
+        for name, share in shares.items()
+    )
+    scored = counts.withColumn("log_odds", F.log(smoothed["toxic"] / smoothed["clean"]))
+    return scored.where((F.col("log_odds") >= _MIN_LOG_ODDS) & (g_statistic >= _MIN_G))
 
-    This drops the harmless words of a toxic text with many copies, which are as lopsided as
-    insults but never occur without them.
+
+def _without_echoes(toxic_rows: DataFrame, clean_counts: Mapping[str, int]) -> DataFrame:
+    """Count some terms again, letting the occurrences with equal neighbours share one count.
+
+    Otherwise every harmless word of a much-copied toxic text would look like an insult.
     """
 
-    def distinct_words(text: str) -> list[str]:
-        return list(set(_words(text)))
+    def occurrences(text: str) -> list[tuple]:
+        words = _words(text)
+        return [
+            (
+                term,
+                clean_counts[term],
+                words[max(place - _CONTEXT_WORDS, 0) : place],
+                words[place + 1 : place + 1 + _CONTEXT_WORDS],
+            )
+            for word, place in dict(zip(words, range(len(words)))).items()
+            for term in _terms(word)
+            if term in clean_counts
+        ]
 
-    word = F.explode(value_udf(distinct_words, "array<string>")("text")).alias("word")
-    strongest_first = Window.partitionBy("doc_id").orderBy(F.desc("log_odds"), "word")
+    fields = "term: string, clean: long, before: array<string>, after: array<string>"
+    echoes = (F.count("*").over(Window.partitionBy("term", side)) for side in ("before", "after"))
     return (
-        toxic_rows.select("doc_id", word)
-        .join(F.broadcast(candidates), "word")
-        .withColumn("place", F.row_number().over(strongest_first))
-        .where(f"place <= {_MARKERS_PER_TEXT}")
-        .select(candidates.columns)
-        .distinct()
+        toxic_rows.select(F.inline(value_udf(occurrences, f"array<struct<{fields}>>")("text")))
+        .withColumn("weight", 1 / F.greatest(*echoes))
+        .groupBy("term", "clean")
+        .agg(F.round(F.sum("weight"), 6).alias("toxic"))
     )
 
 
