@@ -67,7 +67,7 @@ def test_a_vocabulary_must_cover_every_byte(spark):
 
 
 def test_a_memo_forgets_when_it_is_full(monkeypatch):
-    monkeypatch.setattr(workers, "_MEMO_BYTES", 1000)
+    monkeypatch.setattr(workers, "_MEMO_ENTRIES", 8)
     memo = workers.Memo(str.upper)
     assert [memo[f"a{n}"] for n in range(100)] == [f"A{n}" for n in range(100)]
     assert len(memo) < 10

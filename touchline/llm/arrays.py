@@ -15,23 +15,26 @@ from pyspark.sql.types import DataType
 _PORTION_BYTES = 2 << 20
 
 
-def portions(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Halve a batch until each part is a single row or a few megabytes."""
-    if len(rows) <= 1 or rows.nbytes <= _PORTION_BYTES:
+def portions(rows: pa.RecordBatch, max_bytes: int = _PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """Halve a batch until each part is a single row or has at most ``max_bytes``."""
+    if len(rows) <= 1 or rows.nbytes <= max_bytes:
         yield rows
     else:
-        yield from portions(rows.slice(0, len(rows) // 2))
-        yield from portions(rows.slice(len(rows) // 2))
+        yield from portions(rows.slice(0, len(rows) // 2), max_bytes)
+        yield from portions(rows.slice(len(rows) // 2), max_bytes)
 
 
-def batch_udf(function: Callable[..., Sequence], result_type: str) -> Callable[..., Column]:
+def batch_udf(
+    function: Callable[..., Sequence], result_type: str, portion_bytes: int = _PORTION_BYTES
+) -> Callable[..., Column]:
     """An Arrow UDF that hands ``function`` one array per argument, a portion at a time."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            for part in portions(pa.record_batch({str(i): c for i, c in enumerate(columns)})):
+            rows = pa.record_batch({str(place): column for place, column in enumerate(columns)})
+            for part in portions(rows, portion_bytes):
                 yield pa.array(function(*part.columns), arrow_type)
 
     apply.__name__ = function.__name__

@@ -21,11 +21,13 @@ import regex
 from pyspark.sql import Column, SparkSession
 
 from touchline.llm.arrays import batch_udf, list_array, or_empty
-from touchline.llm.workers import Memo, per_worker
+from touchline.llm.workers import KnownPieces, Memo, per_worker
 
 # Cuts English contractions, words, numbers, punctuation and white space apart.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_PORTION_BYTES = 8 << 20
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Read a rank file: one token in Base64 and its rank on each line."""
@@ -116,7 +118,7 @@ class BytePairCodec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self._pattern = pattern
-        self._packed_ids = per_worker(spark, dict(ranks), _piece_memo)
+        self._known = per_worker(spark, dict(ranks), _known_pieces)
         self._tokens = per_worker(spark, dict(ranks), _tokens_by_id)
 
     def encode(self, text: Column | str) -> Column:
@@ -124,15 +126,15 @@ class BytePairCodec:
 
         A null or empty text has no ids.
         """
-        pattern, packed_ids = self._pattern, self._packed_ids
+        pattern, known = self._pattern, self._known
 
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            pieces, ids_of = regex.compile(pattern).findall, packed_ids().__getitem__
-            packed = [b"".join(map(ids_of, pieces(text))) for text in texts.to_pylist()]
-            ids = np.frombuffer(b"".join(packed), np.intc)
-            return list_array(ids, [len(each) // ids.itemsize for each in packed])
+        def encode_texts(texts: pa.Array) -> list[np.ndarray]:
+            split = regex.compile(pattern).findall
+            pieces = [pa.array(split(text.as_py()), pa.string()) for text in texts]
+            packed = known().encode(pa.concat_arrays(pieces).dictionary_encode(), [*map(len, pieces)])
+            return [np.frombuffer(ids, np.intc) for ids in packed.to_pylist()]
 
-        return batch_udf(encode_texts, "array<int>")(or_empty(text))
+        return batch_udf(encode_texts, "array<int>", _PORTION_BYTES)(or_empty(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes of an array of ids; null if it is null or holds a null or unknown id."""
@@ -148,9 +150,14 @@ class BytePairCodec:
         return batch_udf(decode_ids, "binary")(ids)
 
 
-def _piece_memo(ranks: Mapping[bytes, int]) -> Memo:
-    encoder = BacktrackingEncoder(ranks)
-    return Memo(lambda piece: array("i", encoder.encode(piece.encode())).tobytes())
+def _known_pieces(ranks: Mapping[bytes, int]) -> KnownPieces:
+    encode = BacktrackingEncoder(ranks).encode
+
+    def encode_pieces(pieces: pa.StringArray) -> pa.BinaryArray:
+        as_bytes = pieces.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return pa.array([array("i", encode(piece)).tobytes() for piece in as_bytes], pa.binary())
+
+    return KnownPieces(encode_pieces)
 
 
 def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sized
+from collections.abc import Callable, Hashable, Sequence
 from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
+from touchline.llm.arrays import list_array
+
 Source = TypeVar("Source")
 Built = TypeVar("Built")
 
-_MEMO_BYTES = 48 << 20
-_BYTES_PER_ENTRY, _BYTES_PER_ELEMENT = 128, 8
+_MEMO_ENTRIES = 300_000
+_KNOWN_PIECE_BYTES = 24 << 20
 
 
 def per_worker(
@@ -30,17 +35,37 @@ def per_worker(
 
 
 class Memo(dict):
-    """The results of a function by its argument. They are forgotten when they fill about 48 MB."""
+    """The results of a function by its argument. They are forgotten when they grow too many."""
 
     def __init__(self, function: Callable) -> None:
         super().__init__()
         self._function = function
-        self._bytes = 0
 
-    def __missing__(self, key: Sized) -> object:
-        if self._bytes > _MEMO_BYTES:
+    def __missing__(self, key: Hashable) -> object:
+        if len(self) >= _MEMO_ENTRIES:
             self.clear()
-            self._bytes = 0
-        self._bytes += _BYTES_PER_ENTRY + _BYTES_PER_ELEMENT * len(key)
         result = self[key] = self._function(key)
         return result
+
+
+class KnownPieces:
+    """Remembers what ``encode`` gave for about a million pieces of text, in two Arrow columns."""
+
+    def __init__(self, encode: Callable[[pa.StringArray], pa.BinaryArray]) -> None:
+        self._encode = encode
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def encode(self, pieces: pa.DictionaryArray, lengths: Sequence[int]) -> pa.BinaryArray:
+        """The joined encodings of consecutive texts, each made of that many ``pieces``."""
+        if self._pieces.nbytes + self._ids.nbytes > _KNOWN_PIECE_BYTES:
+            # Frequent pieces are met early, so it is the later half that is forgotten.
+            half = len(self._pieces) // 2
+            self._pieces, self._ids = self._pieces[:half], self._ids[:half]
+        places = pc.index_in(pieces.dictionary, self._pieces).fill_null(-1).to_numpy().copy()
+        new = pieces.dictionary.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(new))
+        self._pieces, self._ids = (
+            pa.concat_arrays([self._pieces, new]),
+            pa.concat_arrays([self._ids, self._encode(new)]),
+        )
+        return pc.binary_join(list_array(self._ids.take(places).take(pieces.indices), lengths), b"")
