@@ -21,6 +21,19 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> D
     return spark.range(0, 1, 1, 1).select(F.inline(records)).limit(len(rows))
 
 
+def deal_out(frame: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows that are about to multiply over a fixed number of tasks.
+
+    Adaptive execution sizes tasks by what they read, and would give all such rows to one.
+    """
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session wants a large shuffle to have."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that is about to be parsed.
 
