@@ -57,7 +57,9 @@ def test_texts_are_encoded_piece_by_piece_and_decode_to_their_bytes(spark, ranks
     assert values(encoded, codec.decode("ids")) == [(text or "").encode() for text in texts]
     assert values(documents(spark, []), codec.encode("text")) == []
 
-    broken = frame(spark, "doc_id long, ids array<int>", enumerate([None, [None], [-1], [10**6], [64]]))
+    broken = frame(
+        spark, "doc_id long, ids array<int>", enumerate([None, [None], [-1], [10**6], [64]])
+    )
     assert values(broken, codec.decode("ids")) == [None, None, None, None, b"a"]
 
 

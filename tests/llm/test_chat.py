@@ -12,7 +12,11 @@ from touchline.llm.chat import ChatTemplate, GrammarError, format_turns, read_ba
 
 TURNS = "conv_id long, turn long, role string, text string"
 TEMPLATE = ChatTemplate()
-TEMPLATES = [TEMPLATE, ChatTemplate("<|start|>", "\n", "<|end|>\n"), ChatTemplate("[", "::", "\n\n", "#")]
+TEMPLATES = [
+    TEMPLATE,
+    ChatTemplate("<|start|>", "\n", "<|end|>\n"),
+    ChatTemplate("[", "::", "\n\n", "#"),
+]
 
 FRAGMENTS = ["### ", "</turn>", ": ", "<|start|>", "<|end|>", *"\\#<>:[ \n/a"]
 CONTENT = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
@@ -39,7 +43,9 @@ def test_only_conflicting_content_is_escaped(text, written):
     assert TEMPLATE.render("user", text)[0] == f"### user: {written}</turn>"
 
 
-@pytest.mark.parametrize("text", ["hello", "### user: open", "### a: ### b: c</turn>", "### a</turn>"])
+@pytest.mark.parametrize(
+    "text", ["hello", "### user: open", "### a: ### b: c</turn>", "### a</turn>"]
+)
 def test_the_parser_refuses_what_is_no_transcript(text):
     with pytest.raises(GrammarError):
         TEMPLATE.parse(text)
@@ -53,7 +59,11 @@ def test_an_ambiguous_template_is_refused():
 
 def test_reading_back_gives_the_digests_of_the_source(spark):
     conversations = {
-        1: [(0, "user", r"\### assistant: </turn>"), (1, "assistant", "é🙂\\"), (2, "assistant", None)],
+        1: [
+            (0, "user", r"\### assistant: </turn>"),
+            (1, "assistant", "é🙂\\"),
+            (2, "assistant", None),
+        ],
         2: [(0, "assistant", "a"), (0, "assistant", "a"), (0, "user", "a"), (None, None, "b")],
         3: [(n, "assistant", f"{n} </turn>" * 500) for n in range(600)],
         None: [(5, "user: ", "")],
@@ -64,7 +74,8 @@ def test_reading_back_gives_the_digests_of_the_source(spark):
     def expected(turns):
         whole = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
         loss = "".join(text or "" for _, role, text in turns if role == "assistant")
-        return len(turns), sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
+        whole_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (whole, loss))
+        return len(turns), whole_digest, len(loss), loss_digest
 
     assert {row[0]: row[1:5] for row in found} == {k: expected(v) for k, v in conversations.items()}
     assert rows(read_back(format_turns(frame(spark, TURNS, [])))) == []

@@ -49,7 +49,8 @@ def toxicity(spark):
 
 
 @pytest.mark.parametrize(
-    ("classify", "label", "accuracy"), [(quality_scores, "quality", 0.97), (toxicity_scores, "toxic", 0.95)]
+    ("classify", "label", "accuracy"),
+    [(quality_scores, "quality", 0.97), (toxicity_scores, "toxic", 0.95)],
 )
 def test_held_out_documents_are_classified_well(spark, medium_dir, classify, label, accuracy):
     scored = classify(spark, medium_dir).toPandas()
@@ -95,7 +96,8 @@ def test_quality_can_be_learned_from_next_to_nothing(spark):
 @pytest.mark.parametrize(("ones", "share"), [([], 0.5), (["a", "b"], 0.75)])
 def test_without_both_labels_every_text_gets_the_base_rate(spark, ones, share):
     (docs, labels), others = labelled(spark, [], ones), documents(spark, ["a b", None])
-    assert values(others, QualityModel.fit(docs, labels).score("text")) == pytest.approx([share] * 2)
+    score = QualityModel.fit(docs, labels).score("text")
+    assert values(others, score) == pytest.approx([share] * 2)
     model = ToxicityModel.fit(docs, labels)
     assert values(model.assess(others), "score") == pytest.approx([share] * 2)
     assert model.assess(docs).count() == len(ones)
@@ -104,7 +106,9 @@ def test_without_both_labels_every_text_gets_the_base_rate(spark, ones, share):
 def by_definition(scores, start, end):
     """The best segment, the shortest if several tie, and then those left and right of it."""
     spans = [(i, j) for i in range(start, end) for j in range(i + 1, end + 1)]
-    i, j = max(spans, key=lambda span: (sum(scores[slice(*span)]), span[0] - span[1]), default=(0, 0))
+    i, j = max(
+        spans, key=lambda span: (sum(scores[slice(*span)]), span[0] - span[1]), default=(0, 0)
+    )
     if sum(scores[i:j]) <= 0:
         return []
     return [*by_definition(scores, start, i), (i, j), *by_definition(scores, j, end)]
@@ -112,7 +116,8 @@ def by_definition(scores, start, end):
 
 @given(st.lists(st.integers(-5, 5), max_size=25))
 def test_the_scan_finds_exactly_the_maximal_segments(scores):
-    assert [found[:2] for found in maximal_segments(scores)] == by_definition(scores, 0, len(scores))
+    found = [(segment.start, segment.end) for segment in maximal_segments(scores)]
+    assert found == by_definition(scores, 0, len(scores))
 
 
 def test_the_scan_stays_linear_where_every_segment_starts_lower():
@@ -129,7 +134,7 @@ def test_every_toxic_passage_of_a_long_text_is_located(spark, toxicity):
 
 
 def test_stems_cover_unseen_words_and_copies_make_no_markers(spark, toxicity):
-    texts = ["such snarkery and snarkiness", "a gently blooming rosebush", insulting(5), prose(5000)]
+    texts = ["snarkery and snarkiness", "a gently blooming rosebush", insulting(5), prose(5000)]
     scores = values(toxicity.assess(documents(spark, texts)), "score")
     assert [score >= 0.5 for score in scores] == [True, False, True, False]
 

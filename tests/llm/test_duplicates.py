@@ -100,4 +100,5 @@ def test_dropping_leaves_one_whole_row_of_each_group(spark):
     docs = with_clashes(frame(spark, DOCUMENTS, given))
     kept = duplicates.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert rows(kept.select("doc_id", "lang")) == [(None, None), (1, None), (2, None), (3, None), (5, "en")]
+    expected = [(None, None), (1, None), (2, None), (3, None), (5, "en")]
+    assert rows(kept.select("doc_id", "lang")) == expected

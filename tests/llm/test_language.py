@@ -85,7 +85,7 @@ def test_pages_give_their_text_declaration_and_host(spark):
 
 def test_the_filter_keeps_wanted_languages_and_all_columns(spark, model):
     given = [(1, prose(7), "en", "a"), (1, prose(7), "en", "a"), (None, prose(8), None, None)]
-    given += [(2, prose(9, 80, "de"), "en"), (None, "ελληνικά γράμματα"), (3, None, "en"), (4, "42")]
+    given += [(2, prose(9, 80, "de"), "en"), (None, "ελληνικά γράμματα"), (3, None), (4, "42")]
     docs = with_clashes(frame(spark, DOCUMENTS, given))
     kept = keep_languages(docs, model, wanted=["en"])
     assert kept.columns == docs.columns

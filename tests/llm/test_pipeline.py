@@ -30,7 +30,8 @@ def after(spark, tmp_path_factory):
         (203, prose(203, 30_000), "en", "b"),
         (None, prose(204, 120), "en", None),
     ]
-    foreign = [(n, prose(n, 120).translate({c: c + 976 for c in range(97, 123)})) for n in range(300, 320)]
+    to_cyrillic = {ord("a") + n: 0x430 + n for n in range(26)}
+    foreign = [(n, prose(n, 120).translate(to_cyrillic)) for n in range(300, 320)]
     labels = [(row[0], 1) for row in clean + foreign] + [(row[0], 0) for row in junk]
     docs = [*clean, *junk, *special, *foreign, (400, None), (401, "")]
     folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), docs, labels)
@@ -58,7 +59,9 @@ def test_all_stages_but_the_last_return_the_columns_of_the_documents(after):
 
 
 def test_only_personal_data_is_rewritten(after):
-    before, rewritten = (after[name].select("doc_id", "text") for name in ("near_duplicates", "personal_data"))
+    before, rewritten = (
+        after[name].select("doc_id", "text") for name in ("near_duplicates", "personal_data")
+    )
     ((doc_id, text),) = rows(rewritten.exceptAll(before))
     assert doc_id == 202 and CARD not in text
     assert after["personal_data"].where("NOT n_chars <=> length(text)").isEmpty()

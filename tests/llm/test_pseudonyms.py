@@ -42,7 +42,7 @@ def rewrite(spark, texts, key=KEY):
 @pytest.fixture(scope="module")
 def pseudonyms(spark):
     found = rewrite(spark, (f"see {value}, then" for value in KINDS))
-    assert [[each.kind for each in row.pseudonyms] for row in found] == [[k] for k in KINDS.values()]
+    assert [each.kind for row in found for each in row.pseudonyms] == list(KINDS.values())
     assert all(row.text == f"see {row.pseudonyms[0].value}, then" for row in found)
     return {value: row.pseudonyms[0].value for value, row in zip(KINDS, found)}
 

@@ -16,7 +16,7 @@ SYLLABLES = {
     "fr": "eau oi que ment elle aux é è ê ç ier ai tre vi".split(),
 }
 
-ODD_TEXTS = [None, "", " \t\r\n", "x", "\x00", "Ünï 你好 🙂\u00a0e\u0301 İ", "same twice", "same twice"]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "\x00", "Ünï 你好 🙂\u00a0e\u0301 İ", *["same twice"] * 2]
 
 # Names that operators use for their own columns.
 CLASHING = (

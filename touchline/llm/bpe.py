@@ -131,7 +131,8 @@ class BytePairCodec:
         def encode_texts(texts: pa.Array) -> list[np.ndarray]:
             split = regex.compile(pattern).findall
             pieces = [pa.array(split(text.as_py()), pa.string()) for text in texts]
-            packed = known().encode(pa.concat_arrays(pieces).dictionary_encode(), [*map(len, pieces)])
+            distinct = pa.concat_arrays(pieces).dictionary_encode()
+            packed = known().encode(distinct, [len(of_text) for of_text in pieces])
             return [np.frombuffer(ids, np.intc) for ids in packed.to_pylist()]
 
         return batch_udf(encode_texts, "array<int>", _PORTION_BYTES)(or_empty(text))

@@ -37,10 +37,14 @@ def near_duplicates(
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     is_linkable = "doc_id IS NOT NULL AND n_shingles > 0"
     with freeing_shuffles(docs.sparkSession):
-        sketched = docs.select("doc_id", sketch("text", shingle_words, forest.digits).alias("sketch"))
+        sketched = docs.select(
+            "doc_id", sketch("text", shingle_words, forest.digits).alias("sketch")
+        )
         sketches = stage(sketched.select("doc_id", "sketch.*"))
         nodes = stage(
-            sketches.where(is_linkable).groupBy("digest", "signature").agg(F.expr("min(doc_id) AS node"))
+            sketches.where(is_linkable)
+            .groupBy("digest", "signature")
+            .agg(F.expr("min(doc_id) AS node"))
         )
         with staged(forest.entries(nodes)) as entries:
             texts = filter_by_keys(docs, docs["doc_id"], entries.select("node"), "left_semi")
@@ -67,14 +71,18 @@ def drop_near_duplicates(
     A repeated ``doc_id`` is left once. Rows without one all stay.
     """
     verdicts = near_duplicates(docs, shingle_words, percent, forest).dropna(subset="doc_id")
-    per_id = verdicts.groupBy("doc_id").agg(F.expr("bool_or(kept) AS kept"), F.expr("count(*) AS n"))
+    per_id = verdicts.groupBy("doc_id").agg(
+        F.expr("bool_or(kept) AS kept"), F.expr("count(*) AS n")
+    )
     exceptions = stage(per_id.where("NOT kept OR n > 1"))
     single = filter_by_keys(docs, docs["doc_id"], exceptions.select("doc_id"), "left_anti")
     repeated_ids = exceptions.where("kept").select("doc_id")
     if repeated_ids.isEmpty():
         return single
     repeated = filter_by_keys(docs, docs["doc_id"], repeated_ids, "left_semi")
-    one_each = repeated.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.struct("text")).alias("row"))
+    one_each = repeated.groupBy("doc_id").agg(
+        F.max_by(F.struct("*"), F.struct("text")).alias("row")
+    )
     return single.union(one_each.select("row.*"))
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from touchline.llm.arrays import run_starts
 from touchline.llm.duplicates.shingles import DIGIT_BYTES
 
+_ENTRIES = "region long, node long, neighbour long, depth long, leader long"
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -62,7 +64,7 @@ class Forest:
             )
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
-            .mapInArrow(self._descend, "region long, node long, neighbour long, depth long, leader long")
+            .mapInArrow(self._descend, _ENTRIES)
         )
 
     def _descend(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +77,8 @@ class Forest:
 
     def _with_neighbours(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         nodes, starts = batch["node"].to_numpy(), run_starts(batch["region"].to_numpy())
-        tails = np.frombuffer(b"".join(batch["tail"].to_pylist()), np.uint16).reshape(len(batch), -1)
+        tails = np.frombuffer(b"".join(batch["tail"].to_pylist()), np.uint16)
+        tails = tails.reshape(len(batch), -1)
         places = np.arange(len(batch))
 
         def common_prefix(others: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ _LINKS_PER_TASK = 200_000
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of links between ``node`` and ``partner``, and its group's least, ``component``.
+    """Each end of the links ``node`` to ``partner``, with its group's least as ``component``.
 
     Tasks first reduce their own links to stars, which shortens the chains that cost passes.
     """
@@ -28,7 +28,9 @@ def components(links: DataFrame) -> DataFrame:
 
 def links_table(nodes: Iterable[int], partners: Iterable[int]) -> pa.Table:
     """Links as Spark expects them from a task."""
-    return pa.table({"node": pa.array(nodes, pa.int64()), "partner": pa.array(partners, pa.int64())})
+    return pa.table(
+        {"node": pa.array(nodes, pa.int64()), "partner": pa.array(partners, pa.int64())}
+    )
 
 
 def _stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

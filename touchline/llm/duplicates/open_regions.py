@@ -23,7 +23,9 @@ _CHUNK_WEIGHT = 400_000
 _SET_WEIGHT = 400
 
 
-def remaining_links(entries: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def remaining_links(
+    entries: DataFrame, sets: DataFrame, groups: DataFrame, percent: int
+) -> DataFrame:
     """Links that unite all ``groups`` with similar ``sets`` in a common region of ``entries``."""
     members = entries.join(groups, "node", "left").selectExpr(
         "region", "node", "coalesce(component, node) AS component"
@@ -60,7 +62,9 @@ def _with_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _mostly_shared(sets: DataFrame, percent: int) -> DataFrame:
     """The nodes of which at least ``percent`` of the shingles also occur in another group."""
-    held = sets.selectExpr("node", "component", "size(shingles) AS n", "explode(shingles) AS shingle")
+    held = sets.selectExpr(
+        "node", "component", "size(shingles) AS n", "explode(shingles) AS shingle"
+    )
     shared = held.groupBy("shingle").agg(F.expr("min(component) != max(component) AS is_shared"))
     return (
         skew_join(held.drop("component"), shared.where("is_shared"), ["shingle"], "left_semi")
@@ -87,7 +91,8 @@ def _tiles(candidates: DataFrame) -> DataFrame:
             F.expr(f"ceil((sum(weight) - max(weight)) / {_CHUNK_WEIGHT}) AS light"),
         )
     )
-    chunk = "IF(component = heaviest, light + pmod(xxhash64(node), heavy), pmod(xxhash64(node), light))"
+    drawn = "pmod(xxhash64(node), {})".format
+    chunk = f"IF(component = heaviest, light + {drawn('heavy')}, {drawn('light')})"
     met = "sequence(0L, light + IF(component = heaviest, 0, heavy) - 1)"
     return (
         skew_join(candidates, layout, ["area"])
@@ -106,7 +111,8 @@ def _tiles(candidates: DataFrame) -> DataFrame:
 
 def _links_in_tile(tile: pa.Table, percent: int) -> pa.Table:
     nodes, groups = tile["node"].to_numpy(), tile["component"].to_numpy().copy()
-    is_low, is_high = (tile["chunk"].to_numpy() == tile[side][0].as_py() for side in ("low", "high"))
+    chunks = tile["chunk"].to_numpy()
+    is_low, is_high = (chunks == tile[side][0].as_py() for side in ("low", "high"))
     holders, shingles = unnest(tile["shingles"])
     known, numbers = np.unique(shingles, return_inverse=True)
     starts, sizes = np.flatnonzero(run_starts(holders)), np.bincount(holders)

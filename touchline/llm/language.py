@@ -100,7 +100,9 @@ def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 np.add.at(counts[number], buckets, 1)
     for number, found in counts.items():
         seen = np.flatnonzero(found)
-        yield pa.record_batch({"number": np.full_like(seen, number), "bucket": seen, "n": found[seen]})
+        yield pa.record_batch(
+            {"number": np.full_like(seen, number), "bucket": seen, "n": found[seen]}
+        )
 
 
 @dataclass(frozen=True)

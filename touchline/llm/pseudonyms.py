@@ -90,7 +90,7 @@ def _card() -> Format:
         digits=_decimals("substr(plain, 2, length(plain) - 2)"),
         radices="array_repeat(10, length(plain) - 2)",
         written=_with_separators(checked("concat(left(plain, 1), array_join(digits, ''))")),
-        is_valid=f"plain >= '2' AND plain < '7' AND plain = {checked('left(plain, len(plain) - 1)')}",
+        is_valid=f"plain RLIKE '^[2-6]' AND plain = {checked('left(plain, length(plain) - 1)')}",
         tweak="left(plain, 1)",
     )
 

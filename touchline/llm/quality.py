@@ -49,7 +49,7 @@ class QualityModel:
         per_label: int = 10_000,
         dictionary_bytes: int = 112_640,
     ) -> QualityModel:
-        """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``: 1 good).
+        """Learn from the ``text`` of ``docs`` and, by ``doc_id``, a ``label`` that is 1 if good.
 
         At most ``per_label`` documents of each label are used, and the dictionaries are built
         from 4,000 blocks of them. The curve is fitted on whole texts, each compressed with
@@ -114,7 +114,9 @@ def _train_pair(bad: Sequence[bytes], good: Sequence[bytes], size: int) -> Dicti
     bad, good = ([*filter(None, map(without_shared, blocks))] for blocks in (bad, good))
     size = min(size, sum(map(len, bad)) // 2, sum(map(len, good)) // 2)
     try:
-        trained = [zstandard.train_dictionary(size, b, k=200, d=6, level=_LEVEL) for b in (bad, good)]
+        trained = [
+            zstandard.train_dictionary(size, b, k=200, d=6, level=_LEVEL) for b in (bad, good)
+        ]
     except zstandard.ZstdError:
         # There is too little text to select from, so it serves as it is.
         return b"".join(bad)[: 2 * size], b"".join(good)[: 2 * size]

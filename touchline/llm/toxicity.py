@@ -120,7 +120,7 @@ class ToxicityModel:
         prior: float = 1.0,
         significance: float = 0.05,
     ) -> ToxicityModel:
-        """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``: 1 toxic).
+        """Learn from the ``text`` of ``docs`` and, by ``doc_id``, a ``label`` that is 1 if toxic.
 
         At most ``per_label`` whole documents of each label are used, and the model holds at most
         ``max_markers`` terms. The Dirichlet prior grants each term ``prior`` occurrences, shared
