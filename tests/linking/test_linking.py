@@ -45,8 +45,11 @@ def test_the_link_model_is_right_about_held_out_aliases(spark, medium_dir, tmp_p
     links = rows(queries.name_link_model(spark, medium_dir, str(tmp_path)))
     unlinked, feed = unlinked_and_feed_names(medium_dir)
 
-    assert len({link[0] for link in links}) == len(links) > 0.7 * len(unlinked)
-    assert all(name in unlinked and target in feed and 0 < p < 1 for name, target, p, *_ in links)
+    assert [link[0] for link in links] == sorted(unlinked)
+    suggested = [(target, probability) for _, target, probability, *_ in links if target]
+    assert len(suggested) > 0.7 * len(unlinked)
+    assert all(target in feed and 0 < probability < 1 for target, probability in suggested)
+    assert {link[1:] for link in links if not link[1]} == {(None, None, False, False)}
     scores = ModelStore(spark, str(tmp_path)).scores()
     assert scores["held_out_names"] >= 10
     assert scores["precision"] >= 0.9 and scores["recall"] >= 0.6

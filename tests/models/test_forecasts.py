@@ -1,5 +1,7 @@
 """Forecasts must beat a naive baseline on unseen rows, and must not see what they forecast."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +11,7 @@ from tests.helpers import GivenTables, assert_agrees_with_sql, frame, rows, sql_
 from touchline import tables as t
 from touchline.config import DEFAULT_CUT_OFF
 from touchline.models import goals, outcome, player_value, queries, team_seasons
-from touchline.models.linear import LinearModel
+from touchline.models.linear import LinearModel, fit_classifier, fit_regression
 from touchline.models.registry import ModelStore
 from touchline.silver.derived import open_silver
 from touchline.sources.parquet import ParquetFolder
@@ -133,6 +135,51 @@ def test_player_values_ignore_later_valuations(spark, odd_dir):
     assert first and first == [pytest.approx(row) for row in second]
 
 
+def test_a_season_long_ago_still_teaches_the_player_model(spark):
+    seen = [(1, 2010, 100), (1, 2011, 300), (2, 2024, 7)]
+    values = [(player, date(year, 9, 1), value, 1) for player, year, value in seen]
+    files = GivenTables(spark, {t.PLAYER_VALUATIONS: values, t.CLUBS: [(1, "A", "GB1")]})
+    predicted = player_value.train_and_score(files, "2025", ModelStore(spark))
+    assert rows(predicted) == [(2, 7, None, 21)]
+
+
+def test_expected_points_rise_with_expected_goals_all_the_way(spark):
+    means = frame(spark, "own double", [(own,) for own in (0.01, 0.5, 1, 6, 10, 14, 2000)])
+    points = [found for _, found in rows(means.select("own", goals.expected_points("own", "0.5D")))]
+    draw_of_equals = np.exp(-1) * np.i0(1)
+    assert points == sorted(points) and points[-1] == 3
+    assert points[1] == pytest.approx(1.5 * (1 - draw_of_equals) + draw_of_equals)
+
+
+def test_high_scores_count_but_a_mistyped_one_fades_out(spark):
+    def attack_after(score):
+        fixtures = [("a", "b", n % 3, n % 2) for n in range(200)] + [("c", "b", score, 0)]
+        schema = "home_team string, away_team string, home_goals int, away_goals int"
+        model = goals.GoalModel.fit(frame(spark, schema, fixtures))
+        return model.strengths.where("team = 'c'").first().attack
+
+    assert attack_after(13) > 1.1 and attack_after(10**9) == pytest.approx(1, abs=1e-3)
+
+
+@pytest.mark.parametrize(
+    ("labels", "expected"),
+    [([], [1 / 3] * 3), ([2], [0.25, 0.25, 0.5]), ([0, 2], [0.4, 0.2, 0.4])],
+)
+def test_a_class_without_examples_gets_only_the_smoothing(spark, labels, expected):
+    examples = frame(spark, "y int, x int", [(label, 1) for label in labels])
+    model = fit_classifier(examples, {"x": "x"}, "y", classes=3)
+    (found,) = rows(frame(spark, "x int", [(1,)]).select(*model.probabilities()))
+    assert found == pytest.approx(expected)
+
+
+def test_extreme_scores_and_no_rows_give_finite_answers(spark):
+    far_out = frame(spark, "x double", [(1e9,)])
+    model = LinearModel({"x": "x"}, [[-1.0], [1.0]], [0.0, 0.0], examples=8)
+    assert rows(far_out.select(*model.probabilities())) == [(0.1, 0.9)]
+    untrained = fit_regression(far_out.limit(0), {"x": "x"}, "x")
+    assert rows(far_out.select(untrained.prediction())) == [(0,)]
+
+
 def test_points_from_value_agrees_with_sql(spark, data_dir):
     lines = queries.points_from_value_model(spark, data_dir)
     assert_agrees_with_sql(lines, data_dir, "points_from_value")

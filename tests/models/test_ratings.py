@@ -5,7 +5,7 @@ from operator import itemgetter
 import numpy as np
 import pytest
 
-from tests.helpers import rows, sql_records
+from tests.helpers import rows, settings, sql_records
 from touchline import tables as t
 from touchline.models import elo, queries
 from touchline.silver.derived import open_silver
@@ -32,9 +32,10 @@ def test_elo_agrees_with_playing_all_matches_in_turn(spark, data_dir):
     assert_close(queries.elo_ratings(spark, data_dir), sequential_elo(data_dir))
 
 
-def test_elo_is_the_same_when_a_long_competition_is_cut_into_stints(spark, small_dir):
-    matches = open_silver(spark, small_dir).read(t.MATCHES)
-    assert_close(elo.elo_ratings(matches, matches_per_task=200), sequential_elo(small_dir))
+def test_elo_is_the_same_when_a_competition_spans_many_batches(spark, small_dir):
+    matches = open_silver(spark, small_dir).read(t.MATCHES).repartition(5)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_close(elo.elo_ratings(matches), sequential_elo(small_dir))
 
 
 def test_colley_ratings_solve_each_seasons_equations(spark, data_dir):

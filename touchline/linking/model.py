@@ -9,10 +9,12 @@ alias list which candidates are right.
 from __future__ import annotations
 
 import unicodedata
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.concurrency import run_together
 from touchline.linking.names import MAX_EDITS, alias_links
 from touchline.models.linear import LinearModel, fit_classifier
 from touchline.models.registry import ModelStore
@@ -33,9 +35,6 @@ _FEATURES = {
     "mention_share": "mentions / rival_mentions",
 }
 
-# One listed name in five, chosen by its hash, is kept out of training to measure the model.
-_IS_HELD_OUT = "crc32(name) < 0.2 * pow(2, 32)"
-
 _ACCEPT_FROM = 0.5
 
 # The Latin letters with accents that Unicode can take apart.
@@ -105,13 +104,17 @@ def _listed_links(aliases: DataFrame, feed: DataFrame) -> DataFrame:
 
 def _best_candidates(candidates: DataFrame, model: LinearModel) -> DataFrame:
     scored = candidates.withColumn("probability", model.probabilities()[1])
-    return first_per_key(scored, ["name"], ["probability DESC", "feed_name"])
+    best = first_per_key(scored, ["name"], ["probability DESC", "feed_name"])
+    return best.selectExpr("*", f"probability >= {_ACCEPT_FROM} AS accepted")
 
 
-def suggest_links(names: DataFrame, aliases: DataFrame, store: ModelStore) -> DataFrame:
-    """The likeliest feed team for each unlinked one among ``feed_mentions`` that has a candidate.
+def suggest_links(
+    names: DataFrame, aliases: DataFrame, store: ModelStore, held_out_share: float = 0.2
+) -> DataFrame:
+    """The likeliest feed team of each unlinked name among ``feed_mentions``; null if none is near.
 
-    The model is stored with its precision and recall on the held-out part of the alias list.
+    The model learns from the whole alias list. It is stored with the precision and recall that a
+    trial model reaches on the ``held_out_share`` of the listed names that it has not seen.
     """
     names = stage(names)
     feed = names.where("mentions > 0").selectExpr("name AS feed_name", "mentions")
@@ -128,22 +131,28 @@ def suggest_links(names: DataFrame, aliases: DataFrame, store: ModelStore) -> Da
         .join(listed.withColumn("label", F.lit(1)), ["name", "feed_name"], "left")
         .fillna({"label": 0})
     )
-    training = candidates.where(f"is_listed AND NOT {_IS_HELD_OUT}")
-    model = fit_classifier(training, _FEATURES, "label", classes=2)
-    best = _best_candidates(candidates, model).selectExpr(
-        "*", f"probability >= {_ACCEPT_FROM} AS accepted"
+    is_held_out = F.crc32("name") < held_out_share * 2**32
+    labelled = candidates.where("is_listed")
+    model, trial = run_together(
+        names.sparkSession,
+        *(
+            partial(fit_classifier, training, _FEATURES, "label", classes=2)
+            for training in (labelled, labelled.where(~is_held_out))
+        ),
     )
-    held_out = listed.where(_IS_HELD_OUT).select("name").distinct()
-    scores = held_out.join(best.where("accepted"), "name", "left").selectExpr(
+    held_out = listed.where(is_held_out).select("name").distinct()
+    tried = _best_candidates(labelled.where(is_held_out), trial).where("accepted")
+    scores = held_out.join(tried, "name", "left").selectExpr(
         "count(*) AS held_out_names",
         "avg(label) AS precision",
         "avg(coalesce(label, 0)) AS recall",
     )
     store.save(model.parameters(), scores)
-    return best.where("in_use").selectExpr(
+    unlinked = asked.where("in_use").select("name")
+    return unlinked.join(_best_candidates(candidates, model), "name", "left").selectExpr(
         "name AS unlinked_name",
         "feed_name",
         "probability",
-        "accepted",
-        "label = 1 AS in_alias_list",
+        "accepted IS TRUE AS accepted",
+        "label <=> 1 AS in_alias_list",
     )

@@ -1,23 +1,20 @@
 """Elo ratings, in which every match depends on the ratings that earlier matches left.
 
-A competition of ordinary size is played through in one task. A longer one is cut into *stints*
-that are all played at the same time from guessed entry ratings. The guesses are then corrected by
-what the preceding stints produced, and the stints replayed, until every stint starts where the
-one before it ended (the parareal method of Lions, Maday and Turinici, 2001). Each pass makes at
-least one more stint exact, and since ratings forget their past, far fewer passes usually do.
+One competition is thus a single chain, and competitions run side by side. Spark sorts narrow rows
+into playing order, spilling if it must, and a task streams them past the ratings, which are all
+that it holds.
 """
 
-import math
 import sys
-from functools import partial
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from touchline.operators.ordered import by_group_size, number_runs
-from touchline.scratch import stage
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,106 +24,42 @@ HOME_BONUS = 60.0
 SCALE = 400.0
 K_FACTOR = 20.0
 
-_TOLERANCE = 1e-9
+_RATINGS = "competition string, team string, matches_played long, rating double, peak_rating double"
 
-# How many stints a correction is carried through in one pass. The next pass carries it further.
-_CARRY = 64
 
-_STINT = ("competition", "stint")
+@dataclass
+class _Career:
+    matches_played: int = 0
+    rating: float = START_RATING
+    peak_rating: float = START_RATING
 
-# "memory" is how much of a change in the entry rating would still show in the final one.
-_PLAYED = """
-    competition string, stint bigint, team string, matches_played bigint,
-    entry_rating double, rating double, peak_rating double, memory double
-"""
+    def record(self, gain: float) -> None:
+        self.matches_played += 1
+        self.rating += gain
+        self.peak_rating = max(self.peak_rating, self.rating)
 
 
-def elo_ratings(matches: DataFrame, matches_per_task: int = 500_000) -> DataFrame:
+def elo_ratings(matches: DataFrame) -> DataFrame:
     """Each team's final and highest rating in each competition, over all seasons."""
-    games = stage(
-        matches.selectExpr(
-            "competition",
-            "0L AS stint",
-            "unix_micros(match_date) AS kick_off",
-            "match_id",
-            "home_team",
-            "away_team",
-            "(sign(home_goals - away_goals) + 1) / 2 AS score",
-        )
-    )
-    in_stints = partial(_play_in_stints, stint_length=matches_per_task)
-    played = by_group_size(games, ["competition"], matches_per_task, _play_from_start, in_stints)
-    return played.groupBy("competition", "team").agg(
-        F.expr("sum(matches_played) AS matches_played"),
-        F.expr("max_by(rating, stint) AS rating"),
-        F.expr("max(peak_rating) AS peak_rating"),
+    game = ("competition", "home_team", "away_team", "score")
+    return (
+        matches.selectExpr("*", "(sign(home_goals - away_goals) + 1) / 2 AS score")
+        .repartition("competition")
+        .sortWithinPartitions("competition", "match_date", "match_id")
+        .select(*game)
+        .mapInArrow(_play, _RATINGS)
     )
 
 
-def _play_from_start(games: DataFrame) -> DataFrame:
-    return games.groupBy(*_STINT).applyInPandas(_play_first, _PLAYED)
-
-
-def _play_in_stints(games: DataFrame, stint_length: int) -> DataFrame:
-    order = ["kick_off", "match_id"]
-    games = stage(
-        number_runs(games, ["competition"], order, {"number": order})
-        .withColumn("stint", F.expr(f"(number - 1) DIV {stint_length}"))
-        .drop("number")
-    )
-    career = "PARTITION BY competition, team ORDER BY stint"
-    correction = f"""
-        aggregate(
-            collect_list(struct(gap, carried)) OVER ({career} ROWS {_CARRY} PRECEDING),
-            0D, (total, step) -> step.gap + step.carried * total)
-    """
-    played = stage(_play_from_start(games))
-    while True:
-        seams = played.selectExpr(
-            "*",
-            f"lag(rating, 1, {START_RATING}D) OVER ({career}) - entry_rating AS gap",
-            f"lag(memory, 1, 0D) OVER ({career}) AS carried",
+def _play(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    games = (game for batch in batches for game in zip(*batch.to_pydict().values()))
+    for competition, its_games in groupby(games, itemgetter(0)):
+        careers = defaultdict(_Career)
+        for _, home_team, away_team, score in its_games:
+            home, away = careers[home_team], careers[away_team]
+            expected = 1 / (1 + 10 ** ((away.rating - home.rating - HOME_BONUS) / SCALE))
+            home.record(K_FACTOR * (score - expected))
+            away.record(K_FACTOR * (expected - score))
+        yield pa.RecordBatch.from_pylist(
+            [{"competition": competition, "team": team, **vars(c)} for team, c in careers.items()]
         )
-        if seams.where(f"abs(gap) > {_TOLERANCE}").isEmpty():
-            return played
-        entries = seams.selectExpr(*_STINT, "team", f"entry_rating + {correction} AS rating")
-        stints = games.groupBy(*_STINT).cogroup(entries.groupBy(*_STINT))
-        played = stage(stints.applyInPandas(_play_again, _PLAYED))
-
-
-def _play_first(games: pd.DataFrame) -> pd.DataFrame:
-    return _play(games, {})
-
-
-def _play_again(games: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-    return _play(games, dict(zip(entries["team"], entries["rating"])))
-
-
-def _play(games: pd.DataFrame, entries: dict[str, float]) -> pd.DataFrame:
-    """Play one stint in order and return a row for each of its teams."""
-    games = games.sort_values(["kick_off", "match_id"])
-    sides, teams = pd.factorize(games[["home_team", "away_team"]].to_numpy().ravel())
-    entry = [entries.get(team, START_RATING) for team in teams]
-    rating, peak = list(entry), list(entry)
-    played, memory = [0] * len(teams), [1.0] * len(teams)
-    steepness = K_FACTOR * math.log(10) / SCALE
-    for (home, away), score in zip(sides.reshape(-1, 2).tolist(), games["score"].tolist()):
-        expected = 1 / (1 + 10 ** ((rating[away] - rating[home] - HOME_BONUS) / SCALE))
-        gain = K_FACTOR * (score - expected)
-        retained = 1 - steepness * expected * (1 - expected)
-        for team, change in ((home, gain), (away, -gain)):
-            rating[team] += change
-            peak[team] = max(peak[team], rating[team])
-            played[team] += 1
-            memory[team] *= retained
-    return pd.DataFrame(
-        {
-            **{name: games[name].iloc[0] for name in _STINT},
-            "team": teams,
-            "matches_played": played,
-            "entry_rating": entry,
-            "rating": rating,
-            "peak_rating": peak,
-            "memory": memory,
-        }
-    )

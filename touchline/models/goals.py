@@ -6,10 +6,11 @@ gives exactly that to teams never seen before.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.config import FRIENDLIES
@@ -28,8 +29,8 @@ _PRIOR_GOALS = 40
 # The first pass takes all opponents as average; the second allows for their strength.
 _PASSES = 2
 
-# Higher scores are freaks or typos. They are learnt as this many goals, and never expected.
-_MAX_GOALS = 12
+# A score that lies this many standard deviations from what was due counts half.
+_SURPRISE = 12
 
 # Keeps expectations positive if no goal has been seen at all.
 _FALLBACK_MEAN = 1.0
@@ -46,10 +47,7 @@ class GoalModel:
     @classmethod
     def fit(cls, matches: DataFrame) -> GoalModel:
         """Set each strength to the goals seen over the goals due from an average team."""
-        scores = ("home_goals", "away_goals")
-        matches = matches.withColumns({c: F.expr(f"least({c}, {_MAX_GOALS})") for c in scores})
-        means = matches.selectExpr(*(f"avg({name})" for name in scores)).first()
-        home, away = (mean or _FALLBACK_MEAN for mean in means)
+        home, away = _mean_goals(matches)
         results = team_results(matches).selectExpr(
             "team",
             "opponent AS other_team",
@@ -60,8 +58,9 @@ class GoalModel:
         )
 
         def strength(seen: str, usual: str, opposed: str) -> str:
-            due = f"sum({usual} * coalesce({opposed}, 1))"
-            return f"(sum({seen}) + {_PRIOR_GOALS}) / ({due} + {_PRIOR_GOALS})"
+            due = f"({usual} * coalesce({opposed}, 1))"
+            total = f"(sum({_weight(seen, due)} * {{}}) + {_PRIOR_GOALS})".format
+            return f"{total(seen)} / {total(due)}"
 
         attack = F.expr(f"{strength('goals_for', 'usual_for', 'other_defence')} AS attack")
         defence = F.expr(f"{strength('goals_against', 'usual_against', 'other_attack')} AS defence")
@@ -76,8 +75,9 @@ class GoalModel:
         """Restore a stored model."""
         return cls(**store.parameters(), strengths=store.read(STRENGTHS))
 
-    def save(self, store: ModelStore, predicted: DataFrame) -> None:
-        """Store the model with its Poisson loss on ``predicted``, beside that of the means."""
+    def save(self, store: ModelStore, predicted: DataFrame, training: DataFrame) -> None:
+        """Store the model with its Poisson loss, beside that of the plain means of ``training``."""
+        plain = training.selectExpr("avg(home_goals)", "avg(away_goals)").first()
 
         def loss(home: str, away: str) -> str:
             sides = (
@@ -89,7 +89,7 @@ class GoalModel:
         scores = predicted.selectExpr(
             "count(*) AS matches",
             f"{loss('expected_home', 'expected_away')} AS loss",
-            f"{loss(f'{self.home_mean!r}D', f'{self.away_mean!r}D')} AS baseline_loss",
+            f"{loss(*(f'{mean or _FALLBACK_MEAN!r}D' for mean in plain))} AS baseline_loss",
         )
         means = {"home_mean": self.home_mean, "away_mean": self.away_mean}
         store.save(means, scores, {STRENGTHS: self.strengths})
@@ -108,28 +108,54 @@ class GoalModel:
         )
 
 
+def _weight(goals: str, due: str) -> str:
+    """SQL for a score's weight under the Cauchy loss, by which freaks and typos fade out."""
+    return f"1 / (1 + pow(({goals} - {due}) / {_SURPRISE}, 2) / {due})"
+
+
+def _mean_goals(matches: DataFrame) -> list[float]:
+    """The robust mean of home and of away goals, reweighted from their geometric means."""
+
+    def estimate(terms: Iterable[str]) -> list[float]:
+        return [mean or _FALLBACK_MEAN for mean in matches.selectExpr(*terms).first()]
+
+    sides = ("home_goals", "away_goals")
+    rough = estimate(f"expm1(avg(log1p({goals})))" for goals in sides)
+    weights = (_weight(goals, f"{mean!r}D") for goals, mean in zip(sides, rough))
+    return estimate(f"sum({w} * {goals}) / sum({w})" for goals, w in zip(sides, weights))
+
+
 def train_and_score(matches: DataFrame, season: str, store: ModelStore) -> DataFrame:
     """Learn from the seasons before ``season``, predict its goals, and store the model."""
-    model = GoalModel.fit(matches.where(F.col("season_id") < season))
+    training = matches.where(F.col("season_id") < season)
+    model = GoalModel.fit(training)
     predicted = model.predict(matches.where(F.col("season_id") == season))
-    model.save(store, predicted)
+    model.save(store, predicted, training)
     goals = ("home_goals", "away_goals", "expected_home", "expected_away")
     return predicted.select("match_id", *goals)
 
 
-def _expected_points(own: str, other: str) -> str:
-    """SQL for the points to expect when both sides' goals are independent Poisson counts."""
-    return f"""
-        aggregate(
-            sequence(1, {_MAX_GOALS} + 1),
-            named_struct('own', exp(-{own}), 'equal', exp(-{other}), 'fewer', 0D, 'points', 0D),
-            (p, goals) -> named_struct(
-                'own', p.own * {own} / goals,
-                'equal', p.equal * {other} / goals,
-                'fewer', p.fewer + p.equal,
-                'points', p.points + p.own * ({WIN_POINTS} * p.fewer + {DRAW_POINTS} * p.equal))
-        ).points
+def expected_points(own: str, other: str) -> Column:
+    """The points to expect when both sides' goals are independent Poisson counts.
+
+    The sum runs over the weaker side's goals, until their chance is far below rounding. The
+    stronger side wins in all other cases, however high its score.
     """
+    weak, strong = f"least({own}, {other})", f"greatest({own}, {other})"
+    wins = f"IF({own} < {other}, p.upset, greatest(1 - p.upset - p.draw, 0))"
+    return F.expr(
+        f"""aggregate(
+            sequence(1L, ceil({weak} + 10 * sqrt({weak})) + 15),
+            named_struct('ln_weak', -{weak}, 'ln_strong', -{strong}, 'fewer', 0D,
+                         'upset', 0D, 'draw', 0D),
+            (p, goals) -> named_struct(
+                'ln_weak', p.ln_weak + ln({weak} / goals),
+                'ln_strong', p.ln_strong + ln({strong} / goals),
+                'fewer', p.fewer + exp(p.ln_strong),
+                'upset', p.upset + exp(p.ln_weak) * p.fewer,
+                'draw', p.draw + exp(p.ln_weak + p.ln_strong)),
+            p -> {WIN_POINTS} * {wins} + {DRAW_POINTS} * p.draw)"""
+    )
 
 
 def forecast_points(matches: DataFrame, season: str, cut_off: datetime) -> DataFrame:
@@ -140,7 +166,6 @@ def forecast_points(matches: DataFrame, season: str, cut_off: datetime) -> DataF
     matches = matches.withColumn("is_known", F.col("match_date") < F.lit(cut_off))
     model = GoalModel.fit(matches.where("is_known"))
     fixtures = matches.where((F.col("season_id") == season) & (F.col("competition") != FRIENDLIES))
-    expected = f"least({_expected_points('own_goals', 'other_goals')}, {WIN_POINTS})"
     return (
         team_results(model.predict(fixtures))
         .selectExpr(
@@ -148,13 +173,14 @@ def forecast_points(matches: DataFrame, season: str, cut_off: datetime) -> DataF
             "IF(side = 'home', expected_home, expected_away) AS own_goals",
             "IF(side = 'home', expected_away, expected_home) AS other_goals",
         )
+        .withColumn("expected_points", expected_points("own_goals", "other_goals"))
         .groupBy("competition", "team")
         .agg(
             F.expr("count_if(is_known) AS played"),
             F.expr("sum(IF(is_known, points, 0)) AS points_so_far"),
             F.expr("count_if(NOT is_known) AS remaining"),
             F.expr("sum(points) AS final_points"),
-            F.expr(f"sum(IF(is_known, points, {expected})) AS forecast_points"),
+            F.expr("sum(IF(is_known, points, expected_points)) AS forecast_points"),
         )
         .where("played > 0")
     )

@@ -18,17 +18,18 @@ from pyspark.sql import functions as F
 # Just enough shrinkage to keep weights finite where features coincide or separate the classes.
 _PENALTY = 1e-3
 
-# Scores are cut off here, which keeps every probability above zero whatever the input.
-_MAX_SCORE = 30
-
 
 @dataclass(frozen=True)
 class LinearModel:
-    """One weighted sum of the features per class, or a single one for a regression."""
+    """One weighted sum of the features per class, or a single one for a regression.
+
+    A class that none of the ``examples`` had has no intercept.
+    """
 
     features: dict[str, str]
     weights: list[list[float]]
-    intercepts: list[float]
+    intercepts: list[float | None]
+    examples: int
 
     def parameters(self) -> dict[str, Any]:
         """The model as JSON values; ``LinearModel(**parameters)`` restores it."""
@@ -36,49 +37,59 @@ class LinearModel:
 
     def prediction(self) -> Column:
         """The regression's estimate."""
-        return F.expr(self._scores()[0])
+        return F.expr(self._score(0))
 
     def probabilities(self) -> list[Column]:
-        """The probability of each class."""
-        odds = [f"exp({score})" for score in self._scores()]
-        return [F.expr(f"{own} / ({' + '.join(odds)})") for own in odds]
-
-    def _scores(self) -> list[str]:
-        values = _feature_values(self.features)
-        sums = (
-            " + ".join([f"{intercept!r}D", *(f"{w!r}D * {v}" for w, v in zip(weights, values))])
-            for weights, intercept in zip(self.weights, self.intercepts)
-        )
-        return [f"greatest(-{_MAX_SCORE}, least({_MAX_SCORE}, {total}))" for total in sums]
+        """The probability of each class, smoothed by Laplace's rule so that none is ever zero."""
+        scores = [self._score(number) for number in range(len(self.intercepts))]
+        greatest = f"greatest({', '.join(scores)})"
+        odds = [f"coalesce(exp({score} - {greatest}), 0D)" for score in scores]
+        shares = (f"coalesce(try_divide({own}, {' + '.join(odds)}), 0D)" for own in odds)
+        total = self.examples + len(odds)
+        return [F.expr(f"({self.examples} * {share} + 1) / {total}") for share in shares]
+
+    def _score(self, number: int) -> str:
+        if self.intercepts[number] is None:
+            return "double(NULL)"
+        terms = zip(self.weights[number], _feature_values(self.features))
+        products = "".join(f" + {weight!r}D * {value}" for weight, value in terms)
+        return f"({self.intercepts[number]!r}D{products})"
 
 
 def _feature_values(features: Mapping[str, str]) -> list[str]:
     return [f"coalesce(double({expression}), 0D)" for expression in features.values()]
 
 
-def _examples(rows: DataFrame, features: Mapping[str, str], label: str, classes: int) -> DataFrame:
-    """The rows as MLlib examples, plus a blank one per class, so that none is ever unseen."""
-    seen = rows.selectExpr(
-        f"double({label}) AS label", f"array({', '.join(_feature_values(features))}) AS features"
-    )
-    blank = rows.sparkSession.range(0, classes, 1, 1).selectExpr(
-        "double(id) AS label", f"array_repeat(0D, {len(features)}) AS features"
-    )
-    return seen.unionByName(blank).withColumn("features", array_to_vector("features"))
+def _examples(rows: DataFrame, features: Mapping[str, str], label: str) -> DataFrame:
+    vector = array_to_vector(F.expr(f"array({', '.join(_feature_values(features))})"))
+    return rows.select(F.expr(f"double({label}) AS label"), vector.alias("features"))
 
 
 def fit_classifier(
     rows: DataFrame, features: Mapping[str, str], label: str, classes: int
 ) -> LinearModel:
     """Fit a multinomial logistic regression. ``label`` is SQL for a class counted from 0."""
-    learner = LogisticRegression(family="multinomial", regParam=_PENALTY)
-    fitted = learner.fit(_examples(rows, features, label, classes))
-    weights, intercepts = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
-    return LinearModel(dict(features), weights.tolist(), intercepts.tolist())
+    counts = dict(rows.groupBy(F.expr(label)).count().collect())
+    present = sorted(counts)
+    weights, intercepts = {}, dict.fromkeys(present, 0.0)
+    if len(present) > 1:
+        examples = _examples(rows, features, f"array_position(array{(*present,)}, {label}) - 1")
+        fitted = LogisticRegression(family="multinomial", regParam=_PENALTY).fit(examples)
+        weights = dict(zip(present, fitted.coefficientMatrix.toArray().tolist()))
+        intercepts = dict(zip(present, fitted.interceptVector.toArray().tolist()))
+    return LinearModel(
+        dict(features),
+        [weights.get(number, []) for number in range(classes)],
+        [intercepts.get(number) for number in range(classes)],
+        sum(counts.values()),
+    )
 
 
 def fit_regression(rows: DataFrame, features: Mapping[str, str], label: str) -> LinearModel:
-    """Fit least squares, in a single pass over the rows."""
-    learner = LinearRegression(solver="normal")
-    fitted = learner.fit(_examples(rows, features, label, classes=1))
-    return LinearModel(dict(features), [fitted.coefficients.toArray().tolist()], [fitted.intercept])
+    """Fit least squares, in a single pass over the rows. Without rows, the estimate is 0."""
+    weights, intercept, count = [], 0.0, rows.count()
+    if count:
+        learner = LinearRegression(solver="normal", regParam=_PENALTY)
+        fitted = learner.fit(_examples(rows, features, label))
+        weights, intercept = fitted.coefficients.toArray().tolist(), fitted.intercept
+    return LinearModel(dict(features), [weights], [intercept], count)

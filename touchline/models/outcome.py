@@ -22,22 +22,23 @@ _LABEL = f"instr('{''.join(_PROBABILITIES)}', result) - 1"
 _FEATURES = {
     "margin_gap": "home_margin - away_margin",
     "margin_distance": "abs(home_margin - away_margin)",
-    # Capped, so that one mistyped valuation cannot outweigh a season of results.
+    # Squashed, so that one mistyped valuation cannot outweigh a season of results.
     "value_gap": "tanh(ln(home_previous_value / away_previous_value) / 2)",
 }
 
 # A team's mean margin starts out as if it had drawn this many matches.
 _PRIOR_MATCHES = 10
 
-# A rout says little more about strength than a clear win does.
-_MAX_MARGIN = 5
+# A rout says little more about strength than a clear win: margins grow ever slower beyond this.
+_CLEAR_WIN = 4
 
 
 def match_features(matches: DataFrame, market_values: DataFrame) -> DataFrame:
     """Every match with both teams' mean goal margin on earlier days, and last season's value."""
     sides = ["home", "away"]
     dated = matches.withColumn("day", utc_date("match_date"))
-    margin = f"greatest(-{_MAX_MARGIN}, least({_MAX_MARGIN}, goals_for - goals_against))"
+    lead = "goals_for - goals_against"
+    margin = f"sign({lead}) * {_CLEAR_WIN} * asinh(abs({lead}) / {_CLEAR_WIN})"
     # With one row per team and day, the calendar bounds this window.
     earlier = (
         "OVER (PARTITION BY team ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.config import Scope
+from touchline.config import SEASON_PATTERN, Scope
 from touchline.functions.dates import season_of
 from touchline.models.linear import LinearModel, fit_regression
 from touchline.models.registry import ModelStore
@@ -14,8 +14,8 @@ from touchline.sources.valuations import PLAYER_SEASON, season_valuations, with_
 from touchline.store.table import TableReader
 from touchline.tables import CLUBS, PLAYER_VALUATIONS, PLAYERS
 
-# Years from the usual peak of a career, with implausible ages pulled in; null if unknown.
-_PAST_PEAK = "IF(age IS NULL, NULL, greatest(15, least(42, age)) - 26)"
+# Distance from the usual peak of a career, levelling off at implausible ages; null if unknown.
+_PAST_PEAK = "tanh((age - 26) / 20)"
 
 _FEATURES = {
     "past_peak": _PAST_PEAK,
@@ -28,9 +28,6 @@ _FEATURES = {
 
 _HAS_VALUE = "market_value_in_eur > 0"
 
-# How many steps from season to season the model learns from.
-_TRAINING_SEASONS = 2
-
 
 def value_steps(files: TableReader, scope: Scope) -> DataFrame:
     """Each player's positive value of a season, with those of the seasons before and after."""
@@ -66,13 +63,15 @@ def predict_values(steps: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def train_and_score(files: TableReader, season: str, store: ModelStore) -> DataFrame:
-    """Learn from the steps that ended before ``season``, and predict the step into it.
+    """Learn from all steps that ended before ``season``, and predict the step into it.
 
     The model is stored with its error in log values, beside that of predicting no change.
     """
     year = int(season)
-    scope = Scope(tuple(map(str, range(year - _TRAINING_SEASONS - 2, year + 1))))
-    steps = stage(value_steps(files, scope).where(f"target_year >= {year - _TRAINING_SEASONS}"))
+    seen = files.read(PLAYER_VALUATIONS).select(season_of("valuation_date").alias("season_id"))
+    earlier = seen.where(f"season_id RLIKE '^{SEASON_PATTERN}$' AND season_id < '{year}'")
+    scope = Scope((*sorted(found for (found,) in earlier.distinct().collect()), season))
+    steps = stage(value_steps(files, scope))
     training = steps.where(f"target_year < {year} AND actual_value IS NOT NULL")
     model = fit_regression(training, _FEATURES, "ln(actual_value / previous_value)")
     predicted = predict_values(steps.where(f"target_year = {year}"), model)
