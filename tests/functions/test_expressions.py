@@ -63,6 +63,10 @@ def test_instants_need_date_time_and_zone(spark):
         "2024-02-30T00:30:00Z",
         "2024-03-01T25:00:00Z",
         "2024-03-01T00:30:00Z\n",
+        "2024-0901T15:0000Z",
+        "2024-09-01T15:0000Z",
+        "2024-09-01T150000Z",
+        "20240901T15:00:00Z",
         "TBD",
         None,
     ]

@@ -37,6 +37,9 @@ def test_only_wholly_valid_text_is_read(spark):
         '{"id": 1, "side": {"name": "x"}',
         '{"id": 1, "other": NaN}',
         "{'id': 1}",
+        '{"id": 1}],"x":[1',
+        '{"id": 1}],"content":[{"id": 2}',
+        '{"id": 1},{"closed":true}]}',
     ]
     assert parsed(spark, texts) == dict.fromkeys(texts, (False, None, None))
 
@@ -68,4 +71,4 @@ def test_agrees_with_python_on_randomly_damaged_documents(spark):
 def test_filters_do_not_repeat_the_parse(spark):
     texts = spark.range(3).selectExpr("to_json(struct(id)) AS text")
     result = parse_json_object(texts, "text", FIELDS).where("document.id > 0")
-    assert final_plan(result).count("from_json(StructField(content") == 1
+    assert final_plan(result).count("StructField(misfit") == 1

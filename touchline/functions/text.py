@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from touchline.config import SEASON_PATTERN
 
-# ISO-8601 instants: the usual form, which Spark casts as it is, and all the others that leave
-# out separators or seconds. The groups are year, month, day, hour, minute, second, fraction, zone.
+# ISO-8601 instants: the usual form, which Spark casts as it is, and all others. Date and time have
+# all separators or none. The groups are year, month, day, hour, minute, second, fraction, zone.
 _USUAL_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ"
 _ANY_INSTANT = (
+    r"(?=\d{4}-\d\d-\d\dT\d\d:\d\d\D|\d{8}T\d++[^:])"
     r"(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?(Z|[+-]\d\d(?::?\d\d)?)"
 )
 

@@ -1,14 +1,18 @@
 """Parse JSON text once per row, accepting only text that is valid from start to end.
 
-``from_json`` stops after the first value, so it takes '{"id": 1} junk' for a document. Parsing
-the text inside an envelope fixes that: the envelope's last field is reached only if the text
-before it was exactly one value.
+``from_json`` stops after the first value, so it takes '{"id": 1} junk' for a document. Here the
+text is the first element of an array, and a seal is the second only if the text was exactly one
+value. The seal and the array's name are random, so no text can supply its own.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
+_SEAL = f"seal_{uuid.uuid4().hex[:16]}"
+
 _OPTIONS = """
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
@@ -16,31 +20,30 @@ _OPTIONS = """
 """
 
 
-def _in_envelope(text: str, before: str, after: str, schema: str) -> str:
-    wrapped = f"""concat('{{"content":{before}', {text}, '{after},"closed":true}}')"""
-    return f"from_json({wrapped}, '{schema}', map({_OPTIONS}))"
+def _in_envelope(text: str, seal: str, schema: str) -> str:
+    wrapped = f"""concat('{{"{_SEAL}":[', {text}, ',{seal}]}}')"""
+    return f"from_json({wrapped}, '{_SEAL} {schema}', map({_OPTIONS}))"
 
 
 def _is_json(text: str) -> str:
-    """Whether ``text`` is one JSON value, the only thing valid as both field and element."""
-    as_field = _in_envelope(text, "", "", "closed boolean")
-    as_element = _in_envelope(text, "[", "]", "closed boolean")
-    return f"({as_field}.closed AND {as_element}.closed) IS TRUE"
+    """Whether ``text`` is one JSON value, of any shape."""
+    elements = _in_envelope(text, f'"{_SEAL}"', "array<string>")
+    return f"get({elements}.{_SEAL}, 1) <=> '{_SEAL}'"
 
 
 def parse_json_object(frame: DataFrame, text: str, fields: str) -> DataFrame:
-    """Add ``valid_json`` and ``document``, a struct of ``fields`` read from ``text``.
+    """Add ``valid_json`` and ``document``, a struct with ``fields`` read from ``text``.
 
     ``document`` is null unless the text is a valid JSON object. A field of the wrong shape is
     null and leaves the others alone; only such rows, and broken ones, are parsed again to tell
     the two apart.
     """
-    schema = f"content array<struct<{fields}>>, closed boolean, misfit string"
-    fits = "_envelope.misfit IS NULL AND _envelope.closed AND size(_envelope.content) = 1"
+    schema = f"array<struct<{fields}, {_SEAL} boolean>>, misfit string"
+    parsed = _in_envelope(text, f'{{"{_SEAL}":true}}', schema)
+    fits = f"_envelope.misfit IS NULL AND get(_envelope.{_SEAL}, 1).{_SEAL}"
     # Filters are not pushed through a generator, so none of them gets a copy of the parser.
-    envelope = f"explode_outer(array({_in_envelope(text, '[', ']', schema)}))"
-    return frame.selectExpr("*", f"{envelope} AS _envelope").selectExpr(
+    return frame.selectExpr("*", f"explode_outer(array({parsed})) AS _envelope").selectExpr(
         "* EXCEPT (_envelope)",
         f"IF({fits}, true, {_is_json(text)}) AS valid_json",
-        "IF(valid_json, get(_envelope.content, 0), NULL) AS document",
+        f"IF(valid_json, get(_envelope.{_SEAL}, 0), NULL) AS document",
     )
