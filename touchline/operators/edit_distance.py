@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.frames import union_all
 from touchline.operators.joins import skew_join
-from touchline.scratch import stage
+from touchline.scratch import stage, staged
 
 # A bucket is cut again if comparing it would take more than this many pairs per member.
 _PAIRS_PER_MEMBER = 64
@@ -31,7 +31,8 @@ def edit_distance_join(probes: DataFrame, targets: DataFrame, limit: int) -> Dat
     ).where("text IS NOT NULL")
     settled = []
     while True:
-        buckets = stage(_shared_buckets(stage(_cut(pending, limit)), limit))
+        with staged(_cut(pending, limit)) as pieces:
+            buckets = stage(_shared_buckets(pieces, limit))
         settled.append(buckets.where("NOT is_crowded"))
         pending = buckets.where("is_crowded")
         if pending.isEmpty():

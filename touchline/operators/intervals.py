@@ -11,9 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.frames import deal_out
 from touchline.operators.joins import skew_join
 from touchline.operators.latest import first_per_key
 
+_TILE_SIDE = 128
+
 
 @dataclass(frozen=True)
 class Period:
@@ -76,14 +79,12 @@ def overlapping_periods(periods: DataFrame, period: Period) -> DataFrame:
 
     Returns the owner, ``label_a`` < ``label_b`` and the shared ``from_year`` and ``to_year``.
     Two periods overlap exactly if one covers the other's first year. Joining on that year meets
-    only periods that do overlap, so the work follows the size of the answer.
+    only periods that do overlap, so the work follows the size of the answer. A crowded year is
+    cut into tiles, which are dealt over all tasks.
     """
     owner, label, end = period.owner, period.label, period.end
     in_use = periods.where(period.covers(period.first_year))
-    starting = in_use.selectExpr(
-        owner, f"{period.first_year} AS from_year", f"{label} AS _label", f"{end} AS _end"
-    )
-    first_years = starting.groupBy(owner).agg(F.expr("collect_set(from_year) AS _years"))
+    first_years = in_use.groupBy(owner).agg(F.expr(f"collect_set({period.first_year}) AS _years"))
     covering = skew_join(in_use, first_years, [owner], "inner").selectExpr(
         owner,
         label,
@@ -91,8 +92,22 @@ def overlapping_periods(periods: DataFrame, period: Period) -> DataFrame:
         f"{period.first_year} AS _since",
         f"explode(filter(_years, _year -> {period.covers('_year')})) AS from_year",
     )
+    grids = covering.groupBy(owner, "from_year").agg(
+        F.expr(f"ceil(count(*) / {_TILE_SIDE}) AS _rows"),
+        F.expr(f"ceil(count_if(_since = from_year) / {_TILE_SIDE}) AS _columns"),
+    )
+    covering = skew_join(covering, grids, [owner, "from_year"], "inner")
+    tile = [owner, "from_year", "_row", "_column"]
+
+    def in_tiles(rows: DataFrame, one: str, every: str) -> DataFrame:
+        place = f"pmod(xxhash64({label}), {one}s) AS {one}"
+        return rows.selectExpr("*", place, f"explode(sequence(0L, {every}s - 1)) AS {every}")
+
+    starting = in_tiles(covering.where("_since = from_year"), "_column", "_row")
+    starting = starting.selectExpr(*tile, f"{label} AS _label", f"{end} AS _end")
     return (
-        skew_join(covering, starting, [owner, "from_year"], "inner")
+        deal_out(in_tiles(covering, "_row", "_column"), *tile)
+        .join(deal_out(starting, *tile), tile)
         .where(f"_since < from_year OR {label} < _label")
         .selectExpr(
             owner,

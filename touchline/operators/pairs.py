@@ -7,16 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.frames import deal_out
 from touchline.operators.joins import join_roles, skew_join
 from touchline.operators.keys import assign_keys
 
+_BLOCK_PAIRS = 1024
+
 
 def missing_pairs(pairs: DataFrame, keys: Sequence[str], first: str, second: str) -> DataFrame:
     """The ordered pairs of two different members of a group that are not in ``pairs``.
 
     A group's members are all that occur in its pairs. They get consecutive numbers, so what a
-    member lacks are the gaps between the numbers of its partners. Only those gaps are expanded:
-    the work is that of the input plus the answer.
+    member lacks are the gaps between the numbers of its partners. Only those gaps are expanded,
+    in blocks that are dealt over all tasks: the work is that of the input plus the answer.
     """
     roles = ["first", "second"]
     members = pairs.selectExpr(*keys, f"explode(array({first}, {second})) AS member").distinct()
@@ -34,11 +37,14 @@ def missing_pairs(pairs: DataFrame, keys: Sequence[str], first: str, second: str
         stops.unionByName(present.select(*stops.columns))
         .selectExpr("*", f"{previous} AS previous")
         .where("second_number - previous > 1")
-        .selectExpr(
-            "first_number", "explode(sequence(previous + 1, second_number - 1)) AS second_number"
-        )
+        .selectExpr("first_number", "previous + 1 AS low", "second_number - 1 AS high")
+    )
+    blocks = gaps.withColumn("low", F.expr(f"explode(sequence(low, high, {_BLOCK_PAIRS}))"))
+    lacking = deal_out(blocks, "first_number", "low").selectExpr(
+        "first_number",
+        f"explode(sequence(low, least(high, low + {_BLOCK_PAIRS - 1}))) AS second_number",
     )
-    return join_roles(gaps, members, "number", roles).selectExpr(
+    return join_roles(lacking, members, "number", roles).selectExpr(
         *(f"first_{key} AS {key}" for key in keys),
         f"first_member AS {first}",
         f"second_member AS {second}",

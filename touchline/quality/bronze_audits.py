@@ -94,16 +94,16 @@ def code_clashes(documents: DataFrame) -> DataFrame:
 def key_conflicts(records: DataFrame, rules: RecordRules) -> DataFrame:
     """The keys that several spellings of a team claim, and the spelling whose row wins."""
     team, key_part = rules.key
+    spellings = records.where(rules.has_key).groupBy(*rules.key, "spelling")
+    spellings = spellings.agg(F.expr(f"max({_INGESTED}) AS last_seen"))
+    contested = spellings.groupBy(*rules.key).count().where("count > 1")
     return (
-        records.where(rules.has_key)
-        .groupBy(*rules.key, "spelling")
-        .agg(F.expr(f"max({_INGESTED}) AS last_seen"))
+        skew_join(spellings, contested, rules.key, "left_semi")
         .groupBy(*rules.key)
         .agg(
             F.expr("sort_array(collect_list(spelling)) AS spellings"),
             F.expr("max_by(spelling, last_seen) AS winning_spelling"),
         )
-        .where("size(spellings) > 1")
         .selectExpr(
             f"'{rules.source.name}' AS source_table",
             team,

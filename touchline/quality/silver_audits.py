@@ -82,12 +82,15 @@ def fixture_faults(matches: DataFrame, seasons: DataFrame) -> DataFrame:
     """The fixtures of finished league seasons that were never played, or more than once."""
     sides = ("home_team", "away_team")
     is_over = F.col("season_id") < newest_season(seasons)
-    meetings = checkpoint(
-        matches.where(is_over & (F.col("competition") != FRIENDLIES))
-        .groupBy(*LEAGUE_SEASON, *sides)
-        .agg(F.expr("count(*) AS matches"), F.expr("collect_list(match_id) AS match_ids"))
+    fixture = [*LEAGUE_SEASON, *sides]
+    in_leagues = matches.where(is_over & (F.col("competition") != FRIENDLIES))
+    played = checkpoint(in_leagues.select(*fixture, "match_id"))
+    meetings = checkpoint(played.groupBy(*fixture).agg(F.expr("count(*) AS matches")))
+    doubled = (
+        skew_join(played, meetings.where("matches > 1"), fixture, "inner")
+        .groupBy(*fixture, "matches")
+        .agg(F.expr("sort_array(collect_list(match_id)) AS match_ids"))
     )
-    doubled = meetings.where("matches > 1").withColumn("match_ids", F.sort_array("match_ids"))
     missing = missing_pairs(meetings, LEAGUE_SEASON, *sides)
     return doubled.unionByName(missing.selectExpr("*", "0L AS matches", "array() AS match_ids"))
 
