@@ -89,19 +89,26 @@ def club_spells(valuations: DataFrame) -> DataFrame:
 def transfer_flows(spells: DataFrame, clubs: DataFrame) -> DataFrame:
     """The players, and their value on arrival, that went from competition to competition by year.
 
-    Takes ``club_spells``. A competition is null where the club or its code is unknown.
+    Takes ``club_spells``. Moves count only between two known, different competitions. A player
+    who makes the same move twice in a year counts once, with the value at the first.
     """
     moves = spells.selectExpr(
         "year(valid_from) AS move_year",
         "lag(club_id) OVER (PARTITION BY player_id ORDER BY spell_no) AS from_club_id",
         "club_id AS to_club_id",
+        "player_id",
+        "spell_no",
         "first_value_eur",
     ).where("from_club_id IS NOT NULL")
     leagues = clubs.selectExpr("club_id", "domestic_competition_id AS competition")
+    flow = ("move_year", "from_competition", "to_competition")
     return (
         join_roles(moves, leagues, "club_id", ["from", "to"])
-        .groupBy("move_year", "from_competition", "to_competition")
-        .agg(F.expr("count(*) AS moves"), F.expr("coalesce(sum(first_value_eur), 0) AS value_eur"))
+        .where("from_competition != to_competition")
+        .groupBy(*flow, "player_id")
+        .agg(F.expr("min_by(first_value_eur, spell_no) AS value_eur"))
+        .groupBy(*flow)
+        .agg(F.expr("count(*) AS players"), F.expr("coalesce(sum(value_eur), 0) AS value_eur"))
     )
 
 

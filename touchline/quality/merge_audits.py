@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.operators.joins import unbounded
+from touchline.operators.joins import skew_join, unbounded
 from touchline.operators.latest import latest_per_key
 from touchline.silver.matches import (
     FIXTURE_COLUMNS,
@@ -20,9 +21,14 @@ _FIXTURE = f"struct({', '.join(FIXTURE_COLUMNS)})"
 
 
 def delivery_preview(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``effect`` that ingesting and loading ``delivered`` rows would have on each match."""
-    documents = typed_documents(delivered).where(MATCH_RULES.has_key)
-    offers = with_result_and_slug(latest_per_key(documents, MATCH_RULES.key, DELIVERY_ORDER))
+    """The ``effect`` that ingesting and loading ``delivered`` rows would have.
+
+    There is a row for the last document of each match, and for each document without a match id.
+    """
+    documents = with_result_and_slug(typed_documents(delivered)).withColumn(
+        "keyless", F.expr(f"IF({MATCH_RULES.has_key}, NULL, struct(response_id, match_no))")
+    )
+    offers = latest_per_key(documents, [*MATCH_RULES.key, "keyless"], DELIVERY_ORDER)
     known = unbounded(stored.selectExpr("match_id", f"{_SCORE} AS stored_score"))
     effect = f"""
         CASE WHEN fault IS NOT NULL THEN 'refused'
@@ -31,10 +37,11 @@ def delivery_preview(delivered: DataFrame, stored: DataFrame) -> DataFrame:
              WHEN stored_score <=> {_SCORE} THEN 'unchanged'
              ELSE 'updated' END
     """
-    return offers.join(known, "match_id", "left").selectExpr(
+    return skew_join(offers, known, ["match_id"]).selectExpr(
         "match_id",
         "competition",
         "response_id",
+        "match_no",
         f"{effect} AS effect",
         "fault AS reason",
         "stored_score IS NOT NULL AS is_stored",

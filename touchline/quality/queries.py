@@ -13,9 +13,10 @@ from touchline.operators.frames import union_all
 from touchline.plans.gold_load import load_gold
 from touchline.plans.silver_load import load_silver
 from touchline.quality import bronze_audits, gates, merge_audits, silver_audits, valuation_audits
+from touchline.quality.feed_schema import schema_profile
 from touchline.silver.derived import open_bronze, open_silver, silver_then_and_now
 from touchline.silver.market_values import VALUE_RULES, value_records
-from touchline.silver.matches import MATCH_RULES, match_documents
+from touchline.silver.matches import MATCH_RULES, match_documents, played_matches
 from touchline.silver.records import RecordRules
 from touchline.silver.stadiums import STADIUM_RULES, stadium_records
 from touchline.sources.match_feed import match_rows, open_responses
@@ -158,11 +159,23 @@ def delivery_preview(
 def upsert_drift(
     spark: SparkSession, data_dir: str, cut_off: datetime = DEFAULT_CUT_OFF
 ) -> DataFrame:
-    """The matches stored at ``cut_off`` that later loads leave different from a rebuild."""
+    """The published matches that differ from a rebuild out of the bronze rows loaded so far.
+
+    A folder of raw tables has none. Its silver is taken as first loaded at ``cut_off``.
+    """
+    published = Warehouse(spark, data_dir).silver.snapshot()
+    if published.parts(t.MATCH_DOCUMENTS):
+        rebuilt = played_matches(published.read(t.MATCH_DOCUMENTS))
+        return merge_audits.upsert_drift(published.read(t.MATCHES), rebuilt)
     then, now = silver_then_and_now(open_bronze(spark, data_dir), cut_off)
     return merge_audits.upsert_drift(then.read(t.MATCHES), now.read(t.MATCHES))
 
 
+def feed_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and type in the raw match documents, and when each was seen."""
+    return schema_profile(open_bronze(spark, data_dir).read(t.RAW_MATCHES))
+
+
 def valuation_file_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valuation file checked against the player and club files, league by league."""
     read = ParquetFolder(spark, data_dir).read

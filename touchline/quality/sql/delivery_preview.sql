@@ -11,8 +11,10 @@ WITH delivered AS (
     )
 ), offers AS (
     WITH raw_matches AS (FROM delivered) SELECT * FROM {{latest_documents}}
+), keyless AS (
+    WITH raw_matches AS (FROM delivered) SELECT id FROM {{typed_documents}} WHERE match_id IS NULL
 )
-SELECT o.match_id, o.competition, response_id,
+SELECT o.match_id, o.competition, response_id, match_no::INT AS match_no,
     CASE WHEN o.home_goals IS NULL THEN 'unplayed'
          WHEN NOT is_sound THEN 'refused'
          WHEN s.match_id IS NULL THEN 'inserted'
@@ -23,3 +25,6 @@ SELECT o.match_id, o.competition, response_id,
 FROM offers o
 JOIN delivered USING (id)
 LEFT JOIN {{silver_matches}} s ON s.match_id = o.match_id
+UNION ALL
+SELECT NULL, competition, response_id, match_no::INT, 'refused', 'no_match_id', false
+FROM keyless JOIN delivered USING (id)
