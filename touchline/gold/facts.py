@@ -53,9 +53,12 @@ def match_facts(
     grounds = dim_stadium.withColumn("team", canonical_name("team_name")).selectExpr(
         "team", "stadium_key", "stadium_name", "opened_date", "closed_date"
     )
-    facts = matches.selectExpr("match_id", *FIXTURE_COLUMNS, *SCORE_COLUMNS)
-    facts = with_home_ground(facts, grounds).drop("opened_date", "closed_date")
-    facts = join_roles(facts, _team_keys(dim_team), "team", ["home", "away"])
+    # A host's key and ground are found once per season, so that one join brings both.
+    host, team_keys = ["home_team", "season_id"], _team_keys(dim_team)
+    hosts = with_home_ground(matches.select(*host).distinct(), grounds)
+    hosts = join_roles(hosts.drop("opened_date", "closed_date"), team_keys, "team", ["home"])
+    facts = skew_join(matches.selectExpr("match_id", *FIXTURE_COLUMNS, *SCORE_COLUMNS), hosts, host)
+    facts = join_roles(facts, team_keys, "team", ["away"])
     facts = assign_keys(facts, "match_key", ["match_date", "match_id"])
     return _with_season_key(facts, dim_season).withColumns(
         {

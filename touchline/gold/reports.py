@@ -19,16 +19,16 @@ def match_report(gold: TableReader) -> DataFrame:
     home = home_teams.selectExpr("home_team_key", "display_name AS home_display_name")
     away = away_teams.selectExpr("away_team_key", "display_name AS away_display_name")
     capacities = gold.read(t.DIM_STADIUM).select("stadium_key", "capacity")
-    # Both are bounded by the calendar, which ends with the year 9999.
+    # Seasons are four-digit years, so this side has 9000 rows at most.
     seasons = F.broadcast(gold.read(t.DIM_SEASON).select("season_key", "season_label"))
-    days = F.broadcast(gold.read(t.DIM_DATE).select("date_key", "day_name"))
+    days = gold.read(t.DIM_DATE).select("date_key", "day_name")
 
     report = skew_join(gold.read(t.FCT_MATCH), home, ["home_team_key"])
     report = skew_join(report, away, ["away_team_key"])
     report = skew_join(report, capacities, ["stadium_key"])
     return (
-        report.join(seasons, "season_key", "left")
-        .join(days, "date_key", "left")
+        skew_join(report, days, ["date_key"])
+        .join(seasons, "season_key", "left")
         .selectExpr(
             "match_id",
             "competition",
