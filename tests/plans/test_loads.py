@@ -3,7 +3,6 @@ import pytest
 from tests.helpers import assert_agrees_with_sql, document, final_plan, frame, raw_match, rows
 from touchline import tables as t
 from touchline.analytics.queries import stadium_home_record
-from touchline.catalog import drop_views, export_views
 from touchline.plans import queries
 from touchline.plans.gold_load import load_gold
 from touchline.plans.silver_load import load_silver
@@ -44,20 +43,20 @@ def test_reports_run_on_a_published_warehouse(spark, loaded, odd_dir):
 
 
 def test_the_metastore_shows_an_empty_warehouse_and_then_a_loaded_one(spark, loaded):
-    drop_views(loaded)
-    export_views(Warehouse.scratch(spark))
+    Warehouse.scratch(spark).export_names()
     assert rows(spark.table("gold.dim_home_team")) == []
 
-    export_views(loaded)
+    loaded.export_names()
     other_user = spark.newSession()
     assert rows(other_user.table("silver.matches")) == rows(loaded.silver.read(t.MATCHES))
+    assert rows(other_user.table("raw.raw_stadiums")) == rows(loaded.bronze.read(t.RAW_STADIUMS))
     linked = other_user.sql(
         """SELECT bool_and(silver.canonical_team_name(display_name) = away_team)
            FROM gold.fct_match JOIN gold.dim_away_team USING (away_team_key)"""
     )
     assert rows(linked) == [(True,)]
 
-    drop_views(loaded)
+    loaded.drop_names()
     assert not spark.catalog.tableExists("gold.fct_match")
     assert not loaded.gold.read(t.FCT_MATCH).isEmpty()
 
@@ -70,7 +69,8 @@ def test_a_season_filter_reads_only_that_seasons_matches(loaded):
 
 def test_loading_again_changes_no_row_and_no_id(loaded):
     silver, gold = loaded.silver.snapshot(), loaded.gold.snapshot()
-    silver_again, gold_again = load_silver(loaded), load_gold(loaded)
+    assert load_silver(loaded).parts() == silver.parts()
+    silver_again, gold_again = load_silver(loaded, from_scratch=True), load_gold(loaded)
     for table in (*t.SILVER_TABLES, t.QUARANTINE):
         assert rows(silver_again.read(table)) == rows(silver.read(table)), table.name
     for table in t.GOLD_TABLES:

@@ -66,6 +66,25 @@ def test_the_same_delivery_again_grows_bronze_and_changes_no_table(spark, odd_di
     assert tables and second == (2 * documents, tables)
 
 
+def test_a_run_that_died_right_after_its_ingest_does_not_ingest_again(spark, odd_dir, tmp_path):
+    def die(_):
+        raise InterruptedError
+
+    LandingFolder(spark, str(tmp_path)).restore(ParquetFolder(spark, odd_dir), t.DELIVERY_TABLES)
+    warehouse = Warehouse.working_copy(spark, odd_dir)
+    warehouse.bronze.on_publish = die
+    with pytest.raises(InterruptedError):
+        run_warehouse(warehouse, RunSettings(str(tmp_path)))
+    parts = warehouse.bronze.snapshot().parts()
+    resumed = Run.latest(Warehouse(spark, warehouse.root))
+    assert resumed.results == []
+
+    with pytest.raises(GateFailure):
+        resumed.advance()
+    assert warehouse.bronze.snapshot().parts() == parts
+    assert resumed.results[0].rows["raw_matches"] == len(plain_ingest.feed_rows(odd_dir)[0])
+
+
 def test_a_halt_stands_until_it_is_waived(spark, odd_dir):
     warehouse = Warehouse.working_copy(spark, odd_dir)
     with pytest.raises(GateFailure, match="The bronze gate found 1 issue"):

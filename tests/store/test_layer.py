@@ -79,6 +79,18 @@ def test_the_slower_of_two_writers_fails(layer):
     assert layer.snapshot().notes == {"writer": "faster"}
 
 
+def test_the_newest_version_is_found_without_the_early_manifests(spark, layer):
+    for version in (2, 3):
+        with layer.publish() as draft:
+            draft.notes["version"] = version
+    Path(layer.folder.path, "_manifests", "00000001.json").unlink()
+
+    assert layer.snapshot().notes == {"version": 3}
+    with layer.publish():
+        pass
+    assert layer.version() == 4
+
+
 def test_an_absent_table_reads_as_empty_with_its_schema(layer):
     assert layer.read(CHILDREN).dtypes == [("parent_id", "int"), ("kind", "string")]
     assert rows(layer.read(CHILDREN)) == []

@@ -109,11 +109,32 @@ def test_a_lost_checkpoint_fails_rather_than_skipping_batches(spark, layer):
 
 
 def test_a_change_log_compacts_without_changing_its_rows(spark, layer, monkeypatch):
-    monkeypatch.setattr(change_log, "MAX_PARTS", 2)
+    monkeypatch.setattr(change_log, "_MERGED_AT_ONCE", 2)
     log = change_log.ChangeLog("counts", {"key": "int", "n": "int"}, key=["key"])
-    for changes in ([(1, 1), (2, 1), (3, 1)], [(1, 2)], [(2, 0)], [(3, 5)]):
+    parts = []
+    for changes in ([(1, 1), (2, 1), (3, 1)], [(1, 2)], [(3, 2)], [(3, 3)], [(2, 0)], [(3, 5)]):
         with layer.publish() as draft:
             log.merge(draft, frame(spark, "key int, n int", changes), remove_if="n = 0")
+        parts.append(layer.snapshot().parts(log.table))
 
     assert rows(log.read(layer.snapshot())) == [(1, 2), (3, 5)]
-    assert len(layer.snapshot().parts(log.table)) == 2
+    assert [*map(len, parts)] == [1, 1, 2, 1, 2, 2] and parts[3][0] == parts[5][0]
+
+
+@pytest.mark.parametrize("job_type", [MatchUpsert, LiveStandings])
+def test_a_one_row_batch_touches_only_its_own_state(spark, layer, tmp_path, monkeypatch, job_type):
+    history = [raw_match(n, document(10_000 * n, f"H{n}", f"A{n}")) for n in range(1, 101)]
+    deliver(job_type(layer), *history)
+    earlier_parts, scanned, scan = set(layer.snapshot().parts()), set(), layer.scan
+    monkeypatch.setattr(
+        layer, "scan", lambda table, parts: scanned.update(parts) or scan(table, parts)
+    )
+
+    inbox = tmp_path / "inbox"
+    write_table(inbox / t.RAW_MATCHES.name, t.RAW_MATCHES, [raw_match(101, document(10_000))])
+    query = job_type(layer).start(Inbox(spark, str(inbox)))
+    query.awaitTermination()
+
+    assert scanned and not scanned & earlier_parts
+    for state in query.lastProgress.stateOperators:
+        assert state.numRowsTotal >= 100 and 0 < state.customMetrics["rocksdbGetCount"] <= 12

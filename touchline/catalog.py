@@ -1,55 +1,76 @@
-"""Offer silver and gold to everyone who shares the session's metastore, such as BI tools.
+"""Lasting SQL names for everyone who shares the session's metastore, such as BI tools.
 
-Each layer becomes a database of views, as in ``gold.fct_match``. The views own no files and show
-the version that was published when they were exported, so export again after each run.
+Each layer is a schema of views, as in ``gold.fct_match``. The views own no files: each selects
+from the parts of one publication, and is replaced when the next one appears.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
 from touchline.functions.names import NAME_FUNCTION, name_function_ddl
-from touchline.gold.dimensions import ROLE_VIEWS
-from touchline.store.layer import Layer, Snapshot
+from touchline.gold.dimensions import role_queries
+from touchline.store.layer import Layer, is_attached, partition_values
 from touchline.store.table import Table
-from touchline.tables import DIM_TEAM
-from touchline.warehouse import Warehouse
-
-
-def export_views(warehouse: Warehouse) -> None:
-    """Create or renew a view of each silver and gold table, the role views and the name rule."""
-    sql, prefix = warehouse.spark.sql, warehouse.sql_prefix
-    for database, layer, tables in _databases(warehouse):
-        sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        published = layer.snapshot()
-        for table in tables:
-            query = _select(layer, published, table)
-            sql(f"CREATE OR REPLACE VIEW {database}.{table.name} AS {query}")
-    for view, key in ROLE_VIEWS.items():
-        query = f"SELECT team_key AS {key}, * EXCEPT (team_key) FROM {prefix}gold.{DIM_TEAM.name}"
-        sql(f"CREATE OR REPLACE VIEW {prefix}gold.{view} AS {query}")
-    sql(f"CREATE OR REPLACE {name_function_ddl(f'{prefix}silver.')}")
-
-
-def drop_views(warehouse: Warehouse) -> None:
-    """Drop what ``export_views`` put into the databases, dependents first."""
-    spark, prefix = warehouse.spark, warehouse.sql_prefix
-    views = [f"{db}.{table.name}" for db, _, tables in _databases(warehouse) for table in tables]
-    for view in reversed([*views, *(f"{prefix}gold.{role}" for role in ROLE_VIEWS)]):
-        spark.sql(f"DROP VIEW IF EXISTS {view}")
-    if spark.catalog.databaseExists(f"{prefix}silver"):
-        spark.sql(f"DROP FUNCTION IF EXISTS {prefix}silver.{NAME_FUNCTION}")
-
-
-def _databases(warehouse: Warehouse) -> list[tuple[str, Layer, tuple[Table, ...]]]:
-    return [
-        (warehouse.sql_prefix + name, layer, tables)
-        for name, layer, tables in warehouse.layers()
-        if layer is not warehouse.bronze
-    ]
-
-
-def _select(layer: Layer, published: Snapshot, table: Table) -> str:
-    if not published.read(table).inputFiles():
-        return table.empty_sql
-    # Silver and gold tables are replaced whole, so each has a single part.
-    (part,) = published.parts(table)
-    return f"SELECT {', '.join(table.casts)} FROM parquet.`{layer.folder.uri()}/{part}`"
+from touchline.tables import DIM_TEAM, TEAMS
+
+
+@dataclass(frozen=True)
+class Schema:
+    """The names of one layer. The team names bring the name rule, and ``dim_team`` its roles."""
+
+    spark: SparkSession
+    name: str
+    tables: Sequence[Table]
+
+    def show(self, layer: Layer) -> None:
+        """Make the names show what ``layer`` has published, creating those that are absent."""
+        sql, published = self.spark.sql, layer.snapshot()
+        location = f"{layer.folder.uri()}/_schema".replace("'", "\\'")
+        sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION '{location}'")
+        for table in self.tables:
+            query = " UNION ALL ".join(_selects(layer, table, published.parts(table)))
+            sql(f"CREATE OR REPLACE VIEW {self.name}.{table.name} AS {query or table.empty_sql}")
+        for view, query in self._roles().items():
+            sql(f"CREATE VIEW IF NOT EXISTS {self.name}.{view} AS {query}")
+        if TEAMS in self.tables and not self.spark.catalog.functionExists(self._rule):
+            sql(f"CREATE {name_function_ddl(f'{self.name}.')}")
+
+    def drop(self) -> None:
+        """Drop the names, dependents first. The schema stays, with whatever else it holds."""
+        if not self.spark.catalog.databaseExists(self.name):
+            return
+        for view in (*self._roles(), *(table.name for table in reversed(self.tables))):
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.name}.{view}")
+        if TEAMS in self.tables:
+            self.spark.sql(f"DROP FUNCTION IF EXISTS {self._rule}")
+
+    @property
+    def _rule(self) -> str:
+        return f"{self.name}.{NAME_FUNCTION}"
+
+    def _roles(self) -> dict[str, str]:
+        return role_queries(f"{self.name}.{DIM_TEAM.name}") if DIM_TEAM in self.tables else {}
+
+
+def _selects(layer: Layer, table: Table, parts: Sequence[str]) -> Iterable[str]:
+    def select(path: str, constants: Mapping[str, str]) -> str:
+        columns = (
+            f"CAST({constants.get(c, c)} AS {kind}) AS {c}" for c, kind in table.types.items()
+        )
+        return f"SELECT {', '.join(columns)} FROM parquet.`{path}`"
+
+    root, plain = layer.folder.uri(), []
+    for part in parts:
+        if is_attached(part):
+            absent = table.columns.keys() - set(layer.spark.read.parquet(part).columns)
+            yield select(part, dict.fromkeys(absent, "NULL"))
+        elif values := partition_values(part):
+            yield select(f"{root}/{part}", {name: repr(value) for name, value in values.items()})
+        else:
+            plain.append(part.removeprefix(f"{table.name}/"))
+    if plain:
+        yield select(f"{root}/{table.name}/{{{','.join(plain)}}}", {})

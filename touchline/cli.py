@@ -11,10 +11,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.catalog import drop_views, export_views
 from touchline.config import DEFAULT_SEASONS, Scope
-from touchline.plans.gold_load import load_gold
-from touchline.plans.ingest import ingest_delivery
+from touchline.plans.gold_load import load_gold, record_changes
+from touchline.plans.ingest import ingest_delivery, source_report
 from touchline.plans.run import Run, RunSettings, layer_issues, run_warehouse
 from touchline.plans.silver_load import load_silver
 from touchline.quality.gates import GateFailure, enforce
@@ -70,9 +69,11 @@ def _resume(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Only append a delivery to bronze."""
+    """Only append a delivery to bronze, and show what each answer, page and season gave."""
     delivery = LandingFolder(warehouse.spark, options.landing)
-    ingest_delivery(warehouse, delivery, Scope.parse(options.seasons, options.competitions))
+    scope = Scope.parse(options.seasons, options.competitions)
+    reports = ingest_delivery(warehouse, delivery, scope)
+    _deliver(source_report(warehouse.bronze.snapshot(), reports), options.output)
 
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -97,8 +98,13 @@ def _query(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _catalog(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Show the published silver and gold as databases of views in the metastore."""
-    (drop_views if options.drop else export_views)(warehouse)
+    """Offer the three layers as schemas in the metastore, which then follow every load."""
+    (warehouse.drop_names if options.drop else warehouse.export_names)()
+
+
+def _changes(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Store and show the rows in which gold differs from its previous publication."""
+    _deliver(record_changes(warehouse), options.output)
 
 
 def _tear_down(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -143,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     sql, query = command("sql", _sql), command("query", _query)
     sql.add_argument("statement")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
-    for each in (sql, query):
+    for each in (sql, query, ingest, command("changes", _changes)):
         each.add_argument("--output", help="a new folder for the whole result; default: a preview")
     command("catalog", _catalog).add_argument("--drop", action="store_true", help="remove them")
     command("unused", _unused)

@@ -23,6 +23,12 @@ def team_roles(dim_team: DataFrame) -> dict[str, DataFrame]:
     return {view: dim_team.withColumnRenamed("team_key", key) for view, key in ROLE_VIEWS.items()}
 
 
+def role_queries(dim_team: str) -> dict[str, str]:
+    """The same views as SQL over the view ``dim_team``, which they then follow."""
+    select = f"SELECT team_key AS {{}}, * EXCEPT (team_key) FROM {dim_team}".format
+    return {view: select(key) for view, key in ROLE_VIEWS.items()}
+
+
 def season_dimension(seasons: DataFrame) -> DataFrame:
     """Every season with its label, keyed in order. Four digits allow 9000 at most."""
     return (

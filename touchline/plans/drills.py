@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import tables as t
-from touchline.operators.frames import union_all
+from touchline.concurrency import run_together
+from touchline.functions.names import NAME_FUNCTION
+from touchline.gold.dimensions import ROLE_VIEWS
+from touchline.operators.frames import literal_rows, union_all
 from touchline.plans.gold_load import load_gold
 from touchline.plans.run import Run
 from touchline.plans.silver_load import load_silver
 from touchline.quality.gates import GateFailure
 from touchline.scratch import checkpoint
-from touchline.store.table import Table, row_counts
+from touchline.store.table import Table, TableReader, row_counts
 from touchline.warehouse import Warehouse
 
 
@@ -96,11 +100,62 @@ def reset_drill(warehouse: Warehouse, data_dir: str) -> DataFrame:
     warehouse.tear_down()
     gone = [
         table.name
-        for _, layer, tables in warehouse.layers()
+        for name, layer, tables in warehouse.layers()
         for table in tables
         if not layer.snapshot().has(table)
+        and not warehouse.spark.catalog.tableExists(f"{warehouse.sql_prefix}{name}.{table.name}")
     ]
     warehouse.set_up()
     return before.withColumn("dropped", F.col("table_name").isin(gone)).join(
         counts("rows_after"), ["layer", "table_name"]
     )
+
+
+def _seen_through_sql(user: SparkSession, warehouse: Warehouse) -> list[dict]:
+    """Whether each lasting name exists for ``user``, and how many rows it shows them."""
+    prefix, names = warehouse.sql_prefix, [("gold", view) for view in ROLE_VIEWS]
+    names += [(layer, table.name) for layer, _, tables in warehouse.layers() for table in tables]
+    asked = {
+        name: f"count(*) FROM {prefix}{layer}.{name}"
+        for layer, name in names
+        if user.catalog.tableExists(f"{prefix}{layer}.{name}")
+    }
+    rule = f"{prefix}silver.{NAME_FUNCTION}"
+    # A session remembers the functions that it has used, so only a new one asks the metastore.
+    if user.newSession().catalog.functionExists(rule):
+        asked["name_rule"] = f"count(DISTINCT {rule}(raw_wiki_club)) FROM {prefix}raw.raw_stadiums"
+    statement = " UNION ALL ".join(f"SELECT '{name}', {sql}" for name, sql in asked.items())
+    counts = dict(user.sql(statement).collect()) if asked else {}
+    return [
+        dict(layer=layer, object_name=name, present=name in counts, row_count=counts.get(name))
+        for layer, name in [*names, ("silver", "name_rule")]
+    ]
+
+
+def catalog_drill(warehouse: Warehouse, archive: TableReader, cut_off: datetime) -> DataFrame:
+    """Set up, load the raw rows before ``cut_off``, load the rest, and tear down.
+
+    Returns what another session, which knows only the SQL names, sees after each ``phase``.
+    """
+
+    def load(condition: Column) -> None:
+        with warehouse.bronze.publish() as bronze:
+            arrivals = {table: archive.read(table).where(condition) for table in t.BRONZE_TABLES}
+            appends = (partial(bronze.append, table, rows) for table, rows in arrivals.items())
+            run_together(bronze.spark, *appends)
+        load_silver(warehouse)
+        load_gold(warehouse)
+
+    is_early = F.col("ingested_at") < F.lit(cut_off)
+    phases = {
+        "set_up": warehouse.set_up,
+        "first_load": partial(load, is_early),
+        "second_load": partial(load, ~is_early),
+        "torn_down": warehouse.tear_down,
+    }
+    user, seen = warehouse.spark.newSession(), []
+    for phase, act in phases.items():
+        act()
+        seen += [{"phase": phase, **row} for row in _seen_through_sql(user, warehouse)]
+    schema = "phase string, layer string, object_name string, present boolean, row_count bigint"
+    return literal_rows(warehouse.spark, seen, schema)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline import tables as t
 from touchline.concurrency import once, run_together
 from touchline.gold import dimensions, facts
+from touchline.gold.changes import gold_changes
 from touchline.store.layer import Snapshot
 from touchline.store.table import Table, TableReader, with_referenced
 from touchline.warehouse import Warehouse, register_role_views
@@ -34,15 +37,18 @@ def load_gold(
     warehouse: Warehouse,
     tables: Iterable[Table] = t.GOLD_TABLES,
     silver: TableReader | None = None,
+    run_id: str | None = None,
 ) -> Snapshot:
     """Replace gold by ``tables`` and the dimensions they refer to; return what was published.
 
     Keys restart at 1, so nothing of the earlier gold layer is kept. The rows come from the
-    warehouse's published silver unless another ``silver`` is given.
+    warehouse's published silver unless another ``silver`` is given. The publication notes its
+    ``run_id``, by default a new one.
     """
     source = silver or warehouse.silver.snapshot()
     with warehouse.gold.publish() as gold:
         gold.clear()
+        gold.notes["run_id"] = run_id or str(uuid.uuid4())
 
         def write(table: Table) -> DataFrame:
             build, needs = _RECIPES[table]
@@ -58,3 +64,17 @@ def load_gold(
     if published.has(t.DIM_TEAM):
         register_role_views(published.read(t.DIM_TEAM), warehouse.sql_prefix)
     return published
+
+
+def record_changes(warehouse: Warehouse) -> DataFrame:
+    """Store, once, how gold differs from its previous publication, and return those rows."""
+    after = warehouse.gold.snapshot()
+    if "run_id" not in after.notes:
+        raise LookupError(f"No gold has been loaded in {warehouse.root}")
+    run_id = after.notes["run_id"]
+    if warehouse.changes.snapshot().notes.get("gold_version") != after.version:
+        changes = gold_changes(warehouse.gold.snapshot(after.version - 1), after)
+        with warehouse.changes.publish() as feed:
+            feed.append(t.GOLD_CHANGES, changes.withColumn("run_id", F.lit(run_id)))
+            feed.notes["gold_version"] = after.version
+    return warehouse.changes.read(t.GOLD_CHANGES).where(F.col("run_id") == run_id)

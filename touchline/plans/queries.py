@@ -6,10 +6,12 @@ The copy is a scratch warehouse; the given files are only read.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import tables as t
+from touchline.concurrency import run_together
 from touchline.config import DEFAULT_CUT_OFF, DEFAULT_SEASONS, Scope
 from touchline.gold.reports import league_report
 from touchline.plans import drills, gold_load, ingest, silver_load
@@ -104,3 +106,27 @@ def warehouse_restart(
 def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up, fill, tear down and set up again; return each table's rows before and after."""
     return drills.reset_drill(Warehouse.scratch(spark, sql_prefix="drill_"), data_dir)
+
+
+def warehouse_sql_catalog(
+    spark: SparkSession, data_dir: str, cut_off: datetime = DEFAULT_CUT_OFF
+) -> DataFrame:
+    """What a SQL user sees under the lasting names after set-up, two loads and the teardown."""
+    warehouse = Warehouse.scratch(spark, sql_prefix="catalog_drill_")
+    return drills.catalog_drill(warehouse, ParquetFolder(spark, data_dir), cut_off)
+
+
+def warehouse_change_feed(
+    spark: SparkSession, data_dir: str, seasons: str = DEFAULT_SEASONS
+) -> DataFrame:
+    """Load the delivery into a filled warehouse, and return the gold rows that this changed."""
+    warehouse = Warehouse.working_copy(spark, data_dir)
+
+    def load() -> None:
+        silver_load.load_silver(warehouse)
+        gold_load.load_gold(warehouse)
+
+    landing, _ = run_together(spark, partial(_land, spark, data_dir, t.DELIVERY_TABLES), load)
+    ingest.ingest_delivery(warehouse, landing, Scope.parse(seasons))
+    load()
+    return gold_load.record_changes(warehouse).drop("run_id", "old_values", "new_values")

@@ -16,7 +16,7 @@ from touchline import tables as t
 from touchline.config import LeagueRules, Scope
 from touchline.operators.frames import literal_rows
 from touchline.plans.gold_load import load_gold
-from touchline.plans.ingest import ingest_delivery
+from touchline.plans.ingest import append_delivery
 from touchline.plans.silver_load import load_silver
 from touchline.quality import gates
 from touchline.quality.gates import GateFailure
@@ -29,6 +29,8 @@ logger = logging.getLogger(__name__)
 
 STAGES = ("ingest", "bronze_gate", "load_silver", "silver_gate", "load_gold", "gold_gate")
 
+_LAST_INGEST = "last_ingest"
+
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -143,12 +145,22 @@ class Run:
 
     def _load(self, stage: str) -> dict[str, int]:
         if stage == "ingest":
-            delivery = LandingFolder(self.warehouse.spark, self.settings.landing)
-            reports = ingest_delivery(self.warehouse, delivery, self.settings.scope)
-            return {report.table.name: report.rows for report in reports}
+            return self._ingest()
         if stage == "load_silver":
             return dict(row_counts(load_silver(self.warehouse), t.SILVER_TABLES).collect())
-        return dict(row_counts(load_gold(self.warehouse), t.GOLD_TABLES).collect())
+        gold = load_gold(self.warehouse, run_id=self.run_id)
+        return dict(row_counts(gold, t.GOLD_TABLES).collect())
+
+    def _ingest(self) -> dict[str, int]:
+        """Bronze names the run that it was last fed by, so a resumed run never feeds it twice."""
+        last = self.warehouse.bronze.snapshot().notes.get(_LAST_INGEST, {})
+        if last.get("run_id") != self.run_id:
+            delivery = LandingFolder(self.warehouse.spark, self.settings.landing)
+            with self.warehouse.bronze.publish() as bronze:
+                reports = append_delivery(bronze, delivery, self.settings.scope)
+                rows = {report.table.name: report.rows for report in reports}
+                last = bronze.notes[_LAST_INGEST] = {"run_id": self.run_id, "rows": rows}
+        return last["rows"]
 
     def _check(self, result: StageResult, state: Draft) -> None:
         layer = result.stage.removesuffix("_gate")

@@ -1,21 +1,30 @@
-"""Merge bronze into the conformed layer and publish it as one unit."""
+"""Merge bronze into the conformed layer and publish it as one unit.
+
+Silver notes how much of bronze it has merged. A later load parses only the rows that are pending,
+decides anew only the keys that they touch, and rewrites only the seasons whose matches changed.
+Its result is that of merging all of bronze again.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline import tables as t
 from touchline.concurrency import once, run_together
 from touchline.operators.frames import union_all
 from touchline.operators.joins import join_roles, skew_join
+from touchline.operators.key_set import KeySet
 from touchline.operators.keys import fill_keys
-from touchline.scratch import checkpoint
+from touchline.scratch import checkpoint, stage
 from touchline.silver import market_values, matches, seasons, stadiums, teams
-from touchline.silver.derived import AsOf, ingested_before
+from touchline.silver.derived import ingested_before
 from touchline.store.layer import Draft, Snapshot
 from touchline.store.table import Table, with_referenced
 from touchline.warehouse import Warehouse
@@ -23,6 +32,7 @@ from touchline.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 _PARSED_PARTS = "parsed_bronze_parts"
+_PROGRESS = "merged"
 
 
 def _log_written(table: Table) -> None:
@@ -34,6 +44,7 @@ def load_silver(
     tables: Iterable[Table] = (*t.SILVER_TABLES, t.QUARANTINE),
     cut_off: datetime | None = None,
     on_written: Callable[[Table], None] = _log_written,
+    from_scratch: bool = False,
 ) -> Snapshot:
     """Merge bronze into ``tables``, and those they refer to, and return what was published.
 
@@ -42,14 +53,56 @@ def load_silver(
     Args:
         cut_off: Offer only the rows ingested before this instant.
         on_written: Told of each table once it is written, which is before it is published.
+        from_scratch: Offer the rows that earlier loads have merged too, as after a change of rules.
     """
-    wanted = with_referenced(tables)
+    wanted, bronze = with_referenced(tables), warehouse.bronze.snapshot()
+    goal = _Progress(
+        [table.name for table in wanted],
+        {source.name: len(bronze.parts(source)) for source in t.BRONZE_TABLES},
+        cut_off and cut_off.isoformat(),
+    )
     with warehouse.silver.publish() as silver:
-        load = _SilverLoad(warehouse.bronze.snapshot(), silver, wanted, cut_off, on_written)
-        run_together(warehouse.spark, *load.written.values())
+        done = _Progress(**silver.notes.get(_PROGRESS, {}))
+        if from_scratch or not done.leads_to(goal):
+            done = _Progress()
+        load = _SilverLoad(bronze, silver, done, goal, on_written)
+        run_together(warehouse.spark, *(load.written[table] for table in wanted))
+        silver.notes[_PROGRESS] = asdict(goal)
     return warehouse.silver.snapshot()
 
 
+@dataclass(frozen=True)
+class _Progress:
+    """``tables`` hold the rows of each source's first ``parts`` that were ingested ``before``."""
+
+    tables: list[str] = field(default_factory=list)
+    parts: dict[str, int] = field(default_factory=dict)
+    before: str | None = None
+
+    @property
+    def cut_off(self) -> datetime | None:
+        return datetime.fromisoformat(self.before) if self.before else None
+
+    def leads_to(self, goal: _Progress) -> bool:
+        """Whether ``goal`` is reached from here just by offering further rows."""
+        goes_on = not goal.cut_off or bool(self.cut_off and self.cut_off <= goal.cut_off)
+        return goes_on and set(goal.tables) <= set(self.tables)
+
+
+class _Rows(NamedTuple):
+    """What earlier loads have ``merged`` of a source, and what is ``pending`` for this one."""
+
+    merged: DataFrame
+    pending: DataFrame
+
+
+class _Touched(NamedTuple):
+    """All ``records`` of the ``keys`` that pending rows touch; in a first load, of every key."""
+
+    records: DataFrame
+    keys: KeySet | None = None
+
+
 class _SilverLoad:
     """The steps of one load. Each runs once, when the first table that needs it asks for it."""
 
@@ -57,84 +110,145 @@ class _SilverLoad:
         self,
         bronze: Snapshot,
         silver: Draft,
-        wanted: Iterable[Table],
-        cut_off: datetime | None,
+        done: _Progress,
+        goal: _Progress,
         on_written: Callable[[Table], None],
     ) -> None:
         self._bronze = bronze
         self._silver = silver
-        self._cut_off = cut_off
+        self._done = done
+        self._goal = goal
         self._on_written = on_written
-        self._raw = AsOf(bronze, cut_off).read
 
         self._documents = once(self._parse_new_payloads)
-        self._values = once(lambda: market_values.value_records(self._raw(t.RAW_CLUB_VALUES)))
-        self._grounds = once(lambda: stadiums.stadium_records(self._raw(t.RAW_STADIUMS)))
         self._spellings = once(self._collect_spellings)
+        self._matches = once(lambda: self._touch(self._documents(), *matches.MATCH_RULES.key))
+        values = map(market_values.value_records, self._raw(t.RAW_CLUB_VALUES))
+        self._values = once(self._touch, values, *market_values.VALUE_RULES.key)
+        # One ground can close another, so all grounds of a team are decided together.
+        grounds = map(stadiums.stadium_records, self._raw(t.RAW_STADIUMS))
+        self._grounds = once(self._touch, grounds, "team")
+
         merges = {
-            t.SEASONS: self._merge_seasons,
-            t.TEAMS: lambda stored: teams.extend_teams(stored, self._spellings()),
-            t.TEAM_NAME_XREF: lambda stored: teams.extend_xref(stored, self._spellings()),
-            t.TEAM_MARKET_VALUES: self._merge_market_values,
-            t.STADIUM_HISTORY: self._merge_stadiums,
-            t.MATCHES: self._merge_matches,
-            t.QUARANTINE: lambda _: self._refused_rows(),
+            t.SEASONS: (self._merge_seasons, t.RAW_MATCHES, t.RAW_CLUB_VALUES),
+            t.TEAMS: (self._merge_teams, *t.BRONZE_TABLES),
+            t.TEAM_NAME_XREF: (self._merge_xref, *t.BRONZE_TABLES),
+            t.TEAM_MARKET_VALUES: (self._merge_market_values, t.RAW_CLUB_VALUES),
+            t.STADIUM_HISTORY: (self._merge_stadiums, t.RAW_STADIUMS),
+            t.MATCHES: (self._merge_matches, t.RAW_MATCHES),
+            t.QUARANTINE: (self._merge_quarantine, *t.BRONZE_TABLES),
         }
-        self.written = {table: once(self._write, table, merges[table]) for table in wanted}
-
-    def _write(self, table: Table, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        rows = self._silver.replace(table, merge(self._silver.read(table)))
-        self._on_written(table)
-        return rows
-
-    def _parse_new_payloads(self) -> DataFrame:
+        self.written = {table: once(self._write, table, *how) for table, how in merges.items()}
+
+    def _write(
+        self, table: Table, merge: Callable[[DataFrame], None], *sources: Table
+    ) -> DataFrame:
+        if any(map(self._has_pending, sources)):
+            merge(self._silver.read(table))
+            self._on_written(table)
+        return self._silver.read(table)
+
+    def _has_pending(self, source: Table) -> bool:
+        done, goal = self._done, self._goal
+        return (done.parts.get(source.name), done.before) != (goal.parts[source.name], goal.before)
+
+    def _raw(self, source: Table) -> _Rows:
+        parts, seen = self._bronze.parts(source), self._done.parts.get(source.name, 0)
+        old, new = (self._bronze.read_parts(source, some) for some in (parts[:seen], parts[seen:]))
+        return self._split(old, new)
+
+    def _split(self, old: DataFrame, new: DataFrame) -> _Rows:
+        if not self._done.tables:
+            new = new.unionByName(old)
+        elif self._done.cut_off:
+            new = new.unionByName(old.where(F.col("ingested_at") >= F.lit(self._done.cut_off)))
+        merged = ingested_before(old, self._done.cut_off)
+        return _Rows(merged, ingested_before(new, self._goal.cut_off))
+
+    def _parse_new_payloads(self) -> _Rows:
         """Parsing is the bulk of a load, so only bronze parts unseen by earlier loads get it."""
-        documents = self._silver.read(t.MATCH_DOCUMENTS)
+        stored = self._silver.read(t.MATCH_DOCUMENTS)
         parts = self._bronze.parts(t.RAW_MATCHES)
-        if unseen := parts[self._silver.notes.get(_PARSED_PARTS, 0) :]:
-            parsed = matches.match_documents(self._bronze.read_parts(t.RAW_MATCHES, unseen))
-            # A load that needs only the team names is faster for not typing and storing the rest.
-            if t.MATCHES in self.written or t.QUARANTINE in self.written:
-                parsed = self._silver.append(t.MATCH_DOCUMENTS, parsed)
-                self._silver.notes[_PARSED_PARTS] = len(parts)
-            documents = documents.unionByName(parsed)
-        return ingested_before(documents, self._cut_off)
+        unseen = parts[self._silver.notes.get(_PARSED_PARTS, 0) :]
+        if not unseen:
+            return self._split(stored, stored.limit(0))
+        parsed = matches.match_documents(self._bronze.read_parts(t.RAW_MATCHES, unseen))
+        # A load that needs only the team names is faster for not typing and storing the rest.
+        if {t.MATCHES.name, t.QUARANTINE.name} & set(self._goal.tables):
+            parsed = self._silver.append(t.MATCH_DOCUMENTS, parsed)
+            self._silver.notes[_PARSED_PARTS] = len(parts)
+        return self._split(stored, parsed)
+
+    def _touch(self, records: Iterable[DataFrame], *key: str) -> _Touched:
+        merged, pending = records
+        if not self._done.tables:
+            return _Touched(pending)
+        keys = KeySet(pending.select(*key))
+        return _Touched(stage(pending.unionByName(keys.within(merged))), keys)
 
     def _collect_spellings(self) -> DataFrame:
-        others = self._raw(t.RAW_CLUB_VALUES), self._raw(t.RAW_STADIUMS)
-        return checkpoint(teams.name_xref(teams.name_sightings(self._documents(), *others)))
+        others = (self._raw(source).pending for source in (t.RAW_CLUB_VALUES, t.RAW_STADIUMS))
+        return checkpoint(teams.name_xref(teams.name_sightings(self._documents().pending, *others)))
 
     def _team_ids(self) -> DataFrame:
         return self.written[t.TEAMS]().selectExpr("canonical_name AS team", "team_id")
 
-    def _merge_seasons(self, stored: DataFrame) -> DataFrame:
-        known = seasons.known_seasons(self._raw(t.RAW_MATCHES), self._raw(t.RAW_CLUB_VALUES))
-        return seasons.extend_seasons(stored, known)
+    def _merge_seasons(self, stored: DataFrame) -> None:
+        pending = (self._raw(source).pending for source in (t.RAW_MATCHES, t.RAW_CLUB_VALUES))
+        merged = seasons.extend_seasons(stored, seasons.known_seasons(*pending))
+        self._silver.replace(t.SEASONS, merged)
 
-    def _merge_market_values(self, stored: DataFrame) -> DataFrame:
-        offered = market_values.market_values(self._values())
+    def _merge_teams(self, stored: DataFrame) -> None:
+        self._silver.replace(t.TEAMS, teams.extend_teams(stored, self._spellings()))
+
+    def _merge_xref(self, stored: DataFrame) -> None:
+        self._silver.replace(t.TEAM_NAME_XREF, teams.extend_xref(stored, self._spellings()))
+
+    def _merge_market_values(self, stored: DataFrame) -> None:
+        offered = market_values.market_values(self._values().records)
         merged = market_values.merge_market_values(stored, offered)
         merged = fill_keys(merged, stored, "valuation_id", market_values.VALUE_RULES.key)
-        return skew_join(merged.drop("team_id"), self._team_ids(), ["team"])
+        merged = skew_join(merged.drop("team_id"), self._team_ids(), ["team"])
+        self._silver.replace(t.TEAM_MARKET_VALUES, merged)
 
-    def _merge_stadiums(self, stored: DataFrame) -> DataFrame:
-        merged = stadiums.merge_stadiums(stored, stadiums.scraped_stadiums(self._grounds()))
+    def _merge_stadiums(self, stored: DataFrame) -> None:
+        merged = stadiums.merge_stadiums(stored, stadiums.scraped_stadiums(self._grounds().records))
         merged = fill_keys(merged, stored, "stadium_history_id", stadiums.STADIUM_RULES.key)
-        return skew_join(merged.drop("team_id"), self._team_ids(), ["team"])
-
-    def _merge_matches(self, stored: DataFrame) -> DataFrame:
-        merged = matches.merge_matches(
-            stored.drop("home_team_id", "away_team_id"), matches.played_matches(self._documents())
-        )
-        return join_roles(merged, self._team_ids(), "team", ["home", "away"])
-
-    def _refused_rows(self) -> DataFrame:
+        merged = skew_join(merged.drop("team_id"), self._team_ids(), ["team"])
+        self._silver.replace(t.STADIUM_HISTORY, merged)
+
+    def _merge_matches(self, stored: DataFrame) -> None:
+        def with_team_ids(rows: DataFrame) -> DataFrame:
+            return join_roles(rows, self._team_ids(), "team", ["home", "away"])
+
+        documents, keys = self._matches()
+        known = stored.drop("home_team_id", "away_team_id")
+        offered = matches.played_matches(documents)
+        if keys is None:
+            self._silver.replace(t.MATCHES, with_team_ids(matches.merge_matches(known, offered)))
+            return
+        known = keys.within(known)
+        changed = stage(matches.merge_matches(known, offered).exceptAll(known))
+        if stale := [season for (season,) in changed.select("season_id").distinct().collect()]:
+            parts = self._silver.partitions(t.MATCHES, stale)
+            of_seasons = self._silver.read_parts(t.MATCHES, parts)
+            rest = KeySet(changed.select("match_id")).outside(of_seasons)
+            self._silver.replace(t.MATCHES, rest.unionByName(with_team_ids(changed)), parts)
+
+    def _merge_quarantine(self, stored: DataFrame) -> None:
         sources = [
             (market_values.VALUE_RULES, self._values),
             (stadiums.STADIUM_RULES, self._grounds),
-            (matches.MATCH_RULES, self._documents),
+            (matches.MATCH_RULES, self._matches),
         ]
-        refused = [
-            rules.refused(records()) for rules, records in sources if self._bronze.has(rules.source)
+        decided = [
+            (rules, touched().records)
+            for rules, touched in sources
+            if self._bronze.has(rules.source) and self._has_pending(rules.source)
         ]
-        return union_all([t.QUARANTINE.empty(self._silver.spark), *refused])
+        standing = stored.limit(0)
+        if self._done.tables and decided:
+            reopened = union_all(rules.faulty(records) for rules, records in decided)
+            standing = KeySet(reopened.select("source_table", "id")).outside(stored)
+        refused = (rules.refused(records) for rules, records in decided)
+        self._silver.replace(t.QUARANTINE, union_all([standing, *refused]))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.key_set import KeySet
 from touchline.operators.latest import latest_per_key
 from touchline.store.table import Table
 
@@ -73,17 +74,15 @@ class RecordRules:
     def refused(self, records: DataFrame) -> DataFrame:
         """Quarantine rows for all records without a key and all latest ones with a fault."""
         verdicts = records.select(*self.key, *INGEST_ORDER, "run_id", "fault", "raw_record")
-        return (
-            self.latest(verdicts)
-            .where("fault IS NOT NULL")
-            .unionByName(verdicts.where(f"NOT ({self.has_key})"))
-            .selectExpr(
-                f"'{self.source.name}' AS source_table",
-                "id",
-                "run_id",
-                "fault AS reason",
-                "raw_record",
-            )
+        # Few keys have any faulty record, and only theirs need to be put in order.
+        suspects = KeySet(verdicts.where("fault IS NOT NULL").select(*self.key)).within(verdicts)
+        keyless = verdicts.where(f"NOT ({self.has_key})")
+        return self.faulty(self.latest(suspects).unionByName(keyless))
+
+    def faulty(self, records: DataFrame) -> DataFrame:
+        """Quarantine rows for all records with a fault, latest or not."""
+        return records.where("fault IS NOT NULL").selectExpr(
+            f"'{self.source.name}' AS source_table", "id", "run_id", "fault AS reason", "raw_record"
         )
 
     def _as_json(self, typed: DataFrame) -> Column:

@@ -33,7 +33,8 @@ def single_league_club_values(
     spark: SparkSession, data_dir: str, competition: str = "GB1", seasons: str = DEFAULT_SEASONS
 ) -> DataFrame:
     """The squads of one league, valued from the worldwide files."""
-    return club_values(ParquetFolder(spark, data_dir), Scope.parse(seasons, competition))
+    files = map(ParquetFolder(spark, data_dir).read, t.VALUATION_FILES)
+    return club_values(*files, Scope.parse(seasons, competition))
 
 
 def fetch_failures(spark: SparkSession, data_dir: str, seasons: str = DEFAULT_SEASONS) -> DataFrame:

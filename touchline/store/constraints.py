@@ -1,14 +1,14 @@
-"""Check the declared constraints of many tables with one scan of each and a single shuffle.
+"""Check the declared constraints of many tables with a single shuffle.
 
-Every row is turned into claims about values. A unique key *holds* its value, a foreign key
-*needs* a value of the key it points to, and a broken row rule needs something that nothing
-holds. After summing the claims, a value held twice, or needed but not held, is a violation.
-Claims about a popular value collapse before the shuffle, so there is no skew to handle.
+Each key gives claims about values, from a scan of just its columns. A unique key *holds* its
+value, a foreign key *needs* a value of the key it points to, and a broken row rule needs something
+that nothing holds. After summing the claims, a value held twice, or needed but not held, is a
+violation. Claims about a popular value collapse before the shuffle, so there is no skew to handle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,34 +18,46 @@ from touchline.store.table import Table, TableReader
 
 _EXAMPLES = 5
 
+# The column in which a claim carries a key of each type. Keys of several columns go as texts.
+_SLOTS = {"bigint": "number", "date": "day", "string": "text", "array<string>": "texts"}
+
 
 class ConstraintViolation(RuntimeError):
     """Rows that were about to be published break a declared constraint."""
 
 
-def _claim(rule: str, columns: Sequence[str], *, holds: bool, when: str = "true") -> str:
-    value = f"array({', '.join(f'string({name})' for name in columns)})"
-    quoted = rule.replace("'", "\\'")
-    return (
-        f"IF({when}, named_struct('rule', '{quoted}', 'value', CAST({value} AS array<string>), "
-        f"'holds', {holds}), NULL)"
-    )
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", "\\'") + "'"
 
 
-def _key_name(table: Table, columns: Sequence[str]) -> str:
-    return f"{table.name}({', '.join(columns)})"
+def _claims(
+    rows: DataFrame, rule: str, columns: Sequence[str], kind: str, holds: bool
+) -> DataFrame:
+    kind = {"int": "bigint"}.get(kind, kind)
+    if len(columns) == 1 and kind in _SLOTS:
+        values = {kind: columns[0]}
+    else:
+        values = {"array<string>": f"array({', '.join(f'string({name})' for name in columns)})"}
+    slots = (f"CAST({values.get(of, 'NULL')} AS {of}) AS {name}" for of, name in _SLOTS.items())
+    return rows.selectExpr(f"{rule} AS rule", *slots, f"{holds} AS holds")
 
 
-def _own_claims(table: Table) -> list[str]:
-    row_rules = [*(f"{name} IS NOT NULL" for name in table.required), *table.checks]
-    return [
-        *(_claim(_key_name(table, key), key, holds=True) for key in table.unique),
-        *(
-            _claim(_key_name(target, [key]), [name], holds=False, when=f"{name} IS NOT NULL")
-            for name, (target, key) in table.foreign_keys.items()
-        ),
-        *(_claim(f"{table.name}: {r}", [], holds=False, when=f"NOT ({r})") for r in row_rules),
-    ]
+def _key_claims(
+    rows: DataFrame, columns: Sequence[str], table: Table, key: Sequence[str], holds: bool
+) -> DataFrame:
+    rule = _quoted(f"{table.name}({', '.join(key)})")
+    return _claims(rows, rule, columns, table.types[key[0]], holds)
+
+
+def _own_claims(table: Table, rows: DataFrame) -> Iterator[DataFrame]:
+    for key in table.unique:
+        yield _key_claims(rows, key, table, key, holds=True)
+    for name, (target, key) in table.foreign_keys.items():
+        yield _key_claims(rows.where(f"{name} IS NOT NULL"), [name], target, [key], holds=False)
+    if rules := [*(f"{name} IS NOT NULL" for name in table.required), *table.checks]:
+        names = ", ".join(f"IF(NOT ({r}), {_quoted(f'{table.name}: {r}')}, NULL)" for r in rules)
+        faulty = rows.where(" OR ".join(f"NOT ({rule})" for rule in rules))
+        yield _claims(faulty, f"explode(array_compact(array({names})))", [], "", holds=False)
 
 
 def violations(written: Mapping[Table, DataFrame], others: TableReader) -> DataFrame:
@@ -59,22 +71,16 @@ def violations(written: Mapping[Table, DataFrame], others: TableReader) -> DataF
         for target, key in table.foreign_keys.values()
         if target not in written
     }
-    scans = [(rows, _own_claims(table)) for table, rows in written.items()]
-    scans += [
-        (others.read(target), [_claim(_key_name(target, [key]), [key], holds=True)])
-        for target, key in outside
-    ]
-    claims = union_all(
-        rows.selectExpr(f"inline(array({', '.join(made)}))") for rows, made in scans if made
-    )
+    claims = [claim for table, rows in written.items() for claim in _own_claims(table, rows)]
+    claims += [_key_claims(others.read(t), [key], t, [key], holds=True) for t, key in outside]
     return (
-        claims.where("rule IS NOT NULL")
-        .groupBy("rule", "value")
+        union_all(claims)
+        .groupBy("rule", *_SLOTS.values())
         .agg(F.expr("count_if(holds) AS held"), F.expr("count_if(NOT holds) AS needed"))
         .where("held != 1")
         .selectExpr(
             "rule",
-            "value",
+            "coalesce(texts, array(coalesce(text, string(number), string(day)))) AS value",
             "CASE WHEN held > 1 THEN 'repeated' WHEN size(value) > 0 THEN 'unknown' "
             "ELSE 'broken' END AS problem",
             "IF(held > 1, held, needed) AS row_count",
@@ -84,7 +90,7 @@ def violations(written: Mapping[Table, DataFrame], others: TableReader) -> DataF
 
 def enforce_constraints(written: Mapping[Table, DataFrame], others: TableReader) -> None:
     """Raise ``ConstraintViolation``, with a few examples, if there is any violation."""
-    if not any(_own_claims(table) for table in written):
+    if not any(t.unique or t.foreign_keys or t.required or t.checks for t in written):
         return
     examples = violations(written, others).orderBy("rule", "value").take(_EXAMPLES)
     if examples:

@@ -35,9 +35,10 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._locate(name))
 
-    def count(self, pattern: str) -> int:
-        """The number of entries that match a glob pattern."""
-        return len(self._files.globStatus(self._locate(pattern)) or ())
+    def last(self, pattern: str) -> str | None:
+        """The file name of the greatest path that matches a glob pattern."""
+        found = self._files.globStatus(self._locate(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
 
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""

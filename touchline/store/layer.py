@@ -5,7 +5,9 @@ and one small manifest, created last, lists the parts that make up each table::
 
     silver/_manifests/00000002.json
     silver/teams/5d41402a.../part-*.parquet
+    silver/matches/7d793037.../season_id=2024/part-*.parquet
 
+Each partition of a partitioned table is a part of its own, which later versions can carry over.
 Readers follow the newest manifest. A load that stops before writing it has changed nothing,
 and a DataFrame read from an older one stays valid.
 """
@@ -15,13 +17,16 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from functools import lru_cache
+from itertools import groupby
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.operators.frames import union_all
 from touchline.store.constraints import enforce_constraints
 from touchline.store.files import Folder
 from touchline.store.table import Table
@@ -37,6 +42,21 @@ def _manifest_name(version: int) -> str:
     return f"{_MANIFESTS}/{version:08d}.json"
 
 
+def is_attached(part: str) -> bool:
+    """Whether a part is the address of data outside the layer."""
+    return ":/" in part
+
+
+def partition_values(part: str) -> dict[str, str]:
+    """The partition columns' values in all rows of one of a layer's own parts."""
+    return dict(map(unquote, folder.split("=")) for folder in part.split("/")[2:])
+
+
+def _write_folder(part: str) -> str:
+    """The folder of the write that made one of a layer's own parts."""
+    return "/".join(part.split("/")[:2])
+
+
 class Snapshot:
     """A layer as one manifest describes it. Version 0 is the layer before anything exists.
 
@@ -62,6 +82,11 @@ class Snapshot:
             return [part for parts in self._parts.values() for part in parts]
         return list(self._parts.get(table.name, ()))
 
+    def partitions(self, table: Table, values: Collection[str]) -> list[str]:
+        """The parts in which the table's first partition column has one of ``values``."""
+        column = table.partition_by[0]
+        return [part for part in self.parts(table) if partition_values(part)[column] in values]
+
     def read(self, table: Table) -> DataFrame:
         """Return the table's rows. One that does not exist reads as empty."""
         return self.read_parts(table, self.parts(table))
@@ -91,34 +116,36 @@ class Draft(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table and return them as they were stored."""
-        return self._write(table, rows, keep_stored=True)
+        return self.replace(table, rows, parts=())
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's only content and return them as they were stored."""
-        return self._write(table, rows, keep_stored=False)
+    def replace(
+        self, table: Table, rows: DataFrame, parts: Collection[str] | None = None
+    ) -> DataFrame:
+        """Put ``rows`` in the place of some ``parts``, or of all, and return them as stored."""
+        folder = f"{table.name}/{uuid.uuid4().hex}"
+        with self._lock:
+            self.written.setdefault(table, []).append(folder)
+        writer = table.shape(rows).write.partitionBy(*table.partition_by)
+        writer.parquet(f"{self._layer.folder.path}/{folder}")
+        partitions = "".join(f"/{column}=*" for column in table.partition_by)
+        new = self._layer.folder.find(folder + partitions) if partitions else [folder]
+        with self._lock:
+            kept = [] if parts is None else [p for p in self.parts(table) if p not in parts]
+            self._parts[table.name] = kept + new
+        return self.read_parts(table, new)
 
     def clear(self) -> None:
         """Drop every table and note."""
         self._parts.clear()
         self.notes.clear()
 
-    def _write(self, table: Table, rows: DataFrame, keep_stored: bool) -> DataFrame:
-        part = f"{table.name}/{uuid.uuid4().hex}"
-        with self._lock:
-            self.written.setdefault(table, []).append(part)
-        writer = table.shape(rows).write.partitionBy(*table.partition_by)
-        writer.parquet(f"{self._layer.folder.path}/{part}")
-        with self._lock:
-            self._parts[table.name] = [*self.parts(table), part] if keep_stored else [part]
-        return self.read_parts(table, [part])
-
     def check(self) -> None:
         """Enforce the declared constraints on the rows that this draft adds."""
         targets = {target for table in self.written for target, _ in table.foreign_keys.values()}
 
         def checked_rows(table: Table) -> DataFrame:
             # A foreign key may point to any row of its target, new or not.
-            new_parts = [part for part in self.parts(table) if part in self.written[table]]
+            new_parts = [p for p in self.parts(table) if _write_folder(p) in self.written[table]]
             return self.read(table) if table in targets else self.read_parts(table, new_parts)
 
         enforce_constraints({table: checked_rows(table) for table in self.written}, self)
@@ -146,14 +173,20 @@ class Layer:
     def _scan(self, table: Table, parts: tuple[str, ...]) -> DataFrame:
         if not parts:
             return table.empty(self.spark)
-        paths = [part if ":/" in part else f"{self.folder.path}/{part}" for part in parts]
-        rows = self.spark.read.schema(table.schema).parquet(*paths)
+        root, reader = self.folder.path, self.spark.read.schema(table.schema)
+        if not table.partition_by:
+            return reader.parquet(*(p if is_attached(p) else f"{root}/{p}" for p in parts))
+        writes = (
+            reader.option("basePath", f"{root}/{folder}").parquet(*(f"{root}/{p}" for p in its))
+            for folder, its in groupby(parts, _write_folder)
+        )
         # Spark puts partition columns last.
-        return rows.selectExpr(*table.columns) if table.partition_by else rows
+        return union_all(writes).selectExpr(*table.columns)
 
     def version(self) -> int:
-        """How often the layer has been published."""
-        return self.folder.count(f"{_MANIFESTS}/*.json")
+        """The number of the newest publication, or 0. Older manifests need not exist any more."""
+        newest = self.folder.last(f"{_MANIFESTS}/*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """A consistent view of all tables: the newest one, or an earlier ``version``."""
@@ -197,5 +230,9 @@ class Layer:
     def unused_parts(self) -> list[str]:
         """The part folders that the newest version does not use, a running load's included."""
         used = set(self.snapshot().parts())
-        unused = [name for name in self.folder.find("[a-z]*/*") if name not in used]
+        in_use = set(map(_write_folder, used))
+        unused = [name for name in self.folder.find("[a-z]*/*") if name not in in_use]
+        partitions = self.folder.find("[a-z]*/*/*=*")
+        partly_used = in_use - used
+        unused += [p for p in partitions if _write_folder(p) in partly_used and p not in used]
         return [f"{self.folder.path}/{name}" for name in unused]

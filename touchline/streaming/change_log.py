@@ -6,14 +6,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from touchline.operators.joins import skew_join
 from touchline.operators.latest import latest_per_key
-from touchline.scratch import checkpoint
 from touchline.store.layer import Draft, Snapshot
 from touchline.store.table import Table
 
-# Readers merge the appended parts. Beyond this many, the writer merges them into one.
-MAX_PARTS = 16
+# This many parts of like age become one, so a row is rewritten only as often as the count of
+# batches has digits in this base.
+_MERGED_AT_ONCE = 16
 
 
 class ChangeLog:
@@ -24,37 +23,22 @@ class ChangeLog:
         self.key = list(key)
         self.table = Table(name, {**columns, "version": "bigint", "is_removed": "boolean"})
 
-    def read(self, layer: Snapshot, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, only those that match one of its rows."""
-        rows = layer.read(self.table)
-        if among is not None:
-            rows = skew_join(rows, among, among.columns, "left_semi")
-        if len(layer.parts(self.table)) > 1:
-            rows = latest_per_key(rows, self.key, ["version"])
+    def read(self, layer: Snapshot) -> DataFrame:
+        """The current rows."""
+        rows = self._latest(layer, layer.parts(self.table))
         return rows.where("NOT is_removed").selectExpr(*self.columns)
 
     def merge(self, draft: Draft, rows: DataFrame, remove_if: str = "false") -> None:
         """Insert or overwrite the keys of ``rows``, or remove those for which SQL says so."""
         version = f"{draft.version} AS version"
         draft.append(self.table, rows.selectExpr("*", version, f"{remove_if} AS is_removed"))
-        if len(draft.parts(self.table)) > MAX_PARTS:
-            current = self.read(draft).selectExpr("*", version, "false AS is_removed")
-            draft.replace(self.table, current)
-
-    def changes(self, layer: Snapshot, arrivals: DataFrame, order: Sequence[str]) -> DataFrame:
-        """What it takes for every key to hold its greatest row in ``order``.
-
-        ``arrivals`` has one row per key. Those that win come with ``weight`` 1, and the stored
-        rows that they beat with -1, so that sums over the table can follow without rereading it.
-        """
-        arrivals = checkpoint(arrivals.selectExpr(*self.columns))
-        stored = self.read(layer, among=arrivals.selectExpr(*self.key))
-        row = f"struct({', '.join(dict.fromkeys([*order, *self.columns]))})"
-        return checkpoint(
-            arrivals.selectExpr(*self.key, f"{row} AS arrived")
-            .join(stored.selectExpr(*self.key, f"{row} AS stored"), self.key, "left")
-            .where("stored IS NULL OR stored < arrived")
-            .selectExpr("explode(map(1, arrived, -1, stored)) AS (weight, row)")
-            .where("row IS NOT NULL")
-            .selectExpr("row.*", "weight")
-        )
+        note = f"{self.table.name}.batches"
+        batches = draft.notes[note] = draft.notes.get(note, 0) + 1
+        while batches % _MERGED_AT_ONCE == 0:
+            newest = draft.parts(self.table)[-_MERGED_AT_ONCE:]
+            draft.replace(self.table, self._latest(draft, newest), newest)
+            batches //= _MERGED_AT_ONCE
+
+    def _latest(self, layer: Snapshot, parts: Sequence[str]) -> DataFrame:
+        rows = layer.read_parts(self.table, parts)
+        return latest_per_key(rows, self.key, ["version"]) if len(parts) > 1 else rows

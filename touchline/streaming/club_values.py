@@ -3,41 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchline import tables as t
-from touchline.concurrency import run_together
 from touchline.config import Scope
-from touchline.scratch import checkpoint
-from touchline.sources.valuations import (
-    PLAYER_SEASON,
-    VALUATION_ORDER,
-    season_valuations,
-    squad_figures,
-    squad_totals,
-    with_age,
-)
+from touchline.sources.valuations import squad_figures, squad_totals, valuations_in_scope, with_age
 from touchline.store.layer import Draft, Layer
 from touchline.store.table import TableReader
 from touchline.streaming.change_log import ChangeLog
 from touchline.streaming.job import StreamJob
+from touchline.streaming.latest import latest_changes
 
 _SUMS = ("players", "value_sum", "age_sum", "known_ages")
 
-PLAYER_SEASONS = ChangeLog(
-    "player_seasons",
-    {
-        "season_id": "string",
-        "player_id": "bigint",
-        "valuation_date": "date",
-        "market_value_in_eur": "bigint",
-        "club_id": "bigint",
-        "club_name": "string",
-        "age": "int",
-    },
-    key=PLAYER_SEASON,
-)
-
 SQUAD_TOTALS = ChangeLog(
     "squad_totals",
     {"season_id": "string", "club_name": "string", **dict.fromkeys(_SUMS, "bigint")},
@@ -53,6 +30,7 @@ class ClubValues(StreamJob):
 
     name = "club_values"
     sources = (t.PLAYER_VALUATIONS,)
+    output_mode = "update"
 
     def __init__(self, layer: Layer, files: TableReader, scope: Scope = Scope.parse()) -> None:
         super().__init__(layer)
@@ -60,23 +38,14 @@ class ClubValues(StreamJob):
         self._players = files.read(t.PLAYERS)
         self._scope = scope
 
-    def merge(self, batch: DataFrame, draft: Draft) -> None:
-        arrivals = with_age(season_valuations(batch, self._clubs, self._scope), self._players)
-        changes = PLAYER_SEASONS.changes(draft, arrivals, VALUATION_ORDER)
-        run_together(
-            draft.spark,
-            lambda: PLAYER_SEASONS.merge(draft, changes.where("weight = 1")),
-            lambda: self._revalue(draft, changes),
-        )
+    def transform(self, streams: TableReader) -> DataFrame:
+        arrivals = valuations_in_scope(streams.read(t.PLAYER_VALUATIONS), self._clubs, self._scope)
+        order = ["unix_date(valuation_date)", "market_value_in_eur", "club_id"]
+        changes = latest_changes(arrivals, "player_id", order, slot="int(season_id)")
+        return squad_totals(with_age(changes.where("weight != 0"), self._players), "weight")
 
-    def _revalue(self, draft: Draft, changes: DataFrame) -> None:
-        deltas = checkpoint(squad_totals(changes, "weight"))
-        totals = (
-            deltas.unionByName(SQUAD_TOTALS.read(draft, among=deltas.select(*SQUAD_TOTALS.key)))
-            .groupBy(*SQUAD_TOTALS.key)
-            .agg(*(F.expr(f"sum({name}) AS {name}") for name in _SUMS))
-        )
-        SQUAD_TOTALS.merge(draft, totals, remove_if="players = 0")
+    def merge(self, batch: DataFrame, draft: Draft) -> None:
+        SQUAD_TOTALS.merge(draft, batch, remove_if="players = 0")
 
     def result(self) -> DataFrame:
         return squad_figures(SQUAD_TOTALS.read(self.layer.snapshot()))

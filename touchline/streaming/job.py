@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
@@ -18,6 +21,31 @@ from touchline.store.files import Folder
 from touchline.store.layer import Draft, Layer
 from touchline.store.table import Table, TableReader
 
+_STREAM_DEFAULTS = {
+    # State lies on disk rather than on the heap, and a batch stores only its changes to it.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The check guards chained stateful operators against watermarks, and no job here has one.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+}
+_starting = threading.Lock()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Supply the settings that the session lacks, for as long as a stream takes to copy them."""
+    with _starting:
+        unset = [name for name in _STREAM_DEFAULTS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STREAM_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -64,14 +92,15 @@ class StreamJob(ABC):
     def start(self, streams: TableReader, interval: str | None = None) -> StreamingQuery:
         """Go on from the last batch, every ``interval`` or else until nothing is waiting."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.layer.folder.path}/_{self.name}")
             .foreachBatch(self.publish_batch)
             .trigger(**trigger)
-            .start()
         )
+        with _stream_defaults(self.layer.spark):
+            return writer.start()
 
     def publish_batch(self, batch: DataFrame, batch_no: int) -> None:
         """Merge and publish a batch, unless that has been done before."""

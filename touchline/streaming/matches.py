@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline import tables as t
-from touchline.concurrency import run_together
 from touchline.gold.standings import (
-    LEAGUE_SEASON,
     TALLIES,
     TEAM_SEASON,
     tally,
@@ -16,8 +14,6 @@ from touchline.gold.standings import (
     with_positions,
     with_totals,
 )
-from touchline.operators.joins import skew_join
-from touchline.operators.latest import latest_per_key
 from touchline.silver.matches import (
     FIXTURE_COLUMNS,
     MATCH_RULES,
@@ -25,53 +21,48 @@ from touchline.silver.matches import (
     match_documents,
     with_result_and_slug,
 )
-from touchline.silver.records import INGEST_ORDER
 from touchline.store.layer import Draft
-from touchline.store.table import Table
-from touchline.streaming.change_log import MAX_PARTS, ChangeLog
+from touchline.store.table import TableReader
+from touchline.streaming.change_log import ChangeLog
 from touchline.streaming.job import StreamJob
+from touchline.streaming.latest import latest_changes
 
 _MATCH = {name: t.MATCHES.types[name] for name in ("match_id", *FIXTURE_COLUMNS, *SCORE_COLUMNS)}
-_VERSION = {**_MATCH, "ingested_at": "timestamp", "id": "bigint", "is_sound": "boolean"}
+_INGESTED = "unix_micros(ingested_at)"
 
-MATCH_VERSIONS = Table("match_versions", _VERSION)
 LIVE_MATCHES = ChangeLog("live_matches", _MATCH, key=["match_id"])
-LATEST_VERSIONS = ChangeLog("latest_versions", _VERSION, key=["match_id"])
-LIVE_STANDINGS = ChangeLog(
-    "live_standings",
-    {name: t.FCT_TEAM_SEASON.types[name] for name in t.LEAGUE_TABLE_COLUMNS},
+LIVE_TALLIES = ChangeLog(
+    "live_tallies",
+    {name: t.FCT_TEAM_SEASON.types[name] for name in (*TEAM_SEASON, *TALLIES)},
     key=TEAM_SEASON,
 )
 
 
-def _versions(raw_matches: DataFrame) -> DataFrame:
-    documents = with_result_and_slug(match_documents(raw_matches).where(MATCH_RULES.has_key))
-    return documents.withColumn("is_sound", F.expr(MATCH_RULES.is_sound)).selectExpr(*_VERSION)
-
-
-def _last_of_each_run(versions: DataFrame) -> DataFrame:
-    return latest_per_key(versions, ["match_id", "ingested_at"], ["id"])
+def _versions(streams: TableReader) -> DataFrame:
+    documents = match_documents(streams.read(t.RAW_MATCHES)).where(MATCH_RULES.has_key)
+    is_sound = f"{MATCH_RULES.is_sound} AS is_sound"
+    return with_result_and_slug(documents).selectExpr(*_MATCH, "ingested_at", "id", is_sound)
 
 
 class MatchUpsert(StreamJob):
     """Keeps the matches as they would be had the silver upsert run after every ingest run.
 
     A late row can displace any run's offer, even the first, which fixed the match's fixture. So
-    all versions are kept, and the matches that a batch touches are worked out again from theirs.
+    the state holds each run's version, and a match that changes is worked out again from those.
     """
 
     name = "match_upsert"
     sources = (t.RAW_MATCHES,)
 
-    def merge(self, batch: DataFrame, draft: Draft) -> None:
-        touched = draft.append(MATCH_VERSIONS, _versions(batch)).select("match_id").distinct()
-        history = skew_join(draft.read(MATCH_VERSIONS), touched, ["match_id"], "left_semi")
+    def transform(self, streams: TableReader) -> DataFrame:
+        return latest_changes(_versions(streams), "match_id", ["id"], slot=_INGESTED)
 
+    def merge(self, batch: DataFrame, draft: Draft) -> None:
         def offered(pick: str, columns: tuple[str, ...]) -> str:
             return f"{pick}(struct({', '.join(columns)}), ingested_at) FILTER (WHERE is_sound)"
 
         matches = (
-            _last_of_each_run(history)
+            batch.where("weight >= 0")
             .groupBy("match_id")
             .agg(
                 F.expr(f"{offered('min_by', FIXTURE_COLUMNS)} AS fixture"),
@@ -80,8 +71,6 @@ class MatchUpsert(StreamJob):
             .select("match_id", "fixture.*", "score.*")
         )
         LIVE_MATCHES.merge(draft, matches, remove_if="result IS NULL")
-        if len(draft.parts(MATCH_VERSIONS)) > MAX_PARTS:
-            draft.replace(MATCH_VERSIONS, _last_of_each_run(draft.read(MATCH_VERSIONS)))
 
     def result(self) -> DataFrame:
         return LIVE_MATCHES.read(self.layer.snapshot())
@@ -90,34 +79,21 @@ class MatchUpsert(StreamJob):
 class LiveStandings(StreamJob):
     """Keeps the league tables current, counting each match once, by its latest version.
 
-    A batch takes the versions that it supersedes out of the stored tallies and adds their
-    successors. Only the tables that it touches are ranked again.
+    A batch takes the versions that it supersedes out of the teams' running tallies, adds their
+    successors, and publishes the tallies that changed. Positions follow when a table is read.
     """
 
     name = "live_standings"
     sources = (t.RAW_MATCHES,)
+    output_mode = "update"
 
-    def merge(self, batch: DataFrame, draft: Draft) -> None:
-        arrivals = latest_per_key(_versions(batch), LATEST_VERSIONS.key, INGEST_ORDER)
-        changes = LATEST_VERSIONS.changes(draft, arrivals, INGEST_ORDER)
-        run_together(
-            draft.spark,
-            lambda: LATEST_VERSIONS.merge(draft, changes.where("weight = 1")),
-            lambda: self._restate(draft, changes.where("is_sound")),
-        )
+    def transform(self, streams: TableReader) -> DataFrame:
+        changes = latest_changes(_versions(streams), "match_id", [_INGESTED, "id"])
+        return tally(team_results(changes.where("is_sound")), TEAM_SEASON, "weight")
 
-    def _restate(self, draft: Draft, changes: DataFrame) -> None:
-        deltas = tally(team_results(changes), TEAM_SEASON, "weight")
-        stored = LIVE_STANDINGS.read(draft, among=changes.select(*LEAGUE_SEASON).distinct())
-        totals = with_totals(
-            deltas.unionByName(stored.selectExpr(*deltas.columns))
-            .groupBy(*TEAM_SEASON)
-            .agg(*(F.expr(f"sum({name}) AS {name}") for name in TALLIES))
-        )
-        # Teams left without a match are ranked apart, so that they take nobody's position.
-        totals = totals.selectExpr("*", "matches_played = 0 AS has_left")
-        ranked = with_positions(totals, [*LEAGUE_SEASON, "has_left"])
-        LIVE_STANDINGS.merge(draft, ranked, remove_if="has_left")
+    def merge(self, batch: DataFrame, draft: Draft) -> None:
+        LIVE_TALLIES.merge(draft, with_totals(batch), remove_if="matches_played = 0")
 
     def result(self) -> DataFrame:
-        return LIVE_STANDINGS.read(self.layer.snapshot())
+        totals = with_totals(LIVE_TALLIES.read(self.layer.snapshot()))
+        return with_positions(totals).select(*t.LEAGUE_TABLE_COLUMNS)

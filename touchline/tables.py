@@ -3,8 +3,8 @@
 Silver and gold rows carry a team's canonical name beside its id or key. That costs next to
 nothing in Parquet and saves most reports two joins on their most skewed column.
 
-Filters prune without indexes: bronze has one part per run, matches one folder per season, and the
-gold tables lie sorted by their keys, which puts the match fact in order of date.
+Filters prune without indexes: bronze has one part per run, matches and facts one folder per
+season, and gold's files hold ranges of their keys, which for the match fact are ranges of dates.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ MATCH_RESPONSES = Table(
         "fetched_at": "timestamp not null",
         "body": "string",
     },
+    unique=(("response_id",),),
 )
 
 STADIUM_PAGES = Table(
@@ -34,11 +35,13 @@ STADIUM_PAGES = Table(
         "fetched_at": "timestamp not null",
         "html": "string",
     },
+    unique=(("page_id",),),
 )
 
 CLUBS = Table(
     "clubs",
     {"club_id": "bigint not null", "club_name": "string", "domestic_competition_id": "string"},
+    unique=(("club_id",),),
 )
 
 PLAYERS = Table(
@@ -49,6 +52,7 @@ PLAYERS = Table(
         "date_of_birth": "string",
         "field_position": "string",
     },
+    unique=(("player_id",),),
 )
 
 PLAYER_VALUATIONS = Table(
@@ -62,7 +66,9 @@ PLAYER_VALUATIONS = Table(
 )
 
 CLUB_NAME_FIXES = Table(
-    "club_name_fixes", {"wrong_name": "string not null", "fixed_name": "string not null"}
+    "club_name_fixes",
+    {"wrong_name": "string not null", "fixed_name": "string not null"},
+    unique=(("wrong_name",),),
 )
 
 TEAM_ALIASES = Table("team_aliases", {"alias_name": "string", "target_name": "string"})
@@ -299,6 +305,7 @@ FCT_MATCH = Table(
         "away_team_key": (DIM_TEAM, "team_key"),
         "stadium_key": (DIM_STADIUM, "stadium_key"),
     },
+    partition_by=("season_id",),
 )
 
 LEAGUE_TABLE_COLUMNS = {
@@ -329,6 +336,7 @@ FCT_TEAM_SEASON = Table(
     },
     unique=(("team_season_key",), ("competition", "team_key", "season_key")),
     foreign_keys={"team_key": (DIM_TEAM, "team_key"), "season_key": (DIM_SEASON, "season_key")},
+    partition_by=("season_id",),
 )
 
 GOLD_TABLES = (DIM_TEAM, DIM_SEASON, DIM_DATE, DIM_STADIUM, FCT_MATCH, FCT_TEAM_SEASON)
@@ -382,6 +390,22 @@ QUARANTINE = Table(
     },
 )
 
+# The rows in which a run's gold differs from the one before, with their values as JSON.
+GOLD_CHANGES = Table(
+    "gold_changes",
+    {
+        "run_id": "string",
+        "table_name": "string",
+        "key_1": "string",
+        "key_2": "string",
+        "key_3": "string",
+        "change": "string",
+        "changed_columns": "array<string>",
+        "old_values": "string",
+        "new_values": "string",
+    },
+)
+
 GATE_ISSUES = Table(
     "gate_issues",
     {

@@ -7,8 +7,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.catalog import Schema
 from touchline.functions.names import NAME_FUNCTION, name_function_ddl
-from touchline.gold.dimensions import ROLE_VIEWS, team_roles
+from touchline.gold.dimensions import ROLE_VIEWS, role_queries, team_roles
 from touchline.scratch import scratch_path
 from touchline.sources.parquet import ParquetFolder
 from touchline.store.layer import Layer, Snapshot
@@ -31,8 +32,8 @@ def register_role_views(dim_team: DataFrame, prefix: str = "") -> None:
 class Warehouse:
     """The layers under one root folder.
 
-    ``sql_prefix`` goes before every view and function name, so that one session can serve
-    several warehouses.
+    ``sql_prefix`` goes before the name of every schema, session view and session function, so
+    that one metastore or session can serve several warehouses.
     """
 
     def __init__(self, spark: SparkSession, root: str, sql_prefix: str = "") -> None:
@@ -43,6 +44,12 @@ class Warehouse:
         self.silver = Layer(spark, f"{root}/silver")
         self.gold = Layer(spark, f"{root}/gold")
         self.runs = Layer(spark, f"{root}/runs")
+        self.changes = Layer(spark, f"{root}/changes")
+        # Tells every process that publishes here which schemas it must keep current.
+        self._catalog = Layer(spark, f"{root}/catalog")
+        self._has_session_views = False
+        for name, layer, tables in self.layers():
+            layer.on_publish = partial(self._follow, name, layer, tables)
 
     @classmethod
     def scratch(cls, spark: SparkSession, sql_prefix: str = "") -> Warehouse:
@@ -80,19 +87,54 @@ class Warehouse:
                 with layer.publish() as draft:
                     for table in tables:
                         draft.create(table)
-        self.register_sql_names()
+        self.export_names()
+        if not self._has_session_views:
+            self.register_sql_names()
+
+    def export_names(self) -> None:
+        """Offer the layers in the metastore, as the schemas ``raw``, ``silver`` and ``gold``.
+
+        From now on every publication, by whichever process, renews its layer's names.
+        """
+        if self._catalog.snapshot().notes.get("prefix") != self.sql_prefix:
+            self.drop_names()
+            with self._catalog.publish() as draft:
+                draft.notes["prefix"] = self.sql_prefix
+        schemas = self._schemas()
+        for name, layer, _ in self.layers():
+            schemas[name].show(layer)
+
+    def drop_names(self) -> None:
+        """Take what ``export_names`` has put there out of the metastore."""
+        for schema in reversed(self._schemas().values()):
+            schema.drop()
+        self._catalog.drop()
 
     def register_sql_names(self) -> None:
-        """Offer the tables, the role views and the name rule to this session's SQL.
+        """Offer the tables, the role views and the name rule to this session, without a schema.
 
         The views move on whenever this object publishes a layer. To see what another process has
         published since, call this again.
         """
         register_name_function(self.spark, self.sql_prefix)
+        self._has_session_views = True
         for _, layer, tables in self.layers():
-            layer.on_publish = partial(self._register_views, tables)
-            layer.on_publish(layer.snapshot())
-        register_role_views(self.gold.read(DIM_TEAM), self.sql_prefix)
+            self._register_views(tables, layer.snapshot())
+        for view, query in role_queries(self.sql_prefix + DIM_TEAM.name).items():
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {self.sql_prefix}{view} AS {query}")
+
+    def _schemas(self) -> dict[str, Schema]:
+        prefix = self._catalog.snapshot().notes.get("prefix")
+        exported = [] if prefix is None else self.layers()
+        return {name: Schema(self.spark, prefix + name, tables) for name, _, tables in exported}
+
+    def _follow(
+        self, name: str, layer: Layer, tables: Iterable[Table], published: Snapshot
+    ) -> None:
+        if schema := self._schemas().get(name):
+            schema.show(layer)
+        if self._has_session_views:
+            self._register_views(tables, published)
 
     def _register_views(self, tables: Iterable[Table], published: Snapshot) -> None:
         for table in tables:
@@ -100,20 +142,21 @@ class Warehouse:
 
     def unused_parts(self) -> list[str]:
         """The data folders that no published table uses any more, for a retention policy."""
-        layers = (self.bronze, self.silver, self.gold, self.runs)
+        layers = (self.bronze, self.silver, self.gold, self.runs, self.changes)
         return [path for layer in layers for path in layer.unused_parts()]
 
     def tear_down(self) -> None:
-        """Drop views, gold, silver, bronze and the name rule, dependents first.
+        """Drop all SQL names, gold, silver and bronze, dependents first.
 
         Doing so twice is harmless. Attached files are never touched; see ``Layer.drop``.
         """
+        self.drop_names()
         for view in ROLE_VIEWS:
             self.spark.catalog.dropTempView(self.sql_prefix + view)
+        self.changes.drop()
         self.runs.drop()
         for _, layer, tables in reversed(self.layers()):
             for table in reversed(tables):
                 self.spark.catalog.dropTempView(self.sql_prefix + table.name)
-            layer.on_publish = None
             layer.drop()
         self.spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {self.sql_prefix}{NAME_FUNCTION}")
