@@ -10,17 +10,22 @@ from tokenizers import Tokenizer
 
 from tests.helpers import frame, rows
 from tests.llm.texts import ODD_TEXTS, documents, prose, values, with_clashes
+from touchline.llm import tokens, workers
 from touchline.llm.corpus import Corpus, tokenizer_file
 from touchline.llm.packing import fullest_filling, pack, plan_windows, sequences
 from touchline.llm.queries import packed_pieces
-from touchline.llm.tokens import token_ids
+from touchline.llm.tokens import PackedTokenizer
 
-TOKENIZED = "doc_id long, ids array<int>"
+TOKENIZED = "doc_id long, ids binary"
 STOCKS = st.dictionaries(st.integers(1, 30), st.integers(1, 6), max_size=4)
 
 
+def packed(ids):
+    return np.array(ids, "<u2").tobytes()
+
+
 def numbered(spark, lengths):
-    return frame(spark, TOKENIZED, [(n, list(range(length))) for n, length in enumerate(lengths)])
+    return frame(spark, TOKENIZED, [(n, packed(range(length))) for n, length in enumerate(lengths)])
 
 
 def fills(pieces, capacity):
@@ -37,7 +42,7 @@ def reassembled(pieces):
     ids = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         assert piece.start == len(ids[piece.doc_id])
-        ids[piece.doc_id] += piece.ids
+        ids[piece.doc_id] += np.frombuffer(piece.ids, "<u2").tolist()
     return ids
 
 
@@ -61,46 +66,51 @@ def test_the_plan_uses_every_item_and_does_not_grow_with_their_number():
 
 
 def test_minimum_slack_beats_first_fit_without_cutting(spark):
-    pieces = pack(numbered(spark, [5, 4, 3, 3, 3, 2] * 20), capacity=10).collect()
+    pieces = pack(numbered(spark, [5, 4, 3, 3, 3, 2] * 20), 2, capacity=10).collect()
     assert fills(pieces, 10) == [10] * 40 and len(pieces) == 120
 
 
 def test_every_id_lies_in_one_piece_however_the_rows_are_partitioned(spark, as_if_large):
     draw = Random(2)
     lengths = [64, 128, 50_000, *[37] * 200, *(draw.randint(1, 150) for _ in range(300))]
-    pieces = pack(numbered(spark, lengths), capacity=64).collect()
+    pieces = pack(numbered(spark, lengths), 2, capacity=64).collect()
     assert reassembled(pieces) == {n: list(range(length)) for n, length in enumerate(lengths)}
     assert len(fills(pieces, 64)) == -(-sum(lengths) // 64)
-    assert sorted(pack(numbered(spark, lengths).repartition(3), 64).collect()) == sorted(pieces)
+    assert sorted(pack(numbered(spark, lengths).repartition(3), 2, 64).collect()) == sorted(pieces)
 
 
 def test_lengths_that_never_fit_together_are_cut_only_if_allowed(spark):
     docs = numbered(spark, [6] * 5)
-    assert fills(pack(docs, capacity=10).collect(), 10) == [10] * 3
-    assert fills(pack(docs, capacity=10, max_slack=1).collect(), 10) == [6] * 5
+    assert fills(pack(docs, 2, capacity=10).collect(), 10) == [10] * 3
+    assert fills(pack(docs, 2, capacity=10, max_slack=1).collect(), 10) == [6] * 5
 
 
 def test_odd_rows_are_all_packed(spark):
-    given_rows = [(1, None), (2, []), (None, [7]), (3, [8, 9]), (3, [8, 9])]
-    pieces = pack(with_clashes(frame(spark, TOKENIZED, given_rows)), capacity=5)
-    assert rows(sequences(pieces, capacity=5)) == [(0, (8, 9, 8, 9, 7), (3, 3, None), (2, 2, 1))]
-    assert rows(pack(frame(spark, TOKENIZED, []))) == []
+    given_rows = [(1, None), (2, b""), (None, packed([7])), *[(3, packed([8, 9]))] * 2]
+    pieces = pack(with_clashes(frame(spark, TOKENIZED, given_rows)), 2, capacity=5)
+    assert rows(sequences(pieces, 2, 5)) == [(0, packed([8, 9, 8, 9, 7]), (3, 3, None), (2, 2, 1))]
+    assert rows(pack(frame(spark, TOKENIZED, []), 2)) == []
 
 
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
-    pieces = pack(numbered(spark, [4, 5]), capacity=6, max_slack=1)
-    padded = rows(sequences(pieces, capacity=6, padding_id=-1).select("ids"))
-    assert padded == [((0, 1, 2, 3),), ((0, 1, 2, 3, 4, -1),)]
+    pieces = pack(numbered(spark, [4, 5]), 2, capacity=6, max_slack=1)
+    padded = rows(sequences(pieces, 2, capacity=6, padding_id=999).select("ids"))
+    assert padded == [(packed([0, 1, 2, 3]),), (packed([0, 1, 2, 3, 4, 999]),)]
 
 
-def test_tokenizing_by_word_gives_the_ids_of_the_whole_text(spark):
+def test_tokenizing_by_word_gives_the_ids_of_the_whole_text(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "_PORTION_BYTES", 500)
+    monkeypatch.setattr(workers, "_KNOWN_PIECE_BYTES", 2000)
     path, draw = tokenizer_file("word_bpe_49k.json"), Random(3)
     parts = [*" \t\n\x0b\x1c\x85\u00a0\u0301'sΣİ1.a", "<|endoftext|>", "'ll"]
-    texts = [*ODD_TEXTS, prose(1, 50_000), *("".join(draw.choices(parts, k=30)) for _ in range(300))]
+    mixtures = ("".join(draw.choices(parts, k=30)) for _ in range(300))
+    texts = [*ODD_TEXTS, prose(1, 50_000), *mixtures]
+    texts.append("a \a bell\a")
     encode = Tokenizer.from_file(path).encode
-    expected = [encode(text or "", add_special_tokens=False).ids for text in texts]
+    expected = [packed(encode(text or "", add_special_tokens=False).ids) for text in texts]
     for by_word in (False, True):
-        assert values(documents(spark, texts), token_ids(spark, path, "text", by_word)) == expected
+        ids = PackedTokenizer(spark, path, by_word).encode("text")
+        assert values(documents(spark, texts), ids) == expected
 
 
 def test_the_query_packs_all_tokens_with_next_to_no_padding(spark, small_dir):

@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.tokens import packed_id
 from touchline.operators.frames import literal_rows
 from touchline.operators.keys import assign_keys
 from touchline.scratch import stage
@@ -108,8 +109,10 @@ def _ranked_slots(histogram: Mapping[int, int], capacity: int, max_slack: float)
         next_rank[slots.length] += slots.items
 
 
-def pack(docs: DataFrame, capacity: int = 2048, max_slack: float = 0.01) -> DataFrame:
-    """Place the ``ids`` of every ``doc_id`` in sequences of at most ``capacity`` ids.
+def pack(
+    docs: DataFrame, id_bytes: int, capacity: int = 2048, max_slack: float = 0.01
+) -> DataFrame:
+    """Place the packed ``ids`` of every ``doc_id`` in sequences of at most ``capacity`` ids.
 
     Returns a row per piece: ``doc_id``, its ``start`` and ``length`` within the ``doc_tokens`` ids
     of its document, ``sequence_id`` and ``offset``, both gapless from 0, and its ``ids``.
@@ -122,11 +125,8 @@ def pack(docs: DataFrame, capacity: int = 2048, max_slack: float = 0.01) -> Data
     Equal lengths are placed by ``doc_id``, so partitioning does not change the result. Other
     columns are ignored.
     """
-    stored = stage(
-        docs.selectExpr("doc_id", "ids").selectExpr(
-            "*", "bigint(size(ids)) AS doc_tokens", "monotonically_increasing_id() AS row_id"
-        )
-    )
+    counted = docs.selectExpr("doc_id", "ids", f"length(ids) DIV {id_bytes} AS doc_tokens")
+    stored = stage(counted.withColumn("row_id", F.monotonically_increasing_id()))
     whole = f"doc_tokens - doc_tokens % {capacity}"
     cut = f"stack(2, 0L, {whole}, {whole}, doc_tokens % {capacity}) AS (start, length)"
     items = stored.selectExpr("doc_id", "row_id", cut).where("length > 0")
@@ -134,7 +134,8 @@ def pack(docs: DataFrame, capacity: int = 2048, max_slack: float = 0.01) -> Data
     # Both tables are bounded by the capacity and the longest document, not by the corpus.
     histogram = dict(items.groupBy("length").count().collect())
     columns = ", ".join(f"{name}: long" for name in (*_Slots._fields, "first_rank"))
-    slots = literal_rows(docs.sparkSession, [*_ranked_slots(histogram, capacity, max_slack)], columns)
+    planned = list(_ranked_slots(histogram, capacity, max_slack))
+    slots = literal_rows(docs.sparkSession, planned, columns)
     placed = (
         assign_keys(items, "rank", ["length", "doc_id", "row_id"])
         .join(F.broadcast(slots), "length")
@@ -163,26 +164,28 @@ def pack(docs: DataFrame, capacity: int = 2048, max_slack: float = 0.01) -> Data
             f"position % {capacity} AS offset",
             "ids",
         )
-        .withColumn("ids", F.expr("slice(ids, int(start) + 1, int(length))"))
+        .withColumn("ids", F.expr(f"substr(ids, start * {id_bytes} + 1, length * {id_bytes})"))
     )
 
 
-def sequences(pieces: DataFrame, capacity: int = 2048, padding_id: int = 0) -> DataFrame:
+def sequences(
+    pieces: DataFrame, id_bytes: int, capacity: int = 2048, padding_id: int = 0
+) -> DataFrame:
     """Join the result of ``pack`` into a row per ``sequence_id``, as a trainer reads it.
 
     ``ids`` are padded to the capacity, unless their number is a power of two. ``doc_ids`` and
     ``lengths`` list the pieces in order, for masking attention across documents.
     """
-    used = F.size("ids")
-    padding = F.when(F.bit_count(used) == 1, 0).otherwise(capacity - used)
+    used = F.expr(f"int(length(ids) DIV {id_bytes})")
+    padded = F.when(F.bit_count(used) == 1, used).otherwise(capacity) * id_bytes
     return (
         pieces.groupBy("sequence_id")
         .agg(F.expr("sort_array(collect_list(struct(offset, doc_id, length, ids))) AS pieces"))
         .selectExpr(
             "sequence_id",
-            "flatten(pieces.ids) AS ids",
+            "aggregate(pieces.ids, X'', (ids, more) -> concat(ids, more)) AS ids",
             "pieces.doc_id AS doc_ids",
             "pieces.length AS lengths",
         )
-        .withColumn("ids", F.concat("ids", F.array_repeat(F.lit(padding_id), padding)))
+        .withColumn("ids", F.rpad("ids", padded, packed_id(padding_id, id_bytes)))
     )

@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from touchline.llm.bpe import BytePairCodec, read_ranks
 from touchline.llm.corpus import Corpus, is_held_out, tokenizer_file
 from touchline.llm.duplicates.documents import near_duplicates
-from touchline.llm.language import TrigramModel, document_evidence, identify_languages, page_evidence
+from touchline.llm.language import (
+    TrigramModel,
+    document_evidence,
+    identify_languages,
+    page_evidence,
+)
 from touchline.llm.neighbours.embeddings import nearest_rows
 from touchline.llm.packing import pack
 from touchline.llm.pseudonyms import pseudonymised
 from touchline.llm.quality import KEEP_THRESHOLD, QualityModel
-from touchline.llm.tokens import ids_crc32, ids_sha256, token_ids
+from touchline.llm.tokens import PackedTokenizer, ids_sha256, packed_crc32, packed_id
 from touchline.llm.toxicity import TOXIC_THRESHOLD, ToxicityModel
 
 KEY_SETTING = "spark.touchline.pseudonym.secret"
@@ -34,11 +39,15 @@ def pseudonym_key(spark: SparkSession) -> str:
     return _TRIAL_KEY
 
 
-def pack_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def word_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> PackedTokenizer:
+    """The tokenizer of the training sequences."""
+    return PackedTokenizer(spark, tokenizer_file("word_bpe_49k.json", tokenizer_dir), by_word=True)
+
+
+def pack_texts(docs: DataFrame, tokenizer: PackedTokenizer) -> DataFrame:
     """Tokenize documents, end each with a marker, and pack them into sequences of 2048 ids."""
-    vocabulary = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
-    ids = token_ids(docs.sparkSession, vocabulary, "text", by_word=True)
-    return pack(docs.select("doc_id", F.concat(ids, F.lit([END_OF_DOCUMENT])).alias("ids")))
+    ids = F.concat(tokenizer.encode("text"), packed_id(END_OF_DOCUMENT, tokenizer.id_bytes))
+    return pack(docs.select("doc_id", ids.alias("ids")), tokenizer.id_bytes)
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +62,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = Corpus(spark, data_dir)
     docs = corpus.documents()
     model = QualityModel.fit(docs, corpus.training_labels("quality"))
-    scored = docs.select("doc_id", is_held_out().alias("held_out"), model.score("text").alias("score"))
+    scored = docs.select(
+        "doc_id", is_held_out().alias("held_out"), model.score("text").alias("score")
+    )
     return scored.withColumn("predicted", (F.col("score") >= KEEP_THRESHOLD).cast("int"))
 
 
@@ -78,7 +89,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus.documents()
     assessed = ToxicityModel.fit(docs, corpus.training_labels("toxic")).assess(docs)
     predicted = (F.col("score") >= TOXIC_THRESHOLD).cast("int").alias("predicted")
-    return assessed.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "passages")
+    return assessed.select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted, "passages"
+    )
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +102,8 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each text's byte-level token ids, and of the bytes that they decode to."""
     codec = BytePairCodec(spark, read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
-    encoded = Corpus(spark, data_dir).documents().select("doc_id", codec.encode("text").alias("ids"))
+    ids = codec.encode("text").alias("ids")
+    encoded = Corpus(spark, data_dir).documents().select("doc_id", ids)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -100,6 +114,9 @@ def byte_pair_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
-    pieces = pack_texts(Corpus(spark, data_dir).documents())
-    checksum = ids_crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    tokenizer = word_tokenizer(spark)
+    pieces = pack_texts(Corpus(spark, data_dir).documents(), tokenizer)
+    checksum = packed_crc32("ids", tokenizer.id_bytes).alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )

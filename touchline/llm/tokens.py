@@ -1,65 +1,108 @@
-"""Token ids from a vocabulary file of the ``tokenizers`` library, and checksums of ids."""
+"""Token ids from a vocabulary file of the ``tokenizers`` library, and checksums of ids.
+
+*Packed* ids are a binary of little-endian unsigned integers of ``id_bytes`` each, the form in
+which trainers map them into memory. Spark moves those several times faster than arrays.
+"""
 
 from __future__ import annotations
 
 import hashlib
+import os
 import zlib
-from array import array
-from collections.abc import Callable
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from touchline.llm.arrays import batch_udf, list_array, or_empty
-from touchline.llm.workers import Memo, per_worker
+from touchline.llm.arrays import batch_udf, or_empty, split_words, value_udf
+from touchline.llm.workers import KnownPieces, per_worker
+
+_PORTION_BYTES = 8 << 20
+_WORDS_AT_ONCE = 256
+# A character that texts hardly ever hold, to part words that are tokenized in one call.
+_DIVIDER = "\a"
 
 
-def token_ids(spark: SparkSession, path: str, text: Column | str, by_word: bool = False) -> Column:
-    """The array of ids of a whole text, with no special tokens added; none if it is null or empty.
+class PackedTokenizer:
+    """Turns texts into packed ids, adding no special tokens.
 
     ``by_word`` is for vocabularies that drop white space and have no token that spans it. It
-    gives the same ids several times faster, as it looks up the words that it has met before.
+    gives the same ids several times faster, as it tokenizes only words that it has not met before.
     """
 
-    def build(definition: str) -> Callable[[str], bytes]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def packed_ids(text: str) -> bytes:
-            return array("i", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-        if not by_word:
-            return packed_ids
-        ids_of = Memo(lambda word: packed_ids(word.decode())).__getitem__
-        return lambda text: b"".join(map(ids_of, text.encode().split()))
+    def __init__(self, spark: SparkSession, path: str, by_word: bool = False) -> None:
+        definition = Path(path).read_text(encoding="utf-8")
+        self.id_bytes = _Encoder(definition).id_bytes
+        self._encoder = per_worker(spark, definition, _Encoder)
+        self._by_word = by_word
+
+    def encode(self, text: Column | str) -> Column:
+        """The packed ids of a whole text; none if it is null or empty."""
+        encoder, by_word = self._encoder, self._by_word
+
+        def tokenize(texts: pa.Array) -> Sequence:
+            if not by_word:
+                return list(map(encoder().one_text, texts.to_pylist()))
+            words, bounds = split_words(texts)
+            return encoder().known_words.encode(words, np.diff(bounds))
+
+        return batch_udf(tokenize, "binary", _PORTION_BYTES)(or_empty(text))
+
+
+class _Encoder:
+    def __init__(self, definition: str) -> None:
+        # Spark gives each task one core, so the library's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.id_bytes = 2 if max(self._tokenizer.get_vocab().values()) < 1 << 16 else 4
+        self.known_words = KnownPieces(self._words)
+
+    def one_text(self, text: str) -> bytes:
+        return self._ids(text).tobytes()
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, f"<u{self.id_bytes}")
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        divider, packed = self._ids(_DIVIDER), []
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[first : first + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
+            ids = self._ids(f" {_DIVIDER} ".join(some))
+            cuts = (np.flatnonzero(np.isin(ids, divider)) * self.id_bytes).tolist()
+            if len(divider) == 1 and len(cuts) == len(some) - 1:
+                data, starts = ids.tobytes(), [0, *(cut + self.id_bytes for cut in cuts)]
+                packed += [data[start:end] for start, end in zip(starts, [*cuts, None])]
+            else:
+                packed += map(self.one_text, some)
+        return pa.array(packed, pa.binary())
+
+
+def packed_id(token_id: int, id_bytes: int) -> Column:
+    """A constant id in packed form."""
+    return F.lit(token_id.to_bytes(id_bytes, "little"))
 
-    encoder = per_worker(spark, Path(path).read_text(encoding="utf-8"), build)
-
-    def tokenize(texts: pa.Array) -> pa.Array:
-        packed = list(map(encoder(), texts.to_pylist()))
-        ids = np.frombuffer(b"".join(packed), np.intc)
-        return list_array(ids, [len(each) // ids.itemsize for each in packed])
-
-    return batch_udf(tokenize, "array<int>")(or_empty(text))
 
+def ids_sha256(ids: Column | str) -> Column:
+    """SHA-256, in hexadecimal, of an array of ids written as little-endian 32-bit integers."""
 
-def _checksum(function: Callable[[np.ndarray], object], result_type: str, ids: Column | str) -> Column:
-    def checksums(lists: pa.ListArray) -> list:
+    def digests(lists: pa.ListArray) -> list[str]:
         values, bounds = lists.values.to_numpy().view("<u4"), lists.offsets.to_pylist()
-        return [function(values[start:end]) for start, end in zip(bounds, bounds[1:])]
+        return [hashlib.sha256(values[a:b]).hexdigest() for a, b in zip(bounds, bounds[1:])]
 
-    return batch_udf(checksums, result_type)(ids)
+    return batch_udf(digests, "string")(ids)
 
 
-def ids_sha256(ids: Column | str) -> Column:
-    """SHA-256, in hexadecimal, of ids written as little-endian unsigned 32-bit integers."""
-    return _checksum(lambda values: hashlib.sha256(values).hexdigest(), "string", ids)
+def packed_crc32(ids: Column | str, id_bytes: int) -> Column:
+    """The unsigned CRC-32 of packed ids, as if each had four bytes."""
 
+    def checksum(packed: bytes) -> int:
+        return zlib.crc32(np.frombuffer(packed, f"<u{id_bytes}").astype("<u4"))
 
-def ids_crc32(ids: Column | str) -> Column:
-    """The unsigned CRC-32 of the same bytes."""
-    return _checksum(zlib.crc32, "long", ids)
+    return value_udf(checksum, "long")(ids)
