@@ -20,7 +20,7 @@ from touchline.llm.language import TrigramModel, keep_languages
 from touchline.llm.packing import sequences
 from touchline.llm.pseudonyms import pseudonymised
 from touchline.llm.quality import KEEP_THRESHOLD, QualityModel
-from touchline.llm.queries import pack_texts, pseudonym_key
+from touchline.llm.queries import pack_texts, pseudonym_key, word_tokenizer
 from touchline.scratch import Relay
 from touchline.session import build_session
 
@@ -48,8 +48,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each piece of a document, with its token ids and its place in a sequence."""
-    return pack_texts(docs)
+    """A row for each piece of a document, with its packed ids and its place in a sequence."""
+    return pack_texts(docs, word_tokenizer(spark))
 
 
 STAGES = [
@@ -75,7 +75,9 @@ def main() -> None:
     parser.add_argument("corpus_dir")
     parser.add_argument("output_dir", help="a folder that does not exist yet")
     options = parser.parse_args()
-    sequences(run(build_session(), options.corpus_dir)).write.parquet(options.output_dir)
+    spark = build_session()
+    pieces = run(spark, options.corpus_dir)
+    sequences(pieces, word_tokenizer(spark).id_bytes).write.parquet(options.output_dir)
 
 
 if __name__ == "__main__":
