@@ -82,9 +82,10 @@ def test_reading_back_gives_the_digests_of_the_source(spark):
 
 
 def test_a_long_conversation_is_continued_in_parts(spark):
-    turns = [(7, n, ("user", "assistant")[n % 2], f"t{n}") for n in range(3)]
+    turns = [(7, n, ("user", "assistant")[n % 2], f"t{n}") for n in (0, 1, 2, 1024)]
     found = sorted(transcripts(format_turns(frame(spark, TURNS, turns)), part_chars=30).collect())
-    assert [(row.part, row.text, [tuple(span) for span in row.loss_spans]) for row in found] == [
-        (0, "### user: t0</turn>### assistant: t1</turn>", [(34, 36)]),
-        (1, "### user: t2</turn>", []),
+    assert [(*row[1:4], [tuple(span) for span in row.loss_spans]) for row in found] == [
+        (0, 0, "### user: t0</turn>### assistant: t1</turn>", [(34, 36)]),
+        (0, 1, "### user: t2</turn>", []),
+        (1, 0, "### user: t1024</turn>", []),
     ]

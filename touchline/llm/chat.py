@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,6 +25,7 @@ from pyspark.sql.types import StructType
 from touchline.llm.arrays import or_empty, portions, value_udf
 
 _PART_CHARS = 1 << 20
+_SECTION_TURNS = 1024
 _ROWS_PER_BATCH = 64
 
 Span = tuple[int, int]
@@ -150,19 +150,20 @@ def format_turns(
 
 
 def transcripts(formatted: DataFrame, part_chars: int = _PART_CHARS) -> DataFrame:
-    """Join the result of ``format_turns`` into ``conv_id``, ``part``, ``text`` and ``loss_spans``.
+    """Join the result of ``format_turns`` into each conversation's ``text`` and ``loss_spans``.
 
     Turns go by ``turn``, nulls last, and ties by their formatted text. Rows without ``conv_id``
-    form one conversation. Once a conversation reaches ``part_chars``, its next turn begins a
-    further part, so no conversation is ever held whole.
+    form one conversation. No task gets or holds a huge conversation whole: every 1,024 turn
+    numbers are a ``section`` of their own, in which a further ``part`` begins at ``part_chars``.
     """
 
-    def parts(conv_id: int, turns: Iterable[dict]) -> Iterator[tuple]:
+    def parts(turns: Iterable[dict]) -> Iterator[tuple]:
         for number, (text, spans) in enumerate(_parts(turns, part_chars)):
-            yield conv_id, number, text, spans
+            yield number, text, spans
 
     columns = "part long, text string, loss_spans array<struct<start: long, end: long>>"
-    return _per_conversation(formatted, parts, columns)
+    sections = formatted.withColumn("section", F.expr(f"turn DIV {_SECTION_TURNS}"))
+    return _in_turn(sections, ["conv_id", "section"], parts, columns)
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -170,9 +171,10 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
     ``turns_sha256`` covers role and text of the ``n_turns`` turns, each followed by a line
     break. ``loss_sha256`` covers the ``loss_chars`` code points under the mask, unescaped.
+    SHA-256 cannot be computed in pieces, so each conversation streams through one task.
     """
 
-    def digests(conv_id: int, turns: Iterable[dict]) -> Iterator[tuple]:
+    def digests(turns: Iterable[dict]) -> Iterator[tuple]:
         all_turns, loss = hashlib.sha256(), hashlib.sha256()
         n_turns = loss_chars = formatted_chars = 0
         for text, spans in _parts(turns, _PART_CHARS):
@@ -183,10 +185,10 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
             n_turns += len(parsed)
             loss_chars += len(masked)
             formatted_chars += len(text)
-        yield conv_id, n_turns, all_turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+        yield n_turns, all_turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
     columns = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string"
-    return _per_conversation(formatted, digests, f"{columns}, formatted_chars long")
+    return _in_turn(formatted, ["conv_id"], digests, f"{columns}, formatted_chars long")
 
 
 def _parts(turns: Iterable[dict], part_chars: int) -> Iterator[tuple[str, list[Span]]]:
@@ -202,27 +204,30 @@ def _parts(turns: Iterable[dict], part_chars: int) -> Iterator[tuple[str, list[S
     yield "".join(pieces), spans
 
 
-def _per_conversation(
-    formatted: DataFrame, function: Callable[[int, Iterable[dict]], Iterator[tuple]], columns: str
+def _in_turn(
+    formatted: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[Iterable[dict]], Iterator[tuple]],
+    columns: str,
 ) -> DataFrame:
-    """Stream each conversation's turns, which Spark has sorted, through ``function``."""
-    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(columns)])
+    """Stream each key's turns, which Spark has sorted, through a function that adds ``columns``."""
+    schema = StructType([*(formatted.schema[key] for key in keys), *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 
     def conversations(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turns = (row for batch in batches for part in portions(batch) for row in part.to_pylist())
         rows = []
-        for conv_id, its_turns in groupby(turns, itemgetter("conv_id")):
-            for row in function(conv_id, its_turns):
-                rows.append(dict(zip(arrow_schema.names, row)))
+        for key, its_turns in groupby(turns, lambda turn: [turn[name] for name in keys]):
+            for added in function(its_turns):
+                rows.append(dict(zip(arrow_schema.names, (*key, *added))))
                 if len(rows) == _ROWS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                     rows = []
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return (
-        formatted.repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "formatted")
-        .select("conv_id", "formatted", "loss_span")
+        formatted.repartition(*keys)
+        .sortWithinPartitions(*keys, F.asc_nulls_last("turn"), "formatted")
+        .select(*keys, "formatted", "loss_span")
         .mapInArrow(conversations, schema)
     )
