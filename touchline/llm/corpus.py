@@ -23,31 +23,32 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Reads the tables, each spread over all cores."""
+    """Reads the tables. Texts that lie in few files are spread over all cores."""
 
     spark: SparkSession
     path: str
 
-    def _read(self, name: str) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
+        """A table as it is stored."""
         return self.spark.read.parquet(f"{self.path}/{name}.parquet")
 
     def documents(self) -> DataFrame:
         """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-        return spread(self._read("documents"), "doc_id")
+        return spread(self.read("documents"), "doc_id")
 
     def pages(self) -> DataFrame:
         """``page_id``, ``url`` and ``html``."""
-        return spread(self._read("pages"), "page_id")
+        return spread(self.read("pages"), "page_id")
 
     def conversations(self) -> DataFrame:
         """``conv_id``, ``turn``, ``role`` and ``text``."""
-        return self._read("conversations")
+        return self.read("conversations")
 
     def embeddings(self) -> DataFrame:
         """``vec_id`` and ``embedding``."""
-        return self._read("embeddings")
+        return self.read("embeddings")
 
     def training_labels(self, name: str) -> DataFrame:
         """``doc_id`` and the labels' column ``name`` as ``label``, without the held-out rows."""
-        labels = self._read("labels").where(~is_held_out())
+        labels = self.read("labels").where(~is_held_out())
         return labels.select("doc_id", F.col(name).alias("label"))

@@ -28,14 +28,14 @@ END_OF_DOCUMENT = 1
 
 _TRIAL_KEY = "a public key for trials"
 
-_log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 def pseudonym_key(spark: SparkSession) -> str:
     """The session's key for pseudonyms or, with a warning, one that is only good for trials."""
     if key := spark.conf.get(KEY_SETTING, None):
         return key
-    _log.warning("%s is not set, so anyone can reverse these pseudonyms", KEY_SETTING)
+    logger.warning("%s is not set, so anyone can reverse these pseudonyms", KEY_SETTING)
     return _TRIAL_KEY
 
 
@@ -53,7 +53,7 @@ def pack_texts(docs: DataFrame, tokenizer: PackedTokenizer) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with its personal data replaced, and the pseudonyms that now stand in it."""
     rewritten = pseudonymised("text", pseudonym_key(spark)).alias("rewritten")
-    docs = Corpus(spark, data_dir).documents().select("doc_id", rewritten)
+    docs = Corpus(spark, data_dir).read("documents").select("doc_id", rewritten)
     return docs.selectExpr("doc_id", "rewritten.*", "size(rewritten.pseudonyms) AS n_replaced")
 
 
