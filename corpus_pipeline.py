@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-    spark-submit corpus_pipeline.py CORPUS_DIR OUTPUT_DIR
+    spark-submit --conf spark.touchline.pseudonym.secret=KEY corpus_pipeline.py CORPUS_DIR OUT_DIR
 
 ``CORPUS_DIR`` holds ``documents.parquet`` and ``labels.parquet``. Each stage works on all that the
 one before it kept, which is first written as Parquet under ``spark.checkpoint.dir``. All stages
@@ -20,7 +20,7 @@ from touchline.llm.language import TrigramModel, keep_languages
 from touchline.llm.packing import sequences
 from touchline.llm.pseudonyms import pseudonymised
 from touchline.llm.quality import KEEP_THRESHOLD, QualityModel
-from touchline.llm.queries import pack_texts, pseudonym_key, word_tokenizer
+from touchline.llm.queries import KEY_SETTING, pack_texts, pseudonym_key, word_tokenizer
 from touchline.scratch import Relay
 from touchline.session import build_session
 
@@ -76,6 +76,8 @@ def main() -> None:
     parser.add_argument("output_dir", help="a folder that does not exist yet")
     options = parser.parse_args()
     spark = build_session()
+    if not spark.conf.get(KEY_SETTING, None):
+        parser.error(f"set {KEY_SETTING} to the key for pseudonyms")
     pieces = run(spark, options.corpus_dir)
     sequences(pieces, word_tokenizer(spark).id_bytes).write.parquet(options.output_dir)
 
