@@ -30,12 +30,10 @@ def batch_udf(
     """An Arrow UDF that hands ``function`` one array per argument, a portion at a time."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
-    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for batch in batches:
-            columns = batch if isinstance(batch, tuple) else (batch,)
-            rows = pa.record_batch({str(place): column for place, column in enumerate(columns)})
-            for part in portions(rows, portion_bytes):
-                yield pa.array(function(*part.columns), arrow_type)
+    def apply(*columns: pa.Array) -> pa.Array:
+        rows = pa.record_batch({str(place): column for place, column in enumerate(columns)})
+        results = (function(*part.columns) for part in portions(rows, portion_bytes))
+        return pa.concat_arrays([pa.array(result, arrow_type) for result in results])
 
     apply.__name__ = function.__name__
     # The mark keeps the optimizer from copying the call into filters, which would run it twice.
