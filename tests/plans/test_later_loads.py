@@ -54,6 +54,7 @@ def test_a_delivery_rewrites_only_the_seasons_that_it_changes(spark):
     late = raw_match(4, document(1, goals=(7, 7)), "2025-08-01", season="2023")
     second = deliver(warehouse, moved, late)
     assert old_season in second.parts(t.MATCHES)
+    assert second.parts(t.TEAMS) == first.parts(t.TEAMS)
     assert f"{warehouse.root}/silver/{new_season}" in warehouse.unused_parts()
     stored = second.read(t.MATCHES).select("match_id", "season_id", "result")
     assert rows(stored) == [(1, "2023", "H"), (2, "2024", "A")]

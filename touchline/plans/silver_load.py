@@ -52,7 +52,7 @@ def load_silver(
 
     Args:
         cut_off: Offer only the rows ingested before this instant.
-        on_written: Told of each table once it is written, which is before it is published.
+        on_written: Told of each table once it is merged, which is before it is published.
         from_scratch: Offer the rows that earlier loads have merged too, as after a change of rules.
     """
     wanted, bronze = with_referenced(tables), warehouse.bronze.snapshot()
@@ -193,16 +193,22 @@ class _SilverLoad:
     def _team_ids(self) -> DataFrame:
         return self.written[t.TEAMS]().selectExpr("canonical_name AS team", "team_id")
 
+    def _brings_news(self, offered: DataFrame, stored: DataFrame, *key: str) -> bool:
+        return not self._done.tables or not offered.join(stored, list(key), "left_anti").isEmpty()
+
     def _merge_seasons(self, stored: DataFrame) -> None:
         pending = (self._raw(source).pending for source in (t.RAW_MATCHES, t.RAW_CLUB_VALUES))
-        merged = seasons.extend_seasons(stored, seasons.known_seasons(*pending))
-        self._silver.replace(t.SEASONS, merged)
+        offered = seasons.known_seasons(*pending)
+        if self._brings_news(offered, stored, "season_id"):
+            self._silver.replace(t.SEASONS, seasons.extend_seasons(stored, offered))
 
     def _merge_teams(self, stored: DataFrame) -> None:
-        self._silver.replace(t.TEAMS, teams.extend_teams(stored, self._spellings()))
+        if self._brings_news(self._spellings(), stored, "canonical_name"):
+            self._silver.replace(t.TEAMS, teams.extend_teams(stored, self._spellings()))
 
     def _merge_xref(self, stored: DataFrame) -> None:
-        self._silver.replace(t.TEAM_NAME_XREF, teams.extend_xref(stored, self._spellings()))
+        if self._brings_news(self._spellings(), stored, *teams.SPELLING):
+            self._silver.replace(t.TEAM_NAME_XREF, teams.extend_xref(stored, self._spellings()))
 
     def _merge_market_values(self, stored: DataFrame) -> None:
         offered = market_values.market_values(self._values().records)
