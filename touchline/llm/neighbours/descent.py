@@ -26,11 +26,12 @@ from touchline.llm.neighbours.shortlists import (
     matrix,
     merge,
 )
+from touchline.operators.frames import shuffle_partitions
 from touchline.scratch import Relay, stage
 
 # The vector components in a block. Its task meets those of the linked nodes too, 64 times as many.
 _BLOCK_COMPONENTS = 1 << 18
-_MIN_BLOCK_NODES = 128
+_MIN_BLOCK_NODES = 256
 # In the first pass each node meets two random circles of about this many nodes.
 _SEED_CIRCLE = 512
 _PENDING_ENTRIES = 1 << 19
@@ -47,7 +48,7 @@ class NeighbourGraph:
 
 
 def build_graph(
-    vectors: DataFrame, degree: int = 32, tolerance: float = 0.1, max_passes: int = 30
+    vectors: DataFrame, degree: int = 32, tolerance: float = 0.2, max_passes: int = 30
 ) -> NeighbourGraph:
     """Link every row of a stored table of ``node`` (0, 1, 2 ...) and equally long ``vector``.
 
@@ -55,7 +56,7 @@ def build_graph(
     the share ``tolerance`` of all edges.
     """
     size, dimension = vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
-    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(vectors.sparkSession)
     block_size = max(min(_BLOCK_COMPONENTS // dimension, -(-size // tasks)), _MIN_BLOCK_NODES)
     groups = size // block_size + 1
 
@@ -123,7 +124,8 @@ def _join_neighbours(members: DataFrame, block_size: int, degree: int) -> DataFr
 
 
 def _offers_in_block(block: pa.Table, degree: int) -> pa.Table:
-    nodes, vectors, bars = block["node"].to_numpy(), matrix(block["vector"]), block["bar"].to_numpy()
+    nodes, bars = block["node"].to_numpy(), block["bar"].to_numpy()
+    vectors = matrix(block["vector"])
     (rows, pivots), is_fresh = unnest(block["pivots"]), unnest(block["is_fresh"])[1]
     by_pivot = np.argsort(pivots)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,6 +18,11 @@ from touchline.operators.joins import skew_join
 from touchline.operators.keys import assign_keys
 from touchline.scratch import stage
 
+logger = logging.getLogger(__name__)
+
+# Each is tried only if the one before it found too little.
+_BEAMS = (192, 512, 2048)
+
 
 def _usable(embeddings: DataFrame, *extra: Column) -> DataFrame:
     """``vec_id`` and ``vector`` of the rows that take part, filled up to one length with zeros."""
@@ -35,12 +41,13 @@ def _first_per(rows: DataFrame, key: str, order: list[Column | str], count: int)
 
 
 def nearest_rows(
-    embeddings: DataFrame, is_query: Column, count: int = 20, degree: int = 32, beam: int = 64
+    embeddings: DataFrame, is_query: Column, count: int = 20, min_recall: float = 0.93
 ) -> DataFrame:
     """For each row where ``is_query``, the ``count`` other rows of largest inner product found.
 
     Reads ``vec_id`` and ``embedding``, and returns ``query_id``, ``rank`` (from 1, ties to the
-    smaller id), ``vec_id`` and the exact ``score``. A wider ``beam`` finds more, at more cost.
+    smaller id), ``vec_id`` and the exact ``score``. The search is repeated with a wider beam
+    while ``measure_recall`` stays below ``min_recall``; if even the widest falls short, it warns.
 
     Rows take no part if their id is null, or their vector is null, all zero, or has a null or
     non-finite component. Short vectors are filled up with zeros, and repeated rows count once.
@@ -59,8 +66,21 @@ def nearest_rows(
         asking = skew_join(rows.where("is_query"), nodes, ["vector"], "inner")
         asking = stage(asking.selectExpr("vec_id AS query_id", "node AS owner", "vector"))
         queries = stage(asking.selectExpr("owner", "vector", "owner AS start").distinct())
-        beams = search(build_graph(nodes, degree), queries, max(beam, count + 1))
 
+        graph = build_graph(nodes)
+        for beam in _BEAMS:
+            beams = search(graph, queries, max(beam, count + 1))
+            found = stage(_ranked(beams, nodes, asking, count))
+            recall = measure_recall(embeddings, found, count)
+            logger.info("A beam of %d nodes has a recall of %.3f", beam, recall)
+            if recall >= min_recall:
+                return found
+    logger.warning("The search reached a recall of only %.3f", recall)
+    return found
+
+
+def _ranked(beams: DataFrame, nodes: DataFrame, asking: DataFrame, count: int) -> DataFrame:
+    """From the nodes that each distinct vector found, to the rows that each query gets."""
     nearest_first = [F.desc("score"), "vec_id"]
     best = f"inline(slice(arrays_zip(nodes, scores), 1, {count + 1})) AS (node, score)"
     found = skew_join(beams.selectExpr("owner", best), nodes.select("node", "vec_ids"), ["node"])
@@ -80,10 +100,11 @@ def measure_recall(
     """
     rows = _usable(embeddings)
     drawn = found.selectExpr("query_id AS vec_id").distinct().orderBy(F.xxhash64("vec_id"))
-    queries = rows.join(F.broadcast(drawn.limit(sample)), "vec_id").dropDuplicates(["vec_id"]).toArrow()
-    if not len(queries):
+    queries = rows.join(F.broadcast(drawn.limit(sample)), "vec_id")
+    queries = queries.dropDuplicates(["vec_id"]).collect()
+    if not queries:
         return 1.0
-    query_ids, sought = queries["vec_id"].to_numpy(), matrix(queries["vector"]).astype(np.float64)
+    query_ids, sought = map(np.array, zip(*queries))
 
     def nearest_in_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

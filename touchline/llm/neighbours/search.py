@@ -24,6 +24,7 @@ from touchline.llm.neighbours.shortlists import (
     matrix,
     merge,
 )
+from touchline.operators.frames import shuffle_partitions
 from touchline.operators.joins import skew_join
 from touchline.scratch import Relay
 
@@ -31,6 +32,8 @@ from touchline.scratch import Relay
 _FAR_LINKS = 2
 _REQUESTS_PER_LANE = 20_000
 _PAIRS_AT_ONCE = 2048
+# Beams are merged in groups. Each of their nodes can bring about 64 offers.
+_BEAM_NODES_PER_GROUP, _MIN_GROUP_QUERIES = 30_000, 12
 
 
 def search(graph: NeighbourGraph, queries: DataFrame, beam: int) -> DataFrame:
@@ -43,11 +46,15 @@ def search(graph: NeighbourGraph, queries: DataFrame, beam: int) -> DataFrame:
     start = F.expr(f"array(coalesce(start, pmod(xxhash64(owner), {size}))) AS fresh")
     beams, hops, requests_kept = queries.select("owner", *empty_lists(), start), Relay(), Relay()
     active = queries.count() if graph.size else 0
-    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = max(active * beam**2 >> 22, min(active // beam, tasks), 1)
+    tasks = shuffle_partitions(queries.sparkSession)
+    groups = max(
+        active * beam // _BEAM_NODES_PER_GROUP, min(active // _MIN_GROUP_QUERIES, tasks), 1
+    )
     while active:
         requests = _requests(graph, queries, beams, beam)
-        vectors = graph.vectors.selectExpr("*", f"node DIV {graph.block_size} AS block", "0L AS lane")
+        vectors = graph.vectors.selectExpr(
+            "*", f"node DIV {graph.block_size} AS block", "0L AS lane"
+        )
         if active > _REQUESTS_PER_LANE:
             requests, vectors = _in_lanes(requests_kept.stage(requests), vectors)
         beams = hops.stage(merge(beams, _scored(requests, vectors, beam), beam, groups))
@@ -84,8 +91,8 @@ def _in_lanes(requests: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataF
     lanes = requests.groupBy("block").agg(F.expr(f"ceil(count(*) / {_REQUESTS_PER_LANE}) AS lanes"))
     requests, vectors = (skew_join(side, lanes, ["block"], "inner") for side in (requests, vectors))
     return (
-        requests.withColumn("lane", F.expr("pmod(xxhash64(owner), lanes)")),
-        vectors.withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))")),
+        requests.withColumn("lane", F.expr("pmod(xxhash64(owner), lanes)")).drop("lanes"),
+        vectors.withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))")).drop("lanes"),
     )
 
 

@@ -41,7 +41,9 @@ def entry_score(length: int) -> Column:
     return F.coalesce(F.get("scores", length - 1), F.lit(float("-inf")))
 
 
-def best_entries(rows: np.ndarray, nodes: np.ndarray, scores: np.ndarray, length: int) -> np.ndarray:
+def best_entries(
+    rows: np.ndarray, nodes: np.ndarray, scores: np.ndarray, length: int
+) -> np.ndarray:
     """The indexes of each row's best ``length`` distinct nodes, by row, best and smallest first.
 
     Of entries that repeat a node, the first is taken.
@@ -53,7 +55,9 @@ def best_entries(rows: np.ndarray, nodes: np.ndarray, scores: np.ndarray, length
     return ordered[rank_in_run(rows[ordered]) < length]
 
 
-def as_offers(owners: np.ndarray, rows: np.ndarray, nodes: np.ndarray, scores: np.ndarray) -> pa.Table:
+def as_offers(
+    owners: np.ndarray, rows: np.ndarray, nodes: np.ndarray, scores: np.ndarray
+) -> pa.Table:
     """Entries sorted by row, as one list for each row that has any."""
     present, lengths = np.unique(rows, return_counts=True)
     lists = {"nodes": list_array(nodes, lengths), "scores": list_array(scores, lengths)}
