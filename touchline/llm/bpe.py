@@ -8,6 +8,7 @@ The automaton works on text, so bytes are written as the Latin-1 characters of t
 
 from __future__ import annotations
 
+import hashlib
 import math
 from array import array
 from base64 import b64decode
@@ -142,14 +143,36 @@ class BytePairCodec:
         tokens_by_id = self._tokens
 
         def decode_ids(lists: pa.ListArray) -> pa.Array:
-            tokens, ids = tokens_by_id(), lists.flatten().fill_null(-1).to_numpy()
-            known = pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))
-            lengths = lists.value_lengths().fill_null(0).to_numpy()
-            joined = pc.binary_join(list_array(tokens.take(known), lengths), b"")
-            return pc.if_else(lists.is_valid(), joined, None)
+            return _decoded(lists, tokens_by_id())
 
         return batch_udf(decode_ids, "binary")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """Encode and decode: a struct of ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
+
+        Ids are digested as little-endian 32-bit integers. Spark runs the nested calls in one
+        worker, so the ids never leave it.
+        """
+        tokens_by_id = self._tokens
+
+        def digests(lists: pa.ListArray) -> list[tuple]:
+            encoded = (ids.values.to_numpy().astype("<u4") for ids in lists)
+            return [
+                (len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest())
+                for ids, decoded in zip(encoded, _decoded(lists, tokens_by_id()).to_pylist())
+            ]
+
+        fields = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+        return batch_udf(digests, fields)(self.encode(text))
+
+
+def _decoded(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    known = pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    joined = pc.binary_join(list_array(tokens.take(known), lengths), b"")
+    return pc.if_else(lists.is_valid(), joined, None)
+
 
 def _known_pieces(ranks: Mapping[bytes, int]) -> KnownPieces:
     encode = BacktrackingEncoder(ranks).encode

@@ -20,7 +20,7 @@ from touchline.llm.neighbours.embeddings import nearest_rows
 from touchline.llm.packing import pack
 from touchline.llm.pseudonyms import pseudonymised
 from touchline.llm.quality import KEEP_THRESHOLD, QualityModel
-from touchline.llm.tokens import PackedTokenizer, ids_sha256, packed_crc32, packed_id
+from touchline.llm.tokens import PackedTokenizer, packed_crc32, packed_id
 from touchline.llm.toxicity import TOXIC_THRESHOLD, ToxicityModel
 
 KEY_SETTING = "spark.touchline.pseudonym.secret"
@@ -102,14 +102,9 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each text's byte-level token ids, and of the bytes that they decode to."""
     codec = BytePairCodec(spark, read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))
-    ids = codec.encode("text").alias("ids")
-    encoded = Corpus(spark, data_dir).documents().select("doc_id", ids)
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    digests = codec.round_trip("text").alias("digests")
+    docs = Corpus(spark, data_dir).documents()
+    return docs.select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ which trainers map them into memory. Spark moves those several times faster than
 
 from __future__ import annotations
 
-import hashlib
 import os
 import zlib
 from collections.abc import Sequence
@@ -89,16 +88,6 @@ def packed_id(token_id: int, id_bytes: int) -> Column:
     return F.lit(token_id.to_bytes(id_bytes, "little"))
 
 
-def ids_sha256(ids: Column | str) -> Column:
-    """SHA-256, in hexadecimal, of an array of ids written as little-endian 32-bit integers."""
-
-    def digests(lists: pa.ListArray) -> list[str]:
-        values, bounds = lists.values.to_numpy().view("<u4"), lists.offsets.to_pylist()
-        return [hashlib.sha256(values[a:b]).hexdigest() for a, b in zip(bounds, bounds[1:])]
-
-    return batch_udf(digests, "string")(ids)
-
-
 def packed_crc32(ids: Column | str, id_bytes: int) -> Column:
     """The unsigned CRC-32 of packed ids, as if each had four bytes."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Hashable, Sequence
 from typing import TypeVar
 
@@ -28,6 +29,8 @@ def per_worker(
     def built() -> Built:
         held = shared.value
         if "built" not in held:
+            # What an earlier job built may hold itself alive, until a collection that seldom comes.
+            gc.collect()
             held["built"] = build(held["source"])
         return held["built"]
 
