@@ -63,6 +63,15 @@ def test_texts_are_encoded_piece_by_piece_and_decode_to_their_bytes(spark, ranks
     assert values(broken, codec.decode("ids")) == [None, None, None, None, b"a"]
 
 
+def test_every_code_point_is_split_off_as_tiktoken_does_it(spark, ranks):
+    # A contraction is a piece of its own after a letter or digit, but not after any other sign.
+    signs = [f"{chr(point)}'s" for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(signs[first : first + 2048]) for first in range(0, len(signs), 2048)]
+    found = values(documents(spark, texts), BytePairCodec(spark, ranks).encode("text"))
+    expected = map(merging(ranks), texts)
+    assert [number for number, ids in enumerate(expected) if ids != found[number]] == []
+
+
 def test_a_vocabulary_must_cover_every_byte(spark):
     with pytest.raises(ValueError, match="256 bytes"):
         BytePairCodec(spark, {b"a": 0})

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import hashlib
 import math
+import sys
 from array import array
 from base64 import b64decode
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import cache
 
 import ahocorasick
 import numpy as np
@@ -20,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
+from tokenizers import Regex, normalizers
 
 from touchline.llm.arrays import batch_udf, list_array, or_empty
 from touchline.llm.workers import KnownPieces, Memo, per_worker
@@ -28,6 +31,8 @@ from touchline.llm.workers import KnownPieces, Memo, per_worker
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _PORTION_BYTES = 8 << 20
+# For private use, and so neither letter, digit nor white space in any version of Unicode.
+_STAND_IN = "\ue000"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -109,8 +114,8 @@ class BacktrackingEncoder:
 class BytePairCodec:
     """Column expressions that encode and decode with one vocabulary, without special tokens.
 
-    They handle each row alone and read no other column. What the pattern takes for a letter or a
-    digit follows the Unicode version of the ``regex`` package.
+    They handle each row alone and read no other column. Letters and digits that are newer than
+    the Unicode tables of ``tokenizers`` count as unassigned, as they do there and in ``tiktoken``.
     """
 
     def __init__(
@@ -127,11 +132,10 @@ class BytePairCodec:
 
         A null or empty text has no ids.
         """
-        pattern, known = self._pattern, self._known
+        pattern, known, recent = self._pattern, self._known, _recent_characters()
 
         def encode_texts(texts: pa.Array) -> list[np.ndarray]:
-            split = regex.compile(pattern).findall
-            pieces = [pa.array(split(text.as_py()), pa.string()) for text in texts]
+            pieces = [pa.array(of_text, pa.string()) for of_text in _split(texts, pattern, recent)]
             distinct = pa.concat_arrays(pieces).dictionary_encode()
             packed = known().encode(distinct, [len(of_text) for of_text in pieces])
             return [np.frombuffer(ids, np.intc) for ids in packed.to_pylist()]
@@ -166,6 +170,27 @@ class BytePairCodec:
         return batch_udf(digests, fields)(self.encode(text))
 
 
+@cache
+def _recent_characters() -> str:
+    """The letters and digits that ``regex`` knows already, and ``tokenizers`` does not yet."""
+    alphanumeric = r"[\p{L}\p{N}]+"
+    known = regex.findall(alphanumeric, "".join(map(chr, range(sys.maxunicode + 1))))
+    return normalizers.Replace(Regex(alphanumeric), "").normalize_str("".join(known))
+
+
+def _split(texts: pa.Array, pattern: str, unassigned: str) -> Iterator[list[str]]:
+    """Each text's matches of ``pattern``, to which the ``unassigned`` characters are mere signs."""
+    compiled, stand_ins = regex.compile(pattern), dict.fromkeys(map(ord, unassigned), _STAND_IN)
+    affected = pc.match_substring_regex(texts, f"[{_STAND_IN}{unassigned}]")
+    for value, is_affected in zip(texts, affected.to_pylist()):
+        text = value.as_py()
+        if is_affected:
+            matches = compiled.finditer(text.translate(stand_ins))
+            yield [text[match.start() : match.end()] for match in matches]
+        else:
+            yield compiled.findall(text)
+
+
 def _decoded(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
     ids = lists.flatten().fill_null(-1).to_numpy()
     known = pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))
