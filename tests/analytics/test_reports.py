@@ -31,7 +31,13 @@ def test_agrees_with_sql(query, data_dir, result):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
-    "query", [queries.team_streaks, queries.pre_match_form, queries.value_for_money]
+    "query",
+    [
+        queries.team_streaks,
+        queries.pre_match_form,
+        queries.value_for_money,
+        queries.standings_by_week,
+    ],
 )
 def test_a_group_cut_into_slices_gives_the_same_result(spark, odd_dir, query):
     assert_agrees_with_sql(query(spark, odd_dir), odd_dir, query.__name__)

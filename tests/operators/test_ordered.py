@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import frame, rows
 from touchline.operators import ordered
 from touchline.operators.keys import assign_keys, fill_keys, sorted_slices
-from touchline.operators.ordered import by_group_size, number_runs, with_preceding
+from touchline.operators.ordered import by_group_size, collapse_runs, number_runs, with_preceding
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -81,6 +81,32 @@ def test_with_preceding_looks_across_blocks_but_not_across_groups(spark):
     ]
 
 
+def test_rows_of_one_instant_do_not_see_each_other_in_small_or_large_groups(spark):
+    given_rows = spark.range(39).selectExpr("id", "id DIV 3 AS time", "id >= 9 AS is_large")
+    result = with_preceding(given_rows, ["is_large"], ["time", "id"], 2, {"before": "sum(id)"})
+    assert rows(result.select("id", "before")) == [
+        (n, None if first in (0, 9) else (first - 1) + (first - 2))
+        for first in range(0, 39, 3)
+        for n in range(first, first + 3)
+    ]
+
+
+def test_collapsed_runs_end_where_the_next_begins_in_small_and_large_groups(spark):
+    states = {"large": [None] * 8 + [1] * 20 + [None], "small": [1, 1, None, 1]}
+    records = [(key, *event) for key, its in states.items() for event in enumerate(its)]
+    given_rows = frame(spark, "key string, time int, state int", records)
+    totals = {"since": "min(time)", "length": "count(*)"}
+    runs = collapse_runs(given_rows, ["key"], ["time"], ["state"], totals, {"until": "since"})
+    assert rows(runs) == [
+        ("large", 1, None, 0, 8, 8),
+        ("large", 2, 1, 8, 20, 28),
+        ("large", 3, None, 28, 1, None),
+        ("small", 1, 1, 0, 2, 2),
+        ("small", 2, None, 2, 1, 3),
+        ("small", 3, 1, 3, 1, None),
+    ]
+
+
 @pytest.mark.parametrize(("max_keys", "small_group_goes"), [(2, "whole"), (1, "in pieces")])
 def test_only_oversized_groups_are_cut(spark, monkeypatch, max_keys, small_group_goes):
     monkeypatch.setattr(ordered, "_MAX_BROADCAST_KEYS", max_keys)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import next_season
 from touchline.gold.standings import team_results
-from touchline.operators.joins import join_roles, unbounded
+from touchline.operators.joins import skew_join
 from touchline.operators.latest import top_per_key
 from touchline.operators.ordered import number_runs, with_preceding
 from touchline.scratch import checkpoint
@@ -52,28 +52,18 @@ def team_streaks(matches: DataFrame) -> DataFrame:
 
 
 def _form_at_kick_off(matches: DataFrame) -> DataFrame:
-    """For each team and kick-off time, the sums over its last matches strictly before it."""
+    """Each side of each match, with the sums over its team's last matches strictly before it."""
     results = team_results(matches).selectExpr(
-        *_TEAM, *_PLAYED_ORDER, "points AS earned", "goals_for - goals_against AS margin"
-    )
-    totals = {
-        "matches": "count(*)",
-        "points": "sum(earned)",
-        "goal_difference": "sum(margin)",
-        "previous_date": "max(match_date)",
-    }
-    # Of several matches at one instant only the first looks back at strictly earlier ones.
-    return (
-        with_preceding(results, _TEAM, _PLAYED_ORDER, FORM_MATCHES, totals)
-        .where("NOT previous_date <=> match_date")
-        .selectExpr(
-            *_TEAM,
-            "match_date",
-            "int(matches) AS matches",
-            "int(coalesce(points, 0)) AS points",
-            "coalesce(goal_difference, 0) AS goal_difference",
-        )
+        *_TEAM,
+        *_PLAYED_ORDER,
+        "season_id",
+        "result",
+        "side",
+        "points AS earned",
+        "goals_for - goals_against AS margin",
     )
+    totals = {"matches": "count(*)", "points": "sum(earned)", "goal_difference": "sum(margin)"}
+    return with_preceding(results, _TEAM, _PLAYED_ORDER, FORM_MATCHES, totals)
 
 
 def previous_values(market_values: DataFrame) -> DataFrame:
@@ -87,13 +77,22 @@ def previous_values(market_values: DataFrame) -> DataFrame:
 
 def pre_match_form(matches: DataFrame, market_values: DataFrame) -> DataFrame:
     """Every match with what was known before it: both teams' form and last season's value."""
-    sides = ["home", "away"]
-    form = unbounded(checkpoint(_form_at_kick_off(matches)))
-    rows = join_roles(matches, form, "team", sides, ["competition", "match_date"])
-    rows = join_roles(rows, previous_values(market_values), "team", sides, ["season_id"])
-    return rows.selectExpr(
-        "match_id",
-        *(f"{side}_{name}" for side in sides for name in ("matches", "points", "goal_difference")),
-        *(f"{side}_previous_value" for side in sides),
-        "result",
+    sides = ("home", "away")
+    form = {
+        "matches": "int(matches)",
+        "points": "int(coalesce(points, 0))",
+        "goal_difference": "coalesce(goal_difference, 0)",
+    }
+
+    def of_side(side: str, name: str, value: str) -> Column:
+        return F.expr(f"max({value}) FILTER (WHERE side = '{side}') AS {side}_{name}")
+
+    return (
+        skew_join(_form_at_kick_off(matches), previous_values(market_values), ["season_id", "team"])
+        .groupBy("match_id", "result")
+        .agg(
+            *(of_side(side, name, value) for side in sides for name, value in form.items()),
+            *(of_side(side, "previous_value", "previous_value") for side in sides),
+        )
+        .selectExpr("* EXCEPT (result)", "result")
     )

@@ -14,20 +14,33 @@ from touchline.gold.standings import (
     tally,
     team_results,
     with_positions,
+    with_small_table_positions,
     with_totals,
 )
 from touchline.operators.frames import union_all
 from touchline.operators.joins import skew_join
-from touchline.operators.ordered import number_runs
+from touchline.operators.ordered import by_window_size, number_runs
 from touchline.scratch import checkpoint
 
 
 def standings_by_week(matches: DataFrame) -> DataFrame:
     """The table after every week in which its competition played, resting teams included."""
-    figures = ("matches_played", "goal_difference", "total_points")
     results = team_results(matches.withColumn("week", utc_week_start("match_date")))
     weekly = checkpoint(with_totals(tally(results, [*TEAM_SEASON, "week"])))
-    # From here on a team has one row per week, so the calendar bounds both list and window.
+    table = [*LEAGUE_SEASON, "week_start"]
+    # No week's table is longer than its season's tallies, so those are measured in its place.
+    return by_window_size(
+        weekly,
+        LEAGUE_SEASON,
+        lambda small: with_small_table_positions(_totals_by_week(small), table),
+        lambda large: with_positions(_totals_by_week(large), table),
+    )
+
+
+def _totals_by_week(weekly: DataFrame) -> DataFrame:
+    """Each team's running totals in every week of its competition, from its own first one on."""
+    figures = ("matches_played", "goal_difference", "total_points")
+    # A team has one row per week, so the calendar bounds both list and window.
     calendars = weekly.groupBy(*LEAGUE_SEASON).agg(F.expr("collect_set(week) AS weeks"))
     so_far = f"OVER (PARTITION BY {', '.join(TEAM_SEASON)} ORDER BY week)"
     running = weekly.selectExpr(
@@ -40,10 +53,9 @@ def standings_by_week(matches: DataFrame) -> DataFrame:
         IF(next_week = week + 7, array(week),
            filter(weeks, w -> w >= week AND (next_week IS NULL OR w < next_week)))
     """
-    every_week = skew_join(running, calendars, LEAGUE_SEASON).selectExpr(
+    return skew_join(running, calendars, LEAGUE_SEASON).selectExpr(
         *LEAGUE_SEASON, f"explode({until_next}) AS week_start", "team", *figures
     )
-    return with_positions(every_week, [*LEAGUE_SEASON, "week_start"])
 
 
 def standings_restated(known: DataFrame, restated: DataFrame, cut_off: datetime) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.football import DRAW_POINTS, WIN_POINTS, points, team_outcome
@@ -23,6 +23,8 @@ TALLIES = {
     "goals_against": "goals_against",
 }
 
+_SCORE = ("total_points", "goal_difference")
+
 _BOTH_SIDES = """
     stack(2, 'home', home_team, away_team, home_goals, away_goals,
              'away', away_team, home_team, away_goals, home_goals)
@@ -62,12 +64,17 @@ def with_positions(totals: DataFrame, table_keys: Sequence[str] = LEAGUE_SEASON)
 
     The table of the friendlies holds every team there is, so a plain window will not do.
     """
-    score = ["total_points", "goal_difference"]
-    best_first = [*map(F.desc, score)]
-    ranked = number_runs(checkpoint(totals), table_keys, best_first, {"league_position": score})
+    best_first = [*map(F.desc, _SCORE)]
+    ranked = number_runs(checkpoint(totals), table_keys, best_first, {"league_position": _SCORE})
     return ranked.withColumn("league_position", F.expr("int(league_position)"))
 
 
+def with_small_table_positions(totals: DataFrame, table_keys: Sequence[str]) -> DataFrame:
+    """``with_positions`` for tables known to fit a plain window, which need not be stored first."""
+    best_first = Window.partitionBy(*table_keys).orderBy(*map(F.desc, _SCORE))
+    return totals.withColumn("league_position", F.dense_rank().over(best_first))
+
+
 def season_totals(matches: DataFrame) -> DataFrame:
     """Each team's record per competition and season, unranked."""
     return with_totals(tally(team_results(matches), TEAM_SEASON))

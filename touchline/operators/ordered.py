@@ -14,6 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.joins import skew_join, unbounded
 from touchline.operators.keys import assign_keys, sorted_slices
 from touchline.scratch import checkpoint
 
@@ -45,6 +46,13 @@ def by_group_size(
     return whole(small).unionByName(in_pieces(large))
 
 
+def by_window_size(
+    frame: DataFrame, keys: Sequence[str], whole: Step, in_pieces: Step
+) -> DataFrame:
+    """``by_group_size``, where ``whole`` gets the groups that a plain window may take."""
+    return by_group_size(frame, keys, _WINDOW_ROWS, whole, in_pieces)
+
+
 def number_runs(
     frame: DataFrame,
     keys: Sequence[str],
@@ -76,8 +84,40 @@ def number_runs(
     def whole(rows: DataFrame) -> DataFrame:
         return _count_changes(rows, keys, order, structs)
 
-    numbered = by_group_size(frame, keys, _WINDOW_ROWS, whole, in_slices)
-    return numbered.selectExpr(*frame.columns, *states)
+    return by_window_size(frame, keys, whole, in_slices).selectExpr(*frame.columns, *states)
+
+
+def collapse_runs(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    state: Sequence[str],
+    totals: Mapping[str, str],
+    from_next: Mapping[str, str],
+) -> DataFrame:
+    """One row for each stretch that ``number_runs`` finds, with ``run_no`` and the ``state``.
+
+    ``totals`` are SQL aggregates over its rows. ``from_next`` maps further columns to the total
+    that each takes from the group's next stretch; they are null in the last one.
+    """
+
+    def collapsed(numbered: DataFrame) -> DataFrame:
+        aggregates = (F.expr(sql).alias(name) for name, sql in totals.items())
+        return numbered.groupBy(*keys, "run_no", *state).agg(*aggregates)
+
+    def whole(rows: DataFrame) -> DataFrame:
+        numbered = _count_changes(rows, keys, order, {"run_no": f"struct({', '.join(state)})"})
+        in_turn = Window.partitionBy(*keys).orderBy("run_no")
+        taken = {name: F.lead(total).over(in_turn) for name, total in from_next.items()}
+        return collapsed(numbered).withColumns(taken)
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        runs = checkpoint(collapsed(number_runs(rows, keys, order, {"run_no": state})))
+        taken = (f"{total} AS {name}" for name, total in from_next.items())
+        following = runs.selectExpr(*keys, "run_no - 1 AS run_no", *taken)
+        return runs.join(unbounded(following), [*keys, "run_no"], "left")
+
+    return by_window_size(frame, keys, whole, in_slices)
 
 
 def _count_changes(
@@ -116,21 +156,33 @@ def with_preceding(
     count: int,
     totals: Mapping[str, str],
 ) -> DataFrame:
-    """Add ``totals``: SQL aggregates over the ``count`` rows before each row in its group."""
+    """Add ``totals``: SQL aggregates over the ``count`` rows before each row in its group.
+
+    The order begins with an instant, which like the keys is never null. Rows of one instant do not
+    see each other: all get the totals of the first of them.
+    """
+    instant, *tie_breakers = order
 
-    def aggregate(rows: DataFrame, groups: Sequence[str] = keys) -> DataFrame:
+    def aggregate(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
         window = (
             f"PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)} "
             f"ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING"
         )
         return rows.selectExpr("*", *(f"{sql} OVER ({window}) AS {n}" for n, sql in totals.items()))
 
+    def whole(rows: DataFrame) -> DataFrame:
+        # The first window leaves the rows as this one needs them, so it costs no shuffle or sort.
+        at_once = Window.partitionBy(*keys, instant).orderBy(*tie_breakers)
+        return aggregate(rows, keys).withColumns({n: F.first(n).over(at_once) for n in totals})
+
     def in_blocks(rows: DataFrame) -> DataFrame:
         # The last rows of each block are lent to the next one, and dropped there afterwards.
         own = f"_position DIV {_BLOCK_ROWS}"
         blocks = f"explode(sequence({own}, (_position + {count}) DIV {_BLOCK_ROWS})) AS _block"
         lent = assign_keys(rows, "_position", [*keys, *order]).selectExpr("*", blocks)
-        totalled = aggregate(lent, [*keys, "_block"])
-        return totalled.where(f"_block = {own}").drop("_position", "_block")
+        totalled = aggregate(lent, [*keys, "_block"]).where(f"_block = {own}")
+        of_first = (F.min_by(name, "_position").alias(name) for name in totals)
+        firsts = totalled.groupBy(*keys, instant).agg(*of_first)
+        return skew_join(rows, unbounded(firsts), [*keys, instant])
 
-    return by_group_size(frame, keys, _WINDOW_ROWS, aggregate, in_blocks)
+    return by_window_size(frame, keys, whole, in_blocks)

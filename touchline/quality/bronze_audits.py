@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import skew_join, unbounded
-from touchline.operators.ordered import number_runs
-from touchline.scratch import checkpoint
+from touchline.operators.joins import skew_join
+from touchline.operators.ordered import collapse_runs
+from touchline.scratch import checkpoint, stage
 from touchline.silver.matches import MATCH_RULES, with_result_and_slug
 from touchline.silver.records import INGEST_ORDER, RecordRules
 
@@ -126,25 +126,20 @@ def winner_mismatches(documents: DataFrame) -> DataFrame:
 def match_revisions(documents: DataFrame) -> DataFrame:
     """Every version that a match's date, teams and score went through, with its validity."""
     state = ["match_date", "home_team", "away_team", "home_goals", "away_goals"]
-    version = ["match_id", "version_no"]
     deliveries = documents.where(MATCH_RULES.has_key).selectExpr(
         "match_id", *INGEST_ORDER, "run_id", *state
     )
-    versions = checkpoint(
-        number_runs(checkpoint(deliveries), ["match_id"], INGEST_ORDER, {"version_no": state})
-        .groupBy(*version, *state)
-        .agg(
-            F.expr(f"min_by(run_id, {_INGESTED}) AS run_id"),
-            F.expr("min(ingested_at) AS valid_from"),
-            F.expr("count(*) AS deliveries"),
-        )
-    )
-    ends = versions.where("version_no > 1").selectExpr(
-        "match_id", "version_no - 1 AS version_no", "valid_from AS valid_to"
+    totals = {
+        "run_id": f"min_by(run_id, {_INGESTED})",
+        "valid_from": "min(ingested_at)",
+        "deliveries": "count(*)",
+    }
+    versions = collapse_runs(
+        stage(deliveries), ["match_id"], INGEST_ORDER, state, totals, {"valid_to": "valid_from"}
     )
-    return versions.join(unbounded(ends), version, "left").selectExpr(
+    return versions.selectExpr(
         "match_id",
-        "int(version_no) AS version_no",
+        "int(run_no) AS version_no",
         *state,
         "run_id",
         "valid_from",
