@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from touchline import tables as t
 from touchline.gold.standings import TEAM_SEASON
 from touchline.operators.frames import union_all
+from touchline.operators.key_set import KeySet
 from touchline.store.table import Table, TableReader
 
 # What a row is about, in terms that outlast a refresh.
@@ -19,6 +22,7 @@ _NATURAL_KEYS = {
     t.FCT_TEAM_SEASON: TEAM_SEASON,
 }
 _KEY_PARTS = ("key_1", "key_2", "key_3")
+_STATES = ("old", "new")
 
 
 def gold_changes(before: TableReader, after: TableReader) -> DataFrame:
@@ -30,12 +34,27 @@ def _is_surrogate(column: str) -> bool:
     return column == "team_id" or (column.endswith("_key") and column != "date_key")
 
 
+def _differing_keys(
+    versions: Sequence[DataFrame], key: Sequence[str], compared: Sequence[str]
+) -> KeySet:
+    """Compare two versions of a table by 64-bit digests, which spares their values a shuffle."""
+    # The hash skips nulls, so it is told where they are.
+    digest = f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in compared)})"
+    old, new = (
+        rows.selectExpr(*key, f"{digest} AS {state}") for rows, state in zip(versions, _STATES)
+    )
+    return KeySet(old.join(new, list(key), "full").where("NOT old <=> new").select(*key))
+
+
 def _changes(table: Table, before: TableReader, after: TableReader) -> DataFrame:
     key = _NATURAL_KEYS[table]
     compared = sorted(name for name in table.columns if name not in key and not _is_surrogate(name))
+    versions = before.read(table), after.read(table)
+    if table is t.FCT_MATCH:
+        versions = map(_differing_keys(versions, key, compared).narrow, versions)
     old, new = (
-        gold.read(table).selectExpr(*key, f"struct({', '.join(compared)}) AS {state}")
-        for gold, state in ((before, "old"), (after, "new"))
+        rows.selectExpr(*key, f"struct({', '.join(compared)}) AS {state}")
+        for rows, state in zip(versions, _STATES)
     )
     parts = [*(f"string({name})" for name in key), "''", "''"]
     differing = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in compared)

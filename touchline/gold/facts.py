@@ -11,11 +11,13 @@ from touchline.functions.dates import start_year, utc_date
 from touchline.functions.football import points
 from touchline.functions.names import canonical_name
 from touchline.gold.standings import TEAM_SEASON, league_tables
+from touchline.operators.bundles import assign_keys_in_bundles, look_up_roles
 from touchline.operators.intervals import join_valid_period
-from touchline.operators.joins import join_roles, skew_join
+from touchline.operators.joins import skew_join
 from touchline.operators.keys import assign_keys
+from touchline.scratch import stage
 from touchline.silver.market_values import SQUAD_FIGURES
-from touchline.silver.matches import FIXTURE_COLUMNS, SCORE_COLUMNS
+from touchline.silver.matches import FIXTURE_COLUMNS, SCORE_COLUMNS, league_bundles
 from touchline.silver.stadiums import TENANCY
 
 
@@ -53,13 +55,17 @@ def match_facts(
     grounds = dim_stadium.withColumn("team", canonical_name("team_name")).selectExpr(
         "team", "stadium_key", "stadium_name", "opened_date", "closed_date"
     )
-    # A host's key and ground are found once per season, so that one join brings both.
-    host, team_keys = ["home_team", "season_id"], _team_keys(dim_team)
-    hosts = with_home_ground(matches.select(*host).distinct(), grounds)
-    hosts = join_roles(hosts.drop("opened_date", "closed_date"), team_keys, "team", ["home"])
-    facts = skew_join(matches.selectExpr("match_id", *FIXTURE_COLUMNS, *SCORE_COLUMNS), hosts, host)
-    facts = join_roles(facts, team_keys, "team", ["away"])
-    facts = assign_keys(facts, "match_key", ["match_date", "match_id"])
+    # Keys and grounds are worked out on narrow rows, so that the matches are shuffled only once.
+    bundles = league_bundles(matches.selectExpr("match_id", *FIXTURE_COLUMNS, *SCORE_COLUMNS))
+    sides = "stack(2, home_team, away_team) AS home_team"
+    entrants = stage(bundles.rows.selectExpr("_bundle", "season_id", sides).distinct())
+    members = with_home_ground(entrants, grounds).withColumnRenamed("home_team", "team")
+    members = skew_join(members, _team_keys(dim_team), ["team"])
+    facts = assign_keys_in_bundles(bundles.rows, "match_key", ["match_date", "match_id"])
+    roles = {"home": ["team_key", "stadium_key", "stadium_name"], "away": ["team_key"]}
+    facts = look_up_roles(facts, members, "team", roles).withColumnsRenamed(
+        {"home_stadium_key": "stadium_key", "home_stadium_name": "stadium_name"}
+    )
     return _with_season_key(facts, dim_season).withColumns(
         {
             "date_key": utc_date("match_date"),

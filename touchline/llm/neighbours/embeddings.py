@@ -69,7 +69,7 @@ def nearest_rows(
 
         graph = build_graph(nodes)
         for beam in _BEAMS:
-            beams = search(graph, queries, max(beam, count + 1))
+            beams = search(graph, queries, max(beam, count + 1), count + 1)
             found = stage(_ranked(beams, nodes, asking, count))
             recall = measure_recall(embeddings, found, count)
             logger.info("A beam of %d nodes has a recall of %.3f", beam, recall)

@@ -1,115 +1,111 @@
 """Greedy search of a neighbour graph, for all queries at once.
 
-A query keeps a beam of the best nodes that it has seen. In each hop it follows the links of those
-that have just entered, and it stops when a hop brings nothing better. Queries travel to the
-blocks that hold their candidates; neither they nor the graph are broadcast.
+In every block, a query keeps a beam of the best nodes that it has seen. It follows their links,
+best first, until none in the beam is left to follow. Queries travel to the blocks in lanes of
+bounded size, one task for each block and lane; neither they nor the graph are broadcast.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import unnest
+from touchline.llm.arrays import rank_in_run, run_starts, unnest
 from touchline.llm.neighbours.descent import NeighbourGraph
-from touchline.llm.neighbours.shortlists import (
-    OFFERS,
-    as_offers,
-    best_entries,
-    by_block,
-    empty_lists,
-    entry_score,
-    matrix,
-    merge,
-)
-from touchline.operators.frames import shuffle_partitions
-from touchline.operators.joins import skew_join
-from touchline.scratch import Relay
+from touchline.llm.neighbours.shortlists import matrix
+from touchline.operators.latest import top_per_key
 
 # Every node also links to a few random ones, which lead out of clusters that nothing else leaves.
 _FAR_LINKS = 2
 _REQUESTS_PER_LANE = 20_000
-_PAIRS_AT_ONCE = 2048
-# Beams are merged in groups. Each of their nodes can bring about 64 offers.
-_BEAM_NODES_PER_GROUP, _MIN_GROUP_QUERIES = 30_000, 12
+_FOLLOWED_AT_ONCE = 32
 
 
-def search(graph: NeighbourGraph, queries: DataFrame, beam: int) -> DataFrame:
+def search(
+    graph: NeighbourGraph, queries: DataFrame, beam: int, count: int | None = None
+) -> DataFrame:
     """Search for each row of a stored table of ``owner`` (an integer), ``vector`` and ``start``.
 
-    The search begins at the node ``start``, or at a random one where that is null. Returns each
-    ``owner`` with its best ``beam`` ``nodes`` and their inner products as ``scores``, best first.
+    The search begins at random nodes, and at the node ``start`` unless that is null. Returns each
+    ``owner`` with its best ``count`` ``nodes``, by default a whole ``beam`` of them, and their
+    inner products as ``scores``, best first.
     """
-    size = max(graph.size, 1)
-    start = F.expr(f"array(coalesce(start, pmod(xxhash64(owner), {size}))) AS fresh")
-    beams, hops, requests_kept = queries.select("owner", *empty_lists(), start), Relay(), Relay()
-    active = queries.count() if graph.size else 0
-    tasks = shuffle_partitions(queries.sparkSession)
-    groups = max(
-        active * beam // _BEAM_NODES_PER_GROUP, min(active // _MIN_GROUP_QUERIES, tasks), 1
-    )
-    while active:
-        requests = _requests(graph, queries, beams, beam)
-        vectors = graph.vectors.selectExpr(
-            "*", f"node DIV {graph.block_size} AS block", "0L AS lane"
-        )
-        if active > _REQUESTS_PER_LANE:
-            requests, vectors = _in_lanes(requests_kept.stage(requests), vectors)
-        beams = hops.stage(merge(beams, _scored(requests, vectors, beam), beam, groups))
-        active = beams.where("size(fresh) > 0").count()
-    return beams.drop("fresh")
-
-
-def _requests(graph: NeighbourGraph, queries: DataFrame, beams: DataFrame, beam: int) -> DataFrame:
-    """A row for each query and block, with the nodes ``wanted`` from there."""
-    far = f"transform(sequence(1, {_FAR_LINKS}), draw -> pmod(xxhash64(node, draw), {graph.size}))"
-    reached = (
-        skew_join(beams.selectExpr("owner", "explode(fresh) AS node"), graph.links, ["node"])
-        .selectExpr("owner", f"concat(array(node), coalesce(links, array()), {far}) AS links")
-        .repartition("owner")
-        .groupBy("owner")
-        .agg(F.expr("flatten(collect_list(links)) AS reached"))
+    count, block_size = count or beam, graph.block_size
+    blocks = max(ceil(graph.size / block_size), 1)
+    lanes = max(ceil(queries.count() / _REQUESTS_PER_LANE), 1)
+
+    def search_tile(tile: pa.Table) -> pa.Table:
+        block, asked = (tile.filter(tile[name].is_valid()) for name in ("node", "owner"))
+        return _search_block(block.sort_by("node"), asked, beam, count)
+
+    def in_tiles(rows: DataFrame, first: str, step: int, copies: int) -> DataFrame:
+        tiles = f"transform(sequence(0, {copies - 1}), copy -> int({first} + copy * {step}))"
+        return rows.withColumn("tile", F.explode(F.expr(tiles)))
+
+    stored = graph.vectors.join(graph.links, "node")
+    stored = in_tiles(stored, f"node DIV {block_size}", blocks, lanes)
+    requests = queries.selectExpr("bigint(owner) AS owner", "vector AS sought", "start")
+    requests = in_tiles(requests, f"pmod(xxhash64(owner), {lanes}) * {blocks}", 1, blocks)
+    found = (
+        stored.unionByName(requests, allowMissingColumns=True)
+        .repartitionById(blocks * lanes, "tile")
+        .groupBy("tile")
+        .applyInArrow(search_tile, "owner long, node long, score double")
     )
     return (
-        reached.join(beams.where("size(fresh) > 0"), "owner")
-        .join(queries, "owner")
-        .withColumn("unseen", F.expr("sort_array(array_except(reached, nodes))"))
-        .select(
-            "owner",
-            "vector",
-            entry_score(beam).alias("bar"),
-            F.explode(by_block("unseen", graph.block_size)).alias("wanted"),
-        )
-        .selectExpr("*", f"wanted[0] DIV {graph.block_size} AS block", "0L AS lane")
+        top_per_key(found, ["owner"], ["score DESC", "node"], count, "place")
+        .groupBy("owner")
+        .agg(F.expr("sort_array(collect_list(struct(place, node, score))) AS best"))
+        .selectExpr("owner", "best.node AS nodes", "best.score AS scores")
     )
 
 
-def _in_lanes(requests: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Share the requests for a sought-after block among copies of it, and skip unwanted blocks."""
-    lanes = requests.groupBy("block").agg(F.expr(f"ceil(count(*) / {_REQUESTS_PER_LANE}) AS lanes"))
-    requests, vectors = (skew_join(side, lanes, ["block"], "inner") for side in (requests, vectors))
-    return (
-        requests.withColumn("lane", F.expr("pmod(xxhash64(owner), lanes)")).drop("lanes"),
-        vectors.withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))")).drop("lanes"),
-    )
+def _search_block(block: pa.Table, asked: pa.Table, beam: int, count: int) -> pa.Table:
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if len(block) and len(asked):
+        first, points = block["node"][0].as_py(), matrix(block["vector"])
+        draw = np.random.default_rng(0)
+        far = draw.integers(len(block), size=(len(block), _FAR_LINKS), dtype=np.int32)
+        links = np.hstack([_link_matrix(block["links"], first), far])
+        entrances = draw.permutation(len(block))[:beam]
+        sought = matrix(asked["sought"]).astype(np.float64)
+        starts = asked["start"].fill_null(-1).to_numpy() - first
+        for owner, query, start in zip(asked["owner"].to_numpy(), sought, starts):
+            reached = np.append(entrances, start) if 0 <= start < len(block) else entrances
+            nodes, scores = (best[:count] for best in _walk(points, links, query, reached, beam))
+            found.append((np.full(len(nodes), owner), nodes + first, scores))
+    return pa.table([*map(np.concatenate, zip(*found))], names=["owner", "node", "score"])
+
+
+def _link_matrix(links: pa.ChunkedArray, first: int) -> np.ndarray:
+    """Each node's links as places in its block, filled up with its own place."""
+    rows, targets = unnest(links)
+    columns = rank_in_run(rows)
+    filled = np.tile(np.arange(len(links), dtype=np.int32)[:, None], columns.max(initial=0) + 1)
+    filled[rows, columns] = targets - first
+    return filled
 
 
-def _scored(requests: DataFrame, vectors: DataFrame, beam: int) -> DataFrame:
-    def score_block(asked: pa.Table, block: pa.Table) -> pa.Table:
-        owners, (rows, nodes) = asked["owner"].to_numpy(), unnest(asked["wanted"])
-        scores = np.empty(len(nodes))
-        if len(nodes):
-            block = block.sort_by("node")
-            stored, sought = (matrix(side["vector"]).astype(np.float64) for side in (block, asked))
-            places = nodes - block["node"][0].as_py()
-            for first in range(0, len(nodes), _PAIRS_AT_ONCE):
-                pairs = slice(first, first + _PAIRS_AT_ONCE)
-                scores[pairs] = np.einsum("ij,ij->i", sought[rows[pairs]], stored[places[pairs]])
-        good = np.flatnonzero(scores >= asked["bar"].to_numpy()[rows])
-        kept = good[best_entries(rows[good], nodes[good], scores[good], beam)]
-        return as_offers(owners, rows[kept], nodes[kept], scores[kept])
-
-    keys = ("block", "lane")
-    return requests.groupBy(*keys).cogroup(vectors.groupBy(*keys)).applyInArrow(score_block, OFFERS)
+def _walk(
+    points: np.ndarray, links: np.ndarray, query: np.ndarray, reached: np.ndarray, beam: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes and scores of one query's last beam, best and smallest first."""
+    is_unseen, is_waiting = np.ones((2, len(points)), bool)
+    nodes, scores = np.empty(0, np.int64), np.empty(0)
+    while len(reached):
+        new = np.sort(reached.compress(is_unseen.take(reached)))
+        new = new[run_starts(new)]
+        is_unseen[new] = False
+        offers = np.einsum("ij,j->i", points.take(new, axis=0).astype(np.float64), query)
+        enters = offers >= (scores[-1] if len(scores) == beam else -np.inf)
+        nodes, scores = np.append(nodes, new[enters]), np.append(scores, offers[enters])
+        kept = np.lexsort((nodes, -scores))[:beam]
+        nodes, scores = nodes[kept], scores[kept]
+        followed = nodes[is_waiting[nodes]][:_FOLLOWED_AT_ONCE]
+        is_waiting[followed] = False
+        reached = links.take(followed, axis=0).ravel()
+    return nodes, scores

@@ -1,20 +1,12 @@
-"""Shortlists: the best ``nodes`` found so far for each ``owner``, with their ``scores``.
-
-Building the graph keeps one per node, and searching it one per query. ``fresh`` holds the nodes
-that entered a list in the latest step. Nodes are numbered from 0, and a block is a range of them.
-"""
+"""Shortlists: the best nodes found so far for each row of a matrix of vectors."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from touchline.llm.arrays import list_array, rank_in_run, unnest
 
-OFFERS = "owner long, nodes array<long>, scores array<double>"
+from touchline.llm.arrays import rank_in_run
 
 _NODE_BITS = 40
 
@@ -24,23 +16,6 @@ def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
-def by_block(nodes: str, block_size: int) -> Column:
-    """Cut a sorted array of nodes into one array per block."""
-    block = f"get({nodes}, {{}}) DIV {block_size}".format
-    cuts = F.expr(f"filter(sequence(0, size({nodes})), i -> NOT {block('i')} <=> {block('i - 1')})")
-
-    def pieces(at: Column) -> Column:
-        starts = F.filter(at, lambda cut: cut < F.size(nodes))
-        return F.transform(starts, lambda start, i: F.slice(nodes, start + 1, at[i + 1] - start))
-
-    return F.transform(F.array(cuts), pieces)[0]
-
-
-def entry_score(length: int) -> Column:
-    """The score that a node needs in order to enter a shortlist of ``length``."""
-    return F.coalesce(F.get("scores", length - 1), F.lit(float("-inf")))
-
-
 def best_entries(
     rows: np.ndarray, nodes: np.ndarray, scores: np.ndarray, length: int
 ) -> np.ndarray:
@@ -53,41 +28,3 @@ def best_entries(
     places = np.sort(rows[by_score] << _NODE_BITS | np.arange(len(by_score)))
     ordered = by_score[places & (1 << _NODE_BITS) - 1]
     return ordered[rank_in_run(rows[ordered]) < length]
-
-
-def as_offers(
-    owners: np.ndarray, rows: np.ndarray, nodes: np.ndarray, scores: np.ndarray
-) -> pa.Table:
-    """Entries sorted by row, as one list for each row that has any."""
-    present, lengths = np.unique(rows, return_counts=True)
-    lists = {"nodes": list_array(nodes, lengths), "scores": list_array(scores, lengths)}
-    return pa.table({"owner": owners[present], **lists})
-
-
-def merge(shortlists: DataFrame, offers: DataFrame, length: int, groups: int) -> DataFrame:
-    """Keep each owner's best ``length`` nodes out of its shortlist and the offers made to it."""
-
-    def keep_best(lists: pa.Table) -> pa.Table:
-        lists = lists.sort_by("is_offer")
-        owners, row_of_list = np.unique(lists["owner"].to_numpy(), return_inverse=True)
-        (source, nodes), scores = unnest(lists["nodes"]), unnest(lists["scores"])[1]
-        kept = best_entries(row_of_list[source], nodes, scores, length)
-        rows, is_fresh = row_of_list[source[kept]], lists["is_offer"].to_numpy()[source[kept]]
-        fresh_counts = np.bincount(rows[is_fresh], minlength=len(owners))[np.unique(rows)]
-        fresh = list_array(nodes[kept][is_fresh], fresh_counts)
-        return as_offers(owners, rows, nodes[kept], scores[kept]).append_column("fresh", fresh)
-
-    return (
-        shortlists.selectExpr("owner", "nodes", "scores", "false AS is_offer")
-        .unionByName(offers.withColumn("is_offer", F.lit(True)))
-        .groupBy(F.pmod(F.xxhash64("owner"), F.lit(groups)))
-        .applyInArrow(keep_best, f"{OFFERS}, fresh array<long>")
-    )
-
-
-def empty_lists() -> list[Column]:
-    """The columns of a shortlist that holds nothing yet."""
-    return [
-        F.array().cast("array<long>").alias("nodes"),
-        F.array().cast("array<double>").alias("scores"),
-    ]

@@ -4,6 +4,9 @@ This is the form of Chronopoulos and Gear (1989). It needs one matrix product an
 per step, which makes each step a single Spark query. The preconditioner corrects every unknown
 on its own and every *cluster* of closely coupled unknowns as a whole. The latter removes the
 errors that would fade most slowly, and so about half of the steps.
+
+A cluster is one row, with an array per vector, and its part of the matrix lies in one task. So a
+step shuffles little but the numbers themselves, and adds up a cluster's products before it does.
 """
 
 from __future__ import annotations
@@ -12,18 +15,16 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import skew_join, unbounded
-from touchline.scratch import checkpoint
+from touchline.scratch import checkpoint, stage
 
-# An unknown with more neighbours than this has them salted over several tasks.
+# A cluster whose unknowns have more neighbours than this has them salted over several tasks.
 _NEIGHBOURS_PER_SALT = 4096
 
 _MIN_ENTRIES_PER_TASK = 100_000
 _MAX_STEPS = 10_000
 
-_IN_CLUSTER = "OVER (PARTITION BY cluster)"
-
 # The columns of the state that no step changes.
-_FIXED = ("unknown", "cluster", "salts", "diagonal", "cluster_gain")
+_FIXED = ("cluster", "salts", "diagonal", "cluster_gain")
 
 
 def solve(equations: DataFrame, couplings: DataFrame, max_residual: float) -> DataFrame:
@@ -36,19 +37,25 @@ def solve(equations: DataFrame, couplings: DataFrame, max_residual: float) -> Da
             a ``weight`` below zero, and whether both lie ``in_same_cluster``.
         max_residual: No equation is off by more than this in the result.
     """
-    state = checkpoint(_initial_state(equations, couplings))
-    # The matrix is shuffled once. Every step then brings the much smaller vector to it.
+    place = "row_number() OVER (PARTITION BY cluster ORDER BY unknown) - 1 AS place"
+    terms = "double(diagonal) AS diagonal", "double(constant) AS constant"
+    placed = stage(equations.selectExpr("unknown", "cluster", place, *terms))
+    entries = stage(_entries(placed, couplings))
+    state = checkpoint(_initial_state(placed, entries))
+    # The matrix is dealt out once. Every step then brings the much smaller vector to it.
     matrix = (
-        skew_join(couplings, state.select("unknown", "salts"), ["unknown"])
-        .selectExpr("unknown", "pmod(xxhash64(neighbour), salts) AS salt", "neighbour", "weight")
-        .repartition(_partitions_for(couplings), "unknown", "salt")
-        .sortWithinPartitions("unknown", "salt")
+        skew_join(entries.drop("in_same_cluster"), state.select("cluster", "salts"), ["cluster"])
+        .selectExpr("* EXCEPT (salts)", "pmod(xxhash64(to_cluster, to_place), salts) AS salt")
+        .repartition(_partitions_for(couplings), "cluster", "salt")
+        .sortWithinPartitions("cluster", "salt")
         .persist()
     )
     try:
-        return _iterate(state, matrix, max_residual).select("unknown", "solution")
+        solved = _iterate(state, matrix, max_residual)
     finally:
         matrix.unpersist()
+    solutions = solved.selectExpr("cluster", "posexplode(solution) AS (place, solution)")
+    return placed.join(unbounded(solutions), ["cluster", "place"]).select("unknown", "solution")
 
 
 def _partitions_for(couplings: DataFrame) -> int:
@@ -57,22 +64,49 @@ def _partitions_for(couplings: DataFrame) -> int:
     return min(configured, 1 + couplings.count() // _MIN_ENTRIES_PER_TASK)
 
 
-def _initial_state(equations: DataFrame, couplings: DataFrame) -> DataFrame:
-    neighbourhoods = couplings.groupBy("unknown").agg(
-        F.expr(f"ceil(count(*) / {_NEIGHBOURS_PER_SALT}) AS salts"),
+def _total(vector: str) -> str:
+    return f"aggregate({vector}, 0D, (x, y) -> x + y)"
+
+
+def _dot(one: str, other: str) -> str:
+    return _total(f"zip_with({one}, {other}, (x, y) -> x * y)")
+
+
+def _plus(vector: str, factor: float, other: str) -> str:
+    return f"zip_with({vector}, {other}, (x, y) -> x + {factor!r}D * y)"
+
+
+def _entries(placed: DataFrame, couplings: DataFrame) -> DataFrame:
+    """The whole matrix, with each row and column given as a cluster and a place in it."""
+    sources = placed.select("unknown", "cluster", "place")
+    targets = sources.toDF("neighbour", "to_cluster", "to_place")
+    located = skew_join(couplings, targets, ["neighbour"], "inner")
+    located = skew_join(located, sources, ["unknown"], "inner").select(
+        "cluster", "place", "to_cluster", "to_place", "weight", "in_same_cluster"
+    )
+    diagonal = placed.selectExpr("cluster", "place", "cluster", "place", "diagonal", "true")
+    return located.union(diagonal)
+
+
+def _initial_state(placed: DataFrame, entries: DataFrame) -> DataFrame:
+    neighbourhoods = entries.groupBy("cluster").agg(
+        F.expr("count(*) AS neighbours"),
         F.expr("sum(weight) FILTER (WHERE in_same_cluster) AS inner_weight"),
     )
-    return equations.join(neighbourhoods, "unknown", "left").selectExpr(
-        "unknown",
+    clusters = placed.groupBy("cluster").agg(
+        F.expr("sort_array(collect_list(struct(place, diagonal, constant))) AS members"),
+        F.expr("sum(diagonal) AS trace"),
+    )
+    # Every salt gets a copy of its cluster's vector, which must not outweigh its entries.
+    per_salt = f"greatest({_NEIGHBOURS_PER_SALT}, size(members))"
+    zeros = "array_repeat(0D, size(members))"
+    return clusters.join(neighbourhoods, "cluster").selectExpr(
         "cluster",
-        "salts",
-        "double(diagonal) AS diagonal",
-        f"1 / sum(diagonal + coalesce(inner_weight, 0)) {_IN_CLUSTER} "
-        f"- 1 / sum(diagonal) {_IN_CLUSTER} AS cluster_gain",
-        "0D AS solution",
-        "double(constant) AS residual",
-        "0D AS direction",
-        "0D AS direction_image",
+        f"ceil(neighbours / {per_salt}) AS salts",
+        "members.diagonal AS diagonal",
+        "1 / inner_weight - 1 / trace AS cluster_gain",
+        "members.constant AS residual",
+        *(f"{zeros} AS {name}" for name in ("solution", "direction", "direction_image")),
     )
 
 
@@ -90,37 +124,41 @@ def _iterate(state: DataFrame, matrix: DataFrame, max_residual: float) -> DataFr
 
 def _apply_matrix(state: DataFrame, matrix: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     """Add the ``correction`` that the residual suggests and its ``image``, and measure both."""
-    state = state.selectExpr(
-        "*", f"residual / diagonal + cluster_gain * sum(residual) {_IN_CLUSTER} AS correction"
+    shared = f"array_repeat(cluster_gain * {_total('residual')}, size(residual))"
+    own = "zip_with(residual, diagonal, (x, y) -> x / y)"
+    state = state.selectExpr("*", f"{_plus(own, 1.0, shared)} AS correction")
+    sent = state.selectExpr("cluster", "explode(sequence(0, salts - 1)) AS salt", "correction")
+    products = matrix.join(unbounded(sent), ["cluster", "salt"]).selectExpr(
+        "to_cluster", "to_place", "weight * correction[place] AS image"
     )
-    sent = state.selectExpr("unknown", "explode(sequence(0, salts - 1)) AS salt", "correction")
-    received = matrix.join(unbounded(sent), ["unknown", "salt"]).selectExpr(
-        "neighbour AS unknown", "weight * correction AS image"
+    images = (
+        products.groupBy("to_cluster", "to_place")
+        .agg(F.expr("sum(image) AS image"))
+        .repartition("to_cluster")
+        .groupBy(F.expr("to_cluster AS cluster"))
+        .agg(F.expr("sort_array(collect_list(struct(to_place, image))).image AS image"))
     )
-    carried = [F.expr(f"max({name}) AS {name}") for name in state.columns if name != "unknown"]
     sums = Observation()
-    multiplied = (
-        state.selectExpr("*", "diagonal * correction AS image")
-        .unionByName(received, allowMissingColumns=True)
-        .groupBy("unknown")
-        .agg(F.expr("sum(image) AS image"), *carried)
-        .observe(
-            sums,
-            F.expr("coalesce(max(abs(residual)), 0) AS worst"),
-            F.expr("sum(residual * correction) AS energy"),
-            F.expr("sum(image * correction) AS curvature"),
-        )
+    multiplied = state.join(unbounded(images), "cluster").observe(
+        sums,
+        F.expr("coalesce(max(greatest(array_max(residual), -array_min(residual))), 0) AS worst"),
+        F.expr(f"sum({_dot('residual', 'correction')}) AS energy"),
+        F.expr(f"sum({_dot('image', 'correction')}) AS curvature"),
     )
     return checkpoint(multiplied), sums.get
 
 
 def _move(state: DataFrame, turn: float, stride: float) -> DataFrame:
-    direction = f"(correction + {turn!r}D * direction)"
-    image = f"(image + {turn!r}D * direction_image)"
-    return state.selectExpr(
+    turned = state.withColumns(
+        {
+            "direction": F.expr(_plus("correction", turn, "direction")),
+            "direction_image": F.expr(_plus("image", turn, "direction_image")),
+        }
+    )
+    return turned.selectExpr(
         *_FIXED,
-        f"solution + {stride!r}D * {direction} AS solution",
-        f"residual - {stride!r}D * {image} AS residual",
-        f"{direction} AS direction",
-        f"{image} AS direction_image",
+        f"{_plus('solution', stride, 'direction')} AS solution",
+        f"{_plus('residual', -stride, 'direction_image')} AS residual",
+        "direction",
+        "direction_image",
     )

@@ -17,12 +17,17 @@ def insert_if_absent(stored: DataFrame, offered: DataFrame, keys: Sequence[str])
 
 
 def upsert(
-    stored: DataFrame, offered: DataFrame, keys: Sequence[str], update: Sequence[str]
+    stored: DataFrame,
+    offered: DataFrame,
+    keys: Sequence[str],
+    update: Sequence[str],
+    only_changes: bool = False,
 ) -> DataFrame:
     """Insert unknown keys whole; of known keys overwrite only ``update``, also with null.
 
     Stored columns that the offer lacks are null in inserted rows. Computing the result fails,
-    naming the key, if the offer holds two rows for one key.
+    naming the key, if the offer holds two rows for one key. With ``only_changes``, the stored rows
+    that stay as they are do not appear.
     """
     values = [name for name in offered.columns if name not in keys]
     refusal = f"concat('Upsert refused: several rows for ', to_json(struct({', '.join(keys)})))"
@@ -40,6 +45,9 @@ def upsert(
         return name
 
     both = stored.withColumn("_known", F.lit(True)).join(offers, list(keys), "full")
+    if only_changes:
+        same = " AND ".join(["_known IS NOT NULL", *(f"{n} <=> _offer.{n}" for n in update)])
+        both = both.where(f"_offer IS NOT NULL AND NOT ({same})")
     return both.selectExpr(*map(merged, stored.columns))
 
 

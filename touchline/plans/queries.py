@@ -26,7 +26,7 @@ from touchline.warehouse import Warehouse
 
 def _land(spark: SparkSession, data_dir: str, tables: tuple[Table, ...]) -> LandingFolder:
     landing = LandingFolder(spark, scratch_path(spark, "landing"))
-    return landing.restore(ParquetFolder(spark, data_dir), tables)
+    return landing.restore(ParquetFolder(spark, data_dir), tables, compression="gzip")
 
 
 def ingest_match_feed(

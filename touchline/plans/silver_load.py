@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from touchline import tables as t
 from touchline.concurrency import once, run_together
+from touchline.operators.bundles import look_up_roles
 from touchline.operators.frames import union_all
-from touchline.operators.joins import join_roles, skew_join
+from touchline.operators.joins import skew_join
 from touchline.operators.key_set import KeySet
 from touchline.operators.keys import fill_keys
 from touchline.scratch import checkpoint, stage
@@ -34,6 +35,9 @@ logger = logging.getLogger(__name__)
 _PARSED_PARTS = "parsed_bronze_parts"
 _PROGRESS = "merged"
 
+# Like rows lie side by side in this order, so they compress well in files and in later shuffles.
+_MATCH_ORDER = ("season_id", "competition", "home_team", "match_id")
+
 
 def _log_written(table: Table) -> None:
     logger.info("silver: wrote %s", table.name)
@@ -224,22 +228,31 @@ class _SilverLoad:
         self._silver.replace(t.STADIUM_HISTORY, merged)
 
     def _merge_matches(self, stored: DataFrame) -> None:
-        def with_team_ids(rows: DataFrame) -> DataFrame:
-            return join_roles(rows, self._team_ids(), "team", ["home", "away"])
+        def with_team_ids(rows: DataFrame, *sources: DataFrame) -> DataFrame:
+            """``sources`` are stored tables that hold at least the fixtures of ``rows``."""
+            fixtures = (source.select("match_id", *matches.FIXTURE_COLUMNS) for source in sources)
+            bundles = matches.league_bundles(union_all(fixtures))
+            members = skew_join(matches.teams_in(bundles), team_ids, ["team"])
+            roles = {"home": ["team_id"], "away": ["team_id"]}
+            linked = look_up_roles(bundles.label(rows), members, "team", roles)
+            return linked.sortWithinPartitions(*_MATCH_ORDER)
 
         documents, keys = self._matches()
+        team_ids = self._team_ids()
         known = stored.drop("home_team_id", "away_team_id")
         offered = matches.played_matches(documents)
         if keys is None:
-            self._silver.replace(t.MATCHES, with_team_ids(matches.merge_matches(known, offered)))
+            merged = matches.merge_matches(known, offered)
+            self._silver.replace(t.MATCHES, with_team_ids(merged, known, documents))
             return
         known = keys.within(known)
-        changed = stage(matches.merge_matches(known, offered).exceptAll(known))
+        changed = stage(matches.merge_matches(known, offered, only_changes=True))
         if stale := [season for (season,) in changed.select("season_id").distinct().collect()]:
             parts = self._silver.partitions(t.MATCHES, stale)
             of_seasons = self._silver.read_parts(t.MATCHES, parts)
             rest = KeySet(changed.select("match_id")).outside(of_seasons)
-            self._silver.replace(t.MATCHES, rest.unionByName(with_team_ids(changed)), parts)
+            rewritten = rest.unionByName(with_team_ids(changed, changed))
+            self._silver.replace(t.MATCHES, rewritten, parts)
 
     def _merge_quarantine(self, stored: DataFrame) -> None:
         sources = [

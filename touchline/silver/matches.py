@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.football import match_result, match_slug
 from touchline.functions.names import canonical_name
 from touchline.functions.text import instant, season_id, whole_number
+from touchline.operators.bundles import Bundles
 from touchline.operators.frames import spread
 from touchline.operators.merge import upsert
 from touchline.operators.strict_json import parse_json_object
@@ -88,6 +89,17 @@ def played_matches(documents: DataFrame) -> DataFrame:
     )
 
 
-def merge_matches(stored: DataFrame, offered: DataFrame) -> DataFrame:
+def merge_matches(stored: DataFrame, offered: DataFrame, only_changes: bool = False) -> DataFrame:
     """Insert new matches and correct the scores of known ones, whose fixture stays."""
-    return upsert(stored, offered, MATCH_RULES.key, SCORE_COLUMNS)
+    return upsert(stored, offered, MATCH_RULES.key, SCORE_COLUMNS, only_changes)
+
+
+def league_bundles(fixtures: DataFrame) -> Bundles:
+    """Bundles of the matches of one competition and season, which share few teams."""
+    return Bundles(fixtures, ["competition", "season_id"], ["match_id", "home_team", "away_team"])
+
+
+def teams_in(bundles: Bundles) -> DataFrame:
+    """Each ``_bundle`` with every ``team`` that plays in it."""
+    both = "stack(2, home_team, away_team) AS team"
+    return bundles.rows.selectExpr("_bundle", both).distinct()
