@@ -76,7 +76,7 @@ def _search_block(block: pa.Table, asked: pa.Table, beam: int, count: int) -> pa
         starts = asked["start"].fill_null(-1).to_numpy() - first
         for owner, query, start in zip(asked["owner"].to_numpy(), sought, starts):
             reached = np.append(entrances, start) if 0 <= start < len(block) else entrances
-            nodes, scores = (best[:count] for best in _walk(points, links, query, reached, beam))
+            nodes, scores = _nearest(points, links, query, reached, beam, count)
             found.append((np.full(len(nodes), owner), nodes + first, scores))
     return pa.table([*map(np.concatenate, zip(*found))], names=["owner", "node", "score"])
 
@@ -90,22 +90,53 @@ def _link_matrix(links: pa.ChunkedArray, first: int) -> np.ndarray:
     return filled
 
 
+def _nearest(
+    points: np.ndarray,
+    links: np.ndarray,
+    query: np.ndarray,
+    reached: np.ndarray,
+    beam: int,
+    count: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """One query's best ``count`` nodes and their exact scores, best and smallest first.
+
+    The walk is steered in the precision of ``points``. It is repeated in double precision if
+    rounding may have decided which nodes stayed in the beam.
+    """
+    # With this scale, no inner product is too large for the type of the components.
+    heading = query / (2 * np.abs(query).sum() or 1)
+    for precision in dict.fromkeys([np.result_type(points, np.float32), query.dtype]):
+        nodes = _walk(points, links, heading.astype(precision), reached, beam)
+        vectors = points.take(nodes, axis=0).astype(np.float64)
+        scores = np.einsum("ij,j->i", vectors, query)
+        best = np.lexsort((nodes, -scores))[:count]
+        rounding = len(query) * np.finfo(precision).eps * (np.abs(vectors) @ np.abs(query)).max()
+        if scores[best[-1]] - scores.min() > 2 * rounding:
+            break
+    return nodes[best], scores[best]
+
+
 def _walk(
     points: np.ndarray, links: np.ndarray, query: np.ndarray, reached: np.ndarray, beam: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes and scores of one query's last beam, best and smallest first."""
+) -> np.ndarray:
+    """The nodes of one query's last beam."""
     is_unseen, is_waiting = np.ones((2, len(points)), bool)
-    nodes, scores = np.empty(0, np.int64), np.empty(0)
+    nodes, scores, bar = np.empty(0, np.int64), np.empty(0, query.dtype), -np.inf
     while len(reached):
         new = np.sort(reached.compress(is_unseen.take(reached)))
-        new = new[run_starts(new)]
+        new = new.compress(run_starts(new)).astype(np.int64)
         is_unseen[new] = False
-        offers = np.einsum("ij,j->i", points.take(new, axis=0).astype(np.float64), query)
-        enters = offers >= (scores[-1] if len(scores) == beam else -np.inf)
-        nodes, scores = np.append(nodes, new[enters]), np.append(scores, offers[enters])
-        kept = np.lexsort((nodes, -scores))[:beam]
-        nodes, scores = nodes[kept], scores[kept]
+        offers = points.take(new, axis=0) @ query
+        enters = (offers >= bar).nonzero()
+        nodes = np.concatenate([nodes, new[enters]])
+        scores = np.concatenate([scores, offers[enters]])
+        order = (-scores).argsort()
+        if len(order) > beam:
+            bar = scores[order[beam - 1]]
+            if scores[order[beam]] == bar:
+                order = np.lexsort((nodes, -scores))
+        nodes, scores = nodes[order[:beam]], scores[order[:beam]]
         followed = nodes[is_waiting[nodes]][:_FOLLOWED_AT_ONCE]
         is_waiting[followed] = False
         reached = links.take(followed, axis=0).ravel()
-    return nodes, scores
+    return nodes
