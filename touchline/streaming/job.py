@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.concurrency import run_together
-from touchline.operators.frames import spread
+from touchline.operators.frames import shuffle_partitions, spread
 from touchline.scratch import scratch_path
 from touchline.store.layer import Draft, Layer
 from touchline.store.table import Table, TableReader
@@ -31,6 +31,8 @@ _STREAM_DEFAULTS = {
 }
 _starting = threading.Lock()
 
+_BATCH_BYTES_PER_TASK = 64 * 2**20
+
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
@@ -48,16 +50,20 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which Parquet files, or folders of them, land under ``<table name>/``."""
+    """A folder in which Parquet files, or folders of them, land under ``<table name>/``.
+
+    A stateful task sorts its whole share of a batch. So unless ``max_batch_bytes`` is given, a
+    batch takes a fixed amount per shuffle partition, and the rest waits for the next batches.
+    """
 
     spark: SparkSession
     path: str
-    max_batch_bytes: int = 64 * 2**30
+    max_batch_bytes: int | None = None
 
     def read(self, table: Table) -> DataFrame:
         """Return the rows of ``table`` as a stream with its declared schema."""
-        reader = self.spark.readStream.schema(table.schema)
-        reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
+        limit = self.max_batch_bytes or _BATCH_BYTES_PER_TASK * shuffle_partitions(self.spark)
+        reader = self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", limit)
         return reader.parquet(f"{self.path}/{table.name}/*")
 
 
