@@ -7,7 +7,7 @@ from tests.odd_tables import write_table
 from touchline import tables as t
 from touchline.store.layer import Layer
 from touchline.streaming.job import Inbox
-from touchline.streaming.matches import LiveStandings
+from touchline.streaming.matches import LiveStandings, MatchUpsert
 
 VERSIONS = [
     raw_match(1, document(1, "A", "B")),
@@ -36,3 +36,10 @@ def test_standings_take_a_backlog_in_bounded_batches(layer, backlog):
     job.start(backlog).awaitTermination()
     assert layer.version() == 2
     assert rows(job.result().select("team", "total_points")) == [("a", 1), ("c", 1)]
+
+
+def test_the_upsert_takes_a_backlog_in_bounded_batches(layer, backlog):
+    job = MatchUpsert(layer)
+    job.start(backlog).awaitTermination()
+    assert layer.version() == 2
+    assert rows(job.result().select("away_team", "result")) == [("b", "D")]
