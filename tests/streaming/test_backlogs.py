@@ -1,13 +1,15 @@
 """However many rows are waiting, no task may have to sort a share of them all."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.helpers import document, raw_match, rows
+from tests.helpers import GivenTables, document, raw_match, rows, utc
 from tests.odd_tables import write_table
 from touchline import tables as t
 from touchline.store.layer import Layer
-from touchline.streaming.job import Inbox
+from touchline.streaming.job import Inbox, backfill
 from touchline.streaming.matches import LiveStandings, MatchUpsert
+from touchline.streaming.names import NameRegister
 
 VERSIONS = [
     raw_match(1, document(1, "A", "B")),
@@ -43,3 +45,24 @@ def test_the_upsert_takes_a_backlog_in_bounded_batches(layer, backlog):
     job.start(backlog).awaitTermination()
     assert layer.version() == 2
     assert rows(job.result().select("away_team", "result")) == [("b", "D")]
+
+
+@pytest.fixture
+def sorted_by(monkeypatch):
+    """The columns that writes were partitioned by, for which each task sorts all its rows."""
+    seen, partition_by = [], DataFrameWriter.partitionBy
+    monkeypatch.setattr(
+        DataFrameWriter,
+        "partitionBy",
+        lambda writer, *columns: seen.extend(columns) or partition_by(writer, *columns),
+    )
+    return seen
+
+
+def test_names_are_backfilled_unsorted_from_sources_that_miss_waves(spark, layer, sorted_by):
+    ground = {"id": 1, "run_id": "run", "ingested_at": utc("2024-08-01"), "raw_wiki_club": "D"}
+    archive = GivenTables(spark, {t.RAW_MATCHES: VERSIONS, t.RAW_STADIUMS: [ground]})
+    names = backfill(NameRegister(layer), archive).select("source_name", "first_seen")
+    days = ("2024-09-02", "2024-09-02", "2024-10-01", "2024-08-01")
+    assert rows(names) == list(zip("ABCD", map(utc, days)))
+    assert not sorted_by
