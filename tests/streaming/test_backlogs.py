@@ -7,6 +7,7 @@ from tests.helpers import GivenTables, document, raw_match, rows, utc
 from tests.odd_tables import write_table
 from touchline import tables as t
 from touchline.store.layer import Layer
+from touchline.streaming.feed import IngestMonitor
 from touchline.streaming.job import Inbox, backfill
 from touchline.streaming.matches import LiveStandings, MatchUpsert
 from touchline.streaming.names import NameRegister
@@ -66,3 +67,9 @@ def test_names_are_backfilled_unsorted_from_sources_that_miss_waves(spark, layer
     days = ("2024-09-02", "2024-09-02", "2024-10-01", "2024-08-01")
     assert rows(names) == list(zip("ABCD", map(utc, days)))
     assert not sorted_by
+
+
+def test_the_monitor_is_backfilled_unsorted_with_every_row_once(spark, layer, sorted_by):
+    archive = GivenTables(spark, {t.RAW_MATCHES: [raw_match(n, document(n)) for n in range(60)]})
+    assert rows(backfill(IngestMonitor(layer), archive).select("documents")) == [(60,)]
+    assert layer.version() == 3 and not sorted_by
