@@ -8,12 +8,13 @@ come out bundle by bundle, in which order they also compress and aggregate best.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import unbounded
+from touchline.operators.key_set import KeySet
 from touchline.operators.keys import assign_keys
 from touchline.scratch import stage
 
@@ -40,7 +41,12 @@ class Bundles:
             .selectExpr("_group", f"count DIV {_PIECE_ROWS} AS _pieces")
         )
         self._large = F.broadcast(large) if large.count() <= _MAX_BROADCAST_GROUPS else large
-        self.rows = self.label(rows)
+        self._rows = rows
+
+    @property
+    def rows(self) -> DataFrame:
+        """All rows of the table, labelled."""
+        return self.label(self._rows)
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``_bundle``."""
@@ -52,6 +58,34 @@ class Bundles:
         )
 
 
+class KeyedBundles(Bundles):
+    """Bundles that never part the rows of one ``key``, so a key can be decided within its bundle.
+
+    A key that has rows in several groups or pieces, or very many rows, is a bundle of its own.
+    """
+
+    def __init__(
+        self, rows: DataFrame, group: Sequence[str], apart: Sequence[str], key: Sequence[str]
+    ) -> None:
+        super().__init__(rows, group, apart)
+        strays = F.expr(f"min(_bundle) < max(_bundle) OR count(*) > {_WHOLE_GROUP_ROWS} AS _strays")
+        spans = super().label(rows).groupBy(*key).agg(strays)
+        self._key, self._strays = key, KeySet(spans.where("_strays").select(*key))
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``_bundle``."""
+        return self._label_both(self._strays.outside(rows), self._strays.within(rows))
+
+    def gather(self, rows: DataFrame, thin_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Label rows and shuffle them by bundle. Keys on their own first pass ``thin_out``."""
+        alone = thin_out(self._strays.within(rows))
+        return self._label_both(self._strays.outside(rows), alone).repartition("_bundle")
+
+    def _label_both(self, grouped: DataFrame, alone: DataFrame) -> DataFrame:
+        alone = alone.withColumn("_bundle", F.xxhash64(*self._key))
+        return super().label(grouped).unionByName(alone)
+
+
 def look_up_roles(
     rows: DataFrame, members: DataFrame, key: str, roles: Mapping[str, Sequence[str]]
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from touchline import tables as t
 from touchline.concurrency import once, run_together
-from touchline.operators.bundles import look_up_roles
+from touchline.operators.bundles import Bundles, look_up_roles
 from touchline.operators.frames import union_all
 from touchline.operators.joins import skew_join
 from touchline.operators.key_set import KeySet
@@ -228,30 +228,28 @@ class _SilverLoad:
         self._silver.replace(t.STADIUM_HISTORY, merged)
 
     def _merge_matches(self, stored: DataFrame) -> None:
-        def with_team_ids(rows: DataFrame, *sources: DataFrame) -> DataFrame:
-            """``sources`` are stored tables that hold at least the fixtures of ``rows``."""
-            fixtures = (source.select("match_id", *matches.FIXTURE_COLUMNS) for source in sources)
-            bundles = matches.league_bundles(union_all(fixtures))
+        def with_team_ids(labelled: DataFrame, bundles: Bundles) -> DataFrame:
             members = skew_join(matches.teams_in(bundles), team_ids, ["team"])
             roles = {"home": ["team_id"], "away": ["team_id"]}
-            linked = look_up_roles(bundles.label(rows), members, "team", roles)
+            linked = look_up_roles(labelled, members, "team", roles)
             return linked.sortWithinPartitions(*_MATCH_ORDER)
 
         documents, keys = self._matches()
         team_ids = self._team_ids()
         known = stored.drop("home_team_id", "away_team_id")
-        offered = matches.played_matches(documents)
         if keys is None:
-            merged = matches.merge_matches(known, offered)
-            self._silver.replace(t.MATCHES, with_team_ids(merged, known, documents))
+            merged, bundles = matches.merge_by_league(known, documents)
+            self._silver.replace(t.MATCHES, with_team_ids(merged, bundles))
             return
+        offered = matches.played_matches(documents)
         known = keys.within(known)
         changed = stage(matches.merge_matches(known, offered, only_changes=True))
         if stale := [season for (season,) in changed.select("season_id").distinct().collect()]:
             parts = self._silver.partitions(t.MATCHES, stale)
             of_seasons = self._silver.read_parts(t.MATCHES, parts)
             rest = KeySet(changed.select("match_id")).outside(of_seasons)
-            rewritten = rest.unionByName(with_team_ids(changed, changed))
+            bundles = matches.league_bundles(changed)
+            rewritten = rest.unionByName(with_team_ids(bundles.label(changed), bundles))
             self._silver.replace(t.MATCHES, rewritten, parts)
 
     def _merge_quarantine(self, stored: DataFrame) -> None:

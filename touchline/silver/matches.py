@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.football import match_result, match_slug
 from touchline.functions.names import canonical_name
 from touchline.functions.text import instant, season_id, whole_number
-from touchline.operators.bundles import Bundles
-from touchline.operators.frames import spread
+from touchline.operators.bundles import Bundles, KeyedBundles
+from touchline.operators.frames import spread, union_all
 from touchline.operators.merge import upsert
 from touchline.operators.strict_json import parse_json_object
 from touchline.silver.records import RecordRules
@@ -34,6 +37,9 @@ MATCH_RULES = RecordRules(
     },
 )
 
+_LEAGUE = ("competition", "season_id")
+_PAIRING = ("match_id", "home_team", "away_team")
+
 # Every leaf is read as text and typed afterwards, so one unreadable field spoils no other.
 _DOCUMENT_FIELDS = """
     id string,
@@ -82,21 +88,37 @@ def with_result_and_slug(documents: DataFrame) -> DataFrame:
     )
 
 
-def played_matches(documents: DataFrame) -> DataFrame:
+def played_matches(documents: DataFrame, key: Sequence[str] = MATCH_RULES.key) -> DataFrame:
     """One row per match whose latest document has a score and no fault."""
-    return with_result_and_slug(MATCH_RULES.accepted(documents)).selectExpr(
-        "match_id", *FIXTURE_COLUMNS, *SCORE_COLUMNS
-    )
+    accepted = replace(MATCH_RULES, key=tuple(key)).accepted(documents)
+    return with_result_and_slug(accepted).selectExpr(*key, *FIXTURE_COLUMNS, *SCORE_COLUMNS)
 
 
-def merge_matches(stored: DataFrame, offered: DataFrame, only_changes: bool = False) -> DataFrame:
+def merge_matches(
+    stored: DataFrame,
+    offered: DataFrame,
+    only_changes: bool = False,
+    key: Sequence[str] = MATCH_RULES.key,
+) -> DataFrame:
     """Insert new matches and correct the scores of known ones, whose fixture stays."""
-    return upsert(stored, offered, MATCH_RULES.key, SCORE_COLUMNS, only_changes)
+    return upsert(stored, offered, key, SCORE_COLUMNS, only_changes)
+
+
+def merge_by_league(stored: DataFrame, documents: DataFrame) -> tuple[DataFrame, Bundles]:
+    """Merge the played matches of stored ``documents``; return them labelled, and their bundles.
+
+    The shuffle that brings a match's versions together also serves lookups by bundle.
+    """
+    fixtures = union_all(rows.select(*_LEAGUE, *_PAIRING) for rows in (stored, documents))
+    bundles = KeyedBundles(fixtures, _LEAGUE, _PAIRING, MATCH_RULES.key)
+    key = ("_bundle", *MATCH_RULES.key)
+    offered = played_matches(bundles.gather(documents, MATCH_RULES.latest), key)
+    return merge_matches(bundles.label(stored), offered, key=key), bundles
 
 
 def league_bundles(fixtures: DataFrame) -> Bundles:
     """Bundles of the matches of one competition and season, which share few teams."""
-    return Bundles(fixtures, ["competition", "season_id"], ["match_id", "home_team", "away_team"])
+    return Bundles(fixtures, _LEAGUE, _PAIRING)
 
 
 def teams_in(bundles: Bundles) -> DataFrame:

@@ -59,7 +59,8 @@ class Table:
     def empty_sql(self) -> str:
         """A query for the table's columns without any row."""
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items())
-        return f"SELECT {nulls} LIMIT 0"
+        # Inline rows are found to be none before the optimizer simplifies what is left of a join.
+        return f"SELECT {nulls} FROM VALUES (0) LIMIT 0"
 
     def shape(self, rows: DataFrame) -> DataFrame:
         """Select this table's columns from ``rows``, in their order and with their types."""
