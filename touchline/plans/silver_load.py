@@ -101,7 +101,10 @@ class _Rows(NamedTuple):
 
 
 class _Touched(NamedTuple):
-    """All ``records`` of the ``keys`` that pending rows touch; in a first load, of every key."""
+    """All ``records`` of the ``keys`` that pending rows touch; in a first load, of every key.
+
+    All records of a few other keys may come along. Deciding those again changes nothing.
+    """
 
     records: DataFrame
     keys: KeySet | None = None
@@ -188,7 +191,7 @@ class _SilverLoad:
         if not self._done.tables:
             return _Touched(pending)
         keys = KeySet(pending.select(*key))
-        return _Touched(stage(pending.unionByName(keys.within(merged))), keys)
+        return _Touched(stage(pending.unionByName(keys.narrow(merged))), keys)
 
     def _collect_spellings(self) -> DataFrame:
         others = (self._raw(source).pending for source in (t.RAW_CLUB_VALUES, t.RAW_STADIUMS))
@@ -242,7 +245,7 @@ class _SilverLoad:
             self._silver.replace(t.MATCHES, with_team_ids(merged, bundles))
             return
         offered = matches.played_matches(documents)
-        known = keys.within(known)
+        known = keys.narrow(known)
         changed = stage(matches.merge_matches(known, offered, only_changes=True))
         if stale := [season for (season,) in changed.select("season_id").distinct().collect()]:
             parts = self._silver.partitions(t.MATCHES, stale)
