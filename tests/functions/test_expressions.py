@@ -1,7 +1,9 @@
 """The odd and broken texts here are made up for the tests."""
 
+import re
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -35,6 +37,12 @@ def test_canonical_name(spark):
     assert_maps(spark, canonical_name("x"), CANONICAL)
 
 
+def test_affixes_go_as_if_before_white_space_is_folded(spark):
+    names = {"".join(parts) for parts in product(["", "afc", "fc", "x", " ", "\t"], repeat=5)}
+    cases = {name: " ".join(re.sub(r"^afc | a?fc\Z", "", name).split()) for name in names}
+    assert_maps(spark, canonical_name("x"), cases)
+
+
 def test_sql_users_get_the_same_name_rule(spark):
     register_name_function(spark)
     assert_maps(spark, F.expr("canonical_team_name(x)"), CANONICAL)

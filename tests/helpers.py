@@ -13,7 +13,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -118,6 +120,12 @@ def shuffled_columns(result: DataFrame) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+def counted(source: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to ``reads`` whenever it is computed."""
+    count = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    return source.where(count())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     for name, value in values.items():

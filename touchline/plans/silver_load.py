@@ -131,10 +131,10 @@ class _SilverLoad:
         self._spellings = once(self._collect_spellings)
         self._matches = once(lambda: self._touch(self._documents(), *matches.MATCH_RULES.key))
         values = map(market_values.value_records, self._raw(t.RAW_CLUB_VALUES))
-        self._values = once(self._touch, values, *market_values.VALUE_RULES.key)
+        self._values = once(self._type_once, values, *market_values.VALUE_RULES.key)
         # One ground can close another, so all grounds of a team are decided together.
         grounds = map(stadiums.stadium_records, self._raw(t.RAW_STADIUMS))
-        self._grounds = once(self._touch, grounds, "team")
+        self._grounds = once(self._type_once, grounds, "team")
 
         merges = {
             t.SEASONS: (self._merge_seasons, t.RAW_MATCHES, t.RAW_CLUB_VALUES),
@@ -193,6 +193,11 @@ class _SilverLoad:
         keys = KeySet(pending.select(*key))
         return _Touched(stage(pending.unionByName(keys.narrow(merged))), keys)
 
+    def _type_once(self, records: Iterable[DataFrame], *key: str) -> _Touched:
+        """``_touch`` for records that the merge and the quarantine would each derive from text."""
+        touched = self._touch(records, *key)
+        return touched if touched.keys else _Touched(stage(touched.records))
+
     def _collect_spellings(self) -> DataFrame:
         others = (self._raw(source).pending for source in (t.RAW_CLUB_VALUES, t.RAW_STADIUMS))
         return checkpoint(teams.name_xref(teams.name_sightings(self._documents().pending, *others)))
