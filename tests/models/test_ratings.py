@@ -5,9 +5,10 @@ from operator import itemgetter
 import numpy as np
 import pytest
 
-from tests.helpers import rows, settings, sql_records
+from tests.helpers import frame, rows, settings, sql_records
 from touchline import tables as t
-from touchline.models import elo, queries
+from touchline.models import colley, elo, queries
+from touchline.scratch import stage
 from touchline.silver.derived import open_silver
 
 
@@ -52,3 +53,15 @@ def test_colley_ratings_solve_each_seasons_equations(spark, data_dir):
         ratings = zip(teams, matrix.diagonal() - 2, np.linalg.solve(matrix, constants))
         expected += [(season, *rating) for rating in ratings]
     assert_close(queries.schedule_adjusted_ratings(spark, data_dir), expected)
+
+
+def test_colley_stores_two_teams_meetings_once_whoever_was_host(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(colley, "stage", lambda links: stored.append(stage(links)) or stored[-1])
+    columns = ("competition", "season_id", "home_team", "away_team", "home_goals", "away_goals")
+    results = [("a", "b", 2, 0), ("b", "a", 0, 1), ("b", "a", 1, 1)]
+    matches = [dict(zip(columns, ("GB1", "2024", *result))) for result in results]
+
+    ratings = colley.colley_ratings(frame(spark, t.MATCHES.schema, matches))
+    assert_close(ratings, [("2024", "a", 3, 0.625), ("2024", "b", 3, 0.375)])
+    assert {links.count() for links in stored} == {1}

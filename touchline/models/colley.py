@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.gold.standings import team_results
 from touchline.operators.joins import join_roles
 from touchline.operators.keys import assign_keys
 from touchline.operators.linear_system import solve
@@ -24,34 +23,47 @@ _TEAMS_PER_CLUSTER = 100_000
 
 def colley_ratings(matches: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     """Each team's ``rating`` per season, within ``tolerance`` of the exact solution."""
-    pairings = stage(
-        team_results(matches)
-        .withColumnsRenamed({"team": "own_team", "opponent": "other_team"})
-        .groupBy("season_id", "competition", "own_team", "other_team")
-        .agg(F.expr("count(*) AS meetings"), F.expr("sum(sign(goals_for - goals_against)) AS lead"))
-    )
+    pairings = stage(_pairings(matches))
     teams = _numbered_teams(pairings)
     # The unknowns are the distances from one half, which takes the 1 out of each equation.
     equations = teams.selectExpr(
         "*", f"{_PRIOR_MATCHES} + matches_played AS diagonal", "lead / 2 AS constant"
     )
-    couplings = join_roles(pairings, teams, "team", ["own", "other"], ["season_id"]).selectExpr(
-        "own_unknown AS unknown",
-        "other_unknown AS neighbour",
+    links = join_roles(pairings, teams, "team", ["own", "other"], ["season_id"]).selectExpr(
+        "own_unknown",
+        "other_unknown",
         "-meetings AS weight",
         "own_cluster = other_cluster AS in_same_cluster",
     )
+    couplings = stage(links).selectExpr(
+        "stack(2, own_unknown, other_unknown, other_unknown, own_unknown) AS (unknown, neighbour)",
+        "weight",
+        "in_same_cluster",
+    )
     # The diagonal outweighs the rest of its row by the prior, which bounds error by residual.
-    solved = solve(equations, stage(couplings), max_residual=tolerance * _PRIOR_MATCHES)
+    solved = solve(equations, couplings, max_residual=tolerance * _PRIOR_MATCHES)
     return teams.join(solved, "unknown").selectExpr(
         "season_id", "team", "matches_played", "0.5D + solution AS rating"
     )
 
 
+def _pairings(matches: DataFrame) -> DataFrame:
+    """One row for two teams that met, whoever was host, with the ``lead`` of the first by name."""
+    lead = "sum(sign(home_goals - away_goals) * IF(home_team < away_team, 1, -1)) AS lead"
+    return matches.groupBy(
+        "season_id",
+        "competition",
+        F.expr("least(home_team, away_team) AS own_team"),
+        F.expr("greatest(home_team, away_team) AS other_team"),
+    ).agg(F.expr("count(*) AS meetings"), F.expr(lead))
+
+
 def _numbered_teams(pairings: DataFrame) -> DataFrame:
     """Each team season as an ``unknown``, clustered by the competition that it played most in."""
+    both_sides = "stack(2, own_team, lead, other_team, -lead) AS (team, lead)"
     teams = (
-        pairings.groupBy("season_id", F.expr("own_team AS team"), "competition")
+        pairings.selectExpr("season_id", "competition", "meetings", both_sides)
+        .groupBy("season_id", "team", "competition")
         .agg(F.expr("sum(meetings) AS meetings"), F.expr("sum(lead) AS lead"))
         .groupBy("season_id", "team")
         .agg(
