@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from touchline.operators.frames import shuffle_partitions
 from touchline.operators.latest import latest_per_key
 from touchline.store.layer import Draft, Snapshot
 from touchline.store.table import Table
@@ -14,6 +15,8 @@ from touchline.store.table import Table
 # batches has digits in this base.
 _MERGED_AT_ONCE = 16
 
+_ROWS_PER_TASK = 500_000
+
 
 class ChangeLog:
     """Rows by ``key``, of which the one published last counts."""
@@ -41,4 +44,9 @@ class ChangeLog:
 
     def _latest(self, layer: Snapshot, parts: Sequence[str]) -> DataFrame:
         rows = layer.read_parts(self.table, parts)
-        return latest_per_key(rows, self.key, ["version"]) if len(parts) > 1 else rows
+        if len(parts) <= 1:
+            return rows
+        # Spark would size the sorting tasks by compressed bytes, which can hide very many rows.
+        # A part holds a key only once, so no key needs thinning out before the shuffle.
+        tasks = max(shuffle_partitions(layer.spark), 1 + rows.count() // _ROWS_PER_TASK)
+        return latest_per_key(rows.repartition(tasks, *self.key), self.key, ["version"])
