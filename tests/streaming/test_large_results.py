@@ -9,6 +9,7 @@ from touchline.store.layer import Layer
 from touchline.streaming import change_log
 from touchline.streaming.job import backfill
 from touchline.streaming.matches import MatchUpsert
+from touchline.streaming.names import NameRegister
 
 KEYS = range(600)
 ROWS_PER_TASK = 50
@@ -33,3 +34,12 @@ def test_matches_are_read_in_bounded_tasks(backfilled):
     matches = backfilled(MatchUpsert, first + corrected)
     assert rows(matches.select("match_id", "result")) == [(n, "D") for n in KEYS]
     assert_sorted_in_bounded_tasks(matches)
+
+
+def test_spellings_are_read_in_bounded_tasks(backfilled):
+    later = [raw_match(n, document(n, f"T{n}", "T0"), "2024-10-01") for n in KEYS]
+    earlier = [raw_match(1000 + n, document(n, f"T{n}", "T0")) for n in KEYS]
+    names = backfilled(NameRegister, later + earlier)
+    expected = sorted((f"T{n}", earlier[n]["ingested_at"]) for n in KEYS)
+    assert rows(names.select("source_name", "first_seen")) == expected
+    assert_sorted_in_bounded_tasks(names)
