@@ -7,6 +7,7 @@ from tests.helpers import GivenTables, document, final_plan, raw_match, rows
 from touchline import tables as t
 from touchline.store.layer import Layer
 from touchline.streaming import change_log
+from touchline.streaming.feed import IngestMonitor
 from touchline.streaming.job import backfill
 from touchline.streaming.matches import MatchUpsert
 from touchline.streaming.names import NameRegister
@@ -43,3 +44,10 @@ def test_spellings_are_read_in_bounded_tasks(backfilled):
     expected = sorted((f"T{n}", earlier[n]["ingested_at"]) for n in KEYS)
     assert rows(names.select("source_name", "first_seen")) == expected
     assert_sorted_in_bounded_tasks(names)
+
+
+def test_weekly_counts_are_read_in_bounded_tasks(backfilled):
+    raw = [raw_match(n, document(n)) | {"competition": f"C{n // 2}"} for n in range(2 * len(KEYS))]
+    weeks = backfilled(IngestMonitor, raw)
+    assert rows(weeks.select("competition", "documents")) == sorted((f"C{n}", 2) for n in KEYS)
+    assert_sorted_in_bounded_tasks(weeks)
